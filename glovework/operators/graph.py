@@ -1,0 +1,81 @@
+"""Graph algorithms as repeated joins and aggregations; no task ever holds a node's whole neighbourhood."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from glovework.operators.joins import join_summary
+from glovework.runtime import stage
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Label each `node` of an undirected graph with the least node of its `component`.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), so the number of passes grows with the logarithm of a chain's length.
+    """
+    pairs = stage(links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).distinct())
+    edges = pairs.where("high != low")
+    while not _is_star_forest(edges):
+        edges = stage(_small_star(_large_star(edges)))
+    themselves = pairs.select(F.explode(F.array("high", "low")).alias("high")).withColumn("low", F.col("high"))
+    return edges.unionByName(themselves).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
+
+
+def page_rank(edges: DataFrame, keys: Sequence[str], passes: int, damping: float) -> DataFrame:
+    """Score each `node` of many directed graphs at once; `keys` says which graph an edge belongs to.
+
+    `edges` has `source` and `target`, and repeats add weight. Scores start at 1, and a node without outgoing
+    edges passes nothing on. `incoming` counts the edges that reach a node.
+    """
+    weighted = stage(edges.groupBy(*keys, "source", "target").agg(F.count("*").alias("weight")))
+    ends = F.array(
+        F.struct(F.col("source").alias("node"), F.col("weight").alias("outgoing"), F.lit(0).alias("incoming")),
+        F.struct(F.col("target").alias("node"), F.lit(0).alias("outgoing"), F.col("weight").alias("incoming")),
+    )
+    totals = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
+    nodes = stage(weighted.select(*keys, F.inline(ends)).groupBy(*keys, "node").agg(*totals))
+    outgoing = weighted.withColumnRenamed("source", "node")
+    base = nodes.withColumn("score", F.lit(1 - damping))
+
+    scores = nodes.withColumn("score", F.lit(1.0))
+    for _ in range(passes):
+        passed = damping * F.col("score") * F.col("weight") / F.col("outgoing")
+        received = join_summary(outgoing, scores, [*keys, "node"]).select(
+            *keys, F.col("target").alias("node"), passed.alias("score")
+        )
+        scores = (
+            base.unionByName(received, allowMissingColumns=True)
+            .groupBy(*keys, "node")
+            .agg(*totals, F.sum("score").alias("score"))
+        )
+    return scores.drop("outgoing")
+
+
+def _both_directions(edges: DataFrame) -> DataFrame:
+    directions = [("high", "low"), ("low", "high")]
+    rows = [F.struct(F.col(node).alias("node"), F.col(other).alias("neighbour")) for node, other in directions]
+    return edges.select(F.inline(F.array(*rows)))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True once every node that has a lesser neighbour has no other neighbour."""
+    nodes = _both_directions(edges).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("links"))
+    return nodes.where("least < node AND links > 1").isEmpty()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's greater neighbours to the least node of its neighbourhood."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    joined = join_summary(edges, least, ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of those neighbours."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return join_summary(edges, least, ["high"]).select(moved.alias("high"), F.col("least").alias("low")).distinct()
