@@ -7,32 +7,48 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glovework.operators.reshape import melt
 from glovework.runtime import materialize, run_independently
 
-# Share of each prediction that is spread evenly over the classes, so that none is ever certain or impossible.
-_HEDGE = 1e-4
+# Limit on a class's score, so that no prediction is ever certain or impossible.
+_SCORE_LIMIT = 8.0
 
 
-def class_probabilities(training: DataFrame, scoring: DataFrame, classes: int, penalty: float) -> DataFrame:
-    """Add to `scoring` the array `probabilities` of a logistic regression fitted on `training` alone.
+def fit_classifier(training: DataFrame, features: Sequence[Column], classes: int, penalty: float) -> list[Column]:
+    """Fit a logistic regression and return each class's probability as an expression over `features`.
 
-    Both have a `features` vector; `training` also has a `weight` and a `label` from 0 to `classes` - 1. If
-    a class never occurs in training, the smoothed class shares are predicted instead.
+    `training` has a `weight` and a `label` from 0 to `classes` - 1. If a class never occurs in it, the
+    smoothed class shares are predicted instead. Scoring is plain arithmetic, so it runs in generated code.
     """
-    training = materialize(training.select("features", "label", "weight"))
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    training = materialize(training.select(vector.alias("features"), "label", "weight"))
     weights = [F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("weight")))) for label in range(classes)]
     seen = training.agg(*weights).first()
-    if all(seen):
-        model = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-5).fit(training)
-        scored = model.transform(scoring).select(*scoring.columns, vector_to_array("probability").alias("raw"))
-    else:
-        scored = scoring.withColumn("raw", F.lit([(weight + 1) / (sum(seen) + classes) for weight in seen]))
-    hedged = F.transform("raw", lambda share: share * (1 - _HEDGE) + _HEDGE / classes)
-    return scored.select(*scoring.columns, hedged.alias("probabilities"))
+    if not all(seen):
+        return [F.lit((weight + 1) / (sum(seen) + classes)) for weight in seen]
+
+    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4)
+    model = learner.fit(training)
+    scores = [
+        sum((slope * feature for slope, feature in zip(slopes, features)), F.lit(intercept))
+        for slopes, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.tolist())
+    ]
+    odds = [F.exp(F.least(F.greatest(score, F.lit(-_SCORE_LIMIT)), F.lit(_SCORE_LIMIT))) for score in scores]
+    return [share / sum(odds[1:], odds[0]) for share in odds]
+
+
+def common_value_indicators(training: DataFrame, columns: Sequence[str], limit: int) -> list[Column]:
+    """A 0/1 feature for each of the `limit` commonest values, by `weight`, in the text `columns`.
+
+    Rare, unseen and null values have no feature of their own and share the baseline.
+    """
+    values = melt(training, ["weight"], columns, "column", "value").groupBy("column", "value")
+    ranked = values.agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "column", "value")
+    return [F.col(row.column).eqNullSafe(row.value).cast("int") for row in ranked.take(limit)]
 
 
 def standardized_clusters(frame: DataFrame, columns: Sequence[str], count: int, starts: int = 3) -> DataFrame:

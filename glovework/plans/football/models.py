@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from glovework.functions.football import is_penalty
 from glovework.functions.numbers import read_integer, read_number
 from glovework.functions.text import is_filled
 from glovework.operators.joins import join_summary
-from glovework.operators.learning import class_probabilities, standardized_clusters
+from glovework.operators.learning import common_value_indicators, fit_classifier, standardized_clusters
 from glovework.plans.football.details import latest_fetch, latest_shots, player_id
 from glovework.plans.football.results import appearances
 from glovework.plans.football.shooting import is_goal
@@ -30,6 +28,7 @@ STYLE_MEASURES = (
 
 # Beyond this many yards, distance makes no further difference to a shot's chance.
 _FAR = 60
+_LABEL_FEATURES = 40
 # A team's averages are taken as if it had also played this many even matches, which tames short histories.
 _PRIOR_MATCHES = 6
 
@@ -40,32 +39,28 @@ def goal_probabilities(shot_rows: DataFrame, cutoff: datetime) -> DataFrame:
     Only what is known as the ball is struck is used: distance, body part, notes, the two actions before, and
     whether it is a penalty. Equal training shots are merged into one weighted row, so the fit stays small.
     """
-    labels = ["is_penalty", "bodypart", "notes", "assist1", "assist2"]
+    labels = ["bodypart", "notes", "assist1", "assist2"]
     shots = latest_shots(
-        shot_rows.withColumn("is_penalty", is_penalty("player.text")),
+        shot_rows,
         "row_pos",
         *labels,
         is_goal(),
+        is_penalty("player.text").alias("is_penalty"),
         is_filled("outcome").alias("has_outcome"),
         read_integer("distance").alias("distance"),
         (F.col("fetched_at") < local_time(cutoff)).alias("is_training"),
     ).where("has_outcome")
-
-    def with_features(frame: DataFrame) -> DataFrame:
-        in_play = F.isnotnull("distance") & ~F.col("is_penalty")
-        yards = F.when(in_play, F.least(F.greatest("distance", F.lit(0)), F.lit(_FAR))).otherwise(0)
-        amounts = {"yards": yards.cast("double"), "log_yards": F.log1p(yards), "has_distance": in_play}
-        hasher = FeatureHasher(inputCols=[*amounts, *labels], outputCol="features", numFeatures=4096)
-        return hasher.transform(frame.withColumns(amounts))
-
-    training = (
+    training = materialize(
         shots.where("is_training")
-        .groupBy("distance", *labels, F.col("is_goal").cast("int").alias("label"))
+        .groupBy("distance", "is_penalty", *labels, F.col("is_goal").cast("int").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    later = with_features(shots.where("NOT is_training"))
-    scored = class_probabilities(with_features(training), later, classes=2, penalty=0.002)
-    return scored.select("match_id", "row_pos", "is_goal", F.col("probabilities")[1].alias("goal_probability"))
+    in_play = F.isnotnull("distance") & ~F.col("is_penalty")
+    yards = F.when(in_play, F.least(F.greatest("distance", F.lit(0)), F.lit(_FAR))).otherwise(0)
+    features = [yards, F.log1p(yards), in_play.cast("int"), F.col("is_penalty").cast("int")]
+    features += common_value_indicators(training, labels, _LABEL_FEATURES)
+    _, goal = fit_classifier(training, features, classes=2, penalty=0.004)
+    return shots.where("NOT is_training").select("match_id", "row_pos", "is_goal", goal.alias("goal_probability"))
 
 
 def form_before_each_day(results: DataFrame) -> DataFrame:
@@ -92,19 +87,17 @@ def outcome_probabilities(results: DataFrame, cutoff: date) -> DataFrame:
     known = form_before_each_day(matches)
     for side in ("home", "away"):
         matches = join_summary(matches, known.toDF(f"{side}_id", "date", f"{side}_margins"), [f"{side}_id", "date"])
-    matches = materialize(
-        matches.select(
-            "match_id",
-            "date",
-            (1 - F.signum(F.col("home_goals") - F.col("away_goals"))).cast("int").alias("label"),
-            array_to_vector(F.zip_with("home_margins", "away_margins", lambda h, a: h - a)).alias("features"),
-            F.lit(1).alias("weight"),
-        )
+    label = (1 - F.signum(F.col("home_goals") - F.col("away_goals"))).cast("int").alias("label")
+    edges = F.zip_with("home_margins", "away_margins", lambda home, away: home - away).alias("edges")
+    matches = materialize(matches.select("match_id", "date", label, edges, F.lit(1).alias("weight")))
+    features = [F.col("edges")[0], F.col("edges")[1]]
+    chances = fit_classifier(matches.where(F.col("date") < cutoff), features, len(OUTCOMES), penalty=0.01)
+    return matches.where(F.col("date") >= cutoff).select(
+        "match_id",
+        "date",
+        F.get(F.lit(list(OUTCOMES)), "label").alias("result"),
+        *[chance.alias(f"p_{outcome}") for chance, outcome in zip(chances, OUTCOMES)],
     )
-    is_training = F.col("date") < cutoff
-    scored = class_probabilities(matches.where(is_training), matches.where(~is_training), len(OUTCOMES), penalty=0.01)
-    chances = [F.col("probabilities")[label].alias(f"p_{outcome}") for label, outcome in enumerate(OUTCOMES)]
-    return scored.select("match_id", "date", F.get(F.lit(list(OUTCOMES)), "label").alias("result"), *chances)
 
 
 def keeper_styles(keeper_rows: DataFrame, styles: int = 4, min_appearances: int = 3) -> DataFrame:
