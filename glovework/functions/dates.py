@@ -16,7 +16,7 @@ _TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _DOTTED_DATE = rf"([0-9][0-9]?)\.([0-9][0-9]?)\.({_YEAR})"
 _SLASHED_TIME = f"([0-9][0-9])/([0-9][0-9])/({_YEAR}) ({_TIME})"
-_ENGLISH_TIME = f"(?i:{'|'.join(MONTHS)}) ([0-9][0-9]?), ({_YEAR}) ([0-9][0-9]?:[0-9][0-9]:[0-9][0-9])"
+_ENGLISH_TIME = f"[A-Za-z]{{3}} [0-9][0-9]?, {_YEAR} [0-9][0-9]?:[0-9][0-9]:[0-9][0-9]"
 
 
 def local_time(moment: datetime) -> Column:
@@ -42,9 +42,12 @@ def file_date(file_name: Text) -> Column:
 
 def read_english_time(text: Text) -> Column:
     """A timestamp written as `Oct 7, 2024 9:30:00`, in any case."""
-    trimmed = F.trim(text)
-    month = F.find_in_set(F.lower(F.substring(trimmed, 1, 3)), F.lit(",".join(MONTHS)))
-    iso = F.regexp_replace(trimmed, _ENGLISH_TIME, F.concat(F.lit("$2-"), month.cast("string"), F.lit("-$1 $3")))
+    month_and_day, year_and_time = (F.substring_index(F.trim(text), ", ", side) for side in (1, -1))
+    month = F.find_in_set(F.lower(F.substring(month_and_day, 1, 3)), F.lit(",".join(MONTHS)))
+    iso = F.concat(
+        F.concat_ws("-", F.substring(year_and_time, 1, 4), month.cast("string"), F.substring(month_and_day, 5, 2)),
+        F.substring(year_and_time, 5, 9),
+    )
     return F.when(fits(text, _ENGLISH_TIME), iso.try_cast("timestamp_ntz"))
 
 
@@ -52,7 +55,7 @@ def read_start_time(text: Text, *, day_first: bool) -> Column:
     """A session's start in English, ISO or slashed form; `day_first` says how to read `07/10/2024`."""
     unslashed = F.regexp_replace(F.trim(text), _SLASHED_TIME, "$3-$2-$1 $4" if day_first else "$3-$1-$2 $4")
     is_numeric = fits(text, f"{_ISO_DATE} {_TIME}|{_SLASHED_TIME}")
-    return F.when(is_numeric, unslashed.try_cast("timestamp_ntz")).otherwise(read_english_time(text))
+    return F.coalesce(read_english_time(text), F.when(is_numeric, unslashed.try_cast("timestamp_ntz")))
 
 
 def time_of_day(timestamp: Column) -> Column:

@@ -24,7 +24,8 @@ def folded_name(name: Text) -> Column:
     plain = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     for ligature, letters in _LIGATURES.items():
         plain = F.replace(plain, F.lit(ligature), F.lit(letters))
-    return _sorted_words(F.regexp_replace(plain, r"[\p{M}'’.]", ""))
+    joined = F.regexp_replace(plain, r"[\p{M}'’.]", "")
+    return _sorted_words(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
 
 
 def one_letter_deletions(folded: Column) -> Column:
@@ -40,4 +41,4 @@ def one_letter_deletions(folded: Column) -> Column:
 
 
 def _sorted_words(text: Column) -> Column:
-    return F.array_join(F.sort_array(F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")), " ")
+    return F.array_join(F.sort_array(F.array_remove(F.split(text, " "), "")), " ")

@@ -1,9 +1,7 @@
-"""Graph algorithms as repeated joins and aggregations; no task ever holds a node's whole neighbourhood."""
+"""Connected components by repeated joins and aggregations; no task holds a node's whole neighbourhood."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,36 +23,6 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     return edges.unionByName(themselves).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
 
 
-def page_rank(edges: DataFrame, keys: Sequence[str], passes: int, damping: float) -> DataFrame:
-    """Score each `node` of many directed graphs at once; `keys` says which graph an edge belongs to.
-
-    `edges` has `source` and `target`, and repeats add weight. Scores start at 1, and a node without outgoing
-    edges passes nothing on. `incoming` counts the edges that reach a node.
-    """
-    weighted = stage(edges.groupBy(*keys, "source", "target").agg(F.count("*").alias("weight")))
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("weight").alias("outgoing"), F.lit(0).alias("incoming")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("outgoing"), F.col("weight").alias("incoming")),
-    )
-    totals = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
-    nodes = stage(weighted.select(*keys, F.inline(ends)).groupBy(*keys, "node").agg(*totals))
-    outgoing = weighted.withColumnRenamed("source", "node")
-    base = nodes.withColumn("score", F.lit(1 - damping))
-
-    scores = nodes.withColumn("score", F.lit(1.0))
-    for _ in range(passes):
-        passed = damping * F.col("score") * F.col("weight") / F.col("outgoing")
-        received = join_summary(outgoing, scores, [*keys, "node"]).select(
-            *keys, F.col("target").alias("node"), passed.alias("score")
-        )
-        scores = (
-            base.unionByName(received, allowMissingColumns=True)
-            .groupBy(*keys, "node")
-            .agg(*totals, F.sum("score").alias("score"))
-        )
-    return scores.drop("outgoing")
-
-
 def _both_directions(edges: DataFrame) -> DataFrame:
     directions = [("high", "low"), ("low", "high")]
     rows = [F.struct(F.col(node).alias("node"), F.col(other).alias("neighbour")) for node, other in directions]

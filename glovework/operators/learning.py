@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glovework.operators.reshape import melt
@@ -55,8 +55,8 @@ def standardized_clusters(frame: DataFrame, columns: Sequence[str], count: int,
     """Add `cluster`: k-means on `columns`, each scaled to mean 0 and variance 1, best of several seeded starts."""
     frame = materialize(frame)
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in columns]
-    rows, *spreads = frame.agg(F.count("*"), *moments).first()
-    if rows < 2:
+    spreads = frame.agg(*moments).first()
+    if not any(deviation for _, deviation in spreads):
         return frame.withColumn("cluster", F.lit(0))
     scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(columns, spreads)]
     points = frame.withColumn("features", array_to_vector(F.array(*scaled)))

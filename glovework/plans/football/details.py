@@ -17,7 +17,7 @@ from glovework.functions.numbers import is_number, read_integer, read_number, re
 from glovework.functions.text import blank_to_null, is_filled
 from glovework.operators.joins import missing_from_any
 from glovework.operators.ordered import first_per_group
-from glovework.operators.validation import Rule, find_faults, numeric
+from glovework.operators.validation import Checked, Rule, find_faults, numeric
 from glovework.operators.versions import first_row, first_version, last_version, rows_of
 from glovework.plans.football.fixtures import EXTRACT_ORDER, first_listing, last_listing
 from glovework.plans.football.tables import GK_STATS, SHOTS
@@ -122,7 +122,7 @@ def keeper_stats(extracts: DataFrame, keeper_rows: DataFrame) -> DataFrame:
     """Typed keeper rows of the earliest fetch of every match that has a fixture."""
     fixtures = first_listing(extracts, "home_id", "away_id").drop(*EXTRACT_ORDER)
     fetches = first_version(keeper_rows, ["match_id"], ["fetched_at"]).join(fixtures, "match_id")
-    return typed_keepers(keeper_rows.join(fetches, list(FETCH)))
+    return typed_keepers(keeper_rows.join(stage(fetches), list(FETCH)))
 
 
 def starting_keepers(keeper_rows: DataFrame) -> DataFrame:
@@ -137,7 +137,8 @@ def starting_keepers(keeper_rows: DataFrame) -> DataFrame:
 def shots(extracts: DataFrame, keeper_rows: DataFrame, shot_rows: DataFrame) -> DataFrame:
     """Cleaned shots of every match that has a fixture, from its earliest fetch that lists any.
 
-    All per-match facts are joined to each other first, so the shot rows take part in a single join.
+    All per-match facts are joined to each other first, so the shot rows take part in a single join. Staging them
+    shows Spark their real size: while they are few, the shot rows are not shuffled at all.
     """
     taken = shot_rows.where(is_shot())
     fetches = (
@@ -145,7 +146,7 @@ def shots(extracts: DataFrame, keeper_rows: DataFrame, shot_rows: DataFrame) ->
         .join(first_listing(extracts, "home_id").drop(*EXTRACT_ORDER), "match_id")
         .join(starting_keepers(keeper_rows), "match_id", "left")
     )
-    return typed_shots(taken.join(fetches, list(FETCH)))
+    return typed_shots(taken.join(stage(fetches), list(FETCH)))
 
 
 def lacking_details(matches: DataFrame, keepers: DataFrame, shots_taken: DataFrame) -> DataFrame:
@@ -171,15 +172,15 @@ def fetch_queue(
 
 def load_keeper_stats(extracts: DataFrame, keeper_rows: DataFrame, warehouse: Warehouse) -> int:
     """Insert the matches that gk_stats lacks, report unreadable numbers, and return the rows added."""
-    warehouse.quarantine(GK_STATS.name, find_faults(keeper_rows, [*FETCH, "side", "row_pos"], keeper_number_rules()))
-    return warehouse.table(GK_STATS).insert_missing(keeper_stats(extracts, keeper_rows))
+    faults = find_faults(keeper_rows, [*FETCH, "side", "row_pos"], keeper_number_rules())
+    return warehouse.insert_missing(GK_STATS, Checked(keeper_stats(extracts, keeper_rows), faults))
 
 
 def load_shots(extracts: DataFrame, keeper_rows: DataFrame, shot_rows: DataFrame, warehouse: Warehouse) -> int:
     """Insert the matches that the shots table lacks, report bad numbers and links, and return the rows added."""
     rules = [*shot_number_rules(), Rule("missing team link", shooting_team().isNull(), "squad.text")]
-    warehouse.quarantine(SHOTS.name, find_faults(shot_rows.where(is_shot()), [*FETCH, "row_pos"], rules))
-    return warehouse.table(SHOTS).insert_missing(shots(extracts, keeper_rows, shot_rows))
+    faults = find_faults(shot_rows.where(is_shot()), [*FETCH, "row_pos"], rules)
+    return warehouse.insert_missing(SHOTS, Checked(shots(extracts, keeper_rows, shot_rows), faults))
 
 
 def load_details(extracts: DataFrame, keeper_rows: DataFrame, shot_rows: DataFrame, warehouse: Warehouse) -> None:

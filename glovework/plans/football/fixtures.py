@@ -6,6 +6,9 @@ corrected values. Loads keep a match as it was first seen; reports use its lates
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from glovework.operators.reshape import mirror_sides
 from glovework.operators.validation import Checked, Rule, split_faulty
 from glovework.operators.versions import first_row, first_version, last_row, last_version, rows_of
 from glovework.plans.football.tables import FIXTURES, SCORES, TEAMS
-from glovework.runtime import materialize
+from glovework.runtime import run_independently, stage
 from glovework.sinks.warehouse import Warehouse
 
 EXTRACT = ("inserted_timestamp", "extract_id")
@@ -29,6 +32,11 @@ def is_international() -> Column:
     return F.col("competition").startswith("Continental ")
 
 
+def is_one_of(competitions: Sequence[str]) -> Column:
+    """The test for an explicit list of competitions."""
+    return F.col("competition").isin(*competitions)
+
+
 def first_listing(extracts: DataFrame, *columns: str) -> DataFrame:
     """Each match's first row in extract order, with `columns` and the order columns."""
     return first_row(extracts.select("match_id", *EXTRACT_ORDER, *columns), ["match_id"], EXTRACT_ORDER)
@@ -54,7 +62,7 @@ def typed_fixtures(extracts: DataFrame) -> DataFrame:
             "xg_1": read_number("xg_1"),
         }
     )
-    return typed.toDF(*[name.removesuffix("_text") for name in typed.columns])
+    return typed.toDF(*[name.removesuffix("_text") for name in typed.columns]).select(FIXTURES.schema().names)
 
 
 def teams(extracts: DataFrame, international: Column | None = None) -> DataFrame:
@@ -115,8 +123,14 @@ def load_scores(extracts: DataFrame, warehouse: Warehouse) -> int:
     A row with an unreadable score is quarantined, and a later readable listing of its match is loaded instead.
     """
     scored = with_readable_score(extracts)
-    warehouse.quarantine(SCORES.name, scored.faults)
-    return warehouse.table(SCORES).insert_missing(team_scores(as_first_seen(scored.rows)))
+    return warehouse.insert_missing(SCORES, Checked(team_scores(as_first_seen(scored.rows)), scored.faults))
+
+
+def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    """Load fixtures, teams and scores side by side, and return the rows added to each table."""
+    loads = {FIXTURES.name: load_fixtures, TEAMS.name: load_teams, SCORES.name: load_scores}
+    steps = {name: partial(load, extracts, warehouse) for name, load in loads.items()}
+    return run_independently(warehouse.spark, steps)
 
 
 def restate_scores(extracts: DataFrame, warehouse: Warehouse, competitions: Column | None = None) -> None:
@@ -126,7 +140,7 @@ def restate_scores(extracts: DataFrame, warehouse: Warehouse, competitions: Colu
     newest extract has no readable score ends up without rows.
     """
     chosen = extracts.where(is_international() if competitions is None else competitions)
-    newest = materialize(last_version(chosen, ["competition"], EXTRACT))
+    newest = stage(last_version(chosen, ["competition"], EXTRACT))
     scored = with_readable_score(rows_of(chosen, newest))
     warehouse.quarantine(SCORES.name, scored.faults)
     warehouse.table(SCORES).replace_where(newest.select("competition"), team_scores(scored.rows))

@@ -71,8 +71,7 @@ def fixtures_extract(
     """Typed fixtures of the played matches on each competition's schedule page."""
     played = pages.extract_fixtures(*read_tables(spark, data_dir, *_PAGE_INPUTS), run_time)
     (warehouse or Warehouse.scratch(spark)).quarantine("league", played.faults)
-    columns = FIXTURES.schema().names
-    return fixtures.typed_fixtures(played.rows).select(columns).withColumnRenamed("extract_id", "competition_id")
+    return fixtures.typed_fixtures(played.rows).withColumnRenamed("extract_id", "competition_id")
 
 
 def match_keeper_stats(

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glovework.operators.graph import connected_components
-from glovework.operators.joins import absent_from, join_summary, present_in
+from glovework.operators.components import connected_components
+from glovework.operators.joins import join_summary
+from glovework.operators.networks import TASK_EDGES, Solver, solve_networks
 from glovework.operators.reshape import mirror_sides
 from glovework.plans.football.results import SEASON, appearances
 from glovework.runtime import stage
 
-# The most pairings of one competition that a single task rates; this takes about 100 MB.
-TASK_PAIRINGS = 500_000
+# Elo by joins takes one Spark job per match day, so a task is given more than for other ratings.
+ELO_TASK_EDGES = 4 * TASK_EDGES
 
-_SEASON_TEAM = [*SEASON, "team_id"]
+Values = TypeVar("Values", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -30,59 +32,42 @@ class EloRules:
     home_advantage: float = 60.0
     scale: float = 400.0
 
+    def home_gain(self, home: Values, away: Values, matches: Values, earned: Values) -> Values:
+        """What the home team gains, given both ratings and its wins plus half its draws in `matches`."""
+        odds_against = 10.0 ** ((away - home - self.home_advantage) / self.scale)
+        return self.stake * (earned - matches / (1 + odds_against))
 
-DEFAULT_ELO = EloRules()
 
+DEFAULT_ELO = EloRules()
 
-def elo_ratings(results: DataFrame, rules: EloRules = DEFAULT_ELO, task_pairings: int = TASK_PAIRINGS) -> DataFrame:
-    """Each team's final Elo rating per competition. All matches of a day use the ratings from before it.
 
-    Elo is sequential in time. Competitions of up to `task_pairings` are each rated inside one task, all in
-    parallel. Larger ones advance one match day per Spark job, which spreads each day over the cluster.
-    """
+def elo_ratings(results: DataFrame, rules: EloRules = DEFAULT_ELO, task_edges: int = ELO_TASK_EDGES) -> DataFrame:
+    """Each team's final Elo rating per competition. All matches of a day use the ratings from before it."""
     home_share = (F.signum(F.col("home_goals") - F.col("away_goals")) + 1) / 2
-    pairings = stage(
+    pairings = (
         results.where("date IS NOT NULL AND home_id != away_id")
-        .groupBy("competition", F.unix_date("date").alias("day"), "home_id", "away_id")
+        .withColumnsRenamed({"home_id": "source", "away_id": "target"})
+        .groupBy("competition", F.unix_date("date").alias("day"), "source", "target")
         .agg(F.count("*").alias("matches"), F.sum(home_share).alias("earned"))
     )
-    oversized = pairings.groupBy("competition").count().where(F.col("count") > task_pairings)
-    if oversized.isEmpty():
-        return _rate_in_tasks(pairings, rules)
-    return _rate_in_tasks(absent_from(pairings, oversized, ["competition"]), rules).unionByName(
-        _rate_day_by_day(present_in(pairings, oversized, ["competition"]), rules)
-    )
+    solver = Solver("matches bigint, rating double", _elo_in_task, _elo_by_joins)
+    rated = solve_networks(pairings, ["competition"], solver, task_edges, rules=rules)
+    return rated.withColumnRenamed("node", "team_id")
 
 
-def strength_ratings(results: DataFrame, passes: int = 10) -> DataFrame:
+def strength_ratings(results: DataFrame, passes: int = 10, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each team's `attack` and `defence` in a season, adjusted for the opponents it met.
 
     Attack is goals scored relative to the defences faced, and defence is goals conceded relative to the attacks
     faced, so lower is better. Both are refined in turn; one added to each side of the ratios keeps them positive.
     """
-    tallies = ("played", "goals_for", "goals_against")
-    meetings = stage(
+    meetings = (
         appearances(results)
-        .withColumn("played", F.lit(1))
-        .groupBy(*_SEASON_TEAM, "opponent")
-        .agg(*[F.sum(name).alias(name) for name in tallies])
+        .groupBy(*SEASON, F.col("team_id").alias("source"), F.col("opponent").alias("target"))
+        .agg(F.count("*").alias("played"), *[F.sum(name).alias(name) for name in ("goals_for", "goals_against")])
     )
-
-    def rate(goals: str, opponents: DataFrame | None) -> DataFrame:
-        if opponents is None:
-            faced = meetings.withColumn("rating", F.lit(1.0))
-        else:
-            others = opponents.select(*SEASON, F.col("team_id").alias("opponent"), "rating")
-            faced = meetings.join(others.hint("shuffle_hash"), [*SEASON, "opponent"])
-        rating = (1 + F.sum(goals)) / (1 + F.sum(F.col("played") * F.col("rating")))
-        return faced.groupBy(*_SEASON_TEAM).agg(F.sum("played").alias("played"), rating.alias("rating"))
-
-    attack = rate("goals_for", None)
-    for _ in range(passes - 1):
-        attack = rate("goals_for", rate("goals_against", attack))
-    attack = stage(attack)
-    defence = rate("goals_against", attack).select(*_SEASON_TEAM, F.col("rating").alias("defence"))
-    return attack.withColumnRenamed("rating", "attack").join(defence, _SEASON_TEAM)
+    solver = Solver("played bigint, attack double, defence double", _strength_in_task, _strength_by_joins)
+    return solve_networks(meetings, SEASON, solver, task_edges, passes=passes).withColumnRenamed("node", "team_id")
 
 
 def link_groups(extracts: DataFrame) -> DataFrame:
@@ -91,51 +76,60 @@ def link_groups(extracts: DataFrame) -> DataFrame:
     return join_summary(teams, teams.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
 
 
-def _rate_in_tasks(pairings: DataFrame, rules: EloRules) -> DataFrame:
-    start, stake, home_advantage, scale = rules.start, rules.stake, rules.home_advantage, rules.scale
-
-    def rate(games: pd.DataFrame) -> pd.DataFrame:
-        games = games.sort_values(["day", "home_id", "away_id"])
-        codes, teams = pd.factorize(pd.concat([games["home_id"], games["away_id"]]))
-        home, away = np.split(codes, 2)
-        matches, earned = games["matches"].to_numpy(), games["earned"].to_numpy()
-        ratings = np.full(len(teams), float(start))
-        for today in np.split(np.arange(len(games)), np.flatnonzero(np.diff(games["day"])) + 1):
-            gap = ratings[away[today]] - ratings[home[today]] - home_advantage
-            gain = stake * (earned[today] - matches[today] / (1 + 10 ** (gap / scale)))
-            np.add.at(ratings, home[today], gain)
-            np.subtract.at(ratings, away[today], gain)
-        played = np.bincount(codes, np.tile(matches, 2)).astype("int64")
-        competition = games["competition"].iloc[0]
-        return pd.DataFrame({"competition": competition, "team_id": teams, "matches": played, "rating": ratings})
+def _elo_in_task(pairings: pd.DataFrame, teams: int, rules: EloRules) -> dict[str, np.ndarray]:
+    pairings = pairings.sort_values(["day", "source", "target"])
+    day_starts = np.flatnonzero(np.diff(pairings["day"])) + 1
+    columns = [pairings[name].to_numpy() for name in ("source", "target", "matches", "earned")]
+    ratings, played = np.full(teams, float(rules.start)), np.zeros(teams, "int64")
+    for home, away, matches, earned in zip(*[np.split(column, day_starts) for column in columns]):
+        gain = rules.home_gain(ratings[home], ratings[away], matches, earned)
+        for side, change in ((home, gain), (away, -gain)):
+            np.add.at(ratings, side, change)
+            np.add.at(played, side, matches)
+    return {"matches": played, "rating": ratings}
 
-    schema = "competition string, team_id string, matches bigint, rating double"
-    return pairings.groupBy("competition").applyInPandas(rate, schema)
 
-
-def _rate_day_by_day(pairings: DataFrame, rules: EloRules) -> DataFrame:
-    team = ["competition", "team_id"]
+def _elo_by_joins(pairings: DataFrame, teams: DataFrame, rules: EloRules) -> DataFrame:
+    """Advance every competition by one of its match days per step, reading only that day's pairings."""
     numbered = F.row_number().over(Window.partitionBy("competition").orderBy("day"))
-    match_days = pairings.select("competition", "day").distinct().withColumn("match_day", numbered)
-    schedule = stage(join_summary(pairings, match_days, ["competition", "day"]), partition_by="match_day")
-    ratings = stage(
-        mirror_sides(schedule, ["competition", "matches"], {"team_id": ("home_id", "away_id")})
-        .groupBy(*team)
-        .agg(F.sum("matches").alias("matches"), F.lit(float(rules.start)).alias("rating"))
-    )
-    odds_against = F.pow(F.lit(10), (F.col("away_rating") - F.col("home_rating") - rules.home_advantage) / rules.scale)
-    gain = rules.stake * (F.col("earned") - F.col("matches") / (1 + odds_against))
+    match_days = stage(pairings.select("competition", "day").distinct().withColumn("match_day", numbered))
+    schedule = stage(pairings.join(match_days, ["competition", "day"]), partition_by="match_day")
+    gain = rules.home_gain(*map(F.col, ("source_rating", "target_rating", "matches", "earned")))
+    sides = {"id": ("source", "target"), "rating": ("gain", "loss")}
 
+    ratings = teams.withColumn("rating", F.lit(float(rules.start)))
     for match_day in range(1, match_days.agg(F.max("match_day")).first()[0] + 1):
         games = schedule.where(F.col("match_day") == match_day)
-        for side in ("home", "away"):
-            known = ratings.select(*team, "rating").toDF("competition", f"{side}_id", f"{side}_rating")
-            games = games.join(known, ["competition", f"{side}_id"])
-        sides = {"team_id": ("home_id", "away_id"), "rating": ("gain", "loss")}
-        changes = mirror_sides(games.withColumns({"gain": gain, "loss": -gain}), ["competition"], sides)
+        for end in ("source", "target"):
+            games = games.join(ratings.select("id", "rating").toDF(end, f"{end}_rating"), end)
+        changes = mirror_sides(games.withColumns({"gain": gain, "loss": -gain}), ["matches"], sides)
         ratings = stage(
             ratings.unionByName(changes, allowMissingColumns=True)
-            .groupBy(*team)
+            .groupBy("id")
             .agg(F.sum("matches").alias("matches"), F.sum("rating").alias("rating"))
         )
     return ratings
+
+
+def _strength_in_task(meetings: pd.DataFrame, teams: int, passes: int) -> dict[str, np.ndarray]:
+    team, opponent, played = (meetings[name].to_numpy() for name in ("source", "target", "played"))
+    scored, conceded = (np.bincount(team, meetings[name]) for name in ("goals_for", "goals_against"))
+    attack = defence = np.ones(teams)
+    for _ in range(passes):
+        attack = (1 + scored) / (1 + np.bincount(team, played * defence[opponent]))
+        defence = (1 + conceded) / (1 + np.bincount(team, played * attack[opponent]))
+    return {"played": np.bincount(team, played).astype("int64"), "attack": attack, "defence": defence}
+
+
+def _strength_by_joins(meetings: DataFrame, teams: DataFrame, passes: int) -> DataFrame:
+    def rate(goals: str, opponents: DataFrame) -> DataFrame:
+        faced = meetings.join(opponents.toDF("target", "rating"), "target")
+        rating = (1 + F.sum(goals)) / (1 + F.sum(F.col("played") * F.col("rating")))
+        return stage(faced.groupBy(F.col("source").alias("id")).agg(rating.alias("rating")))
+
+    attack = defence = teams.withColumn("rating", F.lit(1.0))
+    for _ in range(passes):
+        attack = rate("goals_for", defence)
+        defence = rate("goals_against", attack)
+    played = meetings.groupBy(F.col("source").alias("id")).agg(F.sum("played").alias("played"))
+    return played.join(attack.toDF("id", "attack"), "id").join(defence.toDF("id", "defence"), "id")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from glovework.functions.football import is_penalty, without_annotation
 from glovework.functions.numbers import read_integer, read_number
-from glovework.operators.graph import page_rank
-from glovework.operators.ordered import cumulative_share, first_per_group, position_block
+from glovework.operators.networks import TASK_EDGES, page_rank
+from glovework.operators.ordered import BLOCK_ROWS, cumulative_share, first_per_group, position_block
 from glovework.operators.sketches import estimate_quantiles
 from glovework.plans.football.details import latest_shots, player_id, shooting_team
 from glovework.plans.football.results import SEASON
+from glovework.runtime import stage
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
 _SKETCH_BITS = 14
@@ -24,24 +25,18 @@ def is_goal() -> Column:
 
 def best_scorers(shot_rows: DataFrame, places: int = 10) -> DataFrame:
     """Each season's best scorers; among equals, the one who needed fewer shots comes first."""
-    shots = latest_shots(
-        shot_rows,
-        *SEASON,
-        player_id(),
-        is_goal(),
-        without_annotation("player.text").alias("name"),
-        is_penalty("player.text").alias("is_penalty"),
-        read_number("xg").alias("xg"),
+    shots = latest_shots(shot_rows, *SEASON, player_id(), "player.text", is_goal(), read_number("xg").alias("xg"))
+    # The least of several texts needs a sort, so the shots are first reduced to one row per spelling.
+    spellings = shots.groupBy(*SEASON, "player_id", "text").agg(
+        F.count("*").alias("shots"), F.count_if("is_goal").alias("goals"), F.sum("xg").alias("xg")
     )
     players = (
-        shots.where(F.isnotnull("player_id"))
+        spellings.where(F.isnotnull("player_id"))
         .groupBy(*SEASON, "player_id")
         .agg(
-            F.min("name").alias("player"),
-            F.count("*").alias("shots"),
-            F.count_if("is_goal").alias("goals"),
-            F.count_if(F.col("is_goal") & F.col("is_penalty")).alias("penalty_goals"),
-            F.sum("xg").alias("xg"),
+            F.min(without_annotation("text")).alias("player"),
+            *[F.sum(name).alias(name) for name in ("shots", "goals", "xg")],
+            F.sum(F.when(is_penalty("text"), F.col("goals")).otherwise(0)).alias("penalty_goals"),
         )
     )
     best = first_per_group(players.where("goals > 0"), SEASON, [F.desc("goals"), "shots", "player_id"], places, "place")
@@ -64,8 +59,10 @@ def by_game_state(shot_rows: DataFrame) -> DataFrame:
         read_number("xg").alias("xg"),
         read_integer("distance").alias("distance"),
     ).where(F.isnotnull("team_id"))
+    overlong = stage(shot_rows.where(~F.col("row_pos").between(0, BLOCK_ROWS - 1)).select("match_id").distinct())
     carried = (
-        shots.groupBy("match_id", "block", "team_id")
+        shots.join(overlong, "match_id", "left_semi")
+        .groupBy("match_id", "block", "team_id")
         .agg(F.sum("goals").alias("goals"))
         .withColumn("lead", _lead_before(["match_id"], "block"))
         .where("lead != 0")
@@ -120,7 +117,9 @@ def distance_quantiles(shot_rows: DataFrame) -> DataFrame:
     return estimate_quantiles(shots, ["competition", "outcome"], "distance", [25, 50, 75, 95], "shots")
 
 
-def playmakers(shot_rows: DataFrame, passes: int = 10, damping: float = 0.85) -> DataFrame:
+def playmakers(
+    shot_rows: DataFrame, passes: int = 10, damping: float = 0.85, task_edges: int = TASK_EDGES
+) -> DataFrame:
     """PageRank within each season, where a shooter credits the assister, who credits the player before."""
     chains = latest_shots(shot_rows, *SEASON, player_id(), player_id("assist_player1"), player_id("assist_player2"))
     credits = [
@@ -128,7 +127,7 @@ def playmakers(shot_rows: DataFrame, passes: int = 10, damping: float = 0.85) ->
         for source, target in (("player_id", "assist_player1_id"), ("assist_player1_id", "assist_player2_id"))
     ]
     edges = chains.select(*SEASON, F.inline(F.array(*credits))).where("source != target")
-    ranked = page_rank(edges, SEASON, passes, damping)
+    ranked = page_rank(edges, SEASON, passes, damping, task_edges)
     return ranked.withColumnsRenamed({"node": "player_id", "incoming": "assists"})
 
 

@@ -11,6 +11,7 @@ from glovework.functions.dates import file_date
 from glovework.functions.numbers import clock_minutes, read_integer
 from glovework.operators.validation import Checked, split_by_reason
 from glovework.operators.versions import last_version, rows_of
+from glovework.runtime import stage
 
 # What the player column holds in repeated header rows and in the summary row.
 NOT_GOALIES = ("Player", "League Average")
@@ -32,6 +33,7 @@ HISTORY_COLUMNS = (
     f"player string, age int, team string, {', '.join(f'{name} int' for name in COUNTS)}, "
     "minutes_played double, created_date date"
 )
+UPLOAD = ("league_id", "file_name", "uploaded_at")
 LEAGUE_DAY = ("league_id", "created_date")
 
 
@@ -57,20 +59,32 @@ def typed_lines(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def dated_rows(goalie_rows: DataFrame) -> Checked:
-    """Add `created_date` from each row's file name; a file without a date in its name is a fault."""
-    dated = goalie_rows.withColumn("created_date", file_date("file_name"))
-    undated = F.when(F.isnull("created_date"), "no date in file name")
-    return split_by_reason(dated, ["league_id", "file_name", "uploaded_at"], undated)
+def dated_uploads(goalie_rows: DataFrame) -> Checked:
+    """One row per upload, with `created_date` from its file name; a name without a date is a fault.
+
+    Which uploads count is decided on this short list, so names are not parsed again for every row.
+    """
+    uploads = stage(goalie_rows.select(*UPLOAD).distinct().withColumn("created_date", file_date("file_name")))
+    return split_by_reason(uploads, UPLOAD, F.when(F.isnull("created_date"), "no date in file name"))
+
+
+def latest_per_day(uploads: DataFrame) -> DataFrame:
+    """The uploads that make up each league's snapshot of each day."""
+    return rows_of(uploads, last_version(uploads, LEAGUE_DAY, ["uploaded_at"]))
+
+
+def uploaded_rows(goalie_rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows of some dated uploads, with their `created_date`."""
+    return goalie_rows.join(uploads.select(*UPLOAD, "created_date"), list(UPLOAD))
 
 
 def daily_snapshots(goalie_rows: DataFrame) -> DataFrame:
     """The rows of the latest upload for each league and day."""
-    dated = dated_rows(goalie_rows).rows
-    return rows_of(dated, last_version(dated, LEAGUE_DAY, ["uploaded_at"]))
+    return uploaded_rows(goalie_rows, latest_per_day(dated_uploads(goalie_rows).rows))
 
 
 def newest_snapshots(goalie_rows: DataFrame) -> DataFrame:
     """The rows of the latest upload for each league's last day."""
-    dated = dated_rows(goalie_rows).rows
-    return rows_of(dated, last_version(dated, ["league_id"], ["created_date", "uploaded_at"]))
+    uploads = dated_uploads(goalie_rows).rows
+    newest = last_version(uploads, ["league_id"], ["created_date", "uploaded_at"])
+    return uploaded_rows(goalie_rows, rows_of(uploads, newest))

@@ -24,18 +24,17 @@ TOTALS_ON_DATE = """
     FROM goalie_lines
     JOIN (
         SELECT league_id, max(created_date) AS created_date
-        FROM snapshot_days WHERE created_date <= :as_of GROUP BY league_id
+        FROM snapshot_files WHERE created_date <= :as_of GROUP BY league_id
     ) USING (league_id, created_date)
     WHERE games_played >= :min_games
 """
 
 
 def ask_history(goalie_rows: DataFrame, text: str, **parameters: object) -> DataFrame:
-    """Answer SQL with `:name` parameters over `goalie_lines`, the typed history, and `snapshot_days`."""
-    tables = {
-        "goalie_lines": lines.typed_lines(lines.daily_snapshots(goalie_rows), lines.LEAGUE_DAY),
-        "snapshot_days": snapshot_days(goalie_rows),
-    }
+    """Answer SQL with `:name` parameters over `goalie_lines`, the typed history, and `snapshot_files`."""
+    uploads = lines.latest_per_day(lines.dated_uploads(goalie_rows).rows)
+    history = lines.typed_lines(lines.uploaded_rows(goalie_rows, uploads), lines.LEAGUE_DAY)
+    tables = {"goalie_lines": history, "snapshot_files": uploads}
     return query_frames(goalie_rows.sparkSession, text, tables, parameters)
 
 
@@ -44,15 +43,11 @@ def totals_on_date(goalie_rows: DataFrame, as_of: date, min_games: int) -> DataF
     return ask_history(goalie_rows, TOTALS_ON_DATE, as_of=as_of, min_games=min_games)
 
 
-def snapshot_days(goalie_rows: DataFrame) -> DataFrame:
-    """The days for which each league has a file, whatever it holds."""
-    return lines.dated_rows(goalie_rows).rows.select(*lines.LEAGUE_DAY).distinct()
-
-
 def missing_days(goalie_rows: DataFrame) -> DataFrame:
     """Each run of days without a snapshot between a league's first and last one."""
     previous = F.lag("created_date").over(Window.partitionBy("league_id").orderBy("created_date"))
-    gaps = snapshot_days(goalie_rows).select(
+    days = lines.dated_uploads(goalie_rows).rows.select(*lines.LEAGUE_DAY).distinct()
+    gaps = days.select(
         "league_id",
         F.date_add(previous, 1).alias("gap_start"),
         F.date_sub("created_date", 1).alias("gap_end"),

@@ -18,7 +18,7 @@ from glovework.plans.hockey.lines import COUNTS, FORMER_NAMES, HISTORY_COLUMNS,
 from glovework.runtime import materialize
 from glovework.sinks.warehouse import TableSpec, Warehouse
 from glovework.sources.files import FILE_IDENTITY, current_files
-from glovework.sources.html import FETCH_ORDER, parse_tables
+from glovework.sources.html import FETCH_ORDER, FIRST_TABLE, pick_tables
 from glovework.sources.parquet_files import parse_parquet
 
 SNAPSHOTS = TableSpec(
@@ -47,9 +47,9 @@ def page_snapshots(pages: DataFrame) -> Checked:
     def texts(cells: Column) -> Column:
         return F.transform(leading(cells), lambda cell: blank_to_null(cell["text"]))
 
-    table = F.col("tables")[0]
+    table = F.col("goalies")
     usable = (F.array_size(table["header"]) == HEADER_ROWS) & (table["width"] > TRAILING_COLUMNS)
-    snapshots = parse_tables(pages.select("drive_id", *FETCH_ORDER, "html"), [0]).select(
+    snapshots = pick_tables(pages.select("drive_id", *FETCH_ORDER, "html"), {"goalies": FIRST_TABLE}).select(
         "drive_id",
         *FETCH_ORDER,
         F.col("fetched_at").cast("date").alias("created_date"),
@@ -111,15 +111,13 @@ def rebuild_history(files: DataFrame, warehouse: Warehouse) -> int:
 
     A saved page stands in for the uploaded file `goalie_stats_<date>.parquet` of the same drive.
     """
-    uploaded = uploaded_snapshots(files)
-    warehouse.quarantine(GOALIE_STATS.name, uploaded.faults)
-    snapshots = uploaded.rows
+    snapshots, faults = uploaded_snapshots(files)
     if warehouse.has(SNAPSHOTS.name):
         name = F.format_string("goalie_stats_%s.parquet", F.col("created_date").cast("string"))
         saved = newest_versions(warehouse).withColumn("file_name", name)
         others = snapshots.join(saved, ["drive_id", "file_name"], "left_anti")
         snapshots = others.unionByName(saved, allowMissingColumns=True)
-    return warehouse.table(GOALIE_STATS).replace_all(goalie_history(snapshots))
+    return warehouse.replace_all(GOALIE_STATS, Checked(goalie_history(snapshots), faults))
 
 
 def run_daily(pages: DataFrame, files: DataFrame, warehouse: Warehouse) -> int:

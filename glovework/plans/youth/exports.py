@@ -134,9 +134,8 @@ def read_exports(files: DataFrame, export: Export) -> Checked:
 def load_export(files: DataFrame, warehouse: Warehouse, export: Export) -> Checked:
     """Replace all rows of an export's table, quarantining bad files and values. Returns the files it read."""
     exports = read_exports(files, export)
-    reshaped = export.reshape(exports.rows)
-    warehouse.quarantine(export.table.name, all_faults(exports.faults, reshaped.faults))
-    warehouse.table(export.table).replace_all(reshaped.rows)
+    rows, faults = export.reshape(exports.rows)
+    warehouse.replace_all(export.table, Checked(rows, all_faults(exports.faults, faults)))
     return exports
 
 

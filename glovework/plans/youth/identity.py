@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from glovework.functions.dates import read_birth_date, read_date
 from glovework.functions.names import folded_name, one_letter_deletions
 from glovework.functions.text import age_level, full_name
-from glovework.operators.graph import connected_components
+from glovework.operators.components import connected_components
 from glovework.operators.joins import join_summary
 from glovework.plans.youth.measurements import KEEPER_POSITION, is_data_row
 from glovework.runtime import materialize

@@ -43,7 +43,6 @@ _PRIOR_YEARS = 0.5
 
 def keeper_readings(workbooks: DataFrame) -> Checked:
     """One row per keeper and measure in parsed workbooks. Zero means "not measured", and repeats count once."""
-    id_headers = F.transform(F.slice("header", 1, len(ID_COLUMNS)), lambda label: F.lower(label))
 
     def id_cell(name: str) -> Column:
         position = F.array_position("id_headers", name) - 1
@@ -54,7 +53,7 @@ def keeper_readings(workbooks: DataFrame) -> Checked:
 
     sheet = ["file_id", "drive_id", "header", "day_zero"]
     cells = (
-        workbooks.select(*sheet, id_headers.alias("id_headers"), F.inline("rows"))
+        workbooks.select(*sheet, _id_headers().alias("id_headers"), F.inline("rows"))
         .where(is_data_row())
         .select(*sheet, "row_pos", "cells", *map(id_cell, ID_COLUMNS))
         .where(F.col("position.raw") == KEEPER_POSITION)
@@ -76,12 +75,11 @@ def keeper_readings(workbooks: DataFrame) -> Checked:
 
 def load_workbooks(files: DataFrame, warehouse: Warehouse, folder: str = MEASUREMENT_FOLDER) -> int:
     """Replace all keeper measurements with those in the folder's current workbooks, and return their number."""
-    id_headers = F.sort_array(F.transform(F.slice("header", 1, len(ID_COLUMNS)), lambda label: F.lower(label)))
-    problem = F.coalesce("problem", F.when(id_headers != F.lit(sorted(ID_COLUMNS)), "id columns missing"))
+    lacks_ids = F.sort_array(_id_headers()) != F.lit(sorted(ID_COLUMNS))
+    problem = F.coalesce("problem", F.when(lacks_ids, "id columns missing"))
     workbooks = split_by_reason(materialize(parse_workbooks(current_files(files, folder))), FILE_IDENTITY, problem)
-    readings = keeper_readings(workbooks.rows)
-    warehouse.quarantine(KEEPER_MEASUREMENTS.name, all_faults(workbooks.faults, readings.faults))
-    return warehouse.table(KEEPER_MEASUREMENTS).replace_all(readings.rows)
+    readings, faults = keeper_readings(workbooks.rows)
+    return warehouse.replace_all(KEEPER_MEASUREMENTS, Checked(readings, all_faults(workbooks.faults, faults)))
 
 
 def is_data_row() -> Column:
@@ -166,6 +164,10 @@ def forecast_heights(measurement_rows: DataFrame, cutoff: date) -> DataFrame:
     return later.select(*_ATHLETE, "measured", "height", "previous_height", predicted)
 
 
+def _id_headers() -> Column:
+    return F.transform(F.slice("header", 1, len(ID_COLUMNS)), lambda label: F.lower(label))
+
+
 def _growth_curve(steps: DataFrame) -> tuple[float, list[float]]:
     """Centimetres per year, overall and for each half year of age. Nobody is predicted to shrink."""
     grown = F.sum(F.col("height") - F.col("previous_height"))

@@ -9,7 +9,7 @@ from glovework.functions.dates import read_english_time, read_start_time
 from glovework.functions.numbers import is_number, read_integer, read_number
 from glovework.operators.calendar import date_dimension, each_day
 from glovework.operators.reshape import melt_except, named
-from glovework.operators.validation import Rule, find_faults, refuse_faults, required, split_faulty
+from glovework.operators.validation import Checked, Rule, find_faults, refuse_faults, required, split_faulty
 from glovework.sinks.warehouse import TableSpec, Warehouse
 
 ROW = ("academy_id", "row_pos")
@@ -67,8 +67,7 @@ def load_entries(skill_rows: DataFrame, warehouse: Warehouse, *, strict: bool =
     checked = split_faulty(entries, [*ROW, "kategorie"], list(rules.values()))
     if strict:
         refuse_faults(checked.faults, "The skill matrix")
-    warehouse.quarantine(ENTRIES.name, checked.faults)
-    warehouse.table(ENTRIES).replace_all(checked.rows.withColumn("dauer", read_number("dauer")))
+    warehouse.replace_all(ENTRIES, Checked(checked.rows.withColumn("dauer", read_number("dauer")), checked.faults))
 
     faults = [F.count_if(rule.broken).alias(name) for name, rule in rules.items()]
     offered = entries.groupBy("academy_id").agg(F.count("*").alias("offered"), *faults)

@@ -8,17 +8,18 @@ Replacements use dynamic partition overwrite, which leaves the old rows in place
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glovework.operators.joins import absent_from, present_in
+from glovework.operators.joins import absent_from, join_summary
 from glovework.operators.reshape import named
-from glovework.operators.validation import FAULT_COLUMNS
-from glovework.runtime import scratch_folder, unique_name
+from glovework.operators.validation import FAULT_COLUMNS, Checked
+from glovework.runtime import run_independently, scratch_folder, unique_name
 
 LOAD_ID = "load_id"
 
@@ -83,23 +84,17 @@ class Table:
         return self._write(self._conform(batch, "full"), replacing=self._partitions())
 
     def replace_where(self, scope: DataFrame, batch: DataFrame) -> int:
-        """Delete the rows that match a row of `scope` on all its columns, and add `batch`, which lies in scope.
+        """Delete the rows that match a row of `scope` on all its columns, add `batch`, and return its size.
 
-        Only the partitions concerned are rewritten. An empty batch still clears the scope. Returns its size.
+        `batch` must lie in the scope; an empty one still clears it. Only the partitions concerned are rewritten.
         """
-        stored = self._stored()
-        if self._partition in scope.columns:
-            concerned = scope
-        elif self.spec.partition_by:
-            raise ValueError(f"A scope on {self.name} must include its partition column {self._partition}.")
-        else:
-            concerned = present_in(stored, scope, scope.columns)
-        touched = [] if self.is_empty() else concerned.agg(F.collect_set(self._partition)).first()[0]
-        rows = self._conform(batch, unique_name("batch"))
-        if not touched:
-            return self._write(rows)
-        neighbours = absent_from(stored.where(F.col(self._partition).isin(touched)), scope, scope.columns)
-        return self._write(rows, replacing={str(value) for value in touched}, carried_over=neighbours)
+        cleared, shared = self._partitions_in(scope)
+        # Taking over a cleared partition makes a recurring replacement a single swap of folders.
+        rows = self._conform(batch, min(cleared, default=unique_name("batch")))
+        if not shared:
+            return self._write(rows, replacing=cleared)
+        neighbours = self._stored().where(F.col(self._partition).cast("string").isin(shared))
+        return self._write(rows, replacing=cleared | shared, carried_over=absent_from(neighbours, scope, scope.columns))
 
     def upsert(self, batch: DataFrame) -> int:
         """Replace the stored rows of the batch's keys. The batch is read twice, so materialize a costly one."""
@@ -114,6 +109,22 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {row.partition.split("=", 1)[1] for row in listed}
 
+    def _partitions_in(self, scope: DataFrame) -> tuple[set[str], set[str]]:
+        """The stored partitions that lie wholly in `scope`, and those that may hold other rows as well."""
+        if self.spec.partition_by and self._partition not in scope.columns:
+            raise ValueError(f"A scope on {self.name} must include its partition column {self._partition}.")
+        existing = self._partitions()
+        if not existing:
+            return set(), set()
+        if self.spec.partition_by:
+            (dates,) = scope.agg(F.collect_set(F.col(self._partition).cast("string"))).first()
+            return set(), existing.intersection(dates)
+        marked = join_summary(self._stored(), scope.distinct().withColumn("_hit", F.lit(1)), scope.columns, "left")
+        coverage = marked.groupBy(LOAD_ID).agg(F.count("_hit").alias("hits"), F.count("*").alias("rows"))
+        is_cleared = dict(coverage.where("hits > 0").selectExpr(LOAD_ID, "hits = rows").collect())
+        cleared = set(filter(is_cleared.get, is_cleared))
+        return cleared, set(is_cleared) - cleared
+
     def _conform(self, batch: DataFrame, load_id: str) -> DataFrame:
         schema = self.spark.table(self.name).schema
         unknown = [name for name in batch.columns if name not in schema.names]
@@ -188,6 +199,14 @@ class Warehouse:
             log.warning("%d new faults in %s", added, table.name)
         return added
 
+    def insert_missing(self, spec: TableSpec, batch: Checked) -> int:
+        """Add a batch's unseen keys to a table while quarantining its faults; return the rows added."""
+        return self._load(spec, batch, Table.insert_missing)
+
+    def replace_all(self, spec: TableSpec, batch: Checked) -> int:
+        """Make a batch a table's only rows while quarantining its faults; return their number."""
+        return self._load(spec, batch, Table.replace_all)
+
     def recreate(self, name: str, rows: DataFrame, *, only_if_missing: bool = False) -> None:
         """Drop a table and create it anew from `rows`, whatever columns it had.
 
@@ -211,6 +230,13 @@ class Warehouse:
         """Rewrite a table with `converted` in place of `column`, keeping its name and column order."""
         self.recreate(name, self.read(name).withColumn(column, converted))
 
+    def _load(self, spec: TableSpec, batch: Checked, write: Callable[[Table, DataFrame], int]) -> int:
+        steps = {
+            spec.name: partial(write, self.table(spec), batch.rows),
+            "quarantine": partial(self.quarantine, spec.name, batch.faults),
+        }
+        return run_independently(self.spark, steps)[spec.name]
+
 
 def _quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from glovework.runtime import shipped
+
 # Payloads decoded at a time, which bounds the Python objects a task holds.
 _CHUNK = 32
 
 
-def decode_column(frame: DataFrame, payload: str, fields: str, decode: Callable, **options: Any) -> DataFrame:
+def decode_column(frame: DataFrame, payload: str, fields: str, decode: Callable, **options: object) -> DataFrame:
     """Replace the `payload` column with the `fields` that `decode(value, **options)` returns as a dict.
 
     Rows stay in their partitions, other columns pass through, and fields left out of the dict are null.
-    `decode`'s module is shipped with the task, so executors do not need this package installed.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[decode.__module__])
+    read = shipped(decode, **options)
     kept = [field for field in frame.schema if field.name != payload]
     kept_names = [field.name for field in kept]
     decoded = StructType.fromDDL(fields)
@@ -33,7 +31,7 @@ def decode_column(frame: DataFrame, payload: str, fields: str, decode: Callable,
         for batch in batches:
             for start in range(0, batch.num_rows, _CHUNK):
                 chunk = batch.slice(start, _CHUNK)
-                values = pa.array([decode(value, **options) for value in chunk[payload].to_pylist()], arrow_type)
+                values = pa.array([read(value) for value in chunk[payload].to_pylist()], arrow_type)
                 yield pa.RecordBatch.from_arrays(chunk.select(kept_names).columns + values.flatten(), names)
 
     return frame.mapInArrow(run, StructType(kept + decoded.fields))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glovework.functions.dates import file_date
@@ -15,24 +16,27 @@ UPLOAD_ORDER = ("uploaded_at", "file_id")
 FILE_IDENTITY = ("file_id", "drive_id", "file_name")
 
 
-def read_folder(spark: SparkSession, path: str, drive_id: int = 0, folder: str | None = None) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """List the files in a folder, or a glob of folders, in the shape of the `drive_files` table.
 
-    `folder` defaults to the name of the folder that holds the file, and `file_id` is a hash of its path.
+    A path is read as `<drive>/<folder>/<file name>`, or as `<drive>/<file name>` if `folder` is given. The ids
+    of drives and files are hashes of their paths.
     """
-    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    segments = F.split(address, "/")
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.lit(drive_id).cast("bigint").alias("drive_id"),
-            (F.lit(folder) if folder else F.element_at(segments, -2)).alias("folder"),
-            F.element_at(segments, -1).alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-            "content",
-        )
+    scan = spark.read.format("binaryFile").load(path)
+    filled = scan.select(
+        _address("_metadata.file_path"), F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"), "content"
+    )
+    # Spark lists empty files but gives no row for them, which would let them go unreported.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(_address("uri"))
+    empty = listed.join(filled, "address", "left_anti").withColumn("content", F.lit(b""))
+    segments = F.split("address", "/")
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("address").alias("file_id"),
+        F.xxhash64(F.slice(segments, 1, F.array_size(segments) - (1 if folder else 2))).alias("drive_id"),
+        (F.lit(folder) if folder else F.element_at(segments, -2)).alias("folder"),
+        F.element_at(segments, -1).alias("file_name"),
+        "uploaded_at",
+        "content",
     )
 
 
@@ -60,3 +64,9 @@ def list_files(files: DataFrame) -> DataFrame:
             file_date("file_name").alias("file_date"),
         )
     )
+
+
+def _address(uri: str) -> Column:
+    """A file's URI without escapes, spelt the same whether it started with `file:/` or `file:///`."""
+    decoded = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):/+", "$1:/").alias("address")

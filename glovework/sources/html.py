@@ -7,9 +7,10 @@ Tag case and omitted end tags make no difference.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +23,17 @@ FETCH_ORDER = ("fetched_at", "page_id")
 
 _TABLE = f"struct<position: int, width: int, header: array<array<string>>, body: array<array<{LINKED_CELL}>>>"
 
-_ATTRIBUTES = r"""(?=[\s/>])(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
-_NOT_RENDERED = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
-_ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{_ATTRIBUTES}>")
-_TABLE_TAG = re.compile(rf"<(/?)table({_ATTRIBUTES})>", re.I)
-_ROW_TAG = re.compile(rf"<(/?t(?:r|head|body|foot)){_ATTRIBUTES}>", re.I)
-_GRID_TAG = re.compile(rf"</?t(?:[dhr]|head|body|foot){_ATTRIBUTES}>", re.I)
-_CELL = re.compile(rf"<t([dh])({_ATTRIBUTES})>((?:[^<]++|<(?!/?t[dh][\s/>]))*+)", re.I)
+_ATTRIBUTES = r"""(?=>)|[\s/](?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
+_LANDMARK = re.compile(
+    rf"<(?=[!sS]|/?[tT][aA])(?is:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z)|(/?)table({_ATTRIBUTES})>)"
+)
+_ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+(?:{_ATTRIBUTES})>")
+_ROW_TAG = re.compile(rf"<(tr|/?t(?:head|body|foot))(?:{_ATTRIBUTES})>", re.I)
+_GRID_TAG = re.compile(rf"</?t(?:[dhr]|head|body|foot)(?:{_ATTRIBUTES})>", re.I)
+_CELL = re.compile(r"<[tT][dhDH][\s/>][^<]*+(?:<(?!/?[tT][dhrDHR][\s/>])[^<]*+)*+")
+_SIMPLE_CELL = re.compile(r"""<[^>"']*+(?:"[^"]*+"[^>"']*+)*+>(?:<a href="([^"&]*+)">([^<]*+)</a>|([^<]*+))""")
 _ANCHOR = re.compile(rf"<a({_ATTRIBUTES})>", re.I)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 
 # The HTML standard's upper limits for colspan and rowspan.
@@ -38,6 +41,16 @@ _MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
 _EMPTY_CELL = ("", None)
 
 
+class Pick(NamedTuple):
+    """The first table at one of `positions` (negative ones count from the end) that has `width`, if given."""
+
+    positions: Sequence[int]
+    width: int | None = None
+
+
+FIRST_TABLE = Pick([0])
+
+
 def with_current_page(requests: DataFrame, pages: DataFrame, url: str = "url") -> DataFrame:
     """Add the `html` of the newest successful fetch of each request's address; null if there is none.
 
@@ -50,44 +63,51 @@ def with_current_page(requests: DataFrame, pages: DataFrame, url: str = "url") -
     return requests.join(current.select(url, "html").hint("merge"), url, "left")
 
 
-def parse_tables(pages: DataFrame, positions: Sequence[int] | None = None, *, body: bool = True) -> DataFrame:
-    """Replace `html` with `table_count` and `tables`, both null for null html.
+def parse_tables(pages: DataFrame, *, body: bool = True) -> DataFrame:
+    """Replace `html` with `table_count` and the array `tables`, both null for null html.
 
     A table has its `position`, its `width`, the texts of its `header` rows, and `body` rows of cells with
-    `text` and `href`. Spans are expanded, short rows padded, and footer rows come last.
-
-    With `positions` (negative ones count from the end) only those tables are parsed, and `tables` holds them
-    in that order, null where absent. `body=False` leaves out the body rows.
+    `text` and `href`. Spans are expanded, short rows padded, and footer rows come last. `body=False` leaves
+    out the body rows.
     """
-    fields = f"table_count int, tables array<{_TABLE}>"
-    return decode_column(pages, "html", fields, _read_page, positions=positions, body=body)
+    return decode_column(pages, "html", f"table_count int, tables array<{_TABLE}>", _read_page, picks=None, body=body)
+
+
+def pick_tables(pages: DataFrame, picks: Mapping[str, Pick], *, body: bool = True) -> DataFrame:
+    """Like `parse_tables`, but parse only the picked tables, each into a column that is null if it is absent."""
+    fields = ", ".join(["table_count int", *[f"{name} {_TABLE}" for name in picks]])
+    return decode_column(pages, "html", fields, _read_page, picks=dict(picks), body=body)
 
 
-def _read_page(html: str | None, positions: Sequence[int] | None, body: bool) -> dict:
+def _read_page(html: str | None, picks: dict[str, Pick] | None, body: bool) -> dict:
     if html is None:
         return {}
-    markups = [markup for markup in _table_markups(_NOT_RENDERED.sub("", html)) if _has_text(markup)]
+    markups = [markup for markup in _table_markups(html) if _has_text(markup)]
     count = len(markups)
     read_cell = cache(_read_cell)
-    tables = [
-        (position % count, *_read_table(markups[position], read_cell, body)) if -count <= position < count else None
-        for position in (range(count) if positions is None else positions)
-    ]
-    return {"table_count": count, "tables": tables}
+
+    def tables(positions: Sequence[int], width: int | None = None) -> Iterator[dict]:
+        for position in (position % count for position in positions if -count <= position < count):
+            table = _read_table(markups[position], read_cell, body)
+            if width in (None, table["width"]):
+                yield {"position": position, **table}
+
+    if picks is None:
+        return {"table_count": count, "tables": list(tables(range(count)))}
+    return {"table_count": count} | {name: next(tables(*pick), None) for name, pick in picks.items()}
 
 
 def _table_markups(html: str) -> list[str]:
     """The inner markup of each visible table. A nested table also counts as content of the cell around it."""
     visible, open_tables = [], []
-    pieces = _TABLE_TAG.split(html)
-    for closing, attributes, following in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
+    pieces = _LANDMARK.split(html)
+    for closing, attributes, following in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
         if closing:
             del open_tables[-1:]
-        elif None in open_tables or _HIDDEN.search(_attribute(attributes, "style") or ""):
-            open_tables.append(None)
-        else:
-            visible.append([])
-            open_tables.append(visible[-1])
+        elif attributes is not None:
+            is_hidden = None in open_tables or _HIDDEN.search(_attribute(attributes, "style") or "")
+            open_tables.append(None if is_hidden else [])
+            visible += [] if is_hidden else open_tables[-1:]
         if open_tables and open_tables[-1] is not None:
             open_tables[-1].append(following)
             for outer in open_tables[:-1]:
@@ -98,18 +118,18 @@ def _table_markups(html: str) -> list[str]:
 def _has_text(markup: str) -> bool:
     start = 0
     for tag in _ANY_TAG.finditer(markup):
-        if unescape(markup[start : tag.start()]).strip():
+        if tag.start() > start and unescape(markup[start : tag.start()]).strip():
             return True
         start = tag.end()
     return bool(unescape(markup[start:]).strip())
 
 
-def _read_table(markup: str, read_cell: Callable, with_body: bool) -> tuple:
+def _read_table(markup: str, read_cell: Callable, with_body: bool) -> dict:
     sections = {"thead": [], "tbody": [], "tfoot": []}
     section = sections["tbody"]
     pieces = _ROW_TAG.split(markup)
     for tag, content in zip(["tbody", *map(str.lower, pieces[1::2])], pieces[::2]):
-        if not tag.endswith("tr"):
+        if tag != "tr":
             section = sections.get(tag, sections["tbody"])
         cells = _CELL.findall(content)
         if cells or tag == "tr":
@@ -118,53 +138,56 @@ def _read_table(markup: str, read_cell: Callable, with_body: bool) -> tuple:
     rows = sections["thead"] + sections["tbody"] + sections["tfoot"]
     depth = len(sections["thead"])
     if not depth:
-        while depth < len(sections["tbody"]) and all(kind in "hH" for kind, _, _ in rows[depth]):
+        while depth < len(sections["tbody"]) and all(cell[:3].lower() == "<th" for cell in rows[depth]):
             depth += 1
-    grid = _expand_spans(rows, read_cell)
+    grid = _expand_spans([list(map(read_cell, cells)) for cells in rows])
     width = max(map(len, grid), default=0)
     for row in grid:
         row += [_EMPTY_CELL] * (width - len(row))
-    return width, [[text for text, _ in row] for row in grid[:depth]], grid[depth:] if with_body else None
+    header = [[text for text, _ in row] for row in grid[:depth]]
+    return {"width": width, "header": header, "body": grid[depth:] if with_body else None}
 
 
-def _expand_spans(rows: list[list[tuple]], read_cell: Callable) -> list[list[tuple]]:
+def _expand_spans(rows: list[list[tuple]]) -> list[list[tuple]]:
     grid = []
     from_above = [{} for _ in rows]
     for index, (cells, covered) in enumerate(zip(rows, from_above)):
         row = []
-        for _, attributes, content in cells:
+        for value, spans in cells:
             while covered and len(row) in covered:
                 row.append(covered.pop(len(row)))
-            cell = read_cell(content)
-            if attributes and "span" in attributes.lower():
-                columns = range(len(row), len(row) + _span(attributes, "colspan"))
-                for below in from_above[index + 1 : index + _span(attributes, "rowspan")]:
-                    below.update(dict.fromkeys(columns, cell))
-                row += [cell] * len(columns)
-            else:
-                row.append(cell)
+            if spans is None:
+                row.append(value)
+                continue
+            across, down = spans
+            for below in from_above[index + 1 : index + down]:
+                below.update(dict.fromkeys(range(len(row), len(row) + across), value))
+            row += [value] * across
         if covered:
             row += [covered.get(column, _EMPTY_CELL) for column in range(len(row), max(covered) + 1)]
         grid.append(row)
     return grid
 
 
-def _read_cell(content: str) -> tuple[str, str | None]:
-    href = None
-    if "<" in content:
-        links = (_attribute(attributes, "href") for attributes in _ANCHOR.findall(content))
-        href = next((link for link in links if link is not None), None)
-        content = _ANY_TAG.sub("", content)
-    return " ".join(unescape(content).split()), href
+def _read_cell(markup: str) -> tuple:
+    """A cell's text and first link, and its column and row spans if it declares any."""
+    if simple := _SIMPLE_CELL.fullmatch(markup):
+        href, text = simple[1], simple[simple.lastindex]
+    else:
+        links = (_attribute(attributes, "href") for attributes in _ANCHOR.findall(markup))
+        href, text = next((link for link in links if link is not None), None), _ANY_TAG.sub("", markup)
+    opening = "span" in markup.lower() and _ANY_TAG.match(markup)
+    spans = [_span(opening[0], name) for name in _MAX_SPANS] if opening else None
+    return (" ".join(unescape(text).split()), href), spans
 
 
 def _span(attributes: str, name: str) -> int:
-    digits = re.match(r"\s*([0-9]{1,9})", _attribute(attributes, name) or "")
-    return min(max(int(digits[1]), 1), _MAX_SPANS[name]) if digits else 1
+    declared = (_attribute(attributes, name) or "").strip()
+    return min(max(int(declared[:9]), 1), _MAX_SPANS[name]) if declared.isdecimal() else 1
 
 
 def _attribute(attributes: str, name: str) -> str | None:
-    for found, *quotings in _ATTRIBUTE.findall(attributes):
+    for found, *quotings in _ATTRIBUTE.findall(attributes) if name in attributes.lower() else ():
         if found.lower() == name:
             value = "".join(quotings)
             # Only complete entities are decoded here, so that `?a=1&copy=2` keeps its second parameter.

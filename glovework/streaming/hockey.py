@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from glovework.operators.versions import last_version, rows_of
-from glovework.plans.hockey.lines import HISTORY_COLUMNS, LEAGUE_DAY, dated_rows, typed_lines
-from glovework.runtime import materialize
+from glovework.plans.hockey import lines
+from glovework.plans.hockey.lines import HISTORY_COLUMNS, LEAGUE_DAY
+from glovework.runtime import run_independently, stage
 from glovework.sinks.warehouse import TableSpec, Warehouse
 
 GOALIE_HISTORY = TableSpec("goalie_history", f"league_id bigint, {HISTORY_COLUMNS}", partition_by="created_date")
@@ -27,20 +29,20 @@ def goalie_snapshots(goalie_rows: DataFrame, warehouse: Warehouse) -> DataStream
 
 def update_history(goalie_rows: DataFrame, warehouse: Warehouse) -> None:
     """Replace the league days for which a batch has the latest upload so far; other dates are not touched."""
-    history, uploads = warehouse.table(GOALIE_HISTORY), warehouse.table(UPLOADS)
-    dated = dated_rows(goalie_rows)
-    warehouse.quarantine(GOALIE_HISTORY.name, dated.faults)
-
-    known = last_version(uploads.read(), LEAGUE_DAY, ["uploaded_at"]).withColumnRenamed("uploaded_at", "known_at")
-    accepted = materialize(
-        last_version(dated.rows, LEAGUE_DAY, ["uploaded_at"])
-        .join(known, list(LEAGUE_DAY), "left")
-        .where("known_at IS NULL OR uploaded_at >= known_at")
-    )
-    lines = typed_lines(rows_of(dated.rows, accepted.select(*UPLOADS.key)), LEAGUE_DAY)
-    # Files uploaded at the same instant form one snapshot, even if they come in different batches.
-    extended = accepted.where(F.col("uploaded_at") == F.col("known_at")).select(*LEAGUE_DAY)
-    if not extended.isEmpty():
-        lines = lines.unionByName(rows_of(history.read(), extended))
-    history.replace_where(accepted.select(*LEAGUE_DAY), lines.distinct())
-    uploads.append(accepted.where("uploaded_at IS DISTINCT FROM known_at").select(*UPLOADS.key))
+    history, ledger = warehouse.table(GOALIE_HISTORY), warehouse.table(UPLOADS)
+    uploads = lines.dated_uploads(goalie_rows)
+    known = last_version(ledger.read(), LEAGUE_DAY, ["uploaded_at"]).withColumnRenamed("uploaded_at", "known_at")
+
+    def replace_days() -> None:
+        offered = lines.latest_per_day(uploads.rows).join(known, list(LEAGUE_DAY), "left")
+        accepted = stage(offered.where("known_at IS NULL OR uploaded_at >= known_at"))
+        rows = lines.typed_lines(lines.uploaded_rows(goalie_rows, accepted), LEAGUE_DAY)
+        # Files uploaded at the same instant form one snapshot, even if they come in different batches.
+        extended = accepted.where("uploaded_at = known_at").select(*LEAGUE_DAY)
+        if not extended.isEmpty():
+            rows = rows.unionByName(rows_of(history.read(), extended))
+        history.replace_where(accepted.select(*LEAGUE_DAY), rows.distinct())
+        ledger.append(accepted.where("uploaded_at IS DISTINCT FROM known_at").select(*UPLOADS.key))
+
+    quarantine = partial(warehouse.quarantine, GOALIE_HISTORY.name, uploads.faults)
+    run_independently(warehouse.spark, {"history": replace_days, "quarantine": quarantine})

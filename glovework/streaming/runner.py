@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from glovework.runtime import scratch_folder
 from glovework.sinks.warehouse import Warehouse
@@ -14,17 +14,42 @@ from glovework.sources.tables import SCHEMAS
 
 Job = Callable[..., DataStreamWriter]
 
+# State without a watermark outgrows the executors' memory, so it is kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition for a join of two streams, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def read_landing(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive in `<landing_root>/<table>`, with the table's declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(f"{landing_root}/{table}")
 
 
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, unless the session has chosen otherwise.
+
+    A stream copies the session's settings as it starts, so the session is left as it was.
+    """
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def catch_up(job: Job, tables: Sequence[str], landing_root: str, checkpoint: str, warehouse: Warehouse) -> None:
     """Run `job` over the files that have landed since its checkpoint, then stop."""
     streams = [read_landing(warehouse.spark, landing_root, table) for table in tables]
     writer = job(*streams, warehouse).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(warehouse.spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
 def replay(job: Job, deliveries: Mapping[str, Sequence[DataFrame]], warehouse: Warehouse) -> None:

@@ -74,7 +74,7 @@ def workbook(sheet_data, shared="", properties=""):
     """An XLSX file whose first sheet is stored second. Styles 1 and 2 are dates; style 3 is a number."""
     links = {"a": ("worksheet", "sheet1.xml"), "b": ("worksheet", "/xl/sheet2.xml"), "c": ("styles", "styles.xml")}
     links["d"] = ("sharedStrings", "strings.xml")
-    relations = "".join(f'<Relationship Id="{i}" Type="urn:x/{kind}" Target="{to}"/>' for i, (kind, to) in links.items())
+    relations = "".join(f'<Relationship Id="{i}" Type="x/{kind}" Target="{to}"/>' for i, (kind, to) in links.items())
     formats = '<numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/><numFmt numFmtId="165" formatCode=\'0 "yd"\'/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
     parts = {

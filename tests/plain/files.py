@@ -177,7 +177,8 @@ def page_versions(pages):
         found = tables(page["html"])
         if found and len(found[0].header) == 2 and found[0].width > 5:
             rows = [[cell.text or None for cell in row[:-5]] for row in found[0].body]
-            versions.setdefault((page["drive_id"], page["fetched_at"].date()), []).append((found[0].header[1][:-5], rows))
+            snapshot = found[0].header[1][:-5], rows
+            versions.setdefault((page["drive_id"], page["fetched_at"].date()), []).append(snapshot)
     return versions
 
 
