@@ -1,8 +1,7 @@
 """Calculations along an order that never hand a whole group to one task.
 
-A plain window sorts all rows of a key in a single task. These operators cut each key's rows into blocks of
-neighbouring rows, work inside the blocks, and pass only a summary of each block along the key. `block` must
-never decrease along the order, and neither it nor the keys may be null.
+A plain window sorts all rows of a key in a single task. These operators range-partition the rows into blocks of
+even size, work inside the blocks, and pass only a summary of each block along the key. Keys must not be null.
 """
 
 from __future__ import annotations
@@ -12,39 +11,34 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4096
-
-
-def position_block(position: str) -> Column:
-    """The block of a row that is ordered by an integer position."""
-    return F.floor(F.col(position) / BLOCK_ROWS)
+from glovework.runtime import materialize
 
 
 def running_total(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column, value: str, name: str
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, overall: str | None = None
 ) -> DataFrame:
-    """Add `name`: the sum of `value` over this and all earlier rows of the key."""
-    blocked = frame.withColumn("_block", block)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    """Add `name`, the sum of `value` up to this row of the key, and optionally the key's `overall` sum."""
+    blocked = _in_blocks(frame, keys, order)
+    key, total = Window.partitionBy(*keys), F.sum("_total")
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(F.sum(value).alias("_total"))
-        .select(*keys, "_block", F.zeroifnull(F.sum("_total").over(earlier_blocks)).alias("_carried"))
+        .withColumns({"_before": total.over(key.orderBy("_block")) - F.col("_total"), "_overall": total.over(key)})
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_carried") + F.sum(value).over(so_far)
-    return blocked.join(carried, [*keys, "_block"]).select(*frame.columns, total.alias(name))
+    sums = {name: F.col("_before") + F.sum(value).over(so_far)} | ({overall: F.col("_overall")} if overall else {})
+    return blocked.join(carried, [*keys, "_block"]).withColumns(sums).select(*frame.columns, *sums)
 
 
-def rank_descending(frame: DataFrame, keys: Sequence[str], score: Column, block: Column, name: str) -> DataFrame:
+def rank_descending(frame: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
     """Add `name`: 1 for a key's highest `score`; ties share a rank and leave a gap."""
-    placed = _place_scores(frame, keys, score, block)
+    placed = _place_scores(frame, keys, score)
     return placed.select(*frame.columns, (F.col("_all") - F.col("_at_most") + 1).cast("int").alias(name))
 
 
-def cumulative_share(frame: DataFrame, keys: Sequence[str], score: Column, block: Column, name: str) -> DataFrame:
+def cumulative_share(frame: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
     """Add `name`: the exact share of the key's rows whose `score` is at most this row's."""
-    placed = _place_scores(frame, keys, score, block)
+    placed = _place_scores(frame, keys, score)
     return placed.select(*frame.columns, (F.col("_at_most") / F.col("_all")).alias(name))
 
 
@@ -52,7 +46,6 @@ def look_back(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
@@ -62,7 +55,7 @@ def look_back(
     the key's other blocks, where the first rows find all their predecessors.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    marked = frame.withColumn("_block", block).withColumns(
+    marked = _in_blocks(frame, keys, order).withColumns(
         {"_opens": F.row_number().over(in_block) <= reach, "_closes": F.lead("_block", reach).over(in_block).isNull()}
     )
     inner = marked.withColumns(dict(columns(in_block))).where(~F.col("_opens"))
@@ -82,21 +75,17 @@ def first_per_group(
     return frame.withColumn(name, position).where(F.col(name) <= limit)
 
 
-def _place_scores(frame: DataFrame, keys: Sequence[str], score: Column, block: Column) -> DataFrame:
-    """Add how many rows the key has (`_all`) and how many of them score no higher (`_at_most`)."""
-    scored = frame.withColumns({"_score": score, "_block": block})
-    counts = scored.groupBy(*keys, "_block", "_score").agg(F.count("*").alias("_rows"))
-    whole_key = Window.partitionBy(*keys)
-    blocks = (
-        counts.groupBy(*keys, "_block")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(
-            *keys,
-            "_block",
-            (F.sum("_rows").over(whole_key.orderBy("_block")) - F.col("_rows")).alias("_below"),
-            F.sum("_rows").over(whole_key).alias("_all"),
-        )
-    )
-    at_most = F.col("_below") + F.sum("_rows").over(Window.partitionBy(*keys, "_block").orderBy("_score"))
-    places = counts.join(blocks, [*keys, "_block"]).select(*keys, "_score", "_all", at_most.alias("_at_most"))
-    return scored.join(places, [*keys, "_score"])
+def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_block`, which grows along the order. It is materialized because the boundaries come from a sample."""
+    blocks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(frame.repartitionByRange(blocks, *keys, *order).withColumn("_block", F.spark_partition_id()))
+
+
+def _place_scores(frame: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
+    """Add how many rows the key has (`_all`) and how many of them score no higher (`_at_most`).
+
+    Only the distinct scores are ordered, and `frame` is read twice.
+    """
+    scored = frame.withColumn("_score", score)
+    counts = scored.groupBy(*keys, "_score").agg(F.count("*").alias("_rows"))
+    return scored.join(running_total(counts, keys, ["_score"], "_rows", "_at_most", overall="_all"), [*keys, "_score"])

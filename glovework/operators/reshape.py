@@ -48,9 +48,13 @@ def explode_in_lockstep(
 
 
 def explode_rows(frame: DataFrame, keep: Sequence[str], rows: Column) -> DataFrame:
-    """One row per element of a grid's `rows`, as `cells`, with its position from 0 in `row_pos`."""
-    exploded = frame.select(*keep, F.posexplode(rows).alias("row_pos", "cells"))
-    return exploded.withColumn("row_pos", F.col("row_pos").cast("bigint"))
+    """One row per element of a grid's `rows`, as `cells`, with its position in `row_pos`.
+
+    Positions count from 0, or from `first_row` if the frame holds pieces of grids.
+    """
+    first = F.col("first_row") if "first_row" in frame.columns else F.lit(0)
+    exploded = frame.select("*", F.posexplode(rows).alias("_position", "cells"))
+    return exploded.select(*keep, (first.cast("bigint") + F.col("_position")).alias("row_pos"), "cells")
 
 
 def bind_by_position(frame: DataFrame, keep: Sequence[str], rows: Column, names: Sequence[str]) -> DataFrame:
@@ -69,9 +73,9 @@ def bind_by_header(
     """
     # The explode of a one-element array pins the lookup to once per source rather than once per row.
     lookup = F.transform(F.array(header), lambda texts: _positions(texts, list(labels.values())))
-    located = frame.select(*keep, rows.alias("_rows"), F.explode(lookup).alias("_positions"))
+    located = frame.withColumn("_positions", F.explode(lookup))
     cells = [F.get("cells", F.col("_positions")[index]).alias(name) for index, name in enumerate(labels)]
-    return explode_rows(located, [*keep, "_positions"], F.col("_rows")).select(*keep, "row_pos", *cells)
+    return explode_rows(located, [*keep, "_positions"], rows).select(*keep, "row_pos", *cells)
 
 
 def _positions(texts: Column, labels: list[str]) -> Column:

@@ -9,7 +9,8 @@ from glovework.operators.columns import clean_name, distinct_names
 from glovework.operators.reshape import explode_rows
 from glovework.operators.validation import Checked, Rule, find_faults, split_by_reason
 from glovework.runtime import materialize
-from glovework.sources.delimited import parse_csv, record, records_after
+from glovework.sources.decoding import settle
+from glovework.sources.delimited import header_record, parse_csv
 from glovework.sources.files import FILE_IDENTITY
 from glovework.sources.html import parse_tables
 from glovework.sources.workbooks import cell_date, cell_number, cell_text, parse_workbooks
@@ -63,8 +64,8 @@ def html_column_names(pages: DataFrame) -> Checked:
 def csv_cells(files: DataFrame) -> Checked:
     """One row per field below the header of every `.csv` file; unreadable files are faults."""
     parsed = _readable(parse_csv(_named_like(files, ".csv")))
-    headed = parsed.rows.withColumn("header", record(0))
-    rows = explode_rows(headed, ["file_id", "delimiter", "header"], records_after(1))
+    headed = parsed.rows.withColumn("header", header_record())
+    rows = explode_rows(headed, ["file_id", "delimiter", "header"], F.col("rows"))
     fields = rows.select("*", F.posexplode("cells").alias("col_pos", "value")).select(
         "file_id", "row_pos", "col_pos", "delimiter", F.get("header", "col_pos").alias("header"), "value"
     )
@@ -92,4 +93,4 @@ def _named_like(files: DataFrame, suffix: str) -> DataFrame:
 
 
 def _readable(parsed: DataFrame) -> Checked:
-    return split_by_reason(materialize(parsed), FILE_IDENTITY, F.col("problem"))
+    return split_by_reason(settle(parsed), FILE_IDENTITY, F.col("problem"))

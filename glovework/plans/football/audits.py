@@ -41,7 +41,7 @@ def load_history(extracts: DataFrame) -> DataFrame:
     """For each extract: the rows it offered, added and left stored, and how complete the new rows are."""
     debuts = first_version(extracts, ["match_id"], EXTRACT).withColumn("is_new", F.lit(True))
     filled = {f"{field.removesuffix('_text')}_filled": F.isnotnull(field) for field in OPTIONAL_FIELDS}
-    counts = materialize(
+    counts = (
         extracts.withColumns(filled)
         .join(debuts, ["match_id", *EXTRACT], "left")
         .groupBy(*EXTRACT)
@@ -51,8 +51,7 @@ def load_history(extracts: DataFrame) -> DataFrame:
             *[F.count_if(F.col("is_new") & F.col(name)).alias(name) for name in filled],
         )
     )
-    day = F.col("inserted_timestamp").cast("date")
-    totals = running_total(counts, [], EXTRACT, day, "inserted_rows", "total_rows")
+    totals = running_total(counts, [], EXTRACT, "inserted_rows", "total_rows")
     return totals.select(*EXTRACT, "batch_rows", "inserted_rows", "total_rows", *filled)
 
 

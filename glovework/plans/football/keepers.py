@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glovework.functions.football import facing_side, is_on_target, read_minute
 from glovework.functions.numbers import read_integer, read_number
 from glovework.operators.joins import join_summary
-from glovework.operators.ordered import position_block, running_total
+from glovework.operators.ordered import running_total
 from glovework.plans.football.details import latest_fetch, latest_shots, player_id, shooting_team
 from glovework.plans.football.fixtures import EXTRACT_ORDER, last_listing
 from glovework.plans.football.results import SEASON
@@ -91,9 +91,9 @@ def substitute_spells(keeper_rows: DataFrame) -> DataFrame:
         )
         .where("listed > 1 AND timed = listed")
     )
-    played = materialize(join_summary(keepers.where("minutes > 0"), changed_sides, _SIDE))
+    played = join_summary(keepers.where("minutes > 0"), changed_sides, _SIDE)
     return (
-        running_total(played, _SIDE, ["row_pos"], position_block("row_pos"), "minutes", "went_off")
+        running_total(played, _SIDE, ["row_pos"], "minutes", "went_off")
         .where("row_pos > starter.row_pos")
         .select(
             *_SIDE,

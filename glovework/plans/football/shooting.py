@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glovework.functions.football import is_penalty, without_annotation
 from glovework.functions.numbers import read_integer, read_number
 from glovework.operators.networks import TASK_EDGES, page_rank
-from glovework.operators.ordered import BLOCK_ROWS, cumulative_share, first_per_group, position_block
+from glovework.operators.ordered import cumulative_share, first_per_group
 from glovework.operators.sketches import estimate_quantiles
 from glovework.plans.football.details import latest_shots, player_id, shooting_team
 from glovework.plans.football.results import SEASON
@@ -16,6 +16,8 @@ from glovework.runtime import stage
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
 _SKETCH_BITS = 14
+# The most rows of one match that are sorted together.
+_BLOCK_ROWS = 4096
 
 
 def is_goal() -> Column:
@@ -54,12 +56,12 @@ def by_game_state(shot_rows: DataFrame) -> DataFrame:
         *SEASON,
         "row_pos",
         shooting_team(),
-        position_block("row_pos").alias("block"),
+        F.floor(F.col("row_pos") / _BLOCK_ROWS).alias("block"),
         is_goal().cast("int").alias("goals"),
         read_number("xg").alias("xg"),
         read_integer("distance").alias("distance"),
     ).where(F.isnotnull("team_id"))
-    overlong = stage(shot_rows.where(~F.col("row_pos").between(0, BLOCK_ROWS - 1)).select("match_id").distinct())
+    overlong = stage(shot_rows.where(~F.col("row_pos").between(0, _BLOCK_ROWS - 1)).select("match_id").distinct())
     carried = (
         shots.join(overlong, "match_id", "left_semi")
         .groupBy("match_id", "block", "team_id")
@@ -87,7 +89,7 @@ def by_game_state(shot_rows: DataFrame) -> DataFrame:
 def quality_percentiles(shot_rows: DataFrame) -> DataFrame:
     """Each shot's exact percentile of expected goals among all shots of its competition."""
     shots = latest_shots(shot_rows, "row_pos", "competition", read_number("xg").alias("xg")).where(F.isnotnull("xg"))
-    return cumulative_share(shots, ["competition"], F.col("xg"), F.floor(F.col("xg") * 1000), "percentile")
+    return cumulative_share(shots, ["competition"], F.col("xg"), "percentile")
 
 
 def distinct_shooters(shot_rows: DataFrame) -> DataFrame:

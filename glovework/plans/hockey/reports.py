@@ -138,7 +138,7 @@ def leaderboard(goalie_rows: DataFrame, min_games: int = 3) -> DataFrame:
         .withColumns(rates)
         .drop("seconds")
     )
-    return rank_descending(goalies, ["league_id"], F.col("save_rate"), F.floor(F.col("save_rate") * 10_000), "rank")
+    return rank_descending(goalies, ["league_id"], F.col("save_rate"), "rank")
 
 
 def _daily_states(goalie_rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:

@@ -17,6 +17,7 @@ from glovework.operators.validation import Checked, split_by_reason
 from glovework.plans.hockey.lines import COUNTS, FORMER_NAMES, HISTORY_COLUMNS, typed_lines
 from glovework.runtime import materialize
 from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sources.decoding import settle
 from glovework.sources.files import FILE_IDENTITY, current_files
 from glovework.sources.html import FETCH_ORDER, FIRST_TABLE, pick_tables
 from glovework.sources.parquet_files import parse_parquet
@@ -95,7 +96,7 @@ def uploaded_snapshots(files: DataFrame, *, rows: bool = True) -> Checked:
     """The drives' current snapshot files, dated by name. Undated and unreadable files are faults."""
     dated = current_files(files, SNAPSHOT_FOLDER).withColumn("created_date", file_date("file_name"))
     problem = F.when(F.isnull("created_date"), "no date in file name").otherwise(F.col("problem"))
-    return split_by_reason(materialize(parse_parquet(dated, rows=rows)), FILE_IDENTITY, problem)
+    return split_by_reason(settle(parse_parquet(dated, rows=rows)), FILE_IDENTITY, problem)
 
 
 def goalie_history(snapshots: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from glovework.plans.youth import skills
 from glovework.runtime import materialize, run_independently
 from glovework.sinks.csv_archive import write_archive
 from glovework.sinks.warehouse import TableSpec, Warehouse
-from glovework.sources.delimited import parse_csv, record, records_after
+from glovework.sources.decoding import is_first_piece, settle
+from glovework.sources.delimited import header_record, parse_csv
 from glovework.sources.files import FILE_IDENTITY, current_files
 
 # Output columns and the export headers they come from, spelt as the exports spell them.
@@ -48,24 +49,25 @@ class Export:
     has_layout: Callable[[], Column]
     reshape: Callable[[DataFrame], Checked]
     table: TableSpec
+    header_records: int = 1
 
 
 def is_roster() -> Column:
     """True if a parsed CSV file has the roster's headers, in any order."""
-    return _includes(record(0), list(ROSTER_HEADERS.values()))
+    return _includes(header_record(), list(ROSTER_HEADERS.values()))
 
 
 def is_attendance_list() -> Column:
     """True if a parsed CSV file starts with the attendance headers, in any order, and then an unnamed column."""
     named = len(ATTENDANCE_HEADERS)
-    has_flag = (F.array_size(record(0)) > named) & F.get(record(0), named).isNull()
-    return has_flag & _includes(F.slice(record(0), 1, named), list(ATTENDANCE_HEADERS.values()))
+    has_flag = (F.array_size(header_record()) > named) & F.get(header_record(), named).isNull()
+    return has_flag & _includes(F.slice(header_record(), 1, named), list(ATTENDANCE_HEADERS.values()))
 
 
 def keeper_dimension(rosters: DataFrame) -> Checked:
     """Each roster record with the keeper's full name, initials and typed birth date."""
     headers = ROSTER_HEADERS | OPTIONAL_ROSTER_HEADERS
-    rows = bind_by_header(rosters, ["file_id", "drive_id"], record(0), records_after(1), headers)
+    rows = bind_by_header(rosters, ["file_id", "drive_id"], header_record(), F.col("rows"), headers)
     born = read_birth_date("geburtsdatum")
     keepers = rows.withColumns(
         {"geburtsdatum": born, "player_name": full_name("vorname", "name"), "initialen": initials("vorname", "name")}
@@ -76,7 +78,7 @@ def keeper_dimension(rosters: DataFrame) -> Checked:
 def attendance(lists: DataFrame) -> Checked:
     """Each attendance record with its age level, date, time of day and presence flag."""
     headers = ATTENDANCE_HEADERS | {"anwesend": f"Unnamed: {len(ATTENDANCE_HEADERS)}"}
-    rows = bind_by_header(lists, ["file_id"], distinct_names(record(0)), records_after(1), headers)
+    rows = bind_by_header(lists, ["file_id"], distinct_names(header_record()), F.col("rows"), headers)
     timed = rows.withColumn("started_at", read_start_time("start", day_first=False))
     typed = timed.withColumns(
         {
@@ -110,6 +112,7 @@ SKILLS = Export(
         titel string, uebung string, notizen string, intensitaet string, kategorie string, spielsituation string,
         verhalten string, dauer int""",
     ),
+    header_records=skills.HEADER_RECORDS,
 )
 ATTENDANCE = Export(
     "attendance",
@@ -125,8 +128,8 @@ ALL_EXPORTS = (ROSTER, SKILLS, ATTENDANCE)
 
 
 def read_exports(files: DataFrame, export: Export) -> Checked:
-    """Parse the current files of an export's folder. Each unreadable or misfiled one is a single fault."""
-    parsed = materialize(parse_csv(current_files(files, export.folder)))
+    """Parse the current files of an export's folder. Unreadable and misfiled ones are faults."""
+    parsed = settle(parse_csv(current_files(files, export.folder), header_records=export.header_records))
     problem = F.coalesce("problem", F.when(~export.has_layout(), f"not a {export.folder} export"))
     return split_by_reason(parsed, FILE_IDENTITY, problem)
 
@@ -147,9 +150,12 @@ def load_exports(files: DataFrame, warehouse: Warehouse, exports: Sequence[Expor
 
     def load_and_count(export: Export) -> DataFrame:
         read = load_export(files, warehouse, export)
-        stored = warehouse.read(export.table.name)
-        counts = count_rows({"files_loaded": read.rows, "files_rejected": read.faults, "total_rows": stored})
-        return materialize(counts.select(F.lit(export.table.name).alias("target"), "*"))
+        counted = {
+            "files_loaded": read.rows.where(is_first_piece()),
+            "files_rejected": read.faults.distinct(),
+            "total_rows": warehouse.read(export.table.name),
+        }
+        return materialize(count_rows(counted).select(F.lit(export.table.name).alias("target"), "*"))
 
     loads = {export.table.name: partial(load_and_count, export) for export in exports}
     return reduce(DataFrame.unionByName, run_independently(warehouse.spark, loads).values())

@@ -15,6 +15,7 @@ from glovework.operators.validation import Checked, all_faults, find_faults, rea
 from glovework.operators.versions import last_row
 from glovework.runtime import materialize
 from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sources.decoding import settle
 from glovework.sources.files import FILE_IDENTITY, current_files
 from glovework.sources.workbooks import cell_date, cell_number, cell_text, parse_workbooks
 
@@ -77,7 +78,7 @@ def load_workbooks(files: DataFrame, warehouse: Warehouse, folder: str = MEASURE
     """Replace all keeper measurements with those in the folder's current workbooks, and return their number."""
     lacks_ids = F.sort_array(_id_headers()) != F.lit(sorted(ID_COLUMNS))
     problem = F.coalesce("problem", F.when(lacks_ids, "id columns missing"))
-    workbooks = split_by_reason(materialize(parse_workbooks(current_files(files, folder))), FILE_IDENTITY, problem)
+    workbooks = split_by_reason(settle(parse_workbooks(current_files(files, folder))), FILE_IDENTITY, problem)
     readings, faults = keeper_readings(workbooks.rows)
     return warehouse.replace_all(KEEPER_MEASUREMENTS, Checked(readings, all_faults(workbooks.faults, faults)))
 

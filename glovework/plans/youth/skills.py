@@ -14,7 +14,7 @@ from glovework.functions.numbers import read_integer, read_number
 from glovework.operators.joins import join_summary
 from glovework.operators.reshape import explode_rows
 from glovework.operators.validation import Checked, find_faults, numeric, readable
-from glovework.sources.delimited import record, records_after
+from glovework.sources.delimited import header_record
 
 # Categories: a defensive situation, the behaviour shown in it, and offensive work.
 DEFENCE, BEHAVIOUR, OFFENCE = "DEF", "Verhalten", "OFF"
@@ -31,22 +31,22 @@ _DESCRIPTION = ("trainingsteam", "titel", "uebung", "notizen", "intensitaet")
 
 def is_skill_export() -> Column:
     """True if a parsed CSV file has all header records and at least one skill column."""
-    return (F.array_size("records") >= HEADER_RECORDS) & (F.array_size(record(0)) > len(EXERCISE_FIELDS))
+    return (F.array_size("header") == HEADER_RECORDS) & (F.array_size(header_record()) > len(EXERCISE_FIELDS))
 
 
 def export_columns(exports: DataFrame) -> DataFrame:
     """Each export's columns, named from its own header records, with the number of values they hold."""
 
     def describe(label: Column, position: Column) -> Column:
-        skill = F.concat(record(_CATEGORIES)[position], F.lit(","), record(_SKILLS)[position])
-        values = F.filter("records", lambda fields, row: (row >= HEADER_RECORDS) & fields[position].isNotNull())
+        skill = F.concat(header_record(_CATEGORIES)[position], F.lit(","), header_record(_SKILLS)[position])
         return F.struct(
             position.alias("col_pos"),
             F.when(position < len(EXERCISE_FIELDS), label).otherwise(skill).alias("column_name"),
-            F.array_size(values).cast("bigint").alias("filled"),
+            F.array_size(F.filter("rows", lambda fields: fields[position].isNotNull())).alias("filled"),
         )
 
-    return exports.select("file_id", F.inline(F.transform(record(_LABELS), describe)))
+    per_piece = exports.select("file_id", F.inline(F.transform(header_record(_LABELS), describe)))
+    return per_piece.groupBy("file_id", "col_pos", "column_name").agg(F.sum("filled").alias("filled"))
 
 
 def entries(exports: DataFrame) -> DataFrame:
@@ -55,12 +55,7 @@ def entries(exports: DataFrame) -> DataFrame:
     `index` is the cell's position when the file's skill columns are read one after the other.
     """
     offset = len(EXERCISE_FIELDS)
-    layout = {
-        "categories": record(_CATEGORIES),
-        "skills": record(_SKILLS),
-        "data_rows": F.array_size("records").cast("bigint") - HEADER_RECORDS,
-    }
-    rows = explode_rows(exports.withColumns(layout), ["file_id", *layout], records_after(HEADER_RECORDS))
+    rows = explode_rows(exports, ["file_id", "header", "row_count"], F.col("rows"))
     filled = F.transform("cells", lambda cell, position: F.when((position >= offset) & cell.isNotNull(), position))
     cells = rows.select(
         "*",
@@ -70,12 +65,12 @@ def entries(exports: DataFrame) -> DataFrame:
     return cells.select(
         "file_id",
         "row_pos",
-        ((F.col("col_pos") - offset) * F.col("data_rows") + F.col("row_pos")).alias("index"),
+        ((F.col("col_pos") - offset) * F.col("row_count") + F.col("row_pos")).alias("index"),
         *[F.col("cells")[position].alias(name) for position, name in enumerate(EXERCISE_FIELDS)],
         F.col("started_at").cast("date").alias("datum"),
         time_of_day(F.col("started_at")).alias("zeit"),
-        F.get("categories", "col_pos").alias("category"),
-        F.get("skills", "col_pos").alias("skill"),
+        F.get(header_record(_CATEGORIES), "col_pos").alias("category"),
+        F.get(header_record(_SKILLS), "col_pos").alias("skill"),
         F.get("cells", "col_pos").alias("minutes"),
     )
 

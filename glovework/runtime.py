@@ -90,7 +90,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 def shipped(function: Callable[..., T], **options: object) -> Callable[..., T]:
     """Bind `options` and send the function's code along with each task, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return partial(function, **options)
 
 

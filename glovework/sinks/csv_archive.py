@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glovework.operators.reshape import bind_by_position, named
 from glovework.runtime import unique_name
-from glovework.sources.delimited import parse_csv, record, records_after
+from glovework.sources.delimited import header_record, parse_csv
 from glovework.sources.files import read_folder
 
 # Doubled quotes, untouched spaces and full timestamp precision, for both writing and reading.
@@ -48,12 +47,8 @@ def read_archive(
         return reader.csv(folder, sep=separator, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
     # Spark's own reader cannot skip lines at the top of each file.
-    files = parse_csv(read_folder(spark, folder).select("file_name", "content"), separator, skip_lines)
-    problem = F.coalesce("problem", F.when(record(0) != F.lit(schema.names), "unexpected header"))
+    files = parse_csv(read_folder(spark, folder), delimiter=separator, skip_lines=skip_lines)
+    problem = F.coalesce("problem", F.when(header_record() != F.lit(schema.names), "unexpected header"))
     failure = F.raise_error(F.concat_ws(": ", "file_name", problem))
-    texts = bind_by_position(files, [], F.when(problem.isNull(), records_after(1)).otherwise(failure), _slots(schema))
-    return texts.select([named(slot).cast(f.dataType).alias(f.name) for slot, f in zip(_slots(schema), schema)])
-
-
-def _slots(schema: StructType) -> list[str]:
-    return [f"field_{position}" for position in range(len(schema))]
+    records = files.select(F.explode(F.when(problem.isNull(), F.col("rows")).otherwise(failure)).alias("texts"))
+    return records.select([F.get("texts", i).cast(field.dataType).alias(field.name) for i, field in enumerate(schema)])

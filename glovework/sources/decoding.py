@@ -1,37 +1,68 @@
-"""The one place where stored pages and files pass through Python."""
+"""The one place where stored pages and files pass through Python.
+
+A file can only be decoded from its start, so one task reads it. Its rows leave that task in pieces of bounded
+size, which keeps a huge file from becoming one huge Spark row and lets other tasks do the rest of the work.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from glovework.runtime import shipped
+from glovework.runtime import materialize, shipped
 
-# Payloads decoded at a time, which bounds the Python objects a task holds.
-_CHUNK = 32
+PIECE_ROWS = 2000
+_PIECES_PER_BATCH = 32
 
 
-def decode_column(frame: DataFrame, payload: str, fields: str, decode: Callable, **options: object) -> DataFrame:
-    """Replace the `payload` column with the `fields` that `decode(value, **options)` returns as a dict.
+def decode_column(
+    frame: DataFrame, payload: str, fields: str, decode: Callable[..., Iterable[dict]], **options: object
+) -> DataFrame:
+    """Replace the `payload` column with `fields`, in one row per dict that `decode(value, **options)` gives.
 
-    Rows stay in their partitions, other columns pass through, and fields left out of the dict are null.
+    Rows stay in their partitions, other columns pass through, and fields left out of a dict are null.
     """
     read = shipped(decode, **options)
-    kept = [field for field in frame.schema if field.name != payload]
-    kept_names = [field.name for field in kept]
+    kept = frame.drop(payload).schema
     decoded = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(decoded)
-    names = kept_names + decoded.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _CHUNK):
-                chunk = batch.slice(start, _CHUNK)
-                values = pa.array([read(value) for value in chunk[payload].to_pylist()], arrow_type)
-                yield pa.RecordBatch.from_arrays(chunk.select(kept_names).columns + values.flatten(), names)
+            pieces = ((row, piece) for row, value in enumerate(batch[payload]) for piece in read(value.as_py()))
+            while some := list(islice(pieces, _PIECES_PER_BATCH)):
+                passed = batch.select(kept.names).take([row for row, _ in some])
+                values = pa.array([piece for _, piece in some], arrow_type)
+                yield pa.RecordBatch.from_arrays(passed.columns + values.flatten(), kept.names + decoded.names)
+
+    return frame.mapInArrow(run, StructType(kept.fields + decoded.fields))
+
+
+def in_pieces(rows: Iterable = (), **shared: object) -> Iterator[dict]:
+    """Cut a file's rows into at least one piece, each with its `first_row` position and the `shared` fields."""
+    remaining = iter(rows)
+    for first_row in count(step=PIECE_ROWS):
+        piece = list(islice(remaining, PIECE_ROWS))
+        if first_row and not piece:
+            return
+        yield {**shared, "first_row": first_row, "rows": piece}
+
+
+def is_first_piece() -> Column:
+    """True for exactly one piece of every file."""
+    return F.col("first_row") == 0
+
 
-    return frame.mapInArrow(run, StructType(kept + decoded.fields))
+def settle(pieces: DataFrame) -> DataFrame:
+    """Materialize decoded files, and deal out the later pieces of long ones; short files are not shuffled."""
+    pieces = materialize(pieces)
+    later = pieces.where(~is_first_piece())
+    if later.isEmpty():
+        return pieces
+    return pieces.where(is_first_piece()).union(later.repartition("file_id", "first_row"))

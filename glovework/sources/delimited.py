@@ -7,53 +7,65 @@ from __future__ import annotations
 
 import csv
 import io
+from collections import Counter
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glovework.sources.decoding import decode_column
+from glovework.sources.decoding import decode_column, in_pieces
 
 # Candidate delimiters, in the order that breaks ties.
 DELIMITERS = (",", ";", "\t", "|")
 
+_FIELDS = """
+    delimiter string, header array<array<string>>, row_count bigint, first_row bigint, rows array<array<string>>,
+    problem string"""
 
-def parse_csv(files: DataFrame, delimiter: str | None = None, skip_lines: int = 0) -> DataFrame:
-    """Replace `content` with the file's `delimiter` and its `records`, or with the `problem` that it has.
 
-    Unless given, the delimiter is the commonest candidate in the first line after `skip_lines`. Empty lines
-    are no records; records are padded to the width of the first, and empty fields are null.
+def parse_csv(
+    files: DataFrame, *, header_records: int = 1, delimiter: str | None = None, skip_lines: int = 0
+) -> DataFrame:
+    """Replace `content` with pieces of the file's `rows`, or with the `problem` that it has.
+
+    Every piece carries the file's `header` records, `row_count` and `delimiter`. Unless given, that is the
+    commonest candidate in the first line after `skip_lines`. Empty lines are no records; records are padded to
+    the width of the first, and empty fields are null.
     """
-    fields = "delimiter string, records array<array<string>>, problem string"
-    return decode_column(files, "content", fields, _read_records, delimiter=delimiter, skip_lines=skip_lines)
+    options = {"header_records": header_records, "delimiter": delimiter, "skip_lines": skip_lines}
+    return decode_column(files, "content", _FIELDS, _read_file, **options)
+
 
+def header_record(position: int = 0) -> Column:
+    """One of a parsed file's header records; null if the file is shorter."""
+    return F.get("header", position)
 
-def record(position: int) -> Column:
-    """A parsed file's record at `position`, from 0; null if the file is shorter."""
-    return F.get("records", position)
 
+def _read_file(content: bytes | None, header_records: int, delimiter: str | None, skip_lines: int) -> Iterator[dict]:
+    content = content or b""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
 
-def records_after(count: int) -> Column:
-    """A parsed file's records without the first `count`."""
-    return F.slice("records", count + 1, F.array_size("records"))
+    def lines() -> Iterator[str]:
+        return islice(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="\n"), skip_lines, None)
 
+    def records() -> Iterator[list[str]]:
+        return filter(None, csv.reader(lines(), delimiter=delimiter, strict=True))
 
-def _read_records(content: bytes | None, delimiter: str | None, skip_lines: int) -> dict:
+    # A first pass checks the whole file, so that no row of a faulty one is handed on.
     try:
-        text = (content or b"").decode("utf-8-sig")
+        delimiter = delimiter or max(DELIMITERS, key=next(lines(), "").count)
+        widths = Counter(map(len, records()))
     except UnicodeDecodeError:
-        return {"problem": "not UTF-8"}
-    lines = list(islice(io.StringIO(text, newline="\n"), skip_lines, None))
-    delimiter = delimiter or max(DELIMITERS, key="".join(lines[:1]).count)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    try:
-        records = [fields for fields in csv.reader(lines, delimiter=delimiter, strict=True) if fields]
+        return in_pieces(problem="not UTF-8")
     except csv.Error:
-        return {"problem": "broken quoting or line ends"}
-    if not records:
-        return {"problem": "empty file"}
-    width = len(records[0])
-    if any(len(fields) > width for fields in records):
-        return {"problem": "record longer than the first"}
-    padded = [[field or None for field in fields] + [None] * (width - len(fields)) for fields in records]
-    return {"delimiter": delimiter, "records": padded}
+        return in_pieces(problem="broken quoting or line ends")
+    if not widths:
+        return in_pieces(problem="empty file")
+    width = len(next(records()))
+    if max(widths) > width:
+        return in_pieces(problem="record longer than the first")
+
+    padded = ([field or None for field in fields] + [None] * (width - len(fields)) for fields in records())
+    header = list(islice(padded, header_records))
+    return in_pieces(padded, delimiter=delimiter, header=header, row_count=widths.total() - len(header))

@@ -23,14 +23,18 @@ FETCH_ORDER = ("fetched_at", "page_id")
 
 _TABLE = f"struct<position: int, width: int, header: array<array<string>>, body: array<array<{LINKED_CELL}>>>"
 
+# What follows a tag's name; a quoted value may contain `>`.
 _ATTRIBUTES = r"""(?=>)|[\s/](?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
+# A comment, a script or style element, or the start or end tag of a table.
 _LANDMARK = re.compile(
     rf"<(?=[!sS]|/?[tT][aA])(?is:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z)|(/?)table({_ATTRIBUTES})>)"
 )
 _ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+(?:{_ATTRIBUTES})>")
 _ROW_TAG = re.compile(rf"<(tr|/?t(?:head|body|foot))(?:{_ATTRIBUTES})>", re.I)
 _GRID_TAG = re.compile(rf"</?t(?:[dhr]|head|body|foot)(?:{_ATTRIBUTES})>", re.I)
+# A cell from its start tag up to the next cell or row tag, so that its end tag is optional.
 _CELL = re.compile(r"<[tT][dhDH][\s/>][^<]*+(?:<(?!/?[tT][dhrDHR][\s/>])[^<]*+)*+")
+# Nearly all cells hold only text or only one link, and this reads those in a single match.
 _SIMPLE_CELL = re.compile(r"""<[^>"']*+(?:"[^"]*+"[^>"']*+)*+>(?:<a href="([^"&]*+)">([^<]*+)</a>|([^<]*+))""")
 _ANCHOR = re.compile(rf"<a({_ATTRIBUTES})>", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
@@ -79,9 +83,9 @@ def pick_tables(pages: DataFrame, picks: Mapping[str, Pick], *, body: bool = Tru
     return decode_column(pages, "html", fields, _read_page, picks=dict(picks), body=body)
 
 
-def _read_page(html: str | None, picks: dict[str, Pick] | None, body: bool) -> dict:
+def _read_page(html: str | None, picks: dict[str, Pick] | None, body: bool) -> list[dict]:
     if html is None:
-        return {}
+        return [{}]
     markups = [markup for markup in _table_markups(html) if _has_text(markup)]
     count = len(markups)
     read_cell = cache(_read_cell)
@@ -93,8 +97,8 @@ def _read_page(html: str | None, picks: dict[str, Pick] | None, body: bool) -> d
                 yield {"position": position, **table}
 
     if picks is None:
-        return {"table_count": count, "tables": list(tables(range(count)))}
-    return {"table_count": count} | {name: next(tables(*pick), None) for name, pick in picks.items()}
+        return [{"table_count": count, "tables": list(tables(range(count)))}]
+    return [{"table_count": count} | {name: next(tables(*pick), None) for name, pick in picks.items()}]
 
 
 def _table_markups(html: str) -> list[str]:

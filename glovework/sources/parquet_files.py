@@ -6,36 +6,40 @@ read with its own schema and its values are handed over as text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from glovework.sources.decoding import decode_column
+from glovework.sources.decoding import PIECE_ROWS, decode_column, in_pieces
+
+_FIELDS = """
+    header array<string>, stored_types array<string>, first_row bigint, rows array<array<string>>, problem string"""
 
 
 def parse_parquet(files: DataFrame, *, rows: bool = True) -> DataFrame:
-    """Replace `content` with the file's `header`, `stored_types` and text `rows`, or with its `problem`.
+    """Replace `content` with pieces of the file's text `rows`, its `header` and `stored_types`, or its `problem`.
 
-    A stored type is `string`, `integer`, `float` or `other`. `rows=False` reads only the schemas.
+    A stored type is `string`, `integer`, `float` or `other`. `rows=False` checks the files but leaves out their rows.
     """
-    fields = "header array<string>, stored_types array<string>, rows array<array<string>>, problem string"
-    return decode_column(files, "content", fields, _read_file, with_rows=rows)
+    return decode_column(files, "content", _FIELDS, _read_file, with_rows=rows)
 
 
-def _read_file(content: bytes | None, with_rows: bool) -> dict:
+def _read_file(content: bytes | None, with_rows: bool) -> Iterator[dict]:
     try:
-        file = pq.ParquetFile(pa.BufferReader(content or b""))
-        schema = file.schema_arrow
-        columns = [column.to_pylist() for column in file.read(use_threads=False)] if with_rows else []
-    except (pa.ArrowException, OSError, ValueError):
-        return {"problem": "not readable Parquet"}
-    return {
-        "header": schema.names,
-        "stored_types": [_type_family(stored) for stored in schema.types],
-        "rows": [[_as_text(value) for value in row] for row in zip(*columns)],
-    }
+        table = pq.ParquetFile(pa.BufferReader(content or b"")).read(use_threads=False)
+        table.validate(full=True)
+    except (pa.ArrowException, OSError):
+        return in_pieces(problem="not readable Parquet")
+    rows = (
+        [_as_text(value) for value in row]
+        for batch in table.to_batches(PIECE_ROWS)
+        for row in zip(*[column.to_pylist() for column in batch.columns])
+    )
+    types = [_type_family(stored) for stored in table.schema.types]
+    return in_pieces(rows if with_rows else (), header=table.schema.names, stored_types=types)
 
 
 def _type_family(stored: pa.DataType) -> str:

@@ -7,13 +7,15 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glovework.sources.decoding import decode_column
+from glovework.sources.decoding import decode_column, in_pieces
 
 # The built-in number formats that show a date, from the Office Open XML standard.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
@@ -26,14 +28,14 @@ _LAST_SERIAL = 2958465
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Replace `content` with the first sheet's `header` and `rows`, or with the `problem` that the file has.
+    """Replace `content` with the first sheet's `header` and pieces of its `rows`, or with the file's `problem`.
 
     `header` holds the texts of sheet row 1 by column. Each later row has its `row_pos` (0 for sheet row 2)
     and its `cells` that hold a value. `day_zero` is the date from which the workbook counts days. Read a cell
     with `cell_text`, `cell_number` and `cell_date`.
     """
     fields = f"""
-        header array<string>, rows array<struct<row_pos: bigint, cells: array<{_CELL}>>>,
+        header array<string>, first_row bigint, rows array<struct<row_pos: bigint, cells: array<{_CELL}>>>,
         day_zero string, problem string"""
     return decode_column(files, "content", fields, _read_workbook)
 
@@ -55,17 +57,20 @@ def cell_date(cell: Column) -> Column:
     return F.when(is_date, F.date_add(F.col("day_zero").cast("date"), serial.try_cast("int")))
 
 
-def _read_workbook(content: bytes | None) -> dict:
+def _read_workbook(content: bytes | None) -> Iterator[dict]:
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return _read_first_sheet(archive)
+            return in_pieces(**_read_first_sheet(archive))
     except _DAMAGE:
-        return {"problem": "not an intact workbook"}
+        return in_pieces(problem="not an intact workbook")
 
 
 def _read_first_sheet(archive: zipfile.ZipFile) -> dict:
+    def member(target: str) -> IO[bytes]:
+        return archive.open(posixpath.normpath(posixpath.join("/xl", target))[1:])
+
     def part(target: str) -> Element:
-        return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
+        return ElementTree.parse(member(target)).getroot()
 
     workbook = part("workbook.xml")
     targets = {}
@@ -77,9 +82,11 @@ def _read_first_sheet(archive: zipfile.ZipFile) -> dict:
     date_styles = _date_styles(part(targets["styles"])) if "styles" in targets else set()
 
     rows, row_number = {}, 0
-    for row in part(targets[link_id]).iterfind("{*}sheetData/{*}row"):
-        row_number = int(row.get("r", row_number + 1))
-        rows[row_number] = _read_row(row, shared, date_styles)
+    for _, element in ElementTree.iterparse(member(targets[link_id])):
+        if element.tag.endswith("}row"):
+            row_number = int(element.get("r", row_number + 1))
+            rows[row_number] = _read_row(element, shared, date_styles)
+            element.clear()
     labels = {column: raw for column, _, raw in rows.pop(1, [])}
     from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.iterfind("{*}workbookPr"))
     return {

@@ -22,25 +22,27 @@ def series(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_total_equals_a_window(series, keys):
-    blocked = ordered.running_total(series, keys, ["position"], F.floor(F.col("position") / 17), "value", "total")
+    blocked = ordered.running_total(series, keys, ["position"], "value", "total")
     plain = series.withColumn("total", F.sum("value").over(Window.partitionBy(*keys).orderBy("position")))
     assert_same_rows(blocked, rows(plain))
 
 
 def test_rank_and_share_equal_their_windows(series):
-    score, block, key = F.col("value"), F.floor(F.col("value") / 3), Window.partitionBy("key")
+    score, key = F.col("value"), Window.partitionBy("key")
     ranks = series.withColumn("rank", F.rank().over(key.orderBy(score.desc())))
     shares = series.withColumn("share", F.cume_dist().over(key.orderBy(score)))
-    assert_same_rows(ordered.rank_descending(series, ["key"], score, block, "rank"), rows(ranks))
-    assert_same_rows(ordered.cumulative_share(series, ["key"], score, block, "share"), rows(shares))
+    assert_same_rows(ordered.rank_descending(series, ["key"], score, "rank"), rows(ranks))
+    assert_same_rows(ordered.cumulative_share(series, ["key"], score, "share"), rows(shares))
 
 
-@pytest.mark.parametrize("block_size", [1, 11, 60, 1000])
-def test_look_back_equals_a_window(series, block_size):
+@pytest.mark.parametrize("blocks", [1, 3, 11, 150])
+def test_look_back_equals_a_window(series, configure, blocks):
+    configure({"spark.sql.shuffle.partitions": blocks})
+
     def recent(window):
         return {"recent": F.sum("value").over(window.rowsBetween(-3, -1))}
 
-    blocked = ordered.look_back(series, ["key"], ["position"], F.floor(F.col("position") / block_size), 3, recent)
+    blocked = ordered.look_back(series, ["key"], ["position"], 3, recent)
     assert_same_rows(blocked, rows(series.withColumns(recent(Window.partitionBy("key").orderBy("position")))))
 
 

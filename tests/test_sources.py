@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from glovework.plans.files import cells
+from glovework.sources.decoding import PIECE_ROWS
 from glovework.sources.delimited import parse_csv
 from glovework.sources.files import current_files, list_files, read_folder
 from glovework.sources.html import Pick, parse_tables, pick_tables, with_current_page
@@ -85,12 +86,13 @@ def test_colliding_clean_names_are_reported(spark):
 def test_csv_dialects(spark):
     long_note = "x" * 200_000
     readable = {
-        '﻿a;b\r\n"1;""x""\r\n2"; y \r\n\r\nz': (";", [["a", "b"], ['1;"x"\r\n2', " y "], ["z", None]]),
+        '\ufeffa;b\r\n"1;""x""\r\n2"; y \r\n\r\nz': (";", [["a", "b"], ['1;"x"\r\n2', " y "], ["z", None]]),
         'a|b\tc\n""\t\n': ("\t", [["a|b", "c"], [None, None]]),
         f"a\n{long_note} ": (",", [["a"], [long_note + " "]]),
     }
     parsed = parse_csv(drive(spark, "any", *[("a.csv", content) for content in readable]))
-    assert [row[1:] for row in rows(parsed, "file_id", "delimiter", "records")] == list(readable.values())
+    found = rows(parsed, "file_id", "delimiter", "header", "rows")
+    assert [(delimiter, header + body) for _, delimiter, header, body in found] == list(readable.values())
 
 
 def test_unreadable_csv_files_are_faults(spark):
@@ -101,6 +103,18 @@ def test_unreadable_csv_files_are_faults(spark):
     assert [reason for _, reason in rows(checked.faults, "record", "reason")] == reasons
 
 
+def test_long_files_come_in_pieces_that_keep_their_positions(spark):
+    numbers = range(2 * PIECE_ROWS + 1)
+    text = "n\n" + "\n".join(map(str, numbers))
+    uploads = [("a.csv", text), ("bad_end.csv", text + ",1"), ("a.xlsx", workbook(sheet(["n"], *zip(numbers))))]
+    files = drive(spark, "any", *uploads)
+    assert rows(cells.csv_cells(files).rows, "row_pos", "header", "value") == [(n, "n", str(n)) for n in numbers]
+    assert rows(cells.sheet_cells(files).rows, "row_pos", "header", "number_value") == [(n, "n", n) for n in numbers]
+    pieces = rows(parse_parquet(drive(spark, "any", ("a", parquet_file(n=list(numbers))))), "first_row", "rows")
+    assert [first_row for first_row, _ in pieces] == [0, PIECE_ROWS, 2 * PIECE_ROWS]
+    assert [row for _, piece in pieces for row in piece] == [[str(n)] for n in numbers]
+
+
 def test_workbook_cells(spark):
     data = (
         '<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="4"><c r="A4" t="s"><v>1</v></c><c r="B4" s="3"/>'
