@@ -13,6 +13,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def select_once(frame: DataFrame, keep: Sequence[str], *columns: str | Column) -> DataFrame:
+    """Select `keep` and `columns`, computing each of the latter only once per row.
+
+    After a plain select, Spark copies a column's expression into every later filter on it, which repeats
+    costly parsing. It does not look through a generator, here one of a single element.
+    """
+    return frame.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def melt(frame: DataFrame, ids: Sequence[str], values: Sequence[str], variable: str, value: str) -> DataFrame:
     """One row per non-null cell of the `values` columns, named in `variable`."""
     long = frame.unpivot([named(name) for name in ids], [named(name) for name in values], variable, value)

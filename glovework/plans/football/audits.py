@@ -18,7 +18,7 @@ from glovework.plans.football.fixtures import EXTRACT, EXTRACT_ORDER
 from glovework.plans.football.results import appearances, match_results
 from glovework.plans.football.shooting import is_goal
 from glovework.plans.football.tables import FIXTURES, GK_STATS, SCORES, SHOTS
-from glovework.runtime import materialize
+from glovework.runtime import materialize, stage
 from glovework.sinks.warehouse import Warehouse
 
 CORRECTABLE_FIELDS = ("score", "xg", "xg_1", "notes")
@@ -64,7 +64,7 @@ def stored_rows_per_match(warehouse: Warehouse) -> DataFrame:
 
 def refetch_changes(shot_rows: DataFrame) -> DataFrame:
     """What differs, position by position, between the earliest and the latest fetch of a shot table."""
-    refetched = (
+    refetched = stage(
         shot_rows.groupBy("match_id")
         .agg(F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest"))
         .where("earliest < latest")

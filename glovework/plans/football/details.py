@@ -17,6 +17,7 @@ from glovework.functions.numbers import is_number, read_integer, read_number, re
 from glovework.functions.text import blank_to_null, is_filled
 from glovework.operators.joins import missing_from_any
 from glovework.operators.ordered import first_per_group
+from glovework.operators.reshape import select_once
 from glovework.operators.validation import Checked, Rule, find_faults, numeric
 from glovework.operators.versions import first_row, first_version, last_version, rows_of
 from glovework.plans.football.fixtures import EXTRACT_ORDER, first_listing, last_listing
@@ -52,7 +53,7 @@ def latest_fetch(rows: DataFrame, *columns: str | Column, where: Column | None =
 
     The columns are computed before the join, so that ids and numbers are shuffled instead of links and text.
     """
-    wanted = (rows if where is None else rows.where(where)).select(*FETCH, *columns)
+    wanted = select_once(rows if where is None else rows.where(where), FETCH, *columns)
     return rows_of(wanted, last_version(rows, ["match_id"], ["fetched_at"])).drop("fetched_at")
 
 
@@ -202,8 +203,7 @@ def backfill_details(
     keeper_table, shot_table = warehouse.table(GK_STATS), warehouse.table(SHOTS)
     # Written down first: the lazy list would change as soon as one of the tables grows.
     pending = stage(lacking_details(extracts.select("match_id").distinct(), keeper_table.read(), shot_table.read()))
-    inputs = [rows.join(pending, "match_id", "left_semi") for rows in (extracts, keeper_rows, shot_rows)]
-    load_details(*inputs, warehouse)
+    load_details(extracts.join(pending, "match_id", "left_semi"), keeper_rows, shot_rows, warehouse)
 
     keepers = keeper_table.read().groupBy("match_id").agg(F.count("*").alias("keepers"))
     taken = shot_table.read().groupBy("match_id").agg(F.count("*").alias("shots"))

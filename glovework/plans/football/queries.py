@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from glovework.functions.dates import local_time
 from glovework.operators.waves import in_waves
 from glovework.plans.football import audits, details, fixtures, keepers, models, pages, ratings, results, shooting
-from glovework.plans.football.league import load_leagues
+from glovework.plans.football.league import QUARANTINE, load_leagues
 from glovework.plans.football.tables import FIXTURES, GK_STATS, SCORES, SHOTS, TEAMS
 from glovework.runtime import scratch_folder, spread
 from glovework.sinks.warehouse import Warehouse
@@ -61,7 +61,7 @@ def league_load_resume(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def latest_season(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each competition's current season and schedule address; competitions without one are quarantined."""
     seasons = pages.find_seasons(*read_tables(spark, data_dir, *_PAGE_INPUTS))
-    (warehouse or Warehouse.scratch(spark)).quarantine("league", seasons.faults)
+    (warehouse or Warehouse.scratch(spark)).quarantine(QUARANTINE, seasons.faults)
     return seasons.rows.select("competition_id", "competition", "season", "url", "schedule_url")
 
 
@@ -70,7 +70,7 @@ def fixtures_extract(
 ) -> DataFrame:
     """Typed fixtures of the played matches on each competition's schedule page."""
     played = pages.extract_fixtures(*read_tables(spark, data_dir, *_PAGE_INPUTS), run_time)
-    (warehouse or Warehouse.scratch(spark)).quarantine("league", played.faults)
+    (warehouse or Warehouse.scratch(spark)).quarantine(QUARANTINE, played.faults)
     return fixtures.typed_fixtures(played.rows).withColumnRenamed("extract_id", "competition_id")
 
 
@@ -292,5 +292,5 @@ def _played_match_pages(spark: SparkSession, data_dir: str, warehouse: Warehouse
     competitions, stored_pages = read_tables(spark, data_dir, *_PAGE_INPUTS)
     played = pages.extract_fixtures(competitions, stored_pages, RUN_TIME, site)
     found = pages.find_match_pages(pages.distinct_matches(played.rows), stored_pages, site)
-    (warehouse or Warehouse.scratch(spark)).quarantine("league", played.faults.unionByName(found.faults))
+    (warehouse or Warehouse.scratch(spark)).quarantine(QUARANTINE, played.faults.unionByName(found.faults))
     return found.rows

@@ -103,5 +103,6 @@ def run_independently(spark: SparkSession, steps: Mapping[str, Callable[[], T]])
         futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     failures = {name: future.exception() for name, future in futures.items() if future.exception()}
     if failures:
-        raise ExceptionGroup(f"Failed steps: {', '.join(failures)}", list(failures.values()))
+        summary = "; ".join(f"{name} failed: {error!s:.200}" for name, error in failures.items())
+        raise ExceptionGroup(summary, list(failures.values()))
     return {name: future.result() for name, future in futures.items()}

@@ -1,18 +1,19 @@
 """Parquet tables in the session's catalog, and the ways to load them. One writer per table is assumed.
 
-Unless a table is partitioned by one of its own columns, each batch becomes a partition (`load_id`). Spark adds
-a partition to the catalog only after all its files are committed, so readers see a batch whole or not at all.
-Replacements use dynamic partition overwrite, which leaves the old rows in place until the new ones are written.
+Every batch is written to partitions of its own (`load_id`). Spark adds them to the catalog only after all files are
+committed, so readers see a batch whole or not at all. A replacement writes first and drops the old partitions
+afterwards; if it stops in between, repeating it removes the leftovers.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,16 +53,15 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.name = _quoted(database, spec.name)
-        self._partition = spec.partition_by or LOAD_ID
-        columns = spec.columns if spec.partition_by else f"{spec.columns}, {LOAD_ID} string"
+        self._partitioning = [spec.partition_by, LOAD_ID] if spec.partition_by else [LOAD_ID]
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(self._partition)})"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}, {LOAD_ID} string) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._partitioning)})"
         )
 
     def read(self) -> DataFrame:
         """Scan the stored rows."""
-        return self._stored().drop(LOAD_ID)
+        return _scan(self.spark, self.name).drop(LOAD_ID)
 
     def is_empty(self) -> bool:
         """Tell from the catalog alone whether the table has no rows."""
@@ -73,7 +73,7 @@ class Table:
 
     def append(self, batch: DataFrame) -> int:
         """Add all rows and return their number. Columns the batch lacks are null; unknown ones are refused."""
-        return self._write(self._conform(batch, unique_name("batch")))
+        return self._write(batch)
 
     def insert_missing(self, batch: DataFrame) -> int:
         """Add all rows of the keys that are not stored yet, so that a repeated load adds nothing."""
@@ -81,82 +81,78 @@ class Table:
 
     def replace_all(self, batch: DataFrame) -> int:
         """Make `batch` the table's only rows, keeping its definition, and return their number."""
-        return self._write(self._conform(batch, "full"), replacing=self._partitions())
+        return self._write(batch, superseded=self._partitions())
 
     def replace_where(self, scope: DataFrame, batch: DataFrame) -> int:
         """Delete the rows that match a row of `scope` on all its columns, add `batch`, and return its size.
 
-        `batch` must lie in the scope; an empty one still clears it. Only the partitions concerned are rewritten.
+        `batch` must lie in the scope; an empty one still clears it. A partition wholly in the scope is dropped,
+        one partly in it is rewritten, and the others are not touched.
         """
-        cleared, shared = self._partitions_in(scope)
-        # Taking over a cleared partition makes a recurring replacement a single swap of folders.
-        rows = self._conform(batch, min(cleared, default=unique_name("batch")))
-        if not shared:
-            return self._write(rows, replacing=cleared)
-        neighbours = self._stored().where(F.col(self._partition).cast("string").isin(shared))
-        return self._write(rows, replacing=cleared | shared, carried_over=absent_from(neighbours, scope, scope.columns))
+        is_whole = self._partitions_in(scope)
+        shared = [partition for partition, whole in is_whole.items() if not whole]
+        remainder = None
+        if shared:
+            rewritten = _scan(self.spark, self.name).where(self._partition_name().isin(shared))
+            remainder = absent_from(rewritten, scope, scope.columns)
+        return self._write(batch, superseded=is_whole.keys() - shared, remainder=remainder)
 
     def upsert(self, batch: DataFrame) -> int:
-        """Replace the stored rows of the batch's keys. The batch is read twice, so materialize a costly one."""
+        """Replace the stored rows of the batch's keys. The batch is read again, so materialize a costly one."""
         return self.replace_where(batch.select(*self.spec.key), batch)
 
-    def _stored(self) -> DataFrame:
-        # Another session, such as a stream's, may have written since this one last listed the files.
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def _partitions(self) -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.split("=", 1)[1] for row in listed}
-
-    def _partitions_in(self, scope: DataFrame) -> tuple[set[str], set[str]]:
-        """The stored partitions that lie wholly in `scope`, and those that may hold other rows as well."""
-        if self.spec.partition_by and self._partition not in scope.columns:
-            raise ValueError(f"A scope on {self.name} must include its partition column {self._partition}.")
-        existing = self._partitions()
-        if not existing:
-            return set(), set()
+    def _write(self, batch: DataFrame, superseded: Collection[str] = (), remainder: DataFrame | None = None) -> int:
+        """Publish a batch, overwrite the partitions of `remainder` with it, and drop the `superseded` ones."""
+        load_id = unique_name("batch")
+        rows = self._conform(batch.withColumn(LOAD_ID, F.lit(load_id)))
+        if remainder is not None:
+            rows = rows.unionByName(remainder)
         if self.spec.partition_by:
-            (dates,) = scope.agg(F.collect_set(F.col(self._partition).cast("string"))).first()
-            return set(), existing.intersection(dates)
-        marked = join_summary(self._stored(), scope.distinct().withColumn("_hit", F.lit(1)), scope.columns, "left")
-        coverage = marked.groupBy(LOAD_ID).agg(F.count("_hit").alias("hits"), F.count("*").alias("rows"))
-        is_cleared = dict(coverage.where("hits > 0").selectExpr(LOAD_ID, "hits = rows").collect())
-        cleared = set(filter(is_cleared.get, is_cleared))
-        return cleared, set(is_cleared) - cleared
-
-    def _conform(self, batch: DataFrame, load_id: str) -> DataFrame:
+            rows = rows.hint("rebalance", *self._partitioning)
+        rows.write.insertInto(self.name, overwrite=remainder is not None)
+        self._drop(superseded)
+        added = _scan(self.spark, self.name).where(F.col(LOAD_ID) == load_id).count()
+        log.info("Wrote %d rows to %s", added, self.name)
+        return added
+
+    def _conform(self, batch: DataFrame) -> DataFrame:
         schema = self.spark.table(self.name).schema
         unknown = [name for name in batch.columns if name not in schema.names]
         if unknown:
             raise ValueError(f"Table {self.name} has no column {', '.join(unknown)}.")
-        values = {name: named(name) for name in batch.columns} | {LOAD_ID: F.lit(load_id)}
-        columns = []
-        for field in schema:
-            value = values[field.name] if field.name in values else F.lit(None).cast(field.dataType)
-            if field.name in (*self.spec.required, self.spec.partition_by):
-                value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} must not be null"))
-            columns.append(value.alias(field.name))
-        return batch.select(columns)
-
-    def _write(self, new: DataFrame, replacing: Collection[str] = (), carried_over: DataFrame | None = None) -> int:
-        """Write conformed rows in place of the `replacing` partitions, dropping those that get no row."""
-        rows = new.withColumn("_is_new", F.lit(True))
-        if carried_over is not None:
-            rows = rows.unionByName(carried_over, allowMissingColumns=True)
-        if self.spec.partition_by:
-            rows = rows.hint("rebalance", self._partition)
-        written = Observation()
-        partitions = F.collect_set(F.col(self._partition).cast("string"))
-        observed = rows.observe(written, F.count("_is_new").alias("rows"), partitions.alias("partitions"))
-        observed.drop("_is_new").write.insertInto(self.name, overwrite=bool(replacing))
-        outcome = written.get
-        emptied = set(replacing) - set(outcome["partitions"])
-        if emptied:
-            specs = ", ".join(f"PARTITION ({_quoted(self._partition)} = '{value}')" for value in emptied)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-        log.info("Wrote %d rows to %s", outcome["rows"], self.name)
-        return outcome["rows"]
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in batch.columns}
+        guarded = {
+            name: F.coalesce(named(name), F.raise_error(f"{self.spec.name}.{name} must not be null"))
+            for name in filter(None, (*self.spec.required, self.spec.partition_by))
+        }
+        return batch.withColumns(absent).withColumns(guarded).selectExpr(*map(_quoted, schema.names))
+
+    def _partition_name(self) -> Column:
+        """A stored row's partition as the catalog lists it: `column=value`, joined by slashes."""
+        return F.concat_ws("/", *[F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in self._partitioning])
+
+    def _partitions(self) -> list[str]:
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def _partitions_in(self, scope: DataFrame) -> dict[str, bool]:
+        """The partitions that have rows in `scope`, and whether all their rows are."""
+        if self.is_empty():
+            return {}
+        stored = _scan(self.spark, self.name)
+        if self.spec.partition_by in scope.columns:
+            (dates,) = scope.agg(F.collect_set(self.spec.partition_by)).first()
+            stored = stored.where(F.col(self.spec.partition_by).isin(dates))
+        coverage = (
+            join_summary(stored, scope.distinct().withColumn("_hit", F.lit(1)), scope.columns, "left")
+            .groupBy(self._partitioning)
+            .agg(F.count("_hit").alias("hits"), F.count("*").alias("rows"))
+        )
+        return dict(coverage.where("hits > 0").select(self._partition_name(), F.expr("hits = rows")).collect())
+
+    def _drop(self, partitions: Collection[str]) -> None:
+        if partitions:
+            specs = [re.sub("=([^/]+)", r" = '\1'", partition).replace("/", ", ") for partition in partitions]
+            self.spark.sql(f"ALTER TABLE {self.name} DROP " + ", ".join(f"PARTITION ({spec})" for spec in specs))
 
 
 class Warehouse:
@@ -186,9 +182,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table by its name."""
-        table = _quoted(self.database, name)
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table).drop(LOAD_ID)
+        return _scan(self.spark, _quoted(self.database, name)).drop(LOAD_ID)
 
     def quarantine(self, subject: str, faults: DataFrame) -> int:
         """Record faults in the table `<subject>_quarantine`, each once, and return how many were new."""
@@ -238,5 +232,11 @@ class Warehouse:
         return run_independently(self.spark, steps)[spec.name]
 
 
+def _scan(spark: SparkSession, table: str) -> DataFrame:
+    # Another session, such as a stream's, may have written since this one last listed the files.
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def _quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)

@@ -38,12 +38,16 @@ STANDINGS = TableSpec(
     points bigint""",
     key=(*results.SEASON, "team_id"),
 )
-SHOTS_FACED = TableSpec(
-    "shots_faced",
-    """match_id string, fetched_at timestamp_ntz, row_pos bigint, team_id string, outcome string, psxg double,
-    goalkeeper string""",
-    key=(*FETCH, "row_pos"),
+STARTERS = TableSpec(
+    "starting_keepers",
+    "match_id string, fetched_at timestamp_ntz, side string, goalkeeper string",
+    key=(*FETCH, "side"),
 )
+SHOTS_WAITING = TableSpec(
+    "shots_waiting",
+    "match_id string, fetched_at timestamp_ntz, row_pos bigint, team_id string, outcome string, psxg double",
+)
+SHOTS_FACED = TableSpec("shots_faced", f"{SHOTS_WAITING.columns}, goalkeeper string", key=(*FETCH, "row_pos"))
 
 
 def new_matches(extracts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -62,29 +66,19 @@ def match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Site = pag
 
 
 def shots_with_keepers(
-    shot_rows: DataFrame, keeper_rows: DataFrame, warehouse: Warehouse, *, extracts: DataFrame, salts: int = 4
+    shot_rows: DataFrame, keeper_rows: DataFrame, warehouse: Warehouse, *, extracts: DataFrame
 ) -> DataStreamWriter:
     """Pair each shot on target with the starting keeper of the same fetch, whichever stream runs ahead.
 
-    The join has no watermark, because a partner may come months later. Adaptive execution does not apply to
-    streaming state, so each side's shots are spread over `salts` keys and its keeper is offered under all of them.
+    A partner may come months later, so a join in streaming state could never forget a shot, and it could not
+    split a hot match. Here a shot waits in a table only until its keeper is known.
     """
     hosts = stage(first_listing(extracts, "home_id").select("match_id", "home_id"))
-    shots = (
-        shot_rows.where(is_shot() & is_on_target(F.col("outcome")))
-        .select(*SHOTS_FACED.key, shooting_team(), "outcome", read_number("psxg").alias("psxg"))
-        .join(hosts, "match_id")
-        .withColumns({"side": facing_side(F.col("team_id"), F.col("home_id")), "salt": F.pmod("row_pos", F.lit(salts))})
-    )
-    starters = keeper_rows.where("row_pos = 0").select(
-        *FETCH,
-        "side",
-        F.col("player.text").alias("goalkeeper"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1))).alias("salt"),
-    )
-    pairs = shots.join(starters, [*FETCH, "side", "salt"]).select(SHOTS_FACED.schema().names)
-    target = warehouse.table(SHOTS_FACED)
-    return pairs.writeStream.foreachBatch(lambda batch, _: target.insert_missing(materialize(batch)))
+    on_target = shot_rows.where(is_shot() & is_on_target(F.col("outcome")))
+    shots = on_target.select(*SHOTS_FACED.key, shooting_team(), "outcome", read_number("psxg").alias("psxg"))
+    starters = keeper_rows.where("row_pos = 0").select(*STARTERS.key, F.col("player.text").alias("goalkeeper"))
+    arrivals = shots.unionByName(starters, allowMissingColumns=True)
+    return arrivals.writeStream.foreachBatch(lambda batch, _: _pair_arrivals(batch, hosts, warehouse))
 
 
 def update_standings(extracts: DataFrame, warehouse: Warehouse) -> None:
@@ -119,3 +113,21 @@ def update_match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Sit
     }
     counts = [F.array_size(rows).cast("bigint").alias(name) for name, rows in counted.items()]
     target.upsert(materialize(pages.parse_match_pages(newest, site).select("url", "match_id", *FETCH_ORDER, *counts)))
+
+
+def _pair_arrivals(arrivals: DataFrame, hosts: DataFrame, warehouse: Warehouse) -> None:
+    """Store a batch's keepers, which are the rows with a `side`, and pair its shots and those still waiting."""
+    starters, waiting, faced = map(warehouse.table, (STARTERS, SHOTS_WAITING, SHOTS_FACED))
+    shot_columns = SHOTS_WAITING.schema().names
+    starters.insert_missing(arrivals.where(F.isnotnull("side")).select(STARTERS.schema().names))
+
+    # A replayed batch offers shots that are already waiting.
+    shots = waiting.read().unionByName(arrivals.where(F.isnull("side")).select(shot_columns)).distinct()
+    side = F.when(F.isnotnull("home_id"), facing_side(F.col("team_id"), F.col("home_id")))
+    tried = materialize(
+        shots.join(hosts, "match_id", "left")
+        .withColumn("side", side)
+        .join(starters.read().withColumn("is_paired", F.lit(True)), list(STARTERS.key), "left")
+    )
+    faced.insert_missing(tried.where("is_paired").select(*shot_columns, "goalkeeper"))
+    waiting.replace_all(tried.where(F.isnull("is_paired")).select(shot_columns))

@@ -20,8 +20,6 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One store per partition for a join of two streams, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

@@ -94,9 +94,10 @@ def test_a_crashed_league_load_is_finished_by_the_next_run(run, monkeypatch):
             raise OSError("disk full")
         return append(table, batch)
 
-    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup, match="shots"):
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup) as crash:
         patch.setattr(Table, "append", crash_on_shots)
         run()
+    assert crash.group_contains(OSError, match="disk full")
     counts = run()
     assert (counts["fixtures"], counts["gk_stats"], counts["shots"]) == ([4, 0, 4], [7, 0, 7], [3, 3, 3])
 

@@ -25,18 +25,19 @@ def source(spark, awkward_data_dir):
     return partial(read_table, spark, awkward_data_dir)
 
 
-@pytest.fixture
-def check(warehouse, awkward_data_dir, tmp_path, monkeypatch):
+@pytest.fixture(params=["old rows remain", "old rows dropped"])
+def check(request, warehouse, awkward_data_dir, tmp_path, monkeypatch):
     """Deliver twice; crash just after the second delivery's write to a table; resume; and compare with SQL."""
 
     def run(job, deliveries, result, statement, crash_after=None):
-        write = Table._write
+        drop = Table._drop
 
-        def write_and_crash(table, *args, **options):
-            written = write(table, *args, **options)
-            if table.spec.name == (crash_after or result):
+        def crash(table, partitions):
+            is_victim = table.spec.name == (crash_after or result)
+            if not is_victim or request.param == "old rows dropped":
+                drop(table, partitions)
+            if is_victim:
                 raise OSError("power cut")
-            return written
 
         def deliver(number):
             for name, parts in deliveries.items():
@@ -47,7 +48,7 @@ def check(warehouse, awkward_data_dir, tmp_path, monkeypatch):
         resume()
         deliver(1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Table, "_write", write_and_crash)
+            patch.setattr(Table, "_drop", crash)
             resume()
         resume()
         columns, _ = run_sql(statement, awkward_data_dir)
@@ -80,13 +81,14 @@ def test_weekly_attendance_with_rows_repeated_across_batches(spark, source, chec
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
-def test_shots_and_keepers_that_never_arrive_together(source, check):
+@pytest.mark.parametrize("crash_after", ["shots_faced", "shots_waiting"])
+def test_shots_and_keepers_that_never_arrive_together(source, check, crash_after):
     deliveries = {
         "shot_rows": scattered(source("shot_rows"), "match_id"),
         "keeper_rows": scattered(source("keeper_rows"), "match_id")[::-1],
     }
     job = partial(football.shots_with_keepers, extracts=source("fixture_extracts"))
-    check(job, deliveries, "shots_faced", sql.SHOTS_FACED_SQL)
+    check(job, deliveries, "shots_faced", sql.SHOTS_FACED_SQL, crash_after)
 
 
 def test_an_upload_without_goalies_clears_its_day_for_good(spark, warehouse):
