@@ -69,7 +69,7 @@ def first_per_group(
 ) -> DataFrame:
     """Keep each key's first `limit` rows, numbered from 1 in `name`.
 
-    Spark applies such a limit in every task before the shuffle, so a hot key needs no blocks.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot key needs no blocks.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(name, position).where(F.col(name) <= limit)

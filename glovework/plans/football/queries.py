@@ -88,6 +88,17 @@ def match_shots(
     return pages.page_shots(_played_match_pages(spark, data_dir, warehouse, site))
 
 
+def schedule_team_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Both teams' goals in every played match as the schedule pages show them now, without storing anything."""
+    played = pages.extract_fixtures(*read_tables(spark, data_dir, *_PAGE_INPUTS), run_time)
+    return fixtures.team_scores(fixtures.with_readable_score(played.rows).rows).select(SCORES.schema().names)
+
+
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that the league load needs but cannot use, with the kind of page and the reason."""
+    return pages.unusable_pages(*read_tables(spark, data_dir, *_PAGE_INPUTS))
+
+
 def match_page_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch of a match page has its keeper and shot tables where the load expects them."""
     return pages.check_layouts(spread(read_table(spark, data_dir, "football_pages"), "page_id"))

@@ -1,7 +1,7 @@
 """Tables in stored web pages.
 
 Tables count in document order, except those in comments or scripts, styled `display: none`, or without text.
-Tag case and omitted end tags make no difference.
+Tag case and omitted end tags make no difference, and comments, scripts and styles add nothing to a cell's text.
 """
 
 from __future__ import annotations

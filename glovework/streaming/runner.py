@@ -8,7 +8,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from glovework.runtime import scratch_folder
+from glovework.runtime import is_local, scratch_folder
 from glovework.sinks.warehouse import Warehouse
 from glovework.sources.tables import SCHEMAS
 
@@ -33,7 +33,11 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
     A stream copies the session's settings as it starts, so the session is left as it was.
     """
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens its own stores, and Spark's default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in unset.items():
             spark.conf.set(name, value)

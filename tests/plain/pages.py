@@ -50,7 +50,8 @@ class _Collector(HTMLParser):
             self.cell = None
 
     def handle_data(self, data):
-        if self.cell:
+        is_script_source = self.cdata_elem is not None
+        if self.cell and not is_script_source:
             self.cell["text"] += data
 
 
@@ -67,7 +68,7 @@ def _laid_out(rows):
                     slots[y + down, x + across] = Cell(" ".join(cell["text"].split()), cell.get("link"))
     width = max((x + 1 for _, x in slots), default=0)
     grid = [[slots.get((y, x), Cell()) for x in range(width)] for y in range(len(rows))]
-    only_th = [all(cell["tag"] == "th" for cell in cells) for _, cells in rows]
+    only_th = [section == "tbody" and all(cell["tag"] == "th" for cell in cells) for section, cells in rows]
     depth = sum(section == "thead" for section, _ in rows) or [*only_th, False].index(False)
     has_text = any(cell.text for cell in slots.values())
     return Table(width, [[cell.text for cell in row] for row in grid[:depth]], grid[depth:]) if has_text else None

@@ -12,7 +12,7 @@ from glovework.plans.youth import queries as youth
 from glovework.streaming import queries as streams
 from tests.plain import files as plain_files
 from tests.plain import pages as plain
-from tests.plain.values import link_id
+from tests.plain.values import goals, link_id
 from tests.support import assert_same_rows, read_input
 
 EXPORTS = {
@@ -100,6 +100,28 @@ def test_match_details(spark, data_dir, played, pages):
     assert_same_rows(football.match_shots(spark, data_dir), shots)
 
 
+def test_scores_from_schedules(spark, data_dir, played):
+    expected = []
+    for match in (match for match in played if goals(match["score"])):
+        home, away = zip((match["home_id"], match["away_id"]), goals(match["score"]), (match["xg"], match["xg_1"]))
+        expected += [(match["match_id"], "home", *home, *away), (match["match_id"], "away", *away, *home)]
+    sides = ["match_id", "venue", "team_id", "score", "xg", "opponent", "score_opp", "xg_opp"]
+    assert_same_rows(football.schedule_team_scores(spark, data_dir).select(sides), expected)
+
+
+def test_pages_to_refetch(spark, data_dir, competitions, pages, played):
+    current = plain.current(pages)
+    seasons = list(plain.seasons(competitions, current))
+    lost = {row["history_url"] for row in competitions} - {row["history_url"] for row in seasons}
+    expected = {(url, "history") for url in lost}
+    expected |= {(season["schedule_url"], "schedule") for season in seasons if not season["schedule"]}
+    for match in played:
+        found = plain.tables_at(match["url"], current)
+        if not plain.keeper_tables(found) or plain.shot_table_position(found) is None:
+            expected.add((match["url"], "match"))
+    assert_same_rows(football.pages_to_refetch(spark, data_dir).drop("reason"), expected)
+
+
 def test_league_load(spark, data_dir, competitions, pages):
     stored = empty_league()
     early = [page for page in pages if page["fetched_at"] < datetime(2024, 10, 1)]

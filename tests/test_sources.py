@@ -1,5 +1,6 @@
 """The readers on hand-written input. All markup and files here, the corrupted ones too, are made up."""
 
+import random
 from datetime import date
 
 import pytest
@@ -13,6 +14,7 @@ from glovework.sources.html import Pick, parse_tables, pick_tables, with_current
 from glovework.sources.parquet_files import parse_parquet
 from glovework.sources.sql import query_frames
 from tests.builders import ORIGIN, drive, parquet_file, sheet, stored_pages, table, workbook
+from tests.plain import pages as plain
 from tests.support import frame, records, rows
 
 # Markup, and the header and body texts of each table in it.
@@ -59,6 +61,35 @@ def test_html_tables(spark, case):
     assert found == expected and page["table_count"] == len(expected)
 
 
+def test_random_markup_reads_as_the_standard_parser_reads_it(spark):
+    rng = random.Random(7)
+    contents = ["", "&nbsp;", " 1\n2 ", "<b>x</b>y", '<a href="/a?b&amp;c">x</a> y', "<A HREF=/z>span</A>"]
+    contents += ["<!-- <td> -->", "<script>'</table>'</script>x"]
+    spans = ["", "", "", " class=x", ' colspan="2"', " ROWSPAN=2"]
+
+    def element(tag, inner, attributes=""):
+        return f"<{rng.choice([tag, tag.upper()])}{attributes}>{inner}{rng.choice([f'</{tag}>', ''])}"
+
+    def section(tag):
+        def cell():
+            return element(rng.choice(["td", "th"]), rng.choice(contents), rng.choice(spans))
+
+        lines = [element("tr", "".join(cell() for _ in range(rng.randint(1, 3)))) for _ in range(rng.randint(1, 3))]
+        return f"<{tag}>{''.join(lines)}</{tag}>"
+
+    def page():
+        layouts = [rng.sample(["thead", "tbody", "tfoot"], rng.randint(1, 3)) for _ in range(3)]
+        return "".join(f"<table>{''.join(map(section, layout))}</table><p>between" for layout in layouts)
+
+    markups = [page() for _ in range(500)]
+    for parsed in records(parse_tables(stored_pages(spark, *[("/", markup) for markup in markups]))):
+        found = [
+            (grid["width"], grid["header"], [[tuple(cell.values()) for cell in row] for row in grid["body"]])
+            for grid in parsed["tables"]
+        ]
+        assert found == plain.tables(markups[parsed["page_id"]]), markups[parsed["page_id"]]
+
+
 def test_a_cell_has_its_first_link(spark):
     html = table([["<a name=x></a><A HREF='/a?b=1&amp;c=2&copy=3'>x</A><a href=/z>y</a>", "<a href=/p/q>z</a>", "w"]])
     links = rows(cells.html_cells(stored_pages(spark, ("/", html))), "col_pos", "header", "text", "href")
