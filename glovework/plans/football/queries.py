@@ -6,6 +6,7 @@ A query that writes takes a `warehouse`; without one it works in a new, empty sc
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -78,7 +79,7 @@ def match_keeper_stats(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, site: pages.Site = pages.DEFAULT_SITE
 ) -> DataFrame:
     """Both teams' keeper statistics from the stored page of every played match."""
-    return pages.page_keeper_stats(_played_match_pages(spark, data_dir, warehouse, site))
+    return pages.page_keeper_stats(_played_match_pages(spark, data_dir, warehouse, replace(site, shot_tables=())))
 
 
 def match_shots(

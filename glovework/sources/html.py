@@ -144,7 +144,12 @@ def _read_table(markup: str, read_cell: Callable, with_body: bool) -> dict:
     if not depth:
         while depth < len(sections["tbody"]) and all(cell[:3].lower() == "<th" for cell in rows[depth]):
             depth += 1
-    grid = _expand_spans([list(map(read_cell, cells)) for cells in rows])
+
+    def read_row(position: int, cells: list[str]) -> list[tuple]:
+        only_counts = not with_body and position >= depth and "span" not in "".join(cells).lower()
+        return [(_EMPTY_CELL, None)] * len(cells) if only_counts else list(map(read_cell, cells))
+
+    grid = _expand_spans([read_row(*numbered) for numbered in enumerate(rows)])
     width = max(map(len, grid), default=0)
     for row in grid:
         row += [_EMPTY_CELL] * (width - len(row))

@@ -97,12 +97,13 @@ def _read_first_sheet(archive: zipfile.ZipFile) -> dict:
 
 
 def _read_row(row: Element, shared: list[str], date_styles: set[str]) -> list[tuple]:
+    namespace = _namespace(row)
     cells, column = [], -1
-    for cell in row.iterfind("{*}c"):
-        column = _column_position(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-        stored_as, raw = cell.get("t", "n"), cell.findtext("{*}v")
+    for cell in row.findall(f"{namespace}c"):
+        column = _column_position(address) if (address := cell.get("r")) else column + 1
+        stored_as, raw = cell.get("t", "n"), cell.findtext(f"{namespace}v")
         if stored_as == "inlineStr":
-            raw = "".join(map(_rich_text, cell.iterfind("{*}is")))
+            raw = "".join(map(_rich_text, cell.findall(f"{namespace}is")))
         elif stored_as == "s" and raw:
             raw = shared[int(raw)]
         if raw:
@@ -121,7 +122,13 @@ def _column_position(address: str) -> int:
 
 
 def _rich_text(item: Element) -> str:
-    return "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
+    namespace = _namespace(item)
+    return "".join(run.findtext(f"{namespace}t", "") for run in [item, *item.findall(f"{namespace}r")])
+
+
+def _namespace(element: Element) -> str:
+    """The `{...}` that starts an element's tag. Searching with it is several times faster than with `{*}`."""
+    return element.tag[: element.tag.find("}") + 1]
 
 
 def _date_styles(styles: Element) -> set[str]:
