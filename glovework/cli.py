@@ -109,7 +109,7 @@ def _stream(args: Namespace) -> None:
     if job is football.shots_with_keepers:
         if not args.data:
             raise SystemExit(f"{args.job} needs --data for the fixture extracts.")
-        job = partial(job, extracts=read_table(warehouse.spark, args.data, "fixture_extracts"))
+        job = partial(job, hosts=football.home_teams(read_table(warehouse.spark, args.data, "fixture_extracts")))
     catch_up(job, tables, args.landing, args.checkpoint, warehouse)
 
 

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glovework.operators.reshape import quoted
+
 
 def join_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key to rows whose keys may be skewed. Null is a key like any other.
@@ -17,7 +19,7 @@ def join_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     on the join key does not. Null-safe keys give the summary a shuffle of its own.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
-    same_key = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
     return frame.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it contains dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(*parts: str) -> str:
+    """A name, or the parts of a qualified one, as SQL text; dots and backticks inside a part are kept."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 def select_once(frame: DataFrame, keep: Sequence[str], *columns: str | Column) -> DataFrame:
@@ -24,8 +24,8 @@ def select_once(frame: DataFrame, keep: Sequence[str], *columns: str | Column) -
 
 def melt(frame: DataFrame, ids: Sequence[str], values: Sequence[str], variable: str, value: str) -> DataFrame:
     """One row per non-null cell of the `values` columns, named in `variable`."""
-    long = frame.unpivot([named(name) for name in ids], [named(name) for name in values], variable, value)
-    return long.where(named(value).isNotNull())
+    long = frame.unpivot([*map(quoted, ids)], [*map(quoted, values)], variable, value)
+    return long.where(F.isnotnull(quoted(value)))
 
 
 def melt_except(frame: DataFrame, ids: Sequence[str], variable: str, value: str) -> DataFrame:
@@ -40,11 +40,9 @@ def mirror_sides(
 
     `pairs` maps each new column to its source column for the home row and for the away row.
     """
-    rows = [
-        F.struct(F.lit(label).alias(side), *[F.col(pair[which]).alias(name) for name, pair in pairs.items()])
-        for which, label in enumerate(("home", "away"))
-    ]
-    return frame.select(*keep, F.inline(F.array(*rows)))
+    home, away = (", ".join(f"{pair[which]} AS {name}" for name, pair in pairs.items()) for which in (0, 1))
+    rows = f"struct('home' AS {side}, {home}), struct('away' AS {side}, {away})"
+    return frame.selectExpr(*map(quoted, keep), f"inline(array({rows}))")
 
 
 def explode_in_lockstep(
@@ -61,15 +59,15 @@ def explode_rows(frame: DataFrame, keep: Sequence[str], rows: Column) -> DataFra
 
     Positions count from 0, or from `first_row` if the frame holds pieces of grids.
     """
-    first = F.col("first_row") if "first_row" in frame.columns else F.lit(0)
+    first = "first_row" if "first_row" in frame.columns else "0L"
     exploded = frame.select("*", F.posexplode(rows).alias("_position", "cells"))
-    return exploded.select(*keep, (first.cast("bigint") + F.col("_position")).alias("row_pos"), "cells")
+    return exploded.selectExpr(*map(quoted, keep), f"{first} + _position AS row_pos", "cells")
 
 
 def bind_by_position(frame: DataFrame, keep: Sequence[str], rows: Column, names: Sequence[str]) -> DataFrame:
     """Explode a grid and name its cells from left to right."""
-    cells = [F.get("cells", position).alias(name) for position, name in enumerate(names)]
-    return explode_rows(frame, keep, rows).select(*keep, "row_pos", *cells)
+    cells = [f"get(cells, {position}) AS {quoted(name)}" for position, name in enumerate(names)]
+    return explode_rows(frame, keep, rows).selectExpr(*map(quoted, keep), "row_pos", *cells)
 
 
 def bind_by_header(
@@ -83,8 +81,13 @@ def bind_by_header(
     # The explode of a one-element array pins the lookup to once per source rather than once per row.
     lookup = F.transform(F.array(header), lambda texts: _positions(texts, list(labels.values())))
     located = frame.withColumn("_positions", F.explode(lookup))
-    cells = [F.get("cells", F.col("_positions")[index]).alias(name) for index, name in enumerate(labels)]
-    return explode_rows(located, [*keep, "_positions"], rows).select(*keep, "row_pos", *cells)
+    cells = [f"get(cells, _positions[{index}]) AS {quoted(name)}" for index, name in enumerate(labels)]
+    return explode_rows(located, [*keep, "_positions"], rows).selectExpr(*map(quoted, keep), "row_pos", *cells)
+
+
+def without_links(frame: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Replace each of the `cells` columns, which hold a text and a link, with its text."""
+    return frame.selectExpr(*[f"{name}.text AS {name}" if name in cells else quoted(name) for name in frame.columns])
 
 
 def _positions(texts: Column, labels: list[str]) -> Column:

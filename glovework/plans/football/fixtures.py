@@ -62,7 +62,7 @@ def typed_fixtures(extracts: DataFrame) -> DataFrame:
             "xg_1": read_number("xg_1"),
         }
     )
-    return typed.toDF(*[name.removesuffix("_text") for name in typed.columns]).select(FIXTURES.schema().names)
+    return typed.toDF(*[name.removesuffix("_text") for name in typed.columns]).to(FIXTURES.schema())
 
 
 def teams(extracts: DataFrame, international: Column | None = None) -> DataFrame:
@@ -142,5 +142,4 @@ def restate_scores(extracts: DataFrame, warehouse: Warehouse, competitions: Colu
     chosen = extracts.where(is_international() if competitions is None else competitions)
     newest = stage(last_version(chosen, ["competition"], EXTRACT))
     scored = with_readable_score(rows_of(chosen, newest))
-    warehouse.quarantine(SCORES.name, scored.faults)
-    warehouse.table(SCORES).replace_where(newest.select("competition"), team_scores(scored.rows))
+    warehouse.replace_where(SCORES, newest.select("competition"), Checked(team_scores(scored.rows), scored.faults))

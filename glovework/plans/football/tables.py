@@ -1,6 +1,6 @@
 """The five stored football tables."""
 
-from glovework.sinks.warehouse import TableSpec
+from glovework.sinks.table import TableSpec
 from glovework.sources.tables import KEEPER_NUMBERS
 
 FIXTURES = TableSpec(

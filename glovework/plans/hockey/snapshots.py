@@ -16,7 +16,8 @@ from glovework.operators.reshape import bind_by_header, explode_rows
 from glovework.operators.validation import Checked, split_by_reason
 from glovework.plans.hockey.lines import COUNTS, FORMER_NAMES, HISTORY_COLUMNS, typed_lines
 from glovework.runtime import materialize
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import TableSpec
+from glovework.sinks.warehouse import Warehouse
 from glovework.sources.decoding import settle
 from glovework.sources.files import FILE_IDENTITY, current_files
 from glovework.sources.html import FETCH_ORDER, FIRST_TABLE, pick_tables
@@ -63,10 +64,7 @@ def page_snapshots(pages: DataFrame) -> Checked:
 
 def save_snapshots(pages: DataFrame, warehouse: Warehouse) -> int:
     """Store each usable page that is not stored yet as a version of its day's snapshot; return how many."""
-    store = warehouse.table(SNAPSHOTS)
-    snapshots = page_snapshots(store.unseen(pages))
-    warehouse.quarantine(SNAPSHOTS.name, snapshots.faults)
-    return store.append(snapshots.rows)
+    return warehouse.append(SNAPSHOTS, page_snapshots(warehouse.table(SNAPSHOTS).unseen(pages)))
 
 
 def newest_versions(warehouse: Warehouse) -> DataFrame:

@@ -19,7 +19,8 @@ from glovework.operators.validation import Checked, all_faults, find_faults, num
 from glovework.plans.youth import skills
 from glovework.runtime import materialize, run_independently
 from glovework.sinks.csv_archive import write_archive
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import TableSpec
+from glovework.sinks.warehouse import Warehouse
 from glovework.sources.decoding import is_first_piece, settle
 from glovework.sources.delimited import header_record, parse_csv
 from glovework.sources.files import FILE_IDENTITY, current_files

@@ -14,7 +14,8 @@ from glovework.operators.sketches import estimate_quantiles
 from glovework.operators.validation import Checked, all_faults, find_faults, readable, split_by_reason
 from glovework.operators.versions import last_row
 from glovework.runtime import materialize
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import TableSpec
+from glovework.sinks.warehouse import Warehouse
 from glovework.sources.decoding import settle
 from glovework.sources.files import FILE_IDENTITY, current_files
 from glovework.sources.workbooks import cell_date, cell_number, cell_text, parse_workbooks

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from glovework.functions.dates import read_english_time, read_start_time
 from glovework.functions.numbers import is_number, read_integer, read_number
 from glovework.operators.calendar import date_dimension, each_day
-from glovework.operators.reshape import melt_except, named
+from glovework.operators.reshape import melt_except, quoted
 from glovework.operators.validation import Checked, Rule, find_faults, refuse_faults, required, split_faulty
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import TableSpec
+from glovework.sinks.warehouse import Warehouse
 
 ROW = ("academy_id", "row_pos")
 # The matrix columns that describe an exercise, and their names in stored tables.
@@ -48,7 +49,7 @@ def skill_columns(skill_rows: DataFrame, *categories: str) -> list[str]:
 
 def minutes_in(columns: list[str]) -> Column:
     """The sum of a row's readable cells, each as whole minutes."""
-    return sum((F.zeroifnull(read_integer(named(name))) for name in columns), F.lit(0).cast("bigint"))
+    return sum((F.zeroifnull(read_integer(quoted(name))) for name in columns), F.lit(0).cast("bigint"))
 
 
 def skill_entries(skill_rows: DataFrame) -> DataFrame:
@@ -141,13 +142,13 @@ def situations_by_behaviour(skill_rows: DataFrame) -> DataFrame:
     tallies = [
         F.struct(
             F.lit(situation).alias("situation"),
-            F.count(named(column)).alias("entries"),
+            F.count(quoted(column)).alias("entries"),
             F.sum(minutes_in([column])).alias("minutes"),
         )
         for situation, column in situations.items()
     ]
     is_identified = F.concat(*exercise).isNotNull()
-    logged = [is_identified & (F.count(named(column)) > 0) for column in behaviours.values()]
+    logged = [is_identified & (F.count(quoted(column)) > 0) for column in behaviours.values()]
     exercises = skill_rows.groupBy("academy_id", *exercise).agg(
         F.array(*tallies).alias("tallies"), F.array(*logged).alias("logged")
     )

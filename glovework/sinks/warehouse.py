@@ -1,171 +1,33 @@
-"""Parquet tables in the session's catalog, and the ways to load them. One writer per table is assumed.
-
-Every batch is written to partitions of its own (`load_id`). Spark adds them to the catalog only after all files are
-committed, so readers see a batch whole or not at all. A replacement writes first and drops the old partitions
-afterwards; if it stops in between, repeating it removes the leftovers.
-"""
+"""A catalog database of load targets, each with a quarantine table for what it could not take."""
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from glovework.operators.joins import absent_from, join_summary
-from glovework.operators.reshape import named
+from glovework.operators.reshape import quoted
 from glovework.operators.validation import FAULT_COLUMNS, Checked
 from glovework.runtime import run_independently, scratch_folder, unique_name
-
-LOAD_ID = "load_id"
+from glovework.sinks.table import LOAD_ID, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's declaration.
-
-    `key` is the unit that is loaded together, such as a match, and need not be unique. A null in a `required`
-    column fails the write. `partition_by` names a date column to store the table by.
-    """
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-    required: tuple[str, ...] = ()
-    partition_by: str | None = None
-
-    def schema(self) -> StructType:
-        """The declared columns."""
-        return StructType.fromDDL(self.columns)
-
-
-class Table:
-    """A declared table, created if it is missing. Batches are matched to its columns by name."""
-
-    def __init__(self, spark: SparkSession, database: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.spec = spec
-        self.name = _quoted(database, spec.name)
-        self._partitioning = [spec.partition_by, LOAD_ID] if spec.partition_by else [LOAD_ID]
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}, {LOAD_ID} string) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._partitioning)})"
-        )
-
-    def read(self) -> DataFrame:
-        """Scan the stored rows."""
-        return _scan(self.spark, self.name).drop(LOAD_ID)
-
-    def is_empty(self) -> bool:
-        """Tell from the catalog alone whether the table has no rows."""
-        return not self._partitions()
-
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """The rows of `batch` whose key is not stored."""
-        return batch if self.is_empty() else absent_from(batch, self.read(), self.spec.key)
-
-    def append(self, batch: DataFrame) -> int:
-        """Add all rows and return their number. Columns the batch lacks are null; unknown ones are refused."""
-        return self._write(batch)
-
-    def insert_missing(self, batch: DataFrame) -> int:
-        """Add all rows of the keys that are not stored yet, so that a repeated load adds nothing."""
-        return self.append(self.unseen(batch))
-
-    def replace_all(self, batch: DataFrame) -> int:
-        """Make `batch` the table's only rows, keeping its definition, and return their number."""
-        return self._write(batch, superseded=self._partitions())
-
-    def replace_where(self, scope: DataFrame, batch: DataFrame) -> int:
-        """Delete the rows that match a row of `scope` on all its columns, add `batch`, and return its size.
-
-        `batch` must lie in the scope; an empty one still clears it. A partition wholly in the scope is dropped,
-        one partly in it is rewritten, and the others are not touched.
-        """
-        is_whole = self._partitions_in(scope)
-        shared = [partition for partition, whole in is_whole.items() if not whole]
-        remainder = None
-        if shared:
-            rewritten = _scan(self.spark, self.name).where(self._partition_name().isin(shared))
-            remainder = absent_from(rewritten, scope, scope.columns)
-        return self._write(batch, superseded=is_whole.keys() - shared, remainder=remainder)
-
-    def upsert(self, batch: DataFrame) -> int:
-        """Replace the stored rows of the batch's keys. The batch is read again, so materialize a costly one."""
-        return self.replace_where(batch.select(*self.spec.key), batch)
-
-    def _write(self, batch: DataFrame, superseded: Collection[str] = (), remainder: DataFrame | None = None) -> int:
-        """Publish a batch, overwrite the partitions of `remainder` with it, and drop the `superseded` ones."""
-        load_id = unique_name("batch")
-        rows = self._conform(batch.withColumn(LOAD_ID, F.lit(load_id)))
-        if remainder is not None:
-            rows = rows.unionByName(remainder)
-        if self.spec.partition_by:
-            rows = rows.hint("rebalance", *self._partitioning)
-        rows.write.insertInto(self.name, overwrite=remainder is not None)
-        self._drop(superseded)
-        added = _scan(self.spark, self.name).where(F.col(LOAD_ID) == load_id).count()
-        log.info("Wrote %d rows to %s", added, self.name)
-        return added
-
-    def _conform(self, batch: DataFrame) -> DataFrame:
-        schema = self.spark.table(self.name).schema
-        unknown = [name for name in batch.columns if name not in schema.names]
-        if unknown:
-            raise ValueError(f"Table {self.name} has no column {', '.join(unknown)}.")
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in batch.columns}
-        guarded = {
-            name: F.coalesce(named(name), F.raise_error(f"{self.spec.name}.{name} must not be null"))
-            for name in filter(None, (*self.spec.required, self.spec.partition_by))
-        }
-        return batch.withColumns(absent).withColumns(guarded).selectExpr(*map(_quoted, schema.names))
-
-    def _partition_name(self) -> Column:
-        """A stored row's partition as the catalog lists it: `column=value`, joined by slashes."""
-        return F.concat_ws("/", *[F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in self._partitioning])
-
-    def _partitions(self) -> list[str]:
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-
-    def _partitions_in(self, scope: DataFrame) -> dict[str, bool]:
-        """The partitions that have rows in `scope`, and whether all their rows are."""
-        if self.is_empty():
-            return {}
-        stored = _scan(self.spark, self.name)
-        if self.spec.partition_by in scope.columns:
-            (dates,) = scope.agg(F.collect_set(self.spec.partition_by)).first()
-            stored = stored.where(F.col(self.spec.partition_by).isin(dates))
-        coverage = (
-            join_summary(stored, scope.distinct().withColumn("_hit", F.lit(1)), scope.columns, "left")
-            .groupBy(self._partitioning)
-            .agg(F.count("_hit").alias("hits"), F.count("*").alias("rows"))
-        )
-        return dict(coverage.where("hits > 0").select(self._partition_name(), F.expr("hits = rows")).collect())
-
-    def _drop(self, partitions: Collection[str]) -> None:
-        if partitions:
-            specs = [re.sub("=([^/]+)", r" = '\1'", partition).replace("/", ", ") for partition in partitions]
-            self.spark.sql(f"ALTER TABLE {self.name} DROP " + ", ".join(f"PARTITION ({spec})" for spec in specs))
-
-
 class Warehouse:
     """A catalog database of load targets, created (at `location`, if given) when missing."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
         self.database = database
-        create = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}"
+        create = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
-            spark.sql(f"{create} LOCATION :location", {"location": location})
+            spark.sql(f"{create} LOCATION ?", [location])
         else:
             spark.sql(create)
+        self.location = spark.catalog.getDatabase(quoted(database)).locationUri
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -174,15 +36,19 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a declared table."""
-        return Table(self.spark, self.database, spec)
+        return Table(self.spark, self.database, spec, f"{self.location}/{spec.name}")
 
     def has(self, name: str) -> bool:
         """Tell whether a table exists."""
-        return self.spark.catalog.tableExists(_quoted(self.database, name))
+        return self.spark.catalog.tableExists(quoted(self.database, name))
 
     def read(self, name: str) -> DataFrame:
         """Scan a table by its name."""
-        return _scan(self.spark, _quoted(self.database, name)).drop(LOAD_ID)
+        return self.spark.table(quoted(self.database, name)).drop(LOAD_ID)
+
+    def folders_in_use(self, name: str) -> list[str]:
+        """The folders that hold a table's rows. Any other below the table's own is left over and may be cleared."""
+        return sorted({path.rpartition("/")[0] for path in self.read(name).inputFiles()})
 
     def quarantine(self, subject: str, faults: DataFrame) -> int:
         """Record faults in the table `<subject>_quarantine`, each once, and return how many were new."""
@@ -193,6 +59,10 @@ class Warehouse:
             log.warning("%d new faults in %s", added, table.name)
         return added
 
+    def append(self, spec: TableSpec, batch: Checked) -> int:
+        """Add a batch to a table while quarantining its faults; return the rows added."""
+        return self._load(spec, batch, Table.append)
+
     def insert_missing(self, spec: TableSpec, batch: Checked) -> int:
         """Add a batch's unseen keys to a table while quarantining its faults; return the rows added."""
         return self._load(spec, batch, Table.insert_missing)
@@ -201,24 +71,27 @@ class Warehouse:
         """Make a batch a table's only rows while quarantining its faults; return their number."""
         return self._load(spec, batch, Table.replace_all)
 
+    def replace_where(self, spec: TableSpec, scope: DataFrame, batch: Checked) -> int:
+        """Replace a table's rows in `scope` with a batch while quarantining its faults; return the rows added."""
+        return self._load(spec, batch, lambda table, rows: table.replace_where(scope, rows))
+
     def recreate(self, name: str, rows: DataFrame, *, only_if_missing: bool = False) -> None:
         """Drop a table and create it anew from `rows`, whatever columns it had.
 
         The rows are first written under another name, so they may be derived from the table itself, and a
         failure while computing them leaves it as it was.
         """
-        exists = self.has(name)
-        if exists and only_if_missing:
+        if only_if_missing and self.has(name):
             return
-        staged = self.table(TableSpec(unique_name(name), rows.schema.toNullable().toDDL()))
+        spec = TableSpec(unique_name(name), rows.schema.toNullable().toDDL())
+        staged = Table(self.spark, self.database, spec, f"{self.location}/{name}")
         try:
             staged.append(rows)
         except Exception:
             self.spark.sql(f"DROP TABLE {staged.name}")
             raise
-        if exists:
-            self.spark.sql(f"DROP TABLE {_quoted(self.database, name)}")
-        self.spark.sql(f"ALTER TABLE {staged.name} RENAME TO {_quoted(self.database, name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {quoted(self.database, name)}")
+        self.spark.sql(f"ALTER TABLE {staged.name} RENAME TO {quoted(self.database, name)}")
 
     def retype_column(self, name: str, column: str, converted: Column) -> None:
         """Rewrite a table with `converted` in place of `column`, keeping its name and column order."""
@@ -230,13 +103,3 @@ class Warehouse:
             "quarantine": partial(self.quarantine, spec.name, batch.faults),
         }
         return run_independently(self.spark, steps)[spec.name]
-
-
-def _scan(spark: SparkSession, table: str) -> DataFrame:
-    # Another session, such as a stream's, may have written since this one last listed the files.
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
-def _quoted(*names: str) -> str:
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)

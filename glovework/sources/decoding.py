@@ -19,6 +19,24 @@ from glovework.runtime import materialize, shipped
 
 PIECE_ROWS = 2000
 _PIECES_PER_BATCH = 32
+# What a memo holds at most: this many texts, each up to this length.
+_MEMO_ENTRIES, _MEMO_LENGTH = 20_000, 1000
+
+
+class Memo(dict):
+    """`memo[text]` is `read(text)`, remembered in bounded memory. Unlike `lru_cache`, it can be sent to a task."""
+
+    def __init__(self, read: Callable[[str], object]) -> None:
+        super().__init__()
+        self.read = read
+
+    def __missing__(self, text: str) -> object:
+        value = self.read(text)
+        if len(self) == _MEMO_ENTRIES:
+            self.clear()
+        if len(text) <= _MEMO_LENGTH:
+            self[text] = value
+        return value
 
 
 def decode_column(

@@ -7,16 +7,17 @@ Tag case and omitted end tags make no difference, and comments, scripts and styl
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glovework.operators.versions import last_row
-from glovework.sources.decoding import decode_column
+from glovework.sources.decoding import Memo, decode_column
 from glovework.sources.tables import LINKED_CELL
 
 FETCH_ORDER = ("fetched_at", "page_id")
@@ -25,17 +26,19 @@ _TABLE = f"struct<position: int, width: int, header: array<array<string>>, body:
 
 # What follows a tag's name; a quoted value may contain `>`.
 _ATTRIBUTES = r"""(?=>)|[\s/](?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
-# A comment, a script or style element, or the start or end tag of a table.
+# A comment, a script or style element, or the start or end tag of a table. The look-ahead only saves time.
 _LANDMARK = re.compile(
-    rf"<(?=[!sS]|/?[tT][aA])(?is:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z)|(/?)table({_ATTRIBUTES})>)"
+    rf"<(?=[!sS]|[tT][aA]|/[tT][aA])"
+    rf"(?is:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z)|(/?)table({_ATTRIBUTES})>)"
 )
 _ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+(?:{_ATTRIBUTES})>")
-_ROW_TAG = re.compile(rf"<(tr|/?t(?:head|body|foot))(?:{_ATTRIBUTES})>", re.I)
+_TEXT_RUN = re.compile(rf"(?:\s++|{_ANY_TAG.pattern})*+(<?[^<]*)")
+_ROW_TAG = re.compile(rf"<(tr|/?t(?:head|body|foot))(?:{_ATTRIBUTES})>", re.I | re.A)
 _GRID_TAG = re.compile(rf"</?t(?:[dhr]|head|body|foot)(?:{_ATTRIBUTES})>", re.I)
-# A cell from its start tag up to the next cell or row tag, so that its end tag is optional.
-_CELL = re.compile(r"<[tT][dhDH][\s/>][^<]*+(?:<(?!/?[tT][dhrDHR][\s/>])[^<]*+)*+")
-# Nearly all cells hold only text or only one link, and this reads those in a single match.
-_SIMPLE_CELL = re.compile(r"""<[^>"']*+(?:"[^"]*+"[^>"']*+)*+>(?:<a href="([^"&]*+)">([^<]*+)</a>|([^<]*+))""")
+_CELL_START = re.compile(r"<[tT][dhDH](?=[\s/>])")
+_DATA_CELL = re.compile(r"<[tT][dD][\s/>]")
+# What follows a cell's start: its attributes, and its content up to an end tag, which is optional.
+_CELL = re.compile(rf"(?:({_ATTRIBUTES})>((?:[^<]++|<(?!/[tT][dhrDHR][\s/>]))*+))?")
 _ANCHOR = re.compile(rf"<a({_ATTRIBUTES})>", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
@@ -88,11 +91,10 @@ def _read_page(html: str | None, picks: dict[str, Pick] | None, body: bool) -> l
         return [{}]
     markups = [markup for markup in _table_markups(html) if _has_text(markup)]
     count = len(markups)
-    read_cell = cache(_read_cell)
 
     def tables(positions: Sequence[int], width: int | None = None) -> Iterator[dict]:
         for position in (position % count for position in positions if -count <= position < count):
-            table = _read_table(markups[position], read_cell, body)
+            table = _read_table(markups[position], body)
             if width in (None, table["width"]):
                 yield {"position": position, **table}
 
@@ -103,16 +105,22 @@ def _read_page(html: str | None, picks: dict[str, Pick] | None, body: bool) -> l
 
 def _table_markups(html: str) -> list[str]:
     """The inner markup of each visible table. A nested table also counts as content of the cell around it."""
-    visible, open_tables = [], []
+    visible: list[list[str]] = []
+    open_tables: list[list[str]] = []
+    hidden_depth = 0
     pieces = _LANDMARK.split(html)
     for closing, attributes, following in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
-        if closing:
+        if closing and hidden_depth:
+            hidden_depth -= 1
+        elif closing:
             del open_tables[-1:]
         elif attributes is not None:
-            is_hidden = None in open_tables or _HIDDEN.search(_attribute(attributes, "style") or "")
-            open_tables.append(None if is_hidden else [])
-            visible += [] if is_hidden else open_tables[-1:]
-        if open_tables and open_tables[-1] is not None:
+            if hidden_depth or _HIDDEN.search(_attribute(attributes, "style") or ""):
+                hidden_depth += 1
+            else:
+                visible.append([])
+                open_tables.append(visible[-1])
+        if open_tables and not hidden_depth:
             open_tables[-1].append(following)
             for outer in open_tables[:-1]:
                 outer.append(_GRID_TAG.sub("", following))
@@ -120,76 +128,70 @@ def _table_markups(html: str) -> list[str]:
 
 
 def _has_text(markup: str) -> bool:
-    start = 0
-    for tag in _ANY_TAG.finditer(markup):
-        if tag.start() > start and unescape(markup[start : tag.start()]).strip():
-            return True
-        start = tag.end()
-    return bool(unescape(markup[start:]).strip())
+    return any(unescape(run[1]).strip() for run in _TEXT_RUN.finditer(markup))
 
 
-def _read_table(markup: str, read_cell: Callable, with_body: bool) -> dict:
+def _read_table(markup: str, with_body: bool) -> dict:
     sections = {"thead": [], "tbody": [], "tfoot": []}
-    section = sections["tbody"]
+    head, body, foot = sections.values()
+    section = body
     pieces = _ROW_TAG.split(markup)
-    for tag, content in zip(["tbody", *map(str.lower, pieces[1::2])], pieces[::2]):
+    for tag, row in zip(["tbody", *map(str.lower, pieces[1::2])], pieces[::2]):
         if tag != "tr":
-            section = sections.get(tag, sections["tbody"])
-        cells = _CELL.findall(content)
-        if cells or tag == "tr":
-            section.append(cells)
-
-    rows = sections["thead"] + sections["tbody"] + sections["tfoot"]
-    depth = len(sections["thead"])
-    if not depth:
-        while depth < len(sections["tbody"]) and all(cell[:3].lower() == "<th" for cell in rows[depth]):
-            depth += 1
-
-    def read_row(position: int, cells: list[str]) -> list[tuple]:
-        only_counts = not with_body and position >= depth and "span" not in "".join(cells).lower()
-        return [(_EMPTY_CELL, None)] * len(cells) if only_counts else list(map(read_cell, cells))
-
-    grid = _expand_spans([read_row(*numbered) for numbered in enumerate(rows)])
+            section = sections.get(tag, body)
+        if tag == "tr" or (row and _CELL_START.search(row)):
+            section.append(row)
+
+    depth = len(head or list(takewhile(lambda row: not _DATA_CELL.search(row), body)))
+    grid = _expand_spans([_ROWS[row] for row in head + body + foot])
     width = max(map(len, grid), default=0)
-    for row in grid:
-        row += [_EMPTY_CELL] * (width - len(row))
+    grid = [row + [_EMPTY_CELL] * (width - len(row)) if len(row) < width else row for row in grid]
     header = [[text for text, _ in row] for row in grid[:depth]]
     return {"width": width, "header": header, "body": grid[depth:] if with_body else None}
 
 
-def _expand_spans(rows: list[list[tuple]]) -> list[list[tuple]]:
+def _expand_spans(rows: list[tuple]) -> list[list[tuple]]:
     grid = []
-    from_above = [{} for _ in rows]
-    for index, (cells, covered) in enumerate(zip(rows, from_above)):
-        row = []
-        for value, spans in cells:
-            while covered and len(row) in covered:
+    from_above = defaultdict(dict)
+    for index, (cells, spans) in enumerate(rows):
+        if not spans and index not in from_above:
+            grid.append(cells)
+            continue
+        row, covered = [], from_above[index]
+        for cell, (across, down) in zip(cells, spans or [(1, 1)] * len(cells)):
+            while len(row) in covered:
                 row.append(covered.pop(len(row)))
-            if spans is None:
-                row.append(value)
-                continue
-            across, down = spans
-            for below in from_above[index + 1 : index + down]:
-                below.update(dict.fromkeys(range(len(row), len(row) + across), value))
-            row += [value] * across
+            for below in range(index + 1, min(index + down, len(rows))):
+                from_above[below].update(dict.fromkeys(range(len(row), len(row) + across), cell))
+            row += [cell] * across
         if covered:
             row += [covered.get(column, _EMPTY_CELL) for column in range(len(row), max(covered) + 1)]
         grid.append(row)
     return grid
 
 
+def _read_row(markup: str) -> tuple:
+    """A row's cells, and their column and row spans if any is above one."""
+    read = list(map(_CELLS.__getitem__, _CELL_START.split(markup)[1:]))
+    cells, spans = zip(*read) if read else ((), ())
+    return list(cells), [span or (1, 1) for span in spans] if any(spans) else None
+
+
 def _read_cell(markup: str) -> tuple:
     """A cell's text and first link, and its column and row spans if it declares any."""
-    if simple := _SIMPLE_CELL.fullmatch(markup):
-        href, text = simple[1], simple[simple.lastindex]
-    else:
-        links = (_attribute(attributes, "href") for attributes in _ANCHOR.findall(markup))
-        href, text = next((link for link in links if link is not None), None), _ANY_TAG.sub("", markup)
-    opening = "span" in markup.lower() and _ANY_TAG.match(markup)
-    spans = [_span(opening[0], name) for name in _MAX_SPANS] if opening else None
+    attributes, text = _CELL.match(markup).groups("")
+    href = None
+    if "<" in text:
+        links = (_attribute(anchor, "href") for anchor in _ANCHOR.findall(text))
+        href, text = next((link for link in links if link is not None), None), _ANY_TAG.sub("", text)
+    spans = [_span(attributes, name) for name in _MAX_SPANS] if "span" in attributes.lower() else None
     return (" ".join(unescape(text).split()), href), spans
 
 
+# Header rows, numbers and names recur on page after page.
+_ROWS, _CELLS = Memo(_read_row), Memo(_read_cell)
+
+
 def _span(attributes: str, name: str) -> int:
     declared = (_attribute(attributes, name) or "").strip()
     return min(max(int(declared[:9]), 1), _MAX_SPANS[name]) if declared.isdecimal() else 1

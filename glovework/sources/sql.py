@@ -23,4 +23,9 @@ def query_frames(
         for name, frame in tables.items():
             frame.createTempView(name)
             views.callback(spark.catalog.dropTempView, name)
-        return spark.sql(text, args=parameters)
+        if not parameters or isinstance(parameters, dict):
+            return spark.sql(text, args=parameters)
+        # Spark 4.1.2 binds a list of more than four values out of order. A USING clause keeps their order.
+        values = {f"value_{position}": value for position, value in enumerate(parameters)}
+        markers = ", ".join(f":{name}" for name in values)
+        return spark.sql(f"EXECUTE IMMEDIATE :statement USING {markers}", args={"statement": text, **values})

@@ -17,9 +17,15 @@ from glovework.plans.football import pages, results
 from glovework.plans.football.details import FETCH, is_shot, shooting_team
 from glovework.plans.football.fixtures import EXTRACT_ORDER, first_listing, last_listing, load_scores
 from glovework.runtime import materialize, stage
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import TableSpec, load_in_order
+from glovework.sinks.warehouse import Warehouse
 from glovework.sources.html import FETCH_ORDER
 
+# The columns that jobs take from their landing folders. A micro-batch is not pruned for the code that handles it.
+LISTING_FEED = ("match_id", *EXTRACT_ORDER, *results.RESULT_COLUMNS)
+SHOT_FEED = (*FETCH, "row_pos", "player", "squad", "outcome", "psxg")
+KEEPER_FEED = (*FETCH, "side", "row_pos", "player")
+
 MATCH_PAGES = TableSpec(
     "match_pages",
     """url string, match_id string, page_id bigint, fetched_at timestamp_ntz, keepers bigint, shots bigint,
@@ -57,7 +63,7 @@ def new_matches(extracts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def standings(extracts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the season tables current, whatever the order in which listings and their corrections arrive."""
-    return extracts.writeStream.foreachBatch(lambda batch, _: update_standings(batch, warehouse))
+    return extracts.select(*LISTING_FEED).writeStream.foreachBatch(lambda batch, _: update_standings(batch, warehouse))
 
 
 def match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Site = pages.DEFAULT_SITE) -> DataStreamWriter:
@@ -65,15 +71,19 @@ def match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Site = pag
     return fetches.writeStream.foreachBatch(lambda batch, _: update_match_pages(batch, warehouse, site))
 
 
+def home_teams(extracts: DataFrame) -> DataFrame:
+    """Each match's `home_id`, worked out once for all batches of `shots_with_keepers`."""
+    return stage(first_listing(extracts, "home_id").select("match_id", "home_id"))
+
+
 def shots_with_keepers(
-    shot_rows: DataFrame, keeper_rows: DataFrame, warehouse: Warehouse, *, extracts: DataFrame
+    shot_rows: DataFrame, keeper_rows: DataFrame, warehouse: Warehouse, *, hosts: DataFrame
 ) -> DataStreamWriter:
     """Pair each shot on target with the starting keeper of the same fetch, whichever stream runs ahead.
 
     A partner may come months later, so a join in streaming state could never forget a shot, and it could not
     split a hot match. Here a shot waits in a table only until its keeper is known.
     """
-    hosts = stage(first_listing(extracts, "home_id").select("match_id", "home_id"))
     on_target = shot_rows.where(is_shot() & is_on_target(F.col("outcome")))
     shots = on_target.select(*SHOTS_FACED.key, shooting_team(), "outcome", read_number("psxg").alias("psxg"))
     starters = keeper_rows.where("row_pos = 0").select(*STARTERS.key, F.col("player.text").alias("goalkeeper"))
@@ -83,7 +93,7 @@ def shots_with_keepers(
 
 def update_standings(extracts: DataFrame, warehouse: Warehouse) -> None:
     """Recount the teams whose matches a batch adds or corrects, including teams that a correction takes one from."""
-    listings = warehouse.table(LATEST_LISTINGS)
+    listings, season_tables = warehouse.table(LATEST_LISTINGS), warehouse.table(STANDINGS)
     stored = listings.read()
     offered = last_listing(extracts, *results.RESULT_COLUMNS)
     changed = materialize(newer_than(offered, stored, ["match_id"], EXTRACT_ORDER))
@@ -93,9 +103,13 @@ def update_standings(extracts: DataFrame, warehouse: Warehouse) -> None:
 
     current = absent_from(stored, changed, ["match_id"]).unionByName(changed)
     theirs = present_in(results.appearances(results.read_results(current)), teams, STANDINGS.key)
-    # The listings are stored last: until then, a replay of this batch still sees what it has to take back.
-    warehouse.table(STANDINGS).replace_where(teams, results.season_records(theirs).select(STANDINGS.schema().names))
-    listings.upsert(changed)
+    recounted = results.season_records(theirs).select(STANDINGS.schema().names)
+    # The listings are published last: until then, a replay of this batch still sees what it has to take back.
+    loads = {
+        STANDINGS.name: lambda: season_tables.prepare_replace_where(teams, recounted),
+        LATEST_LISTINGS.name: lambda: listings.prepare_replace_where(changed.select("match_id"), changed),
+    }
+    load_in_order(warehouse.spark, loads)
 
 
 def update_match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Site = pages.DEFAULT_SITE) -> None:
@@ -129,5 +143,10 @@ def _pair_arrivals(arrivals: DataFrame, hosts: DataFrame, warehouse: Warehouse)
         .withColumn("side", side)
         .join(starters.read().withColumn("is_paired", F.lit(True)), list(STARTERS.key), "left")
     )
-    faced.insert_missing(tried.where("is_paired").select(*shot_columns, "goalkeeper"))
-    waiting.replace_all(tried.where(F.isnull("is_paired")).select(shot_columns))
+    paired = tried.where("is_paired").select(*shot_columns, "goalkeeper")
+    unpaired = tried.where(F.isnull("is_paired")).select(shot_columns)
+    loads = {
+        SHOTS_FACED.name: lambda: faced.prepare_append(faced.unseen(paired)),
+        SHOTS_WAITING.name: lambda: waiting.prepare_replace_all(unpaired),
+    }
+    load_in_order(warehouse.spark, loads)

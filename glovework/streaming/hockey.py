@@ -11,7 +11,8 @@ from glovework.operators.versions import last_version, rows_of
 from glovework.plans.hockey import lines
 from glovework.plans.hockey.lines import HISTORY_COLUMNS, LEAGUE_DAY
 from glovework.runtime import run_independently, stage
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import Table, TableSpec, load_in_order
+from glovework.sinks.warehouse import Warehouse
 
 GOALIE_HISTORY = TableSpec("goalie_history", f"league_id bigint, {HISTORY_COLUMNS}", partition_by="created_date")
 # Kept apart from the history, because an upload without any goalie line still supersedes older ones.
@@ -31,18 +32,26 @@ def update_history(goalie_rows: DataFrame, warehouse: Warehouse) -> None:
     """Replace the league days for which a batch has the latest upload so far; other dates are not touched."""
     history, ledger = warehouse.table(GOALIE_HISTORY), warehouse.table(UPLOADS)
     uploads = lines.dated_uploads(goalie_rows)
-    known = last_version(ledger.read(), LEAGUE_DAY, ["uploaded_at"]).withColumnRenamed("uploaded_at", "known_at")
+    steps = {
+        "history": partial(_replace_days, goalie_rows, uploads.rows, history, ledger),
+        "quarantine": partial(warehouse.quarantine, GOALIE_HISTORY.name, uploads.faults),
+    }
+    run_independently(warehouse.spark, steps)
+
 
-    def replace_days() -> None:
-        offered = lines.latest_per_day(uploads.rows).join(known, list(LEAGUE_DAY), "left")
-        accepted = stage(offered.where("known_at IS NULL OR uploaded_at >= known_at"))
-        rows = lines.typed_lines(lines.uploaded_rows(goalie_rows, accepted), LEAGUE_DAY)
-        # Files uploaded at the same instant form one snapshot, even if they come in different batches.
-        extended = accepted.where("uploaded_at = known_at").select(*LEAGUE_DAY)
-        if not extended.isEmpty():
-            rows = rows.unionByName(rows_of(history.read(), extended))
-        history.replace_where(accepted.select(*LEAGUE_DAY), rows.distinct())
-        ledger.append(accepted.where("uploaded_at IS DISTINCT FROM known_at").select(*UPLOADS.key))
-
-    quarantine = partial(warehouse.quarantine, GOALIE_HISTORY.name, uploads.faults)
-    run_independently(warehouse.spark, {"history": replace_days, "quarantine": quarantine})
+def _replace_days(goalie_rows: DataFrame, uploads: DataFrame, history: Table, ledger: Table) -> None:
+    known = last_version(ledger.read(), LEAGUE_DAY, ["uploaded_at"]).withColumnRenamed("uploaded_at", "known_at")
+    offered = lines.latest_per_day(uploads).join(known, list(LEAGUE_DAY), "left")
+    accepted = stage(offered.where("known_at IS NULL OR uploaded_at >= known_at"))
+    rows = lines.typed_lines(lines.uploaded_rows(goalie_rows, accepted), LEAGUE_DAY)
+    # Files uploaded at the same instant form one snapshot, even if they come in different batches.
+    extended = accepted.where("uploaded_at = known_at").select(*LEAGUE_DAY)
+    if not extended.isEmpty():
+        rows = rows.unionByName(rows_of(history.read(), extended))
+    newer = accepted.where("uploaded_at IS DISTINCT FROM known_at").select(*UPLOADS.key)
+    # The ledger is published last: until then, a replay of this batch replaces its days again.
+    loads = {
+        GOALIE_HISTORY.name: partial(history.prepare_replace_where, accepted.select(*LEAGUE_DAY), rows.distinct()),
+        UPLOADS.name: partial(ledger.prepare_append, newer),
+    }
+    load_in_order(history.spark, loads)

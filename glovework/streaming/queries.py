@@ -6,18 +6,21 @@ The rows arrive in waves by their own timestamps, and the job is stopped and res
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from glovework.operators.waves import in_waves
 from glovework.plans.football.tables import SCORES
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import TableSpec
+from glovework.sinks.warehouse import Warehouse
 from glovework.sources.tables import read_table
 from glovework.streaming import football, hockey, youth
 from glovework.streaming.runner import Job, replay
 
 WAVES = 3
+ALL_COLUMNS = ("*",)
 ARRIVAL_TIMES = {
     "attendance_rows": "received_at",
     "fixture_extracts": "inserted_timestamp",
@@ -30,41 +33,56 @@ ARRIVAL_TIMES = {
 
 def stream_goalie_snapshots(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The goalie history, with late and replaced files under their own date."""
-    return _replayed(spark, data_dir, warehouse, hockey.goalie_snapshots, ["goalie_rows"], hockey.GOALIE_HISTORY)
+    feeds = {"goalie_rows": ALL_COLUMNS}
+    return _replayed(spark, data_dir, warehouse, hockey.goalie_snapshots, hockey.GOALIE_HISTORY, feeds)
 
 
 def stream_new_matches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Both sides' goals of every match as first seen, the same as the batch load stores."""
-    scores = _replayed(spark, data_dir, warehouse, football.new_matches, ["fixture_extracts"], SCORES)
+    scores = _replayed(spark, data_dir, warehouse, football.new_matches, SCORES, {"fixture_extracts": ALL_COLUMNS})
     match = ["extract_id", "index", "venue", "match_id", "competition", "season"]
     return scores.select(*match, "team_id", "opponent", "score", "score_opp", "inserted_timestamp")
 
 
 def stream_match_pages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The number of keepers, shots and goals on the newest fetch of each match page."""
-    return _replayed(spark, data_dir, warehouse, football.match_pages, ["football_pages"], football.MATCH_PAGES)
+    feeds = {"football_pages": ALL_COLUMNS}
+    return _replayed(spark, data_dir, warehouse, football.match_pages, football.MATCH_PAGES, feeds)
 
 
 def stream_standings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The season tables, with corrected results taken back."""
-    return _replayed(spark, data_dir, warehouse, football.standings, ["fixture_extracts"], football.STANDINGS)
+    feeds = {"fixture_extracts": football.LISTING_FEED}
+    return _replayed(spark, data_dir, warehouse, football.standings, football.STANDINGS, feeds)
 
 
 def stream_weekly_attendance(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Weekly attendance per training team, including late rows and without repeated ones."""
-    return _replayed(spark, data_dir, warehouse, youth.weekly_attendance, ["attendance_rows"], youth.WEEKLY_ATTENDANCE)
+    feeds = {"attendance_rows": ALL_COLUMNS}
+    return _replayed(spark, data_dir, warehouse, youth.weekly_attendance, youth.WEEKLY_ATTENDANCE, feeds)
 
 
 def stream_shots_with_keepers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every shot on target with the keeper who faced it, joined from two streams."""
-    job = partial(football.shots_with_keepers, extracts=read_table(spark, data_dir, "fixture_extracts"))
-    return _replayed(spark, data_dir, warehouse, job, ["shot_rows", "keeper_rows"], football.SHOTS_FACED)
+    hosts = football.home_teams(read_table(spark, data_dir, "fixture_extracts"))
+    job = partial(football.shots_with_keepers, hosts=hosts)
+    feeds = {"shot_rows": football.SHOT_FEED, "keeper_rows": football.KEEPER_FEED}
+    return _replayed(spark, data_dir, warehouse, job, football.SHOTS_FACED, feeds)
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, job: Job, inputs: list[str], target: TableSpec
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    job: Job,
+    target: TableSpec,
+    feeds: dict[str, Sequence[str]],
 ) -> DataFrame:
+    """Run `job` over all rows of the tables in `feeds`, which also names the columns it takes from each."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    deliveries = {name: in_waves(read_table(spark, data_dir, name), ARRIVAL_TIMES[name], WAVES) for name in inputs}
+    deliveries = {
+        name: in_waves(read_table(spark, data_dir, name).select(*columns), ARRIVAL_TIMES[name], WAVES)
+        for name, columns in feeds.items()
+    }
     replay(job, deliveries, warehouse)
     return warehouse.table(target).read().select(target.schema().names)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from glovework.runtime import is_local, scratch_folder
+from glovework.runtime import is_local, run_independently, scratch_folder
 from glovework.sinks.warehouse import Warehouse
 from glovework.sources.tables import SCHEMAS
 
@@ -61,7 +62,10 @@ def replay(job: Job, deliveries: Mapping[str, Sequence[DataFrame]], warehouse: W
     """
     root = scratch_folder(warehouse.spark, "replay")
     for arriving in zip_longest(*deliveries.values()):
-        for table, rows in zip(deliveries, arriving):
-            if rows is not None:
-                rows.write.parquet(f"{root}/landing/{table}", mode="append")
+        landings = {
+            table: partial(rows.write.parquet, f"{root}/landing/{table}", mode="append")
+            for table, rows in zip(deliveries, arriving)
+            if rows is not None
+        }
+        run_independently(warehouse.spark, landings)
         catch_up(job, list(deliveries), f"{root}/landing", f"{root}/checkpoint", warehouse)

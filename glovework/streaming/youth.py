@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from glovework.functions.dates import week_start
+from glovework.operators.reshape import select_once
 from glovework.plans.youth.presence import ABSENT, PRESENT, typed_attendance
 from glovework.runtime import materialize
-from glovework.sinks.warehouse import TableSpec, Warehouse
+from glovework.sinks.table import TableSpec
+from glovework.sinks.warehouse import Warehouse
 
 WEEKLY_ATTENDANCE = TableSpec(
     "weekly_attendance",
@@ -27,10 +29,9 @@ def weekly_attendance(attendance_rows: DataFrame, warehouse: Warehouse) -> DataS
     """
     # Casting first keeps the microseconds of timestamps, which JSON would cut.
     content = F.to_json(F.array(*[F.col(name).cast("string") for name in attendance_rows.columns]))
+    digest, week = F.unhex(F.sha2(content, 256)).alias("digest"), week_start(F.col("started_at")).alias("week_start")
     weeks = (
-        typed_attendance(attendance_rows)
-        .withColumns({"digest": F.unhex(F.sha2(content, 256)), "week_start": week_start(F.col("started_at"))})
-        .select("digest", *WEEKLY_ATTENDANCE.key, "flag")
+        select_once(typed_attendance(attendance_rows), ["academy_id", "training_team", "flag"], digest, week)
         .where(F.isnotnull("week_start"))
         .dropDuplicates(["digest"])
         .groupBy(*WEEKLY_ATTENDANCE.key)

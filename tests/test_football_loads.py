@@ -8,7 +8,7 @@ import pytest
 from glovework.operators.validation import DataFaultError
 from glovework.plans.football import audits, details, fixtures, pages
 from glovework.plans.football.league import TARGETS, load_leagues
-from glovework.sinks.warehouse import Table
+from glovework.sinks.table import Table
 from glovework.sources.tables import read_tables
 from tests.builders import NOON, ORIGIN, fixture, history_page, match_page, schedule_page, shot, stored_pages, table
 from tests.support import frame, rows

@@ -202,6 +202,11 @@ def test_an_empty_file_in_a_folder_is_a_fault(spark, tmp_path):
     assert rows(cells.csv_cells(read_folder(spark, str(tmp_path))).faults, "reason") == [("empty file",)]
 
 
+def test_many_positional_parameters_keep_their_order(spark):
+    values = [*range(11), "it's ?", date(2024, 10, 28)]
+    assert rows(query_frames(spark, f"VALUES ({', '.join('?' * len(values))})", {}, values)) == [tuple(values)]
+
+
 def test_sql_parameters_are_bound_and_names_do_not_linger(spark):
     keepers = {"keepers": frame(spark, "name string", [("O'Hara",), ("Ada",)])}
     assert rows(query_frames(spark, "SELECT * FROM keepers WHERE name = ?", keepers, ["O'Hara"])) == [("O'Hara",)]

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from glovework.operators.waves import in_waves
-from glovework.sinks.warehouse import Table
+from glovework.sinks.table import Table
 from glovework.sources.tables import read_table
 from glovework.streaming import football, hockey, sql, youth
 from glovework.streaming.runner import STATE_SETTINGS, catch_up, replay
@@ -87,7 +87,7 @@ def test_shots_and_keepers_that_never_arrive_together(source, check, crash_after
         "shot_rows": scattered(source("shot_rows"), "match_id"),
         "keeper_rows": scattered(source("keeper_rows"), "match_id")[::-1],
     }
-    job = partial(football.shots_with_keepers, extracts=source("fixture_extracts"))
+    job = partial(football.shots_with_keepers, hosts=football.home_teams(source("fixture_extracts")))
     check(job, deliveries, "shots_faced", sql.SHOTS_FACED_SQL, crash_after)
 
 
