@@ -123,6 +123,11 @@ def _publish(args: Namespace) -> None:
     print(f"{target.insert_missing(rows, args.key) if args.key else target.replace_all(rows)} rows written")
 
 
+def _folders(args: Namespace) -> None:
+    """List the folders that hold a stored table's rows; the others below it are left over from replacements."""
+    print(*_warehouse(args).folders_in_use(args.table), sep="\n")
+
+
 def _query(args: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them."""
     result = named_queries()[args.name](build_session(), args.data)
@@ -190,6 +195,7 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--properties", type=Path, help="JSON file of JDBC properties, such as user and password")
     publish.add_argument("--key", nargs="+", help="add only the keys the database lacks (default: replace all rows)")
 
+    command("folders", _folders, target).add_argument("table")
     query = command("query", _query, tables)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="new folder for the result as Parquet")

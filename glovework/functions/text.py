@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def without_last_word(text: Text) -> Column:
     return F.regexp_replace(text, r" [^ ]*\z", "")
 
 
+def split_label(label: Text, separator: str) -> tuple[Column, Column]:
+    """The text before and after the first `separator`; the second is null without one."""
+    parts = F.split(label, re.escape(separator), 2)
+    return F.get(parts, 0), F.get(parts, 1)
+
+
 def age_level(team: Text) -> Column:
     """The age level that ends a youth team's name: `Club, U17` gives `U17`."""
     return F.substring_index(team, ", ", -1)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glovework.functions.dates import year_month
+from glovework.operators.reshape import select_once
 
 
 def each_day(first: Column, last: Column) -> Column:
@@ -15,7 +16,7 @@ def each_day(first: Column, last: Column) -> Column:
 
 def date_dimension(frame: DataFrame, day: Column) -> DataFrame:
     """The calendar from the earliest to the latest `day` in `frame`, in date order, with English labels."""
-    bounds = frame.select(day.alias("day")).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    bounds = select_once(frame, [], day.alias("day")).agg(F.min("day").alias("first"), F.max("day").alias("last"))
     days = bounds.select(each_day(F.col("first"), F.col("last")).alias("date"))
     return days.select(
         "date",

@@ -11,26 +11,28 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glovework.operators.joins import absent_from, present_in
 from glovework.runtime import shipped, stage
 
-# The most edges that a single task holds, which takes some tens of megabytes.
-TASK_EDGES = 250_000
+# The most edges that a single task holds, which takes about a hundred megabytes.
+TASK_EDGES = 1_000_000
+
+Arrays = dict[str, np.ndarray]
 
 
 class Solver(NamedTuple):
     """One calculation in two forms, both of which get edges whose `source` and `target` are node numbers.
 
-    `in_task(edges, node_count)` works on pandas and returns an array for each of the DDL `fields`.
+    `in_task(edges, node_count)` takes an array per column and returns one for each of the DDL `fields`.
     `by_joins(edges, nodes)` works on DataFrames and returns the `fields` for every `id` in `nodes`.
     """
 
     fields: str
-    in_task: Callable[..., dict[str, np.ndarray]]
+    in_task: Callable[..., Arrays]
     by_joins: Callable[..., DataFrame]
 
 
@@ -62,13 +64,19 @@ def page_rank(
 def _solve_in_tasks(edges: DataFrame, keys: Sequence[str], solver: Solver, options: dict) -> DataFrame:
     in_task = shipped(solver.in_task, **options)
 
-    def solve(key: tuple, network: pd.DataFrame) -> pd.DataFrame:
-        numbers, nodes = pd.factorize(pd.concat([network["source"], network["target"]]), sort=True)
-        network["source"], network["target"] = np.split(numbers, 2)
-        return pd.DataFrame({**dict(zip(keys, key)), "node": nodes, **in_task(network, len(nodes))})
+    def solve(key: tuple[pa.Scalar, ...], network: pa.Table) -> pa.Table:
+        # Sorted, so that sums are rounded alike in whatever order the shuffle delivers the edges.
+        network = network.drop_columns(list(keys)).sort_by([("source", "ascending"), ("target", "ascending")])
+        ends = pa.concat_arrays(network["source"].chunks + network["target"].chunks).dictionary_encode()
+        source, target = np.split(ends.indices.to_numpy(), 2)
+        values = {name: network[name].to_numpy() for name in network.column_names if name not in ("source", "target")}
+        nodes = ends.dictionary
+        solved = in_task({"source": source, "target": target, **values}, len(nodes))
+        identity = {name: pa.repeat(value, len(nodes)) for name, value in zip(keys, key)}
+        return pa.table({**identity, "node": nodes, **solved})
 
-    identity = edges.select(*keys, F.col("source").alias("node")).schema.toNullable().toDDL()
-    return edges.groupBy(*keys).applyInPandas(solve, f"{identity}, {solver.fields}")
+    node_columns = edges.select(*keys, F.col("source").alias("node")).schema.toNullable().toDDL()
+    return edges.groupBy(*keys).applyInArrow(solve, f"{node_columns}, {solver.fields}")
 
 
 def _solve_by_joins(edges: DataFrame, keys: Sequence[str], solver: Solver, options: dict) -> DataFrame:
@@ -80,8 +88,8 @@ def _solve_by_joins(edges: DataFrame, keys: Sequence[str], solver: Solver, optio
     return nodes.join(solver.by_joins(stage(edges), nodes.select("id"), **options), "id").drop("id")
 
 
-def _page_rank_in_task(edges: pd.DataFrame, nodes: int, passes: int, damping: float) -> dict[str, np.ndarray]:
-    source, target, weight = (edges[name].to_numpy() for name in ("source", "target", "weight"))
+def _page_rank_in_task(edges: Arrays, nodes: int, passes: int, damping: float) -> Arrays:
+    source, target, weight = edges["source"], edges["target"], edges["weight"]
     share = weight / np.bincount(source, weight)[source]
     scores = np.ones(nodes)
     for _ in range(passes):

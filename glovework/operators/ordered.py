@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from glovework.runtime import materialize
+from glovework.runtime import materialize, stage
 
 
 def running_total(
@@ -88,4 +88,5 @@ def _place_scores(frame: DataFrame, keys: Sequence[str], score: Column) -> DataF
     """
     scored = frame.withColumn("_score", score)
     counts = scored.groupBy(*keys, "_score").agg(F.count("*").alias("_rows"))
-    return scored.join(running_total(counts, keys, ["_score"], "_rows", "_at_most", overall="_all"), [*keys, "_score"])
+    places = running_total(counts, keys, ["_score"], "_rows", "_at_most", overall="_all")
+    return scored.join(stage(places), [*keys, "_score"])

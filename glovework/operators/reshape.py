@@ -71,18 +71,27 @@ def bind_by_position(frame: DataFrame, keep: Sequence[str], rows: Column, names:
 
 
 def bind_by_header(
-    frame: DataFrame, keep: Sequence[str], header: Column, rows: Column, labels: Mapping[str, str]
+    frame: DataFrame,
+    keep: Sequence[str],
+    header: Column,
+    rows: Column,
+    labels: Mapping[str, str],
+    others: str | None = None,
 ) -> DataFrame:
     """Explode a grid and pick its cells by each source's own header, whatever its column order.
 
     `labels` maps each output column to the header text to look for. The first match counts, and a column that
-    the source lacks is null.
+    the source lacks is null. `others` names an array for the `header` and `value` of all cells that were not picked.
     """
-    # The explode of a one-element array pins the lookup to once per source rather than once per row.
-    lookup = F.transform(F.array(header), lambda texts: _positions(texts, list(labels.values())))
-    located = frame.withColumn("_positions", F.explode(lookup))
+    # Expanding a one-element array pins the lookup to once per source rather than once per row.
+    lookup = F.transform(F.array(header), lambda texts: F.struct(texts, _positions(texts, list(labels.values()))))
+    located = frame.select("*", F.inline(lookup).alias("_header", "_positions"))
     cells = [f"get(cells, _positions[{index}]) AS {quoted(name)}" for index, name in enumerate(labels)]
-    return explode_rows(located, [*keep, "_positions"], rows).selectExpr(*map(quoted, keep), "row_pos", *cells)
+    if others:
+        labelled = "zip_with(_header, cells, (header, value) -> struct(header, value))"
+        cells.append(f"filter({labelled}, (cell, place) -> NOT array_contains(_positions, place)) AS {quoted(others)}")
+    exploded = explode_rows(located, [*keep, "_header", "_positions"], rows)
+    return exploded.selectExpr(*map(quoted, keep), "row_pos", *cells)
 
 
 def without_links(frame: DataFrame, cells: Sequence[str]) -> DataFrame:

@@ -36,6 +36,12 @@ def rows_of(frame: DataFrame, versions: DataFrame) -> DataFrame:
     return frame.join(versions, versions.columns, "left_semi").select(frame.columns)
 
 
+def revised(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The keys that have more than one `version`, with their `earliest` and `latest`."""
+    spans = frame.groupBy(*keys).agg(F.min(version).alias("earliest"), F.max(version).alias("latest"))
+    return spans.where("earliest < latest")
+
+
 def newer_than(offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The offered rows that come later in `order` than the stored row of their key, or have none."""
     known = stored.select(*keys, F.struct(*order).alias("_stored"))

@@ -11,7 +11,7 @@ from glovework.operators.joins import compare_aligned
 from glovework.operators.ordered import running_total
 from glovework.operators.reshape import explode_in_lockstep
 from glovework.operators.validation import broken_rules, refuse_faults
-from glovework.operators.versions import first_known, first_version, last_known, rows_of
+from glovework.operators.versions import first_known, first_version, last_known, revised, rows_of
 from glovework.plans.football import details
 from glovework.plans.football.details import FETCH
 from glovework.plans.football.fixtures import EXTRACT, EXTRACT_ORDER
@@ -64,11 +64,7 @@ def stored_rows_per_match(warehouse: Warehouse) -> DataFrame:
 
 def refetch_changes(shot_rows: DataFrame) -> DataFrame:
     """What differs, position by position, between the earliest and the latest fetch of a shot table."""
-    refetched = stage(
-        shot_rows.groupBy("match_id")
-        .agg(F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest"))
-        .where("earliest < latest")
-    )
+    refetched = stage(revised(shot_rows, ["match_id"], "fetched_at"))
     cells = shot_rows.select(*FETCH, "row_pos", F.col("player.text").alias("player"), "xg", "outcome")
     old, new = (
         rows_of(cells, refetched.select("match_id", F.col(end).alias("fetched_at"))).drop("fetched_at")

@@ -19,7 +19,7 @@ from glovework.operators.joins import missing_from_any
 from glovework.operators.ordered import first_per_group
 from glovework.operators.reshape import select_once
 from glovework.operators.validation import Checked, Rule, find_faults, numeric
-from glovework.operators.versions import first_row, first_version, last_version, rows_of
+from glovework.operators.versions import first_row, first_version, revised
 from glovework.plans.football.fixtures import EXTRACT_ORDER, first_listing, last_listing
 from glovework.plans.football.tables import GK_STATS, SHOTS
 from glovework.runtime import run_independently, stage
@@ -51,10 +51,13 @@ def player_id(cell: str = "player") -> Column:
 def latest_fetch(rows: DataFrame, *columns: str | Column, where: Column | None = None) -> DataFrame:
     """`columns` of the rows in each match's latest fetch that satisfy `where`.
 
-    The columns are computed before the join, so that ids and numbers are shuffled instead of links and text.
+    Only the matches that were fetched again have rows to drop. Their list is staged so that Spark knows its size:
+    while it is small, the rows are not shuffled at all, and beyond that only `columns` are.
     """
+    refetched = stage(revised(rows, ["match_id"], "fetched_at").selectExpr("match_id AS refetched_id", "latest"))
     wanted = select_once(rows if where is None else rows.where(where), FETCH, *columns)
-    return rows_of(wanted, last_version(rows, ["match_id"], ["fetched_at"])).drop("fetched_at")
+    is_superseded = F.expr("match_id = refetched_id AND fetched_at < latest")
+    return wanted.join(refetched, is_superseded, "left_anti").drop("fetched_at")
 
 
 def latest_shots(shot_rows: DataFrame, *columns: str | Column) -> DataFrame:

@@ -6,20 +6,16 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glovework.operators.components import connected_components
 from glovework.operators.joins import join_summary
-from glovework.operators.networks import TASK_EDGES, Solver, solve_networks
+from glovework.operators.networks import TASK_EDGES, Arrays, Solver, solve_networks
 from glovework.operators.reshape import mirror_sides
 from glovework.plans.football.results import SEASON, appearances
 from glovework.runtime import stage
 
-# Elo by joins takes one Spark job per match day, so a task is given more than for other ratings.
-ELO_TASK_EDGES = 4 * TASK_EDGES
-
 Values = TypeVar("Values", np.ndarray, Column)
 
 
@@ -41,7 +37,7 @@ class EloRules:
 DEFAULT_ELO = EloRules()
 
 
-def elo_ratings(results: DataFrame, rules: EloRules = DEFAULT_ELO, task_edges: int = ELO_TASK_EDGES) -> DataFrame:
+def elo_ratings(results: DataFrame, rules: EloRules = DEFAULT_ELO, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each team's final Elo rating per competition. All matches of a day use the ratings from before it."""
     home_share = (F.signum(F.col("home_goals") - F.col("away_goals")) + 1) / 2
     pairings = (
@@ -76,10 +72,10 @@ def link_groups(extracts: DataFrame) -> DataFrame:
     return join_summary(teams, teams.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
 
 
-def _elo_in_task(pairings: pd.DataFrame, teams: int, rules: EloRules) -> dict[str, np.ndarray]:
-    pairings = pairings.sort_values(["day", "source", "target"])
-    day_starts = np.flatnonzero(np.diff(pairings["day"])) + 1
-    columns = [pairings[name].to_numpy() for name in ("source", "target", "matches", "earned")]
+def _elo_in_task(pairings: Arrays, teams: int, rules: EloRules) -> Arrays:
+    by_day = np.argsort(pairings["day"], kind="stable")
+    day_starts = np.flatnonzero(np.diff(pairings["day"][by_day])) + 1
+    columns = [pairings[name][by_day] for name in ("source", "target", "matches", "earned")]
     ratings, played = np.full(teams, float(rules.start)), np.zeros(teams, "int64")
     for home, away, matches, earned in zip(*[np.split(column, day_starts) for column in columns]):
         gain = rules.home_gain(ratings[home], ratings[away], matches, earned)
@@ -111,8 +107,8 @@ def _elo_by_joins(pairings: DataFrame, teams: DataFrame, rules: EloRules) -> Dat
     return ratings
 
 
-def _strength_in_task(meetings: pd.DataFrame, teams: int, passes: int) -> dict[str, np.ndarray]:
-    team, opponent, played = (meetings[name].to_numpy() for name in ("source", "target", "played"))
+def _strength_in_task(meetings: Arrays, teams: int, passes: int) -> Arrays:
+    team, opponent, played = meetings["source"], meetings["target"], meetings["played"]
     scored, conceded = (np.bincount(team, meetings[name]) for name in ("goals_for", "goals_against"))
     attack = defence = np.ones(teams)
     for _ in range(passes):

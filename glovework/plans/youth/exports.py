@@ -66,12 +66,20 @@ def is_attendance_list() -> Column:
 
 
 def keeper_dimension(rosters: DataFrame) -> Checked:
-    """Each roster record with the keeper's full name, initials and typed birth date."""
+    """Each roster record with the keeper's full name, initials and typed birth date.
+
+    Whatever else an academy keeps in its roster is in `other_fields`, as a JSON list of headers and values.
+    """
     headers = ROSTER_HEADERS | OPTIONAL_ROSTER_HEADERS
-    rows = bind_by_header(rosters, ["file_id", "drive_id"], header_record(), F.col("rows"), headers)
+    rows = bind_by_header(rosters, ["file_id", "drive_id"], header_record(), F.col("rows"), headers, "other_fields")
     born = read_birth_date("geburtsdatum")
     keepers = rows.withColumns(
-        {"geburtsdatum": born, "player_name": full_name("vorname", "name"), "initialen": initials("vorname", "name")}
+        {
+            "geburtsdatum": born,
+            "player_name": full_name("vorname", "name"),
+            "initialen": initials("vorname", "name"),
+            "other_fields": F.to_json("other_fields"),
+        }
     )
     return Checked(keepers, find_faults(rows, _ROW, [readable("geburtsdatum", born, "date")]))
 
@@ -100,7 +108,7 @@ ROSTER = Export(
     TableSpec(
         "goalies",
         """file_id bigint, row_pos bigint, drive_id bigint, vorname string, name string, geburtsdatum date,
-        team string, player_name string, initialen string""",
+        team string, player_name string, initialen string, other_fields string""",
     ),
 )
 SKILLS = Export(

@@ -21,7 +21,7 @@ from glovework.functions.text import age_level, full_name
 from glovework.operators.components import connected_components
 from glovework.operators.joins import join_summary
 from glovework.plans.youth.measurements import KEEPER_POSITION, is_data_row
-from glovework.runtime import materialize
+from glovework.runtime import materialize, spread
 
 # Rosters and workbooks are typed with more care than session logs, so their rows count this many times.
 REGISTER_WEIGHT = 10
@@ -95,9 +95,11 @@ def resolve_keepers(mentions: DataFrame) -> DataFrame:
 def _usual_spellings(mentions: DataFrame) -> DataFrame:
     """Map each academy's `folded` names to the `usual` one that they are, or are a typo of."""
     names = mentions.groupBy("academy_id", "folded").agg(F.sum("weight").alias("weight"), F.min("born").alias("born"))
+    names = spread(materialize(names), "folded")
     # Ordered so that the commonest name is the least node, which is the one that labels its component.
     node = F.struct("academy_id", (-F.col("weight")).alias("rarity"), "folded")
-    variants = names.select("*", node.alias("node"), F.explode(one_letter_deletions(F.col("folded"))).alias("variant"))
+    deletions = materialize(names.withColumn("variant", one_letter_deletions(F.col("folded"))))
+    variants = deletions.withColumn("variant", F.explode("variant")).withColumn("node", node)
 
     # A name with a birth date may join one with the same date or with none; a name without one may join any.
     born = F.col("born").cast("string")

@@ -16,6 +16,7 @@ from glovework.plans.youth.measurements import KEEPER_POSITION, measured_heights
 PRESENT, ABSENT = 1, 0
 
 _KEEPER = ["academy_id", "keeper"]
+_PERSON = ["academy_id", "person"]
 
 
 def typed_attendance(attendance_rows: DataFrame) -> DataFrame:
@@ -58,28 +59,27 @@ def rates(attendance_rows: DataFrame) -> DataFrame:
 def streaks(attendance_rows: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Runs of sessions that a person missed in a row. One row saying present outweighs any number saying absent.
 
-    Rows are reduced to one per start time first, so a person's window is no longer than their timetable.
+    Runs are found month by month. Only the first and last of a month can continue in another, so those two are
+    all that a person's months have to exchange, however many sessions they hold.
     """
-    person = Window.partitionBy("academy_id", "person")
-    sessions = (
-        typed_attendance(attendance_rows.where(F.isnotnull("person")))
-        .groupBy("academy_id", "person", "started_at")
-        .agg(F.max(F.when(is_decided() & F.isnotnull("started_at"), F.col("flag"))).alias("flag"))
-        .where(F.isnotnull("flag"))
-        .withColumn("attended_so_far", F.sum("flag").over(person.orderBy("started_at")))
-        .withColumn("last_session", F.max("started_at").over(person))
+    runs = _runs_per_month(attendance_rows).where(F.isnull("enclosed") | (F.col("sessions") >= min_sessions))
+    timeline = Window.partitionBy(*_PERSON, "enclosed").orderBy("month", "attended")
+    chained = runs.withColumns(
+        {
+            "chain": F.count_if(F.col("attended") > 0).over(timeline),
+            "is_last": F.isnull("enclosed") & F.lead("month").over(timeline).isNull(),
+        }
     )
     return (
-        sessions.where(F.col("flag") == ABSENT)
-        .groupBy("academy_id", "person", "attended_so_far")
+        chained.groupBy(*_PERSON, "enclosed", "chain")
         .agg(
-            F.min("started_at").alias("first_missed"),
-            F.max("started_at").alias("last_missed"),
-            F.count("*").alias("sessions"),
-            F.bool_or(F.col("started_at") == F.col("last_session")).alias("ongoing"),
+            F.min("first_missed").alias("first_missed"),
+            F.max("last_missed").alias("last_missed"),
+            F.sum("sessions").alias("sessions"),
+            F.bool_or("is_last").alias("ongoing"),
         )
         .where(F.col("sessions") >= min_sessions)
-        .drop("attended_so_far")
+        .drop("enclosed", "chain")
     )
 
 
@@ -147,3 +147,28 @@ def profiles(
         .fillna(0, ["invited", "present", "def_minutes", "off_minutes"])
         .join(last_row(heights, _KEEPER, recency).drop("workbook_id", "row_pos"), _KEEPER, "left")
     )
+
+
+def _runs_per_month(attendance_rows: DataFrame) -> DataFrame:
+    """The sessions a person missed after having `attended` so many in a month; possibly none.
+
+    `enclosed` identifies a run that has attended sessions of its month on both sides, and is null otherwise.
+    """
+    month = Window.partitionBy(*_PERSON, "month")
+    missed_at = F.when(F.col("flag") == ABSENT, F.col("started_at"))
+    return (
+        typed_attendance(attendance_rows.where(F.isnotnull("person")))
+        .groupBy(*_PERSON, "started_at")
+        .agg(F.max(F.when(is_decided() & F.isnotnull("started_at"), F.col("flag"))).alias("flag"))
+        .where(F.isnotnull("flag"))
+        .withColumn("month", F.trunc(F.col("started_at").cast("date"), "month"))
+        .withColumn("attended", F.sum("flag").over(month.orderBy("started_at")))
+        .withColumn("closes_month", F.lead("started_at").over(month.orderBy("started_at")).isNull())
+        .groupBy(*_PERSON, "month", "attended")
+        .agg(
+            F.min(missed_at).alias("first_missed"),
+            F.max(missed_at).alias("last_missed"),
+            F.count(missed_at).alias("sessions"),
+            F.when((F.col("attended") > 0) & ~F.bool_or("closes_month"), F.min("started_at")).alias("enclosed"),
+        )
+    )

@@ -41,7 +41,7 @@ def youth_exports_load(
 
 def keeper_dimension_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The keeper dimension, refreshed from the roster files."""
-    return _refreshed(spark, data_dir, warehouse, exports.ROSTER)
+    return _refreshed(spark, data_dir, warehouse, exports.ROSTER).drop("other_fields")
 
 
 def training_skills_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -141,6 +141,11 @@ def training_load_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.daily_load(_skill_rows(spark, data_dir))
 
 
+def training_skill_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each academy divides the minutes of a category among its skills."""
+    return training.skill_mix(_skill_rows(spark, data_dir))
+
+
 def situation_behaviour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which behaviours each academy trains in which defensive situations."""
     return training.situations_by_behaviour(_skill_rows(spark, data_dir))

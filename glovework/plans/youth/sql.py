@@ -52,6 +52,13 @@ SELECT academy_id, row_pos, kategorie, player, training_start_datetime, training
 FROM {_ENTRIES}
 """
 
+SKILL_MIX_SQL = f"""
+SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY academy_id, category), 0) AS share
+FROM (SELECT academy_id, split_part(kategorie, '_', 1) AS category, kategorie[instr(kategorie, '_') + 1:] AS skill,
+             count(*) AS entries, CAST(coalesce(sum({integer("minuten")}), 0) AS BIGINT) AS minutes
+      FROM {_ENTRIES} GROUP BY ALL)
+"""
+
 SKILL_COLUMN_USAGE_SQL = """
 SELECT column_name, CAST(cid AS INTEGER) AS col_pos, non_null, non_null > 0 AS kept,
        CAST(if(non_null > 0, row_number() OVER (PARTITION BY non_null > 0 ORDER BY cid) - 1, NULL) AS INTEGER)

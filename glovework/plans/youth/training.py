@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glovework.functions.dates import read_english_time, read_start_time
 from glovework.functions.numbers import is_number, read_integer, read_number
+from glovework.functions.text import split_label
 from glovework.operators.calendar import date_dimension, each_day
 from glovework.operators.reshape import melt_except, quoted
 from glovework.operators.validation import Checked, Rule, find_faults, refuse_faults, required, split_faulty
@@ -104,7 +105,7 @@ def retype_start(warehouse: Warehouse, table: str, column: str = "datumzeit", *,
 def calendar(skill_rows: DataFrame) -> DataFrame:
     """The date dimension from the first to the last day with defensive or offensive work."""
     worked = skill_rows.dropna(how="all", subset=skill_columns(skill_rows, DEFENCE, OFFENCE))
-    return date_dimension(worked, started_at().cast("date"))
+    return date_dimension(worked.select("training_start_datetime").distinct(), started_at().cast("date"))
 
 
 def daily_load(skill_rows: DataFrame) -> DataFrame:
@@ -131,6 +132,19 @@ def daily_load(skill_rows: DataFrame) -> DataFrame:
     )
 
 
+def skill_mix(skill_rows: DataFrame) -> DataFrame:
+    """Each academy's entries and whole minutes per skill, and the skill's `share` of its category's minutes."""
+    category, skill = split_label("kategorie", "_")
+    totals = (
+        skill_entries(skill_rows)
+        .groupBy("academy_id", "kategorie")
+        .agg(F.count("*").alias("entries"), F.sum(minutes_in(["minuten"])).alias("minutes"))
+        .select("academy_id", category.alias("category"), skill.alias("skill"), "entries", "minutes")
+    )
+    in_category = F.sum("minutes").over(Window.partitionBy("academy_id", "category"))
+    return totals.withColumn("share", F.try_divide("minutes", in_category))
+
+
 def situations_by_behaviour(skill_rows: DataFrame) -> DataFrame:
     """For each academy and defensive situation: its entries, minutes, and how many came with each behaviour.
 

@@ -24,6 +24,11 @@ SESSION_DEFAULTS = {
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    # Scraped text compresses so well that a few megabytes of Parquet are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A row may hold a whole page or file, so Spark's 4,096 rows per batch could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A load runs more stages than the default cache of compiled code holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building wide plans.

@@ -20,6 +20,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# On a mounted disk, Hadoop would put a hidden checksum file beside every export. Other file systems ignore this.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def write_archive(
@@ -31,7 +33,7 @@ def write_archive(
     """
     folder = f"{root.rstrip('/')}/{unique_name(label)}"
     writer = frame.write.partitionBy(partition_by) if partition_by else frame.write
-    writer.options(**_DIALECT).csv(folder, sep=separator, quoteAll=True)
+    writer.options(**_DIALECT, **_NO_CHECKSUM_FILES).csv(folder, sep=separator, quoteAll=True)
     return folder
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from glovework.functions.dates import week_start
+from glovework.operators.copies import row_digest, without_copies
 from glovework.operators.reshape import select_once
 from glovework.plans.youth.presence import ABSENT, PRESENT, typed_attendance
 from glovework.runtime import materialize
@@ -25,15 +26,12 @@ def weekly_attendance(attendance_rows: DataFrame, warehouse: Warehouse) -> DataS
     """Keep each training team's weekly counts current. Identical rows count once, however far apart they arrive.
 
     There is no watermark, because a row belongs to its week however late it is. The state therefore remembers
-    every row, but only as a 32-byte digest. Each batch emits whole totals, so storing it twice does no harm.
+    every row, but only by its week and a digest. Each batch emits whole totals, so storing it twice does no harm.
     """
-    # Casting first keeps the microseconds of timestamps, which JSON would cut.
-    content = F.to_json(F.array(*[F.col(name).cast("string") for name in attendance_rows.columns]))
-    digest, week = F.unhex(F.sha2(content, 256)).alias("digest"), week_start(F.col("started_at")).alias("week_start")
+    digest, week = row_digest(attendance_rows).alias("digest"), week_start(F.col("started_at")).alias("week_start")
+    listed = select_once(typed_attendance(attendance_rows), ["academy_id", "training_team", "flag"], digest, week)
     weeks = (
-        select_once(typed_attendance(attendance_rows), ["academy_id", "training_team", "flag"], digest, week)
-        .where(F.isnotnull("week_start"))
-        .dropDuplicates(["digest"])
+        without_copies(listed.where(F.isnotnull("week_start")))
         .groupBy(*WEEKLY_ATTENDANCE.key)
         .agg(
             F.count("*").alias("listed"),

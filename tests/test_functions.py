@@ -59,6 +59,10 @@ CASES = {
     ),
     "sibling": (partial(links.sibling_url, leaf="schedule/"), {"/a/1/x": "/a/1/schedule/", "/a/": "/a/schedule/"}),
     "country code": (text.without_last_word, {"Alpha City eng": "Alpha City", "Solo": "Solo", "Ends ": "Ends"}),
+    "label": (
+        lambda label: F.array(*text.split_label(label, "|")),
+        {"DEF|Block": ["DEF", "Block"], "DEF|a|b": ["DEF", "a|b"], "DEF": ["DEF", None], None: [None, None]},
+    ),
     "age level": (text.age_level, {"Club, Youth, U17": "U17", "Club,U15": "Club,U15", None: None}),
     "extension": (text.file_extension, {"a.tar.GZ": "gz", "plain": None, "dot.": ""}),
     "full name": (lambda first: text.full_name(first, F.lit("Muster")), {"Ada": "Ada Muster", None: None}),

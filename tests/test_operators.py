@@ -2,12 +2,13 @@
 
 import random
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from glovework.operators import calendar, columns, joins, ordered, reshape, validation, versions
+from glovework.operators import calendar, columns, copies, joins, ordered, reshape, validation, versions
 from glovework.operators.components import connected_components
 from glovework.operators.waves import in_waves
 from tests.support import assert_same_rows, frame, rows
@@ -53,6 +54,14 @@ def test_a_whole_row_keeps_its_nulls_but_known_values_skip_them(spark):
     assert rows(listed.agg(versions.first_known("note", ["at"]), versions.last_known("note", ["at"]))) == [("", "x")]
 
 
+def test_rows_that_only_look_alike_have_different_digests(spark):
+    texts = [None, "", "a", "-1", "1:a", ":", "a:-1"]
+    moments = [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 1)]
+    table = frame(spark, "a string, b string, at timestamp_ntz", [*product(texts, texts, moments)] * 2)
+    distinct = copies.without_copies(table.select(copies.row_digest(table).alias("digest")))
+    assert distinct.count() == table.count() / 2
+
+
 def test_missing_from_any_lists_each_row_once(spark):
     matches, keepers, shots = (frame(spark, "id int", zip(ids)) for ids in ([1, 2, 3, 4], [1, 1, 2], [1, 3, 3]))
     missing = joins.missing_from_any(matches, {"no_keepers": keepers, "no_shots": shots}, "id")

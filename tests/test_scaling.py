@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from glovework import runtime
 from glovework.operators import joins, ordered, versions
 from glovework.plans.files import cells
+from glovework.plans.football import details
 from glovework.plans.football import queries as football
 from glovework.sources.files import current_files
 from glovework.sources.html import with_current_page
@@ -53,6 +54,17 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(configure, final_plan,
     assert "skew=true" in final_plan(join(skewed))
 
 
+def test_shots_are_not_shuffled_to_find_their_latest_fetch(spark, final_plan, data_dir):
+    plan = final_plan(details.latest_shots(read_table(spark, data_dir, "shot_rows"), "xg"))
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan
+
+
+def test_a_hot_match_is_split_when_many_were_fetched_again(configure, final_plan, skewed):
+    configure(NO_BROADCAST | SMALL_SKEW_LIMITS)
+    fetches = skewed.toDF("match_id", "fetched_at", "cell").withColumn("fetched_at", F.col("cell") % 2)
+    assert "skew=true" in final_plan(details.latest_fetch(fetches, "cell"))
+
+
 def test_first_rows_and_top_rows_are_reduced_before_the_shuffle(final_plan, skewed):
     assert "partial_min_by" in final_plan(versions.first_row(skewed, ["key"], ["version"])).split("Exchange")[1]
     before_shuffle = final_plan(ordered.first_per_group(skewed, ["key"], ["version"], 2, "place")).split("Exchange")[1]
