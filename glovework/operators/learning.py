@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from glovework.operators.reshape import melt
 from glovework.runtime import materialize, run_independently
 
-# Limit on a class's score, so that no prediction is ever certain or impossible.
-_SCORE_LIMIT = 8.0
+# Limit on a class's log odds against the first, so that no prediction is ever certain or impossible.
+_SCORE_LIMIT = 16.0
 
 
 def fit_classifier(training: DataFrame, features: Sequence[Column], classes: int, penalty: float) -> list[Column]:
@@ -33,12 +34,14 @@ def fit_classifier(training: DataFrame, features: Sequence[Column], classes: int
 
     learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4)
     model = learner.fit(training)
+    # Only differences between classes matter, so the first class needs no score of its own.
+    parameters = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
     scores = [
         sum((slope * feature for slope, feature in zip(slopes, features)), F.lit(intercept))
-        for slopes, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.tolist())
+        for intercept, *slopes in (parameters[1:] - parameters[0]).tolist()
     ]
     odds = [F.exp(F.least(F.greatest(score, F.lit(-_SCORE_LIMIT)), F.lit(_SCORE_LIMIT))) for score in scores]
-    return [share / sum(odds[1:], odds[0]) for share in odds]
+    return [share / sum(odds, F.lit(1.0)) for share in (F.lit(1.0), *odds)]
 
 
 def common_value_indicators(training: DataFrame, columns: Sequence[str], limit: int) -> list[Column]:

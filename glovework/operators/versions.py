@@ -44,9 +44,8 @@ def revised(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
 def newer_than(offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The offered rows that come later in `order` than the stored row of their key, or have none."""
-    known = stored.select(*keys, F.struct(*order).alias("_stored"))
-    is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
-    return offered.join(known, list(keys), "left").where(is_newer).select(offered.columns)
+    known = stored.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("_stored"))
+    return offered.join(known, (F.struct(*keys) == F.col("_key")) & (F.struct(*order) <= F.col("_stored")), "left_anti")
 
 
 def first_known(column: str, order: Sequence[str]) -> Column:

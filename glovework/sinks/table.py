@@ -105,7 +105,7 @@ class Table:
         return self.publish(self.prepare_replace_where(scope, batch))
 
     def upsert(self, batch: DataFrame) -> int:
-        """Replace the stored rows of the batch's keys. The batch is read again, so materialize a costly one."""
+        """Replace the stored rows of the batch's keys. The batch is read again, so stage a costly one."""
         return self.replace_where(batch.select(*self.spec.key), batch)
 
     def prepare_append(self, batch: DataFrame) -> PreparedLoad:

@@ -27,7 +27,7 @@ class Warehouse:
             spark.sql(f"{create} LOCATION ?", [location])
         else:
             spark.sql(create)
-        self.location = spark.catalog.getDatabase(quoted(database)).locationUri
+        self.location = spark.catalog.getDatabase(database).locationUri
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -47,7 +47,7 @@ class Warehouse:
         return self.spark.table(quoted(self.database, name)).drop(LOAD_ID)
 
     def folders_in_use(self, name: str) -> list[str]:
-        """The folders that hold a table's rows. Any other below the table's own is left over and may be cleared."""
+        """The folders that hold a table's rows. Between loads, its files in any other folder are left over."""
         return sorted({path.rpartition("/")[0] for path in self.read(name).inputFiles()})
 
     def quarantine(self, subject: str, faults: DataFrame) -> int:

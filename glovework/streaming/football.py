@@ -1,8 +1,14 @@
-"""Football streams: scores, standings, match pages, and shots paired with keepers."""
+"""Football streams: scores, standings, match pages, and shots paired with keepers.
+
+A batch is staged before it meets a wide stored table. Spark then knows its size, and if it is small, filters the
+table where it is read instead of shuffling it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,11 +18,11 @@ from glovework.functions.numbers import read_number
 from glovework.functions.text import is_filled
 from glovework.operators.joins import absent_from, present_in
 from glovework.operators.reshape import mirror_sides
-from glovework.operators.versions import last_row, newer_than
+from glovework.operators.versions import last_version, newer_than, rows_of
 from glovework.plans.football import pages, results
 from glovework.plans.football.details import FETCH, is_shot, shooting_team
 from glovework.plans.football.fixtures import EXTRACT_ORDER, first_listing, last_listing, load_scores
-from glovework.runtime import materialize, stage
+from glovework.runtime import run_independently, spread, stage
 from glovework.sinks.table import TableSpec, load_in_order
 from glovework.sinks.warehouse import Warehouse
 from glovework.sources.html import FETCH_ORDER
@@ -92,32 +98,39 @@ def shots_with_keepers(
 
 
 def update_standings(extracts: DataFrame, warehouse: Warehouse) -> None:
-    """Recount the teams whose matches a batch adds or corrects, including teams that a correction takes one from."""
+    """Recount the teams whose matches a batch lists, including teams that a correction takes a match from."""
     listings, season_tables = warehouse.table(LATEST_LISTINGS), warehouse.table(STANDINGS)
-    stored = listings.read()
-    offered = last_listing(extracts, *results.RESULT_COLUMNS)
-    changed = materialize(newer_than(offered, stored, ["match_id"], EXTRACT_ORDER))
-    before_and_after = present_in(stored, changed, ["match_id"]).unionByName(changed)
-    teams = mirror_sides(before_and_after, results.SEASON, {"team_id": ("home_id", "away_id")})
-    teams = materialize(teams.select(*STANDINGS.key).distinct())
-
-    current = absent_from(stored, changed, ["match_id"]).unionByName(changed)
+    offered = stage(last_listing(extracts, *results.RESULT_COLUMNS))
+    stored_and_offered = stage(present_in(listings.read(), offered, ["match_id"]).unionByName(offered))
+    latest = last_listing(stored_and_offered, *results.RESULT_COLUMNS)
+    teams = mirror_sides(stored_and_offered, results.SEASON, {"team_id": ("home_id", "away_id")}).select(*STANDINGS.key)
+
+    current = absent_from(listings.read(), offered, ["match_id"]).unionByName(latest)
     theirs = present_in(results.appearances(results.read_results(current)), teams, STANDINGS.key)
     recounted = results.season_records(theirs).select(STANDINGS.schema().names)
     # The listings are published last: until then, a replay of this batch still sees what it has to take back.
     loads = {
-        STANDINGS.name: lambda: season_tables.prepare_replace_where(teams, recounted),
-        LATEST_LISTINGS.name: lambda: listings.prepare_replace_where(changed.select("match_id"), changed),
+        STANDINGS.name: partial(season_tables.prepare_replace_where, teams, recounted),
+        LATEST_LISTINGS.name: partial(listings.prepare_replace_where, offered.select("match_id"), latest),
     }
     load_in_order(warehouse.spark, loads)
 
 
 def update_match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Site = pages.DEFAULT_SITE) -> None:
-    """Parse and summarise those fetches of a batch that are newer than what is stored for their address."""
+    """Parse and summarise those fetches of a batch that are newer than what is stored for their address.
+
+    The fetches are chosen without their markup, so that superseded pages are neither shuffled nor parsed.
+    """
     target = warehouse.table(MATCH_PAGES)
     usable = fetches.withColumn("match_id", link_id("url", MATCH_PATH)).dropna(subset=["html", "match_id"])
-    newest = newer_than(last_row(usable, ["url"], FETCH_ORDER), target.read(), ["url"], FETCH_ORDER)
+    offered = stage(last_version(usable, ["url"], FETCH_ORDER))
+    newer = newer_than(offered, present_in(target.read(), offered, ["url"]), ["url"], FETCH_ORDER)
+    parsed = pages.parse_match_pages(rows_of(spread(usable, "page_id"), newer), site)
+    target.upsert(stage(parsed.select("url", "match_id", *FETCH_ORDER, *_page_counts()).distinct()))
 
+
+def _page_counts() -> list[Column]:
+    """How many `keepers`, `shots` and `goals` a parsed match page lists; null where their table is missing."""
     player, outcome = (pages.SHOT_CELLS.index(name) for name in ("player", "outcome"))
     shots = F.filter("shot_table.body", lambda cells: is_filled(cells[player]["text"]))
     counted = {
@@ -125,28 +138,32 @@ def update_match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Sit
         "shots": shots,
         "goals": F.filter(shots, lambda cells: cells[outcome]["text"] == "Goal"),
     }
-    counts = [F.array_size(rows).cast("bigint").alias(name) for name, rows in counted.items()]
-    target.upsert(materialize(pages.parse_match_pages(newest, site).select("url", "match_id", *FETCH_ORDER, *counts)))
+    return [F.array_size(rows).cast("bigint").alias(name) for name, rows in counted.items()]
 
 
 def _pair_arrivals(arrivals: DataFrame, hosts: DataFrame, warehouse: Warehouse) -> None:
     """Store a batch's keepers, which are the rows with a `side`, and pair its shots and those still waiting."""
     starters, waiting, faced = map(warehouse.table, (STARTERS, SHOTS_WAITING, SHOTS_FACED))
     shot_columns = SHOTS_WAITING.schema().names
-    starters.insert_missing(arrivals.where(F.isnotnull("side")).select(STARTERS.schema().names))
-
+    keepers = arrivals.where(F.isnotnull("side")).select(STARTERS.schema().names)
     # A replayed batch offers shots that are already waiting.
-    shots = waiting.read().unionByName(arrivals.where(F.isnull("side")).select(shot_columns)).distinct()
+    offered = waiting.read().unionByName(arrivals.where(F.isnull("side")).select(shot_columns)).distinct()
+    steps = {"shots": partial(stage, offered), "keepers": partial(starters.insert_missing, keepers.distinct())}
+    shots = run_independently(warehouse.spark, steps)["shots"]
+
+    def of_their_matches(stored: DataFrame) -> DataFrame:
+        return present_in(stored, shots, ["match_id"])
+
     side = F.when(F.isnotnull("home_id"), facing_side(F.col("team_id"), F.col("home_id")))
-    tried = materialize(
-        shots.join(hosts, "match_id", "left")
+    tried = (
+        shots.join(of_their_matches(hosts), "match_id", "left")
         .withColumn("side", side)
-        .join(starters.read().withColumn("is_paired", F.lit(True)), list(STARTERS.key), "left")
+        .join(of_their_matches(starters.read()).withColumn("is_paired", F.lit(True)), list(STARTERS.key), "left")
     )
     paired = tried.where("is_paired").select(*shot_columns, "goalkeeper")
-    unpaired = tried.where(F.isnull("is_paired")).select(shot_columns)
+    new_pairs = absent_from(paired, of_their_matches(faced.read()), SHOTS_FACED.key)
     loads = {
-        SHOTS_FACED.name: lambda: faced.prepare_append(faced.unseen(paired)),
-        SHOTS_WAITING.name: lambda: waiting.prepare_replace_all(unpaired),
+        SHOTS_FACED.name: partial(faced.prepare_append, new_pairs),
+        SHOTS_WAITING.name: partial(waiting.prepare_replace_all, tried.where("is_paired IS NULL").select(shot_columns)),
     }
     load_in_order(warehouse.spark, loads)

@@ -10,7 +10,7 @@ from glovework.functions.dates import week_start
 from glovework.operators.copies import row_digest, without_copies
 from glovework.operators.reshape import select_once
 from glovework.plans.youth.presence import ABSENT, PRESENT, typed_attendance
-from glovework.runtime import materialize
+from glovework.runtime import stage
 from glovework.sinks.table import TableSpec
 from glovework.sinks.warehouse import Warehouse
 
@@ -40,4 +40,4 @@ def weekly_attendance(attendance_rows: DataFrame, warehouse: Warehouse) -> DataS
         )
     )
     target = warehouse.table(WEEKLY_ATTENDANCE)
-    return weeks.writeStream.outputMode("update").foreachBatch(lambda batch, _: target.upsert(materialize(batch)))
+    return weeks.writeStream.outputMode("update").foreachBatch(lambda batch, _: target.upsert(stage(batch)))
