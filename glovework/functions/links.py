@@ -20,6 +20,11 @@ def link_id(href: Text, path: str) -> Column:
     return blank_to_null(F.regexp_extract(href, f"(?s){re.escape(path)}(.*)/", 1))
 
 
+def has_link_id(href: Text, path: str) -> Column:
+    """True if `link_id` is not null; a filter finds that out several times faster this way."""
+    return F.isnotnull(href) & F.rlike(href, F.lit(f"(?s){re.escape(path)}.+?/"))
+
+
 def absolute_url(origin: str, href: Text) -> Column:
     """Prefix a site-relative link with the site's origin."""
     return F.concat(F.lit(origin), href)

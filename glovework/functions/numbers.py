@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from glovework.functions.text import Text, fits, is_filled
+from glovework.functions.text import Text, as_column, fits, is_filled
 
 NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]+)?"
 CLOCK = r"[0-9]{1,9}(?::[0-9]{2})?"
@@ -18,19 +18,17 @@ def is_number(text: Text) -> Column:
 
 def is_unreadable_number(text: Text) -> Column:
     """True if the cell holds something, but not a number."""
-    return is_filled(text) & ~(_is_digits(text) | is_number(text))
+    return is_filled(text) & ~is_number(text)
 
 
 def read_number(text: Text) -> Column:
     """The text as a double."""
-    return F.when(is_number(text), F.trim(text).try_cast("double"))
+    return F.when(is_number(text), as_column(text).cast("double"))
 
 
 def read_integer(text: Text) -> Column:
     """The text as an int, with halves going away from zero: `12.5` is 13."""
-    trimmed = F.trim(text)
-    rounded = trimmed.try_cast("decimal(10,0)").try_cast("int")
-    return F.when(_is_digits(text), trimmed.try_cast("int")).when(is_number(text), rounded)
+    return F.when(is_number(text), as_column(text).cast("decimal(10,0)").cast("int"))
 
 
 def read_numeric(text: Text, data_type: str) -> Column:
@@ -48,8 +46,3 @@ def clock_seconds(text: Text) -> Column:
 def clock_minutes(text: Text) -> Column:
     """Whole minutes with optional seconds, as minutes: `125:30` is 125.5."""
     return clock_seconds(text) / 60
-
-
-def _is_digits(text: Text) -> Column:
-    """True for the commonest kind of number, found at half the cost of the full pattern."""
-    return (F.btrim(text, F.lit("0123456789")) == "") & F.octet_length(text).between(1, 9)

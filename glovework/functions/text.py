@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 Text = Column | str
 
 
+def as_column(text: Text) -> Column:
+    """The column itself, or the one with this name."""
+    return F.col(text) if isinstance(text, str) else text
+
+
 def is_filled(text: Text) -> Column:
     """True unless the text is null or empty; never null."""
     return F.isnotnull(text) & (F.octet_length(text) > 0)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glovework.functions.football import facing_side, is_penalty, read_minute, without_added_time, without_annotation
-from glovework.functions.links import PLAYER_PATH, TEAM_PATH, link_id
+from glovework.functions.links import PLAYER_PATH, TEAM_PATH, has_link_id, link_id
 from glovework.functions.numbers import is_number, read_integer, read_number, read_numeric
 from glovework.functions.text import blank_to_null, is_filled
 from glovework.operators.joins import missing_from_any
@@ -182,7 +182,7 @@ def load_keeper_stats(extracts: DataFrame, keeper_rows: DataFrame, warehouse: Wa
 
 def load_shots(extracts: DataFrame, keeper_rows: DataFrame, shot_rows: DataFrame, warehouse: Warehouse) -> int:
     """Insert the matches that the shots table lacks, report bad numbers and links, and return the rows added."""
-    rules = [*shot_number_rules(), Rule("missing team link", shooting_team().isNull(), "squad.text")]
+    rules = [*shot_number_rules(), Rule("missing team link", ~has_link_id("squad.href", TEAM_PATH), "squad.text")]
     faults = find_faults(shot_rows.where(is_shot()), [*FETCH, "row_pos"], rules)
     return warehouse.insert_missing(SHOTS, Checked(shots(extracts, keeper_rows, shot_rows), faults))
 

@@ -21,7 +21,7 @@ from glovework.functions.text import age_level, full_name
 from glovework.operators.components import connected_components
 from glovework.operators.joins import join_summary
 from glovework.plans.youth.measurements import KEEPER_POSITION, is_data_row
-from glovework.runtime import materialize, spread
+from glovework.runtime import materialize, spread, stage
 
 # Rosters and workbooks are typed with more care than session logs, so their rows count this many times.
 REGISTER_WEIGHT = 10
@@ -29,6 +29,7 @@ REGISTER_WEIGHT = 10
 TYPO_RATIO = 3
 
 _NAME = ["academy_id", "usual"]
+_VARIANT = ["academy_id", "variant"]
 
 
 def keeper_mentions(
@@ -61,7 +62,8 @@ def resolve_keepers(mentions: DataFrame) -> DataFrame:
     """
     weight = F.col("rows") * F.when(F.col("source").isin("roster", "measurements"), REGISTER_WEIGHT).otherwise(1)
     folded = materialize(mentions.withColumns({"folded": folded_name("name"), "weight": weight})).where("folded != ''")
-    named = materialize(join_summary(folded, _usual_spellings(folded), ["academy_id", "folded"]))
+    corrected = join_summary(folded, _usual_spellings(folded), ["academy_id", "folded"], "left")
+    named = materialize(corrected.withColumn("usual", F.coalesce("usual", "folded")))
 
     spellings = named.groupBy(*_NAME, "name").agg(
         F.sum("weight").alias("weight"), F.min("born").alias("eldest"), F.max("born").alias("youngest")
@@ -93,25 +95,35 @@ def resolve_keepers(mentions: DataFrame) -> DataFrame:
 
 
 def _usual_spellings(mentions: DataFrame) -> DataFrame:
-    """Map each academy's `folded` names to the `usual` one that they are, or are a typo of."""
+    """Map each `folded` name that is a typo to the `usual` one in its academy."""
     names = mentions.groupBy("academy_id", "folded").agg(F.sum("weight").alias("weight"), F.min("born").alias("born"))
-    names = spread(materialize(names), "folded")
     # Ordered so that the commonest name is the least node, which is the one that labels its component.
     node = F.struct("academy_id", (-F.col("weight")).alias("rarity"), "folded")
-    deletions = materialize(names.withColumn("variant", one_letter_deletions(F.col("folded"))))
-    variants = deletions.withColumn("variant", F.explode("variant")).withColumn("node", node)
+    variants = _contested_variants(names).withColumn("node", node)
 
     # A name with a birth date may join one with the same date or with none; a name without one may join any.
     born = F.col("born").cast("string")
     offers = F.array(F.lit("any"), F.coalesce(born, F.lit("none")))
     accepts = F.when(born.isNull(), F.array(F.lit("any"))).otherwise(F.array(born, F.lit("none")))
-    lookup = ["academy_id", "variant", "birth"]
+    lookup = [*_VARIANT, "birth"]
     commonest = variants.withColumn("birth", F.explode(offers)).groupBy(lookup).agg(F.min("node").alias("target"))
-    is_typo = -F.col("target.rarity") >= TYPO_RATIO * F.col("weight")
     links = (
         join_summary(variants.withColumn("birth", F.explode(accepts)), commonest, lookup)
+        .where(-F.col("target.rarity") >= TYPO_RATIO * F.col("weight"))
         .groupBy("node")
-        .agg(F.min(F.when(is_typo, F.col("target")).otherwise(F.col("node"))).alias("target"))
+        .agg(F.min("target").alias("target"))
     )
     components = connected_components(links, "node", "target")
     return components.select("node.academy_id", "node.folded", F.col("component.folded").alias("usual"))
+
+
+def _contested_variants(names: DataFrame) -> DataFrame:
+    """One row per name and deletion (`variant`) under which a rare and a much commoner name meet.
+
+    Nearly all deletions belong to a single name, and a cheap aggregate of numbers sorts those out.
+    """
+    deletions = spread(materialize(names), "folded").withColumn("variant", one_letter_deletions(F.col("folded")))
+    variants = materialize(deletions).withColumn("variant", F.explode("variant"))
+    weights = variants.groupBy(_VARIANT).agg(F.min("weight").alias("least"), F.max("weight").alias("most"))
+    contested = weights.where(F.col("most") >= TYPO_RATIO * F.col("least")).select(_VARIANT)
+    return stage(variants.join(stage(contested), _VARIANT, "left_semi"))

@@ -22,6 +22,8 @@ _DIALECT = {
 }
 # On a mounted disk, Hadoop would put a hidden checksum file beside every export. Other file systems ignore this.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+# A file with quoted line breaks can only be read by one task, so none may grow large.
+_FILE_ROWS = 100_000
 
 
 def write_archive(
@@ -32,8 +34,8 @@ def write_archive(
     Earlier exports are kept. With `partition_by`, each value of that column gets a sub-folder.
     """
     folder = f"{root.rstrip('/')}/{unique_name(label)}"
-    writer = frame.write.partitionBy(partition_by) if partition_by else frame.write
-    writer.options(**_DIALECT, **_NO_CHECKSUM_FILES).csv(folder, sep=separator, quoteAll=True)
+    writer = frame.write.options(**_DIALECT, **_NO_CHECKSUM_FILES, maxRecordsPerFile=_FILE_ROWS)
+    (writer.partitionBy(partition_by) if partition_by else writer).csv(folder, sep=separator, quoteAll=True)
     return folder
 
 

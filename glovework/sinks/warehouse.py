@@ -78,13 +78,12 @@ class Warehouse:
     def recreate(self, name: str, rows: DataFrame, *, only_if_missing: bool = False) -> None:
         """Drop a table and create it anew from `rows`, whatever columns it had.
 
-        The rows are first written under another name, so they may be derived from the table itself, and a
-        failure while computing them leaves it as it was.
+        The rows are first written under another name and to a folder of their own, so they may be derived from
+        the table itself, and a failure while computing them leaves it as it was.
         """
         if only_if_missing and self.has(name):
             return
-        spec = TableSpec(unique_name(name), rows.schema.toNullable().toDDL())
-        staged = Table(self.spark, self.database, spec, f"{self.location}/{name}")
+        staged = self.table(TableSpec(unique_name(name), rows.schema.toNullable().toDDL()))
         try:
             staged.append(rows)
         except Exception:

@@ -57,6 +57,11 @@ CASES = {
         {"/en/matches/ab12/A-B": "ab12", "x/en/matches/a/b/c": "a/b"}
         | dict.fromkeys(["/en/matches/ab12", "/en/matches//x", "/en/squads/ab12/x", None]),
     ),
+    "has link id": (
+        partial(links.has_link_id, path=links.MATCH_PATH),
+        dict.fromkeys(["/en/matches/ab12/A-B", "x/en/matches/a/b/c", "/en/matches///"], True)
+        | dict.fromkeys(["/en/matches/ab12", "/en/matches//x", "/en/squads/ab12/x", None], False),
+    ),
     "sibling": (partial(links.sibling_url, leaf="schedule/"), {"/a/1/x": "/a/1/schedule/", "/a/": "/a/schedule/"}),
     "country code": (text.without_last_word, {"Alpha City eng": "Alpha City", "Solo": "Solo", "Ends ": "Ends"}),
     "label": (
