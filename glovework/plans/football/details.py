@@ -19,7 +19,7 @@ from glovework.operators.joins import missing_from_any
 from glovework.operators.ordered import first_per_group
 from glovework.operators.reshape import select_once
 from glovework.operators.validation import Checked, Rule, find_faults, numeric
-from glovework.operators.versions import first_row, first_version, revised
+from glovework.operators.versions import first_row, first_version, last_version, revised
 from glovework.plans.football.fixtures import EXTRACT_ORDER, first_listing, last_listing
 from glovework.plans.football.tables import GK_STATS, SHOTS
 from glovework.runtime import run_independently, stage
@@ -56,7 +56,8 @@ def latest_fetch(rows: DataFrame, *columns: str | Column, where: Column | None =
     """
     refetched = stage(revised(rows, ["match_id"], "fetched_at").selectExpr("match_id AS refetched_id", "latest"))
     wanted = select_once(rows if where is None else rows.where(where), FETCH, *columns)
-    is_superseded = F.expr("match_id = refetched_id AND fetched_at < latest")
+    # With a plain `=`, later steps would rely on this join's partitioning, and Spark would not split a hot match.
+    is_superseded = F.expr("match_id <=> refetched_id AND fetched_at < latest")
     return wanted.join(refetched, is_superseded, "left_anti").drop("fetched_at")
 
 
@@ -65,6 +66,15 @@ def latest_shots(shot_rows: DataFrame, *columns: str | Column) -> DataFrame:
     return latest_fetch(shot_rows, *columns, where=is_shot())
 
 
+def latest_shots_of(matches: DataFrame, shot_rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """Like `latest_shots`, but only for `matches`, whose columns are added.
+
+    The matches find their fetch first, because a hot match is split in a single join but not in two in a row.
+    """
+    fetches = stage(last_version(shot_rows, ["match_id"], ["fetched_at"]).join(matches, "match_id"))
+    return select_once(shot_rows.where(is_shot()), FETCH, *columns).join(fetches, list(FETCH)).drop("fetched_at")
+
+
 def keeper_number_rules() -> list[Rule]:
     """What the numeric cells of a keeper row must satisfy."""
     return [numeric(name) for name in KEEPER_NUMBERS]

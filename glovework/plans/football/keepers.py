@@ -9,7 +9,7 @@ from glovework.functions.football import facing_side, is_on_target, read_minute
 from glovework.functions.numbers import read_integer, read_number
 from glovework.operators.joins import join_summary
 from glovework.operators.ordered import running_total
-from glovework.plans.football.details import latest_fetch, latest_shots, player_id, shooting_team
+from glovework.plans.football.details import latest_fetch, latest_shots_of, player_id, shooting_team
 from glovework.plans.football.fixtures import EXTRACT_ORDER, last_listing
 from glovework.plans.football.results import SEASON
 from glovework.runtime import materialize
@@ -109,9 +109,9 @@ def shots_faced_by_substitutes(extracts: DataFrame, keeper_rows: DataFrame, shot
     """The shots that a substitute keeper faced, although the shots table credits them to the starter."""
     spells = materialize(substitute_spells(keeper_rows))
     matches = last_listing(extracts, "home_id", "away_id").drop(*EXTRACT_ORDER).join(spells, "match_id", "left_semi")
-    taken = latest_shots(shot_rows, "row_pos", "outcome", shooting_team(), read_minute("minute_text").alias("minute"))
+    minute = read_minute("minute_text").alias("minute")
     shots = materialize(
-        join_summary(taken, matches, ["match_id"])
+        latest_shots_of(matches, shot_rows, "row_pos", "outcome", shooting_team(), minute)
         .where("team_id IN (home_id, away_id)")
         .withColumn("side", facing_side(F.col("team_id"), F.col("home_id")))
     )

@@ -10,7 +10,7 @@ from glovework.functions.numbers import read_integer, read_number
 from glovework.operators.networks import TASK_EDGES, page_rank
 from glovework.operators.ordered import cumulative_share, first_per_group
 from glovework.operators.sketches import estimate_quantiles
-from glovework.plans.football.details import latest_shots, player_id, shooting_team
+from glovework.plans.football.details import latest_shots, latest_shots_of, player_id, shooting_team
 from glovework.plans.football.results import SEASON
 from glovework.runtime import stage
 
@@ -51,19 +51,14 @@ def by_game_state(shot_rows: DataFrame) -> DataFrame:
     The score is tracked within blocks of a match's rows, and each block starts from the leads that the earlier
     blocks left, so an overlong match does not end up in one task.
     """
-    shots = latest_shots(
-        shot_rows,
-        *SEASON,
-        "row_pos",
-        shooting_team(),
-        F.floor(F.col("row_pos") / _BLOCK_ROWS).alias("block"),
-        is_goal().cast("int").alias("goals"),
-        read_number("xg").alias("xg"),
-        read_integer("distance").alias("distance"),
-    ).where(F.isnotnull("team_id"))
-    overlong = stage(shot_rows.where(~F.col("row_pos").between(0, _BLOCK_ROWS - 1)).select("match_id").distinct())
+    block = F.floor(F.col("row_pos") / _BLOCK_ROWS).alias("block")
+    scoring = [block, shooting_team(), is_goal().cast("int").alias("goals")]
+    quality = [read_number("xg").alias("xg"), read_integer("distance").alias("distance")]
+    shots = latest_shots(shot_rows, *SEASON, "row_pos", *scoring, *quality).where(F.isnotnull("team_id"))
+    overlong = shot_rows.where(~F.col("row_pos").between(0, _BLOCK_ROWS - 1)).select("match_id").distinct()
     carried = (
-        shots.join(overlong, "match_id", "left_semi")
+        latest_shots_of(overlong, shot_rows, *scoring)
+        .where(F.isnotnull("team_id"))
         .groupBy("match_id", "block", "team_id")
         .agg(F.sum("goals").alias("goals"))
         .withColumn("lead", _lead_before(["match_id"], "block"))

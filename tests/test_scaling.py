@@ -60,9 +60,10 @@ def test_shots_are_not_shuffled_to_find_their_latest_fetch(spark, final_plan, da
 
 
 def test_a_hot_match_is_split_when_many_were_fetched_again(configure, final_plan, skewed):
-    configure(NO_BROADCAST | SMALL_SKEW_LIMITS)
+    configure(NO_BROADCAST | SMALL_SKEW_LIMITS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     fetches = skewed.toDF("match_id", "fetched_at", "cell").withColumn("fetched_at", F.col("cell") % 2)
-    assert "skew=true" in final_plan(details.latest_fetch(fetches, "cell"))
+    latest = details.latest_fetch(fetches, (F.col("cell") / 2).alias("half"))
+    assert "skew=true" in final_plan(latest) and "skew=true" in final_plan(latest.groupBy("match_id").sum("half"))
 
 
 def test_first_rows_and_top_rows_are_reduced_before_the_shuffle(final_plan, skewed):
