@@ -6,7 +6,7 @@ size, which keeps a huge file from becoming one huge Spark row and lets other ta
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count, islice
 
 import pyarrow as pa
@@ -19,23 +19,24 @@ from glovework.runtime import materialize, shipped
 
 PIECE_ROWS = 2000
 _PIECES_PER_BATCH = 32
-# What a memo holds at most: this many texts, each up to this length.
-_MEMO_ENTRIES, _MEMO_LENGTH = 20_000, 1000
 
 
 class Memo(dict):
-    """`memo[text]` is `read(text)`, remembered in bounded memory. Unlike `lru_cache`, it can be sent to a task."""
+    """`memo[key]` is `read(key)`, remembered for so many `entries` whose keys are at most `longest` long.
 
-    def __init__(self, read: Callable[[str], object]) -> None:
+    Unlike `lru_cache`, it can be sent to a task.
+    """
+
+    def __init__(self, read: Callable, entries: int = 20_000, longest: int = 1000) -> None:
         super().__init__()
-        self.read = read
+        self.read, self.entries, self.longest = read, entries, longest
 
-    def __missing__(self, text: str) -> object:
-        value = self.read(text)
-        if len(self) == _MEMO_ENTRIES:
+    def __missing__(self, key: Sequence) -> object:
+        value = self.read(key)
+        if len(self) == self.entries:
             self.clear()
-        if len(text) <= _MEMO_LENGTH:
-            self[text] = value
+        if len(key) <= self.longest:
+            self[key] = value
         return value
 
 
