@@ -23,7 +23,7 @@ from glovework.runtime import stage
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
 SIGNALS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long,
-    n_letters long, n_capitals long, n_exclamations long, n_stutters long, n_stop_words long"""
+    n_lettered_words long, n_capitals long, n_punctuation long, n_stutters long, n_stop_words long"""
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -34,8 +34,8 @@ STOP_WORDS = frozenset(
 )
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = string.ascii_uppercase.encode()
-# Any character beyond ASCII counts as a letter, once, by the first byte of its UTF-8 form.
-_LETTERS = string.ascii_letters.encode() + bytes(range(0xC0, 0x100))
+_PUNCTUATION = string.punctuation.encode()
+_NOT_LETTERS = _PUNCTUATION + string.digits.encode()
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # What is believed before any votes are seen: the shares of bad and good documents, and how often a rule votes bad,
@@ -60,8 +60,9 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols > 0.2 * n_words", "n_symbols < 0.05 * n_words"),
-    Rule("non_letters", "word_chars - n_letters > 0.9 * n_words", "word_chars - n_letters < 0.6 * n_words"),
-    Rule("shouting", "n_capitals > 0.5 * n_letters OR n_exclamations > 0.3 * n_words", "n_capitals < 0.2 * n_letters"),
+    Rule("punctuation", "n_punctuation > 0.7 * n_words", "n_punctuation < 0.4 * n_words"),
+    Rule("letters", "n_lettered_words < 0.7 * n_words", "n_lettered_words > 0.9 * n_words"),
+    Rule("shouting", "n_capitals > 0.4 * word_chars", "n_capitals < 0.2 * word_chars"),
     Rule("stutter", "n_stutters > 0.2 * n_words", "n_stutters < 0.1 * n_words"),
     Rule("repeated_phrases", "n_repeat_words > 0.5 * n_words", "n_repeat_words < 0.3 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
@@ -157,9 +158,9 @@ def _signals(text: bytes) -> tuple[int, ...]:
         len(lines) - len(set(lines)),
         _words_in_repeated_windows(words),
         len(lines),
-        occurrences(_LETTERS),
+        len(text.translate(None, _NOT_LETTERS).split()),
         occurrences(_CAPITALS),
-        text.count(b"!"),
+        occurrences(_PUNCTUATION),
         sum(map(operator.eq, words, words[1:])),
         len(STOP_WORDS.intersection(words)),
     )
