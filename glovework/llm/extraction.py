@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -23,15 +24,26 @@ from glovework.runtime import shipped
 
 # Kinds of HTML element.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = frozenset("article body center div html main section td".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
+_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_CONTAINERS = frozenset("article center div main section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"blockquote", "p", "pre"}
-_OTHER_BLOCKS = "address br caption dd details dl dt fieldset figcaption figure hr li ol summary table th tr ul"
-_BLOCKS = _FURNITURE | _CONTAINERS | _PROSE | frozenset(_OTHER_BLOCKS.split())
+_BLOCKS = (_FURNITURE | _CONTAINERS | _PROSE).union(
+    """address body br caption dd details dl dt fieldset figcaption figure header hr html li ol summary table th tr
+    ul""".split()
+)
 # The open blocks that a new element ends without an end tag. Any block also ends a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 # Words in a class, id or role that declare page furniture, and prefixes with which they only describe a layout.
 _FURNITURE_WORDS = frozenset(
@@ -56,12 +68,27 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     return with_fields(pages, html, shipped(_main_text, smoothing=smoothing), "text string")
 
 
-@dataclass(frozen=True)
-class _Setting:
-    """What the open elements say about the text inside them. Like-named sibling containers are one `region`."""
+@dataclass(eq=False)
+class _Region:
+    """A container element. All containers inside an article count as that article."""
+
+    parent: _Region | None = None
+    name: tuple[str, str] | None = None
+    own_lines: int = 0
+    has_blocks: bool = False
+
+    def family(self) -> object:
+        """What is selected as one: like-named siblings, and a container together with those that are its paragraphs."""
+        is_paragraph = self.own_lines == 1 and not self.has_blocks and not self.name
+        region = self.parent if is_paragraph and self.parent and self.parent.parent else self
+        return (region.parent, region.name) if region.name else region
 
+
+class _Setting(NamedTuple):
+    """What the open elements say about the text inside them."""
+
+    region: _Region
     block: str = ""
-    region: int = 0
     in_main: bool = False
     in_article: bool = False
     in_header: bool = False
@@ -89,10 +116,9 @@ class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[_Line] = []
-        self._open, self._open_counts = [("", _Setting())], Counter()
-        self._regions: dict[tuple, int] = {}
+        self._line_setting = _Setting(_Region())
+        self._open, self._open_counts = [("", self._line_setting)], Counter()
         self._parts, self._plain_chars, self._tags = [], 0, 0
-        self._line_setting = _Setting()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -129,6 +155,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.lines.append(_Line(text, self._plain_chars, self._tags, self._line_setting))
+            self._line_setting.region.own_lines += 1
             self._tags = 0
         self._parts, self._plain_chars = [], 0
 
@@ -141,14 +168,15 @@ class _LineReader(HTMLParser):
     def _inside(self, tag: str, attributes: dict[str, str]) -> _Setting:
         outer, changed = self._open[-1][1], {}
         words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
-        is_furniture = tag in _FURNITURE and tag != "header" or not words.isdisjoint(_FURNITURE_WORDS)
+        is_furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
         if tag in _BLOCKS:
+            outer.region.has_blocks = True
             changed["block"] = tag
             changed["is_furniture"] = outer.is_furniture or is_furniture
             changed["in_header"] = outer.in_header or tag == "header" or ("header" in words and tag not in _PROSE)
         if tag in _CONTAINERS and not outer.in_article:
-            name = (outer.region, tag, attributes.get("class") or attributes.get("id"))
-            changed["region"] = self._regions.setdefault(name, len(self._regions) + 1)
+            is_named = tag == "section" or (tag != "article" and "class" in attributes)
+            changed["region"] = _Region(outer.region, (tag, attributes.get("class", "")) if is_named else None)
             changed["in_article"] = tag == "article"
         if tag == "main" or attributes.get("role") == "main":
             changed |= {"in_main": True, "in_header": False, "is_furniture": False}
@@ -157,7 +185,7 @@ class _LineReader(HTMLParser):
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag in _UNSEEN or is_hidden or (is_furniture and tag not in _BLOCKS and outer.block != "pre"):
             changed["is_unseen"] = True
-        return replace(outer, **changed) if changed else outer
+        return outer._replace(**changed) if changed else outer
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
@@ -170,18 +198,19 @@ def _main_text(html: str, smoothing: float) -> tuple[str]:
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    # An article, or else a main element, marks the rest of the page as furniture too.
-    standing = [(line.setting.in_main, line.setting.in_article) if line.can_be_content() else () for line in reader.lines]
-    if not any(standing):
-        return ("",)
-    best = max(standing)
-    is_open = [bool(own) and (own == best or best[0] and own[0]) for own in standing]
-    ratios = np.array([line.plain_chars / max(line.tags, 1) for line in reader.lines]) * is_open
-    regions = {line.setting.region for line, dense in zip(reader.lines, _dense_lines(ratios, smoothing)) if dense}
-    lines = [line for line, eligible in zip(reader.lines, is_open) if eligible]
-    selected = [number for number, line in enumerate(lines) if line.setting.region in regions]
-    if not selected:
+    lines = reader.lines
+    eligible = np.array([line.can_be_content() for line in lines], dtype=bool)
+    in_main = eligible & np.array([line.setting.in_main for line in lines], dtype=bool)
+    eligible = in_main if in_main.any() else eligible
+    ratios = np.array([line.plain_chars / max(line.tags, 1) for line in lines]) * eligible
+    if not ratios.any():
         return ("",)
+    dense = list(compress(lines, _dense_lines(ratios, smoothing)))
+    # Beside a dense article, other dense text is discussion or promotion.
+    dense = [line for line in dense if line.setting.in_article] or dense
+    families = {line.setting.region.family() for line in dense}
+    lines = list(compress(lines, eligible))
+    selected = [number for number, line in enumerate(lines) if line.setting.region.family() in families]
     first = selected[0]
     while first and lines[first - 1].setting.block in _HEADINGS and lines[first].setting.block != "h1":
         first -= 1
@@ -198,10 +227,9 @@ def _dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:
     density = np.sqrt(ratios)
     smoothed = np.convolve(density, kernel / kernel.sum())[radius:-radius]
     high = density > 0
-    while high.any():
+    while True:
         threshold = smoothed[high].mean() / 2
         staying = high & (smoothed >= threshold) & (density >= threshold)
-        if staying.sum() == high.sum():
-            break
+        if staying.sum() in (0, high.sum()):
+            return high
         high = staying
-    return high
