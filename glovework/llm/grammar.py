@@ -47,6 +47,16 @@ class Attack(NamedTuple):
     weight: float
 
 
+class Cue(NamedTuple):
+    """What a word says about a text, in log odds. One with innocent uses says less the longer the text is."""
+
+    strength: float
+    chance_per_char: float = 0.0
+
+    def within(self, length: int) -> float:
+        return max(self.strength - math.log1p(self.chance_per_char * length), 0.0)
+
+
 def insult(weight: float) -> Transducer:
     """An insulting word is an attack."""
     return lambda state, symbol: (state, ("insult",), weight) if symbol == "insult" else (state, symbol, 1.0)
@@ -109,9 +119,9 @@ def compose(transducers: Sequence[Transducer], alphabet: Sequence[str]) -> list[
 
 
 class Grammar:
-    """The composed machine for a weight per tag and per insult. An insult ending in `*` is a stem of longer words."""
+    """The composed machine for some insults and a weight per tag. An insult ending in `*` is a stem of longer words."""
 
-    def __init__(self, insults: Mapping[str, float], weights: Mapping[str, float]) -> None:
+    def __init__(self, insults: Mapping[str, Cue], weights: Mapping[str, float]) -> None:
         cascade = [
             insult(weights["insult"]),
             threat(weights["threat"]),
@@ -120,12 +130,12 @@ class Grammar:
             reported_speech(weights["reported"]),
         ]
         self.arcs = compose(cascade, ALPHABET)
-        self.lexicon = {cue: ("insult", weight) for cue, weight in insults.items()}
-        self.lexicon |= {word: (kind, 1.0) for kind, words in WORD_CLASSES.items() for word in words.split()}
-        self.stems = tuple(sorted((cue[:-1] for cue in insults if cue.endswith("*")), key=len, reverse=True))
+        self.lexicon = {word: ("insult", cue) for word, cue in insults.items()}
+        self.lexicon |= {word: (kind, Cue(1.0)) for kind, words in WORD_CLASSES.items() for word in words.split()}
+        self.stems = tuple(sorted((word[:-1] for word in insults if word.endswith("*")), key=len, reverse=True))
         self.triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for cue in [*insults, *WORD_CLASSES["violence"].split()]:
-            self.triggers.add_word(cue.rstrip("*"))
+        for word in [*insults, *WORD_CLASSES["violence"].split()]:
+            self.triggers.add_word(word.rstrip("*"))
         self.triggers.make_automaton()
 
     def attacks(self, text: str) -> Iterator[Attack]:
@@ -140,14 +150,14 @@ class Grammar:
         for clause in sorted({bisect_right(borders, start) for start in triggered}):
             start, end, state = borders[clause - 1], borders[clause], 0
             for word in _TOKEN.findall(folded, start, end):
-                kind, strength = self._classify(word)
+                kind, cue = self._classify(word)
                 state, output, weight = self.arcs[state][kind]
                 if isinstance(output, tuple):
-                    yield Attack(start, end, output, strength * weight)
+                    yield Attack(start, end, output, cue.within(len(text)) * weight)
 
-    def _classify(self, word: str) -> tuple[str, float]:
+    def _classify(self, word: str) -> tuple[str, Cue | None]:
         if word not in self.lexicon:
             word = word.removesuffix("'s")
             if word not in self.lexicon and word[:-1].startswith(self.stems):
                 word = next(filter(word[:-1].startswith, self.stems)) + "*"
-        return self.lexicon.get(word, ("word", 1.0))
+        return self.lexicon.get(word, ("word", None))

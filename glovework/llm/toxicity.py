@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from glovework.llm.grammar import TAGS, WORD_CLASSES, Grammar
+from glovework.llm.grammar import TAGS, WORD_CLASSES, Cue, Grammar
 from glovework.llm.texts import whole_text, with_fields
 from glovework.runtime import stage
 
@@ -30,17 +30,19 @@ _WEIGHTS = {"insult": 1.0, "threat": 7.0, "targeted": 1.6, "negated": 0.1, "repo
 _BIAS_PRECISION, _WEIGHT_PRECISION = 1.0, 4.0
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
-# A cue needs so many toxic uses, and so many times the rate that it has in clean documents.
-_MIN_USES, _MIN_LIFT = 5, 25
+# A cue needs so many times the rate that it has in clean documents, and this log likelihood ratio against chance.
+_MIN_LIFT, _MIN_SURPRISE = 12, 11
 # It must also be the stem of so many different words, or explain so many documents that nothing else does.
 _MIN_FORMS, _MIN_EXPLAINED = 5, 3
+# Clean uses that every cue is presumed to have, so that no strength is infinite.
+_UNSEEN_USES = 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The strength of each insult in log odds, the weight of each tag of the grammar, and the log odds of no match."""
 
-    insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, _SEED_STRENGTH))
+    insults: Mapping[str, Cue] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, Cue(_SEED_STRENGTH)))
     weights: Mapping[str, float] = field(default_factory=_WEIGHTS.copy)
     bias: float = _BIAS
 
@@ -83,7 +85,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
         return ToxicityModel()
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = stage(texts.groupBy("doc_id", "toxic").agg(F.min(whole_text()).alias("text")))
-    insults = _choose_insults(_candidate_cues(examples, clean / toxic), clean / toxic)
+    mean_length = examples.agg(F.avg(F.length("text"))).first()[0]
+    insults = _choose_insults(_candidate_cues(examples, clean / toxic), clean / toxic, mean_length)
     return _fit_weights(examples, insults)
 
 
@@ -111,13 +114,15 @@ def _candidate_cues(examples: DataFrame, clean_per_toxic: float) -> list[Row]:
             F.flatten(F.collect_list(F.when(F.size("toxic_docs") > 0, F.col("toxic_docs")))).alias("toxic_docs"),
         )
     )
-    uses = F.col("toxic_uses")
-    stands_out = (uses >= _MIN_USES) & (uses * clean_per_toxic >= _MIN_LIFT * F.col("clean_uses"))
+    toxic, clean = F.col("toxic_uses"), F.col("clean_uses")
+    by_chance = (toxic + clean) / (1 + clean_per_toxic)
+    surprise = toxic * F.log(toxic / by_chance) + F.zeroifnull(clean * F.log(clean / (by_chance * clean_per_toxic)))
+    stands_out = (toxic * clean_per_toxic >= _MIN_LIFT * clean) & (surprise >= _MIN_SURPRISE)
     is_structure = F.col("cue").isin(" ".join(WORD_CLASSES.values()).split())
     return cues.where(stands_out & ~is_structure | F.col("cue").isin(SEED_INSULTS)).collect()
 
 
-def _choose_insults(candidates: Sequence[Row], clean_per_toxic: float) -> dict[str, float]:
+def _choose_insults(candidates: Sequence[Row], clean_per_toxic: float, mean_length: float) -> dict[str, Cue]:
     """Take the seeds, then the productive stems, then whatever explains further toxic examples.
 
     That order keeps out the harmless words of a toxic text that was copied many times.
@@ -135,14 +140,17 @@ def _choose_insults(candidates: Sequence[Row], clean_per_toxic: float) -> dict[s
         is_seed = row.cue in SEED_INSULTS
         is_useful = row.forms >= _MIN_FORMS or len(set(row.toxic_docs) - explained) >= _MIN_EXPLAINED
         if is_seed or is_useful and not any(overlap(row.cue, cue) for cue in learned):
-            presumed = math.exp(_SEED_STRENGTH) if is_seed else 1.0
-            learned[row.cue] = max(math.log((row.toxic_uses * clean_per_toxic + presumed) / (row.clean_uses + 1)), 0.0)
+            odds = row.toxic_uses * clean_per_toxic / _UNSEEN_USES + (math.exp(_SEED_STRENGTH) if is_seed else 1)
+            learned[row.cue] = Cue(math.log(odds), row.clean_uses / _UNSEEN_USES / mean_length)
             explained.update(row.toxic_docs)
-    return dict.fromkeys(SEED_INSULTS, _SEED_STRENGTH) | learned
+    return dict.fromkeys(SEED_INSULTS, Cue(_SEED_STRENGTH)) | learned
 
 
-def _fit_weights(examples: DataFrame, insults: Mapping[str, float]) -> ToxicityModel:
-    """Find the most probable bias and arc weights by damped Gauss-Newton steps on the logistic loss."""
+def _fit_weights(examples: DataFrame, insults: Mapping[str, Cue]) -> ToxicityModel:
+    """Find the most probable bias and arc weights by damped Gauss-Newton steps on the logistic loss.
+
+    Toxic examples without any match are left out: no weight could explain them, and they would only flatten the scores.
+    """
     unweighted = Grammar(insults, dict.fromkeys(TAGS, 1.0))
 
     def strength_per_pattern(text: str) -> tuple[list]:
@@ -152,7 +160,8 @@ def _fit_weights(examples: DataFrame, insults: Mapping[str, float]) -> ToxicityM
         return (list(totals.items()),)
 
     fields = "patterns array<struct<tags: array<string>, strength: double>>"
-    rows = sorted(with_fields(examples, F.col("text"), strength_per_pattern, fields).drop("text").collect())
+    matched = with_fields(examples, F.col("text"), strength_per_pattern, fields).drop("text")
+    rows = sorted(matched.where("NOT toxic OR size(patterns) > 0").collect())
     toxic = np.array([row.toxic for row in rows], dtype=float)
     example = np.array([number for number, row in enumerate(rows) for _ in row.patterns], dtype=int)
     patterns = [pattern for row in rows for pattern in row.patterns]
