@@ -1,7 +1,8 @@
 """One identity per youth keeper across tables that are linked by nothing but hand-typed names.
 
 1. Names are folded: case, accents, punctuation, spacing and word order stop mattering.
-2. A rare folded name joins a much commoner one that is a typo away, unless their birth dates disagree.
+2. A folded name that is not on the roster joins the only roster name that is a typo away, or else a much commoner name
+   that is, unless their birth dates disagree. Two roster names never join.
 3. Keepers who share a name are told apart by birth date or, in rows without one, by age level.
 
 Names are never compared in pairs. Two names are a typo apart if deleting at most one letter from each makes
@@ -25,7 +26,7 @@ from glovework.runtime import materialize, spread, stage
 
 # Rosters and workbooks are typed with more care than session logs, so their rows count this many times.
 REGISTER_WEIGHT = 10
-# A name is taken for a typo only of one that is at least this many times as common.
+# Unless the roster decides, a name is taken for a typo only of one that is at least this many times as common.
 TYPO_RATIO = 3
 
 _NAME = ["academy_id", "usual"]
@@ -96,9 +97,13 @@ def resolve_keepers(mentions: DataFrame) -> DataFrame:
 
 def _usual_spellings(mentions: DataFrame) -> DataFrame:
     """Map each `folded` name that is a typo to the `usual` one in its academy."""
-    names = mentions.groupBy("academy_id", "folded").agg(F.sum("weight").alias("weight"), F.min("born").alias("born"))
-    # Ordered so that the commonest name is the least node, which is the one that labels its component.
-    node = F.struct("academy_id", (-F.col("weight")).alias("rarity"), "folded")
+    names = mentions.groupBy("academy_id", "folded").agg(
+        F.sum("weight").alias("weight"),
+        F.min("born").alias("born"),
+        F.bool_and(F.col("source") != "roster").alias("unlisted"),
+    )
+    # Ordered so that the roster's name, or else the commonest, is the least node, which labels its component.
+    node = F.struct("academy_id", "unlisted", (-F.col("weight")).alias("rarity"), "folded")
     variants = _contested_variants(names).withColumn("node", node)
 
     # A name with a birth date may join one with the same date or with none; a name without one may join any.
@@ -106,24 +111,24 @@ def _usual_spellings(mentions: DataFrame) -> DataFrame:
     offers = F.array(F.lit("any"), F.coalesce(born, F.lit("none")))
     accepts = F.when(born.isNull(), F.array(F.lit("any"))).otherwise(F.array(born, F.lit("none")))
     lookup = [*_VARIANT, "birth"]
-    commonest = variants.withColumn("birth", F.explode(offers)).groupBy(lookup).agg(F.min("node").alias("target"))
+    offered = variants.withColumn("birth", F.explode(offers)).groupBy(lookup)
+    best = offered.agg(F.min("node").alias("target"), F.max(F.when(~F.col("unlisted"), F.col("node"))).alias("rival"))
     links = (
-        join_summary(variants.withColumn("birth", F.explode(accepts)), commonest, lookup)
-        .where(-F.col("target.rarity") >= TYPO_RATIO * F.col("weight"))
+        join_summary(variants.where("unlisted").withColumn("birth", F.explode(accepts)), best, lookup)
         .groupBy("node")
-        .agg(F.min("target").alias("target"))
+        .agg(F.min("target").alias("target"), F.max("rival").alias("rival"))
+        .where((F.col("target") == F.col("rival")) | (F.col("target.rarity") <= TYPO_RATIO * F.col("node.rarity")))
     )
     components = connected_components(links, "node", "target")
     return components.select("node.academy_id", "node.folded", F.col("component.folded").alias("usual"))
 
 
 def _contested_variants(names: DataFrame) -> DataFrame:
-    """One row per name and deletion (`variant`) under which a rare and a much commoner name meet.
+    """One row per name and deletion (`variant`) under which several names meet.
 
     Nearly all deletions belong to a single name, and a cheap aggregate of numbers sorts those out.
     """
     deletions = spread(materialize(names), "folded").withColumn("variant", one_letter_deletions(F.col("folded")))
     variants = materialize(deletions).withColumn("variant", F.explode("variant"))
-    weights = variants.groupBy(_VARIANT).agg(F.min("weight").alias("least"), F.max("weight").alias("most"))
-    contested = weights.where(F.col("most") >= TYPO_RATIO * F.col("least")).select(_VARIANT)
+    contested = variants.groupBy(_VARIANT).count().where("count > 1").select(_VARIANT)
     return stage(variants.join(stage(contested), _VARIANT, "left_semi"))

@@ -1,6 +1,9 @@
 """Identity resolution on made-up people whose true identities are known."""
 
+import random
+import string
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -33,6 +36,14 @@ PEOPLE = {
     "twin": [(1, "roster", "Jan Probe", "U19", ELDER, 1), (1, "skills", "Jan Probe", "U19", None, 50)],
     "other twin": [(1, "roster", "Jon Probe", "U19", ELDER, 1), (1, "skills", "Jon Probe", "U19", None, 35)],
     "newcomer with a similar name": [(1, "roster", "Jana Probe", "U13", YOUNGER, 1)],
+    "misspelt when measured": [
+        (1, "roster", "Jonas Meier", "U15", YOUNGER, 1),
+        (1, "measurements", "Jonas Meir", None, YOUNGER, 1),
+    ],
+    "mostly misspelt": [(2, "roster", "Jonas Meier", "U15", YOUNGER, 1), (2, "skills", "Jonas Meir", "U15", None, 5)],
+    "spelt out": [(1, "roster", "Jan Müller", "U15", YOUNGER, 1), (1, "skills", "Jan Mueller", "U15", None, 120)],
+    "busy sibling": [(3, "roster", "Tim Test", "U19", ELDER, 1), (3, "skills", "Tim Test", "U19", None, 500)],
+    "idle sibling": [(3, "roster", "Tom Test", "U19", None, 1)],
     "guest": [(1, "skills", "Bo Beispiel", "U17", None, 1)],
 }
 EITHER_NAMESAKE = (1, "skills", "Ada Muster", None, None, 2)
@@ -49,6 +60,25 @@ def test_mentions_group_into_the_people_behind_them(spark):
     assert verdicts["Renvón Iskić"] == ("Renvón Iskiić", "typo")
 
 
+def test_precision_and_recall_under_seeded_typos(spark):
+    chance, letters = random.Random(1), string.ascii_lowercase
+    words = ["".join(chance.choices(letters, k=chance.randint(4, 7))) for _ in range(40)]
+
+    def mistyped(name):
+        at, letter = chance.randrange(len(name) - 1), chance.choice(letters)
+        edits = ["", letter, letter + name[at]]
+        swapped = name[:at] + name[at + 1] + name[at] + name[at + 2 :]
+        return chance.choice([swapped, *(name[:at] + edit + name[at + 1 :] for edit in edits)])
+
+    truth = {}
+    for name in {" ".join(sorted(chance.sample(words, 2))): None for _ in range(150)}:
+        truth[1, "roster", name, "U15", YOUNGER, 1] = name
+        truth |= {(1, "skills", mistyped(name), "U15", None, chance.randint(1, 60)): name for _ in range(3)}
+    found = {row[:6]: row[6] for row in rows(identity.resolve_keepers(frame(spark, MENTION, truth)))}
+    same, linked = ({pair for pair in combinations(truth, 2) if ids[pair[0]] == ids[pair[1]]} for ids in (truth, found))
+    assert len(same & linked) >= 0.98 * len(linked) and len(same & linked) >= 0.98 * len(same)
+
+
 def test_on_the_tables_typos_vanish_and_listed_keepers_stay_apart(spark, data_dir):
     keepers = (
         keeper_identity_resolution(spark, data_dir)
