@@ -81,8 +81,8 @@ def training_facts(exports: DataFrame) -> Checked:
     A situation with several behaviours repeats its `index` and `dauer`, so summing `dauer` overcounts.
     """
     cells = entries(exports)
-    behaviours = _of_category(cells, BEHAVIOUR).select(*_SAME_EXERCISE, F.col("skill").alias("verhalten"))
-    defensive = _of_category(cells, DEFENCE).join(behaviours, _SAME_EXERCISE, "left")
+    behaviours = _skill_counts(cells, BEHAVIOUR, "verhalten").dropna(subset=_SAME_EXERCISE)
+    defensive = _repeated(join_summary(_of_category(cells, DEFENCE), behaviours, _SAME_EXERCISE, "left"))
     offensive = _of_category(cells, OFFENCE).withColumn("verhalten", F.lit(BUILD_UP))
     facts = defensive.unionByName(offensive).select(
         "file_id",
@@ -106,16 +106,9 @@ def matched_facts(exports: DataFrame) -> DataFrame:
     Unlike in `training_facts`, entries with the same gaps in keeper, start or exercise do belong together.
     """
     cells = entries(exports)
-    situations = (
-        _of_category(cells, DEFENCE)
-        .groupBy(*_SAME_EXERCISE, F.col("skill").alias("spielsituation"))
-        .agg(F.count("*").cast("int").alias("times"))
-    )
-    defensive = (
-        join_summary(_of_category(cells, BEHAVIOUR), situations, _SAME_EXERCISE)
-        .withColumn("def_off", F.explode(F.array_repeat(F.lit(DEFENCE), "times")))
-        .withColumnRenamed("skill", "verhalten")
-    )
+    situations = _skill_counts(cells, DEFENCE, "spielsituation")
+    behaviours = _of_category(cells, BEHAVIOUR).withColumnRenamed("skill", "verhalten")
+    defensive = _repeated(join_summary(behaviours, situations, _SAME_EXERCISE)).withColumn("def_off", F.lit(DEFENCE))
     offensive = _of_category(cells, OFFENCE).withColumnsRenamed({"category": "def_off", "skill": "spielsituation"})
     return defensive.unionByName(offensive, allowMissingColumns=True).select(
         "file_id",
@@ -133,3 +126,15 @@ def matched_facts(exports: DataFrame) -> DataFrame:
 
 def _of_category(cells: DataFrame, category: str) -> DataFrame:
     return cells.where(F.col("category") == category)
+
+
+def _skill_counts(cells: DataFrame, category: str, name: str) -> DataFrame:
+    """How many `times` each exercise has each skill of a category."""
+    skills = _of_category(cells, category).groupBy(*_SAME_EXERCISE, F.col("skill").alias(name))
+    return skills.agg(F.count("*").cast("int").alias("times"))
+
+
+def _repeated(pairs: DataFrame) -> DataFrame:
+    """Each row `times` over. Rows are dealt out first, or one task would make all pairs of an exercise."""
+    dealt = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "file_id", "row_pos")
+    return dealt.withColumn("times", F.explode_outer(F.array_repeat(F.lit(1), "times"))).drop("times")
