@@ -8,15 +8,16 @@ from functools import partial
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glovework.operators.reshape import melt
 from glovework.runtime import materialize, run_independently
 
 # Limit on a class's log odds against the first, so that no prediction is ever certain or impossible.
 _SCORE_LIMIT = 16.0
+_HASHED_FEATURES = 1 << 14
 
 
 def fit_classifier(training: DataFrame, features: Sequence[Column], classes: int, penalty: float) -> list[Column]:
@@ -27,8 +28,7 @@ def fit_classifier(training: DataFrame, features: Sequence[Column], classes: int
     """
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     training = materialize(training.select(vector.alias("features"), "label", "weight"))
-    weights = [F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("weight")))) for label in range(classes)]
-    seen = training.agg(*weights).first()
+    seen = _class_weights(training, classes)
     if not all(seen):
         return [F.lit((weight + 1) / (sum(seen) + classes)) for weight in seen]
 
@@ -40,18 +40,24 @@ def fit_classifier(training: DataFrame, features: Sequence[Column], classes: int
         sum((slope * feature for slope, feature in zip(slopes, features)), F.lit(intercept))
         for intercept, *slopes in (parameters[1:] - parameters[0]).tolist()
     ]
-    odds = [F.exp(F.least(F.greatest(score, F.lit(-_SCORE_LIMIT)), F.lit(_SCORE_LIMIT))) for score in scores]
+    odds = [_odds(score) for score in scores]
     return [share / sum(odds, F.lit(1.0)) for share in (F.lit(1.0), *odds)]
 
 
-def common_value_indicators(training: DataFrame, columns: Sequence[str], limit: int) -> list[Column]:
-    """A 0/1 feature for each of the `limit` commonest values, by `weight`, in the text `columns`.
+def with_chance(frame: DataFrame, name: str, training: DataFrame, features: Sequence[str], penalty: float) -> DataFrame:
+    """Add `name`, the chance of label 1 under a logistic regression on the number and text columns `features`.
 
-    Rare, unseen and null values have no feature of their own and share the baseline.
+    Each text value is hashed to a feature of its own, so none is left out however many there are. Unseen and null
+    values share the baseline. `training` is as for `fit_classifier`, with two classes.
     """
-    values = melt(training, ["weight"], columns, "column", "value").groupBy("column", "value")
-    ranked = values.agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "column", "value")
-    return [F.col(row.column).eqNullSafe(row.value).cast("int") for row in ranked.take(limit)]
+    seen = _class_weights(training, 2)
+    if not all(seen):
+        return frame.withColumn(name, F.lit((seen[1] + 1) / (sum(seen) + 2)))
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4)
+    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(frame))
+    odds = _odds(vector_to_array(F.col("rawPrediction"))[1])
+    return scored.select(*frame.columns, (odds / (1 + odds)).alias(name))
 
 
 def standardized_clusters(frame: DataFrame, columns: Sequence[str], count: int, starts: int = 3) -> DataFrame:
@@ -69,3 +75,12 @@ def standardized_clusters(frame: DataFrame, columns: Sequence[str], count: int,
     }
     models = run_independently(frame.sparkSession, searches).values()
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+
+def _class_weights(training: DataFrame, classes: int) -> Sequence[float]:
+    weights = [F.zeroifnull(F.sum(F.when(F.col("label") == label, F.col("weight")))) for label in range(classes)]
+    return training.agg(*weights).first()
+
+
+def _odds(score: Column) -> Column:
+    return F.exp(F.least(F.greatest(score, F.lit(-_SCORE_LIMIT)), F.lit(_SCORE_LIMIT)))

@@ -43,9 +43,9 @@ def solve_networks(
     edges = stage(edges)
     oversized = edges.groupBy(*keys).count().where(F.col("count") > task_edges)
     if oversized.isEmpty():
-        return _solve_in_tasks(edges, keys, solver, options)
+        return solve_in_tasks(edges, keys, solver.fields, solver.in_task, **options)
     oversized = stage(oversized)
-    small = _solve_in_tasks(absent_from(edges, oversized, keys), keys, solver, options)
+    small = solve_in_tasks(absent_from(edges, oversized, keys), keys, solver.fields, solver.in_task, **options)
     return small.unionByName(_solve_by_joins(present_in(edges, oversized, keys), keys, solver, options))
 
 
@@ -61,8 +61,11 @@ def page_rank(
     return solve_networks(weighted, keys, solver, task_edges, passes=passes, damping=damping)
 
 
-def _solve_in_tasks(edges: DataFrame, keys: Sequence[str], solver: Solver, options: dict) -> DataFrame:
-    in_task = shipped(solver.in_task, **options)
+def solve_in_tasks(
+    edges: DataFrame, keys: Sequence[str], fields: str, calculate: Callable[..., Arrays], **options: object
+) -> DataFrame:
+    """Give each network whole to a solver's `in_task` form. The caller must know that each fits."""
+    in_task = shipped(calculate, **options)
 
     def solve(key: tuple[pa.Scalar, ...], network: pa.Table) -> pa.Table:
         # Sorted, so that sums are rounded alike in whatever order the shuffle delivers the edges.
@@ -76,7 +79,7 @@ def _solve_in_tasks(edges: DataFrame, keys: Sequence[str], solver: Solver, optio
         return pa.table({**identity, "node": nodes, **solved})
 
     node_columns = edges.select(*keys, F.col("source").alias("node")).schema.toNullable().toDDL()
-    return edges.groupBy(*keys).applyInArrow(solve, f"{node_columns}, {solver.fields}")
+    return edges.groupBy(*keys).applyInArrow(solve, f"{node_columns}, {fields}")
 
 
 def _solve_by_joins(edges: DataFrame, keys: Sequence[str], solver: Solver, options: dict) -> DataFrame:

@@ -12,7 +12,7 @@ from glovework.functions.football import is_penalty
 from glovework.functions.numbers import read_integer, read_number
 from glovework.functions.text import is_filled
 from glovework.operators.joins import join_summary
-from glovework.operators.learning import common_value_indicators, fit_classifier, standardized_clusters
+from glovework.operators.learning import fit_classifier, standardized_clusters, with_chance
 from glovework.plans.football.details import latest_fetch, latest_shots, player_id
 from glovework.plans.football.results import appearances
 from glovework.plans.football.shooting import is_goal
@@ -26,9 +26,6 @@ STYLE_MEASURES = (
     "actions_outside_penaltyarea",
 )
 
-# Beyond this many yards, distance makes no further difference to a shot's chance.
-_FAR = 60
-_LABEL_FEATURES = 40
 # A team's averages are taken as if it had also played this many even matches, which tames short histories.
 _PRIOR_MATCHES = 6
 
@@ -56,11 +53,12 @@ def goal_probabilities(shot_rows: DataFrame, cutoff: datetime) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     in_play = F.isnotnull("distance") & ~F.col("is_penalty")
-    yards = F.when(in_play, F.least(F.greatest("distance", F.lit(0)), F.lit(_FAR))).otherwise(0)
-    features = [yards, F.log1p(yards), in_play.cast("int"), F.col("is_penalty").cast("int")]
-    features += common_value_indicators(training, labels, _LABEL_FEATURES)
-    _, goal = fit_classifier(training, features, classes=2, penalty=0.004)
-    return shots.where("NOT is_training").select("match_id", "row_pos", "is_goal", goal.alias("goal_probability"))
+    # On a logarithmic scale, even an absurd distance stays near the others.
+    remoteness = F.log1p(F.when(in_play, F.greatest("distance", F.lit(0))).otherwise(0))
+    derived = {"remoteness": remoteness, "remoteness_squared": remoteness**2, "in_play": in_play.cast("int")}
+    later, features = shots.where("NOT is_training").withColumns(derived), [*derived, "is_penalty", *labels]
+    scored = with_chance(later, "goal_probability", training.withColumns(derived), features, penalty=0.002)
+    return scored.select("match_id", "row_pos", "is_goal", "goal_probability")
 
 
 def form_before_each_day(results: DataFrame) -> DataFrame:

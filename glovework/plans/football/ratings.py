@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from glovework.operators.components import connected_components
 from glovework.operators.joins import join_summary
-from glovework.operators.networks import TASK_EDGES, Arrays, Solver, solve_networks
+from glovework.operators.networks import TASK_EDGES, Arrays, Solver, solve_in_tasks, solve_networks
 from glovework.operators.reshape import mirror_sides
 from glovework.plans.football.results import SEASON, appearances
 from glovework.runtime import stage
 
 Values = TypeVar("Values", np.ndarray, Column)
 
+_ELO = "matches bigint, rating double"
+
 
 @dataclass(frozen=True)
 class EloRules:
@@ -46,7 +49,7 @@ def elo_ratings(results: DataFrame, rules: EloRules = DEFAULT_ELO, task_edges: i
         .groupBy("competition", F.unix_date("date").alias("day"), "source", "target")
         .agg(F.count("*").alias("matches"), F.sum(home_share).alias("earned"))
     )
-    solver = Solver("matches bigint, rating double", _elo_in_task, _elo_by_joins)
+    solver = Solver(_ELO, _elo_in_task, partial(_elo_in_steps, task_edges=task_edges))
     rated = solve_networks(pairings, ["competition"], solver, task_edges, rules=rules)
     return rated.withColumnRenamed("node", "team_id")
 
@@ -73,10 +76,13 @@ def link_groups(extracts: DataFrame) -> DataFrame:
 
 
 def _elo_in_task(pairings: Arrays, teams: int, rules: EloRules) -> Arrays:
+    """Play through the days, from the ratings that the pairings bring along, if any."""
     by_day = np.argsort(pairings["day"], kind="stable")
     day_starts = np.flatnonzero(np.diff(pairings["day"][by_day])) + 1
     columns = [pairings[name][by_day] for name in ("source", "target", "matches", "earned")]
-    ratings, played = np.full(teams, float(rules.start)), np.zeros(teams, "int64")
+    ratings, played = np.empty(teams), np.zeros(teams, "int64")
+    for end in ("source", "target"):
+        ratings[pairings[end]] = pairings.get(f"{end}_rating", rules.start)
     for home, away, matches, earned in zip(*[np.split(column, day_starts) for column in columns]):
         gain = rules.home_gain(ratings[home], ratings[away], matches, earned)
         for side, change in ((home, gain), (away, -gain)):
@@ -85,26 +91,35 @@ def _elo_in_task(pairings: Arrays, teams: int, rules: EloRules) -> Arrays:
     return {"matches": played, "rating": ratings}
 
 
-def _elo_by_joins(pairings: DataFrame, teams: DataFrame, rules: EloRules) -> DataFrame:
-    """Advance every competition by one of its match days per step, reading only that day's pairings."""
-    numbered = F.row_number().over(Window.partitionBy("competition").orderBy("day"))
-    match_days = stage(pairings.select("competition", "day").distinct().withColumn("match_day", numbered))
-    schedule = stage(pairings.join(match_days, ["competition", "day"]), partition_by="match_day")
+def _elo_in_steps(pairings: DataFrame, teams: DataFrame, rules: EloRules, task_edges: int) -> DataFrame:
+    """Advance every competition, per step, by as many days as a task holds, or by one day that is more than that.
+
+    The steps therefore follow the number of pairings, not of days. A crowded day is rated by joins alone.
+    """
+    days = pairings.groupBy("competition", "day").count().withColumn("is_crowded", F.col("count") > task_edges)
+    competition = Window.partitionBy("competition")
+    stretch = F.floor((F.sum("count").over(competition.orderBy("day")) - F.col("count")) / max(task_edges, 1))
+    number = F.dense_rank().over(competition.orderBy("stretch", "is_crowded"))
+    steps = stage(days.withColumn("stretch", stretch).select("competition", "day", "is_crowded", number.alias("step")))
+    schedule = stage(pairings.join(steps, ["competition", "day"]), partition_by="step")
     gain = rules.home_gain(*map(F.col, ("source_rating", "target_rating", "matches", "earned")))
-    sides = {"id": ("source", "target"), "rating": ("gain", "loss")}
+    sides = {"node": ("source", "target"), "change": ("gain", "loss")}
 
-    ratings = teams.withColumn("rating", F.lit(float(rules.start)))
-    for match_day in range(1, match_days.agg(F.max("match_day")).first()[0] + 1):
-        games = schedule.where(F.col("match_day") == match_day)
+    ratings = teams.select(F.col("id").alias("node"), F.lit(float(rules.start)).alias("before"))
+    for step in range(1, steps.agg(F.max("step")).first()[0] + 1):
+        games = schedule.where(F.col("step") == step)
         for end in ("source", "target"):
-            games = games.join(ratings.select("id", "rating").toDF(end, f"{end}_rating"), end)
-        changes = mirror_sides(games.withColumns({"gain": gain, "loss": -gain}), ["matches"], sides)
+            games = games.join(ratings.select("node", "before").toDF(end, f"{end}_rating"), end)
+        played_through = solve_in_tasks(games.where("NOT is_crowded"), ["competition"], _ELO, _elo_in_task, rules=rules)
+        changes = mirror_sides(games.where("is_crowded").withColumns({"gain": gain, "loss": -gain}), ["matches"], sides)
+        after = F.coalesce(F.max("rating"), F.max("before")) + F.zeroifnull(F.sum("change"))
         ratings = stage(
-            ratings.unionByName(changes, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.sum("matches").alias("matches"), F.sum("rating").alias("rating"))
+            ratings.unionByName(played_through, allowMissingColumns=True)
+            .unionByName(changes, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.sum("matches").alias("matches"), after.alias("before"))
         )
-    return ratings
+    return ratings.toDF("id", "matches", "rating")
 
 
 def _strength_in_task(meetings: Arrays, teams: int, passes: int) -> Arrays:

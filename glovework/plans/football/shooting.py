@@ -12,7 +12,6 @@ from glovework.operators.ordered import cumulative_share, first_per_group
 from glovework.operators.sketches import estimate_quantiles
 from glovework.plans.football.details import latest_shots, latest_shots_of, player_id, shooting_team
 from glovework.plans.football.results import SEASON
-from glovework.runtime import stage
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
 _SKETCH_BITS = 14

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,8 @@ MEASURES = ("height", "weight", "sitting_height", "arm_span", "body_fat")
 DAYS_PER_YEAR = 365.25
 
 _ATHLETE = ("academy_id", "athlete_id")
-# The growth curve has one point per half year of age up to this age.
-_ADULT_AGE = 25
-# Each point is pulled towards the overall rate with the weight of this many observed years.
+# The growth curve has a point per half year of age, pulled towards the neighbouring ages' rate with the weight of this
+# many observed years.
 _PRIOR_YEARS = 0.5
 
 
@@ -148,8 +148,8 @@ def growth(measurement_rows: DataFrame) -> DataFrame:
 def forecast_heights(measurement_rows: DataFrame, cutoff: date) -> DataFrame:
     """Predict each height measured from `cutoff` on as the previous height plus the growth usual at that age.
 
-    The growth curve is learnt from the steps that end before `cutoff`. Without a birthday, or at an age not seen
-    in training, the overall rate applies.
+    The growth curve is learnt from the steps that end before `cutoff`. An age not seen in training takes the rate
+    of the nearest one that was. Without a birthday, the overall rate applies.
     """
     days = F.datediff("measured", "previous_measured")
     mid_age = (F.datediff("measured", "born") - days / 2) / DAYS_PER_YEAR
@@ -157,10 +157,11 @@ def forecast_heights(measurement_rows: DataFrame, cutoff: date) -> DataFrame:
         height_steps(measurement_rows)
         .where(F.isnotnull("previous_height"))
         .withColumn("years", days / DAYS_PER_YEAR)
-        .withColumn("half_years", F.when(mid_age.between(0, _ADULT_AGE), F.floor(2 * mid_age).cast("int")))
+        .withColumn("half_years", F.when(mid_age >= 0, F.floor(2 * mid_age).cast("int")))
     )
     overall, by_age = _growth_curve(steps.where(F.col("measured") < cutoff))
-    rate = F.coalesce(F.get(F.lit(by_age), "half_years"), F.lit(overall))
+    on_curve = F.get(F.lit(by_age), F.least("half_years", F.lit(len(by_age) - 1)))
+    rate = F.when(F.isnull("half_years"), overall).otherwise(on_curve)
     predicted = (F.col("previous_height") + rate * F.col("years")).alias("predicted_height")
     later = steps.where(F.col("measured") >= cutoff)
     return later.select(*_ATHLETE, "measured", "height", "previous_height", predicted)
@@ -170,10 +171,16 @@ def _id_headers() -> Column:
     return F.transform(F.slice("header", 1, len(ID_COLUMNS)), lambda label: F.lower(label))
 
 
-def _growth_curve(steps: DataFrame) -> tuple[float, list[float]]:
-    """Centimetres per year, overall and for each half year of age. Nobody is predicted to shrink."""
+def _growth_curve(steps: DataFrame) -> tuple[float, np.ndarray]:
+    """Centimetres per year, overall and for each half year of age up to the oldest. Nobody is predicted to shrink."""
     grown = F.sum(F.col("height") - F.col("previous_height"))
     points = steps.groupBy("half_years").agg(grown.alias("grown"), F.sum("years").alias("years")).collect()
     overall = max(sum(point.grown for point in points) / sum(point.years for point in points), 0.0) if points else 0.0
-    rates = {p.half_years: max((p.grown + _PRIOR_YEARS * overall) / (p.years + _PRIOR_YEARS), 0.0) for p in points}
-    return overall, [rates.get(half_years, overall) for half_years in range(2 * _ADULT_AGE + 1)]
+    aged = sorted(point for point in points if point.half_years is not None)
+    if not aged:
+        return overall, np.array([overall])
+    ages, centimetres, years = map(np.array, zip(*aged))
+    nearby = [np.convolve(np.bincount(ages, part), [1, 1, 1])[ages + 1] for part in (centimetres, years)]
+    rates = (centimetres + _PRIOR_YEARS * np.divide(*nearby)) / (years + _PRIOR_YEARS)
+    nearest = np.searchsorted((ages[1:] + ages[:-1]) / 2, np.arange(ages[-1] + 1))
+    return overall, rates.clip(min=0)[nearest]

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from glovework.functions.dates import local_time, read_date
 from glovework.plans.football import models, ratings, results, shooting, sql
 from glovework.plans.football import queries as football
 from glovework.plans.youth import measurements
 from glovework.plans.youth import queries as youth
+from glovework.runtime import stage
 from glovework.sources.tables import read_table
 from tests.plain.values import dated_results, day, latest_fetches, latest_shots, link_id, number
 from tests.support import assert_matches_sql, assert_same_rows, frame, read_input, records, rows
@@ -61,10 +63,21 @@ def test_elo_matches_a_plain_loop(spark, any_data_dir):
     assert_same_rows(football.team_elo_ratings(spark, any_data_dir), expected)
 
 
-def test_elo_by_joins_for_oversized_competitions(spark, awkward_data_dir):
+@pytest.mark.parametrize("task_edges", [2, 10])
+def test_elo_by_joins_for_oversized_competitions(spark, awkward_data_dir, task_edges):
     played = results.match_results(read_table(spark, awkward_data_dir, "fixture_extracts"))
     expected = plain_elo(read_input(awkward_data_dir, "fixture_extracts"))
-    assert_same_rows(ratings.elo_ratings(played, task_edges=10), expected)
+    assert_same_rows(ratings.elo_ratings(played, task_edges=task_edges), expected)
+
+
+def test_elo_takes_a_step_per_full_task_and_not_per_day(spark, monkeypatch):
+    schema = "competition string, date date, home_id string, away_id string, home_goals int, away_goals int"
+    matches = [("L", date.fromordinal(738_000 + n), f"t{n % 7}", f"t{n % 5 + 7}", n % 3, n % 2) for n in range(200)]
+    played, staged = frame(spark, schema, matches), []
+    in_one_task = rows(ratings.elo_ratings(played))
+    monkeypatch.setattr(ratings, "stage", lambda *args, **options: staged.append(1) or stage(*args, **options))
+    assert_same_rows(ratings.elo_ratings(played, task_edges=80), in_one_task)
+    assert len(staged) == 2 + 3
 
 
 def test_strength_by_joins_for_oversized_seasons(spark, awkward_data_dir):
@@ -129,6 +142,25 @@ def test_goal_model_scores_every_later_shot(spark, awkward_data_dir, cutoff):
     assert all(0 < chance < 1 for (chance,) in rows(scored, "goal_probability"))
 
 
+def test_goal_model_sees_no_later_outcome(spark, small_data_dir):
+    shots = read_table(spark, small_data_dir, "shot_rows")
+    is_scored = (F.col("fetched_at") >= local_time(CUTOFF)) & (F.col("outcome") != "")
+    tampered = shots.withColumn("outcome", F.when(is_scored, "Goal").otherwise(F.col("outcome")))
+    honest, peeking = (models.goal_probabilities(given, CUTOFF).drop("is_goal") for given in (shots, tampered))
+    assert_same_rows(peeking, rows(honest))
+
+
+def test_goal_model_learns_from_any_number_of_notes(spark):
+    def shots(fetched_at, times):
+        taken = {"match_id": str(fetched_at), "fetched_at": fetched_at, "player": {"text": "Ada"}}
+        kinds = [{"notes": f"kind {n}", "outcome": "Goal" if n % 2 else "Saved"} for n in range(100)]
+        return [taken | kind for kind in kinds * times]
+
+    given = frame(spark, "shot_rows", shots(datetime(2023, 1, 1), 9) + shots(CUTOFF, 1))
+    scored = models.goal_probabilities(given, CUTOFF)
+    assert scored.where("abs(goal_probability - int(is_goal)) < 0.2").count() >= 96
+
+
 def test_outcome_model_beats_the_training_shares(spark, large_data_dir):
     matches = dated_results(read_input(large_data_dir, "fixture_extracts"))
     seen = Counter(outcome(match) for match in matches if match["date"] < CUTOFF.date())
@@ -192,3 +224,27 @@ def test_height_forecast_covers_every_later_step(spark, awkward_data_dir, cutoff
     key = ("academy_id", "athlete_id", "measured", "height")
     assert rows(forecast, *key) == rows(later, *key)
     assert all(0 < predicted < math.inf for (predicted,) in rows(forecast, "predicted_height"))
+
+
+def test_height_forecast_sees_no_later_height(spark, small_data_dir):
+    given, cutoff = read_table(spark, small_data_dir, "measurement_rows"), date(2024, 7, 1)
+    tampered = given.withColumn("height", F.when(read_date("measured") >= cutoff, "250").otherwise(F.col("height")))
+    grown = F.round(F.col("predicted_height") - F.col("previous_height"), 6)
+    honest, peeking = (
+        set(rows(measurements.forecast_heights(table, cutoff), "athlete_id", "measured", "previous_height", grown))
+        for table in (given, tampered)
+    )
+    comparable = {row[:3] for row in honest} & {row[:3] for row in peeking}
+    assert comparable and comparable == {row[:3] for row in honest & peeking}
+
+
+def test_an_adult_is_not_forecast_to_grow_like_a_child(spark):
+    def athlete(number, birthday, **heights):
+        person = {"academy_id": 1, "athlete_id": number, "workbook_id": 1, "row_pos": 1, "birthday": birthday}
+        return [person | {"measured": f"{year[1:]}-01-01", "height": str(height)} for year, height in heights.items()]
+
+    training = athlete(1, "2010-01-01", y2022=150, y2023=158) + athlete(2, "2005-01-01", y2022=185, y2023=185)
+    birthdays = {3: "1994-01-01", 4: "2005-01-01", 5: "unknown"}
+    later = [row for number, born in birthdays.items() for row in athlete(number, born, y2024=190, y2025=190)]
+    forecast = measurements.forecast_heights(frame(spark, "measurement_rows", training + later), date(2024, 7, 1))
+    assert rows(forecast, "athlete_id", F.round("predicted_height")) == [(3, 190), (4, 190), (5, 194)]
