@@ -11,7 +11,6 @@ from glovework.functions.dates import file_date
 from glovework.functions.numbers import clock_minutes, read_integer
 from glovework.operators.validation import Checked, split_by_reason
 from glovework.operators.versions import last_version, rows_of
-from glovework.runtime import stage
 
 # What the player column holds in repeated header rows and in the summary row.
 NOT_GOALIES = ("Player", "League Average")
@@ -64,7 +63,7 @@ def dated_uploads(goalie_rows: DataFrame) -> Checked:
 
     Which uploads count is decided on this short list, so names are not parsed again for every row.
     """
-    uploads = stage(goalie_rows.select(*UPLOAD).distinct().withColumn("created_date", file_date("file_name")))
+    uploads = goalie_rows.select(*UPLOAD).distinct().withColumn("created_date", file_date("file_name"))
     return split_by_reason(uploads, UPLOAD, F.when(F.isnull("created_date"), "no date in file name"))
 
 

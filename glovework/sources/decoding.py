@@ -7,7 +7,7 @@ size, which keeps a huge file from becoming one huge Spark row and lets other ta
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, islice
+from itertools import accumulate, count, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,8 @@ def decode_column(
 ) -> DataFrame:
     """Replace the `payload` column with `fields`, in one row per dict that `decode(value, **options)` gives.
 
-    Rows stay in their partitions, other columns pass through, and fields left out of a dict are null.
+    Rows stay in their partitions, other columns pass through, and fields left out of a dict are null. The value of
+    an array field may be an Arrow array, which is passed on as it is.
     """
     read = shipped(decode, **options)
     kept = frame.drop(payload).schema
@@ -57,8 +58,8 @@ def decode_column(
             pieces = ((row, piece) for row, value in enumerate(batch[payload]) for piece in read(value.as_py()))
             while some := list(islice(pieces, _PIECES_PER_BATCH)):
                 passed = batch.select(kept.names).take([row for row, _ in some])
-                values = pa.array([piece for _, piece in some], arrow_type)
-                yield pa.RecordBatch.from_arrays(passed.columns + values.flatten(), kept.names + decoded.names)
+                values = [_as_column([piece.get(field.name) for _, piece in some], field.type) for field in arrow_type]
+                yield pa.RecordBatch.from_arrays(passed.columns + values, kept.names + decoded.names)
 
     return frame.mapInArrow(run, StructType(kept.fields + decoded.fields))
 
@@ -85,3 +86,12 @@ def settle(pieces: DataFrame) -> DataFrame:
     if later.isEmpty():
         return pieces
     return pieces.where(is_first_piece()).union(later.repartition("file_id", "first_row"))
+
+
+def _as_column(values: list, kind: pa.DataType) -> pa.Array:
+    if not any(isinstance(value, pa.Array) for value in values):
+        return pa.array(values, kind)
+    arrays = [pa.array(value or [], kind.value_type) for value in values]
+    offsets = list(accumulate(map(len, arrays), initial=0))
+    is_null = pa.array([value is None for value in values])
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(arrays), kind, mask=is_null)

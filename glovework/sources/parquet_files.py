@@ -1,7 +1,7 @@
 """Parquet files whose column names and types differ from one file to the next.
 
 Spark's schema merging fails when one file stores a column as text and another as a number, so each file is
-read with its own schema and its values are handed over as text.
+read with its own schema and its values are handed over as text. Arrow converts them a column at a time.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -28,18 +30,27 @@ def parse_parquet(files: DataFrame, *, rows: bool = True) -> DataFrame:
 
 
 def _read_file(content: bytes | None, with_rows: bool) -> Iterator[dict]:
+    """Check the whole file first, so that a damaged one gives no rows. Only one piece is decoded at a time."""
     try:
-        table = pq.ParquetFile(pa.BufferReader(content or b"")).read(use_threads=False)
-        table.validate(full=True)
+        file = pq.ParquetFile(pa.BufferReader(content or b""))
+        for batch in file.iter_batches(PIECE_ROWS, use_threads=False):
+            batch.validate(full=True)
     except (pa.ArrowException, OSError):
-        return in_pieces(problem="not readable Parquet")
-    rows = (
-        [_as_text(value) for value in row]
-        for batch in table.to_batches(PIECE_ROWS)
-        for row in zip(*[column.to_pylist() for column in batch.columns])
-    )
-    types = [_type_family(stored) for stored in table.schema.types]
-    return in_pieces(rows if with_rows else (), header=table.schema.names, stored_types=types)
+        yield from in_pieces(problem="not readable Parquet")
+        return
+    schema, first_row = file.schema_arrow, 0
+    described = {"header": schema.names, "stored_types": [_type_family(stored) for stored in schema.types]}
+    for batch in file.iter_batches(PIECE_ROWS, use_threads=False) if with_rows and schema.names else ():
+        yield {**described, "first_row": first_row, "rows": _text_rows(batch)}
+        first_row += len(batch)
+    if not first_row:
+        yield from in_pieces(**described)
+
+
+def _text_rows(batch: pa.RecordBatch) -> pa.Array:
+    by_column = pa.concat_arrays([_as_text(column) for column in batch.columns])
+    by_row = by_column.take(np.arange(len(by_column)).reshape(batch.num_columns, -1).T.ravel())
+    return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * batch.num_columns, by_row)
 
 
 def _type_family(stored: pa.DataType) -> str:
@@ -52,8 +63,21 @@ def _type_family(stored: pa.DataType) -> str:
     return "float" if pa.types.is_floating(stored) else "other"
 
 
-def _as_text(value: object) -> str | None:
-    if isinstance(value, float):
-        number = Decimal(repr(value))
-        return format(number.normalize(), "f") if number.is_finite() else None
-    return None if value is None else str(value)
+def _as_text(values: pa.Array) -> pa.Array:
+    if pa.types.is_boolean(values.type):
+        return pc.if_else(values, "True", "False")
+    if pa.types.is_floating(values.type):
+        return _without_exponents(values.cast(pa.float64()))
+    try:
+        return values.cast(pa.string())
+    except pa.ArrowException:
+        # Arrow has no text form for nested values and raw bytes.
+        return pa.array([None if value is None else str(value) for value in values.to_pylist()], pa.string())
+
+
+def _without_exponents(numbers: pa.Array) -> pa.Array:
+    """Finite numbers in plain digits. Only the very small and very large ones need rewriting."""
+    texts = pc.if_else(pc.is_finite(numbers), numbers, None).cast(pa.string())
+    has_exponent = pc.match_substring(texts, "e").fill_null(False)
+    plain = [format(Decimal(text), "f") for text in texts.filter(has_exponent).to_pylist()]
+    return pc.replace_with_mask(texts, has_exponent, pa.array(plain)) if plain else texts
