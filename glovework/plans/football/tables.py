@@ -27,6 +27,7 @@ SCORES = TableSpec(
     score_opp int, xg double, xg_opp double, notes string, inserted_timestamp timestamp_ntz, venue string""",
     key=("match_id",),
     required=("match_id",),
+    bucket_by="competition",
 )
 
 _KEEPER_NUMBER_COLUMNS = ", ".join(f"{name.removesuffix('_text')} {kind}" for name, kind in KEEPER_NUMBERS.items())

@@ -3,23 +3,33 @@
 A load has two steps. It is prepared by writing files to new folders, which nobody sees, and published by pointing
 the table's partitions at them. Each batch has partitions of its own (`load_id`), so readers never see half of one.
 Tables are external and no file is ever overwritten or deleted, so a running query keeps the files it started with.
+
+A `load_id` starts with the numbers of the first and last batch that it holds. Whenever the newest few are alike in
+that, they are merged into one, so their number grows only with the logarithm of the batches.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glovework.operators.joins import absent_from, join_summary
 from glovework.operators.reshape import quoted
+from glovework.operators.versions import last_row
 from glovework.runtime import run_independently, unique_name
 
-LOAD_ID = "load_id"
+LOAD_ID, BUCKET = "load_id", "load_bucket"
+# So many loads are merged at once.
+MERGED_LOADS = 8
+# Column comments that tell readers without the declaration which rows of a table with versions are current.
+_KEY, _VERSION = "key of versions", "version order"
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +39,9 @@ class TableSpec:
     """A table's declaration.
 
     `key` is the unit that is loaded together, such as a match, and need not be unique. A null in a `required`
-    column fails the write. `partition_by` names a date column to store the table by.
+    column fails the write. `partition_by` names a date column to store the table by. `bucket_by` names a column whose
+    hash spreads the rows over `buckets`, so that replacing one of its values rewrites only that bucket. A table with
+    `version` columns is only appended to, and the row that is last in them stands for its key.
     """
 
     name: str
@@ -37,6 +49,9 @@ class TableSpec:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 16
+    version: tuple[str, ...] = ()
 
     def schema(self) -> StructType:
         """The declared columns."""
@@ -57,6 +72,26 @@ class PreparedLoad:
     superseded: Collection[str] = ()
 
 
+class _Load(NamedTuple):
+    """The batches from `first` to `last`, under one `load_id`."""
+
+    first: int
+    last: int
+    id: str
+
+    @classmethod
+    def of(cls, partition: str) -> _Load:
+        load_id, first, last = re.match(rf"{LOAD_ID}=((?:(\d+)_to_(\d+)_)?[^/]*)", partition).groups("0")
+        return cls(int(first), int(last), load_id)
+
+    @property
+    def batches(self) -> int:
+        return self.last - self.first + 1
+
+    def absorbs(self, other: _Load) -> bool:
+        return self.first <= other.first and other.last <= self.last and self.batches > other.batches
+
+
 class Table:
     """A declared table with its files below `folder`, created if it is missing. Batches are matched to it by name."""
 
@@ -66,16 +101,22 @@ class Table:
         self.name = quoted(database, spec.name)
         self.folder = folder
         self._dates = [spec.partition_by] if spec.partition_by else []
-        self._partitioning = [LOAD_ID, *self._dates]
+        self._layout = [*self._dates, BUCKET] if spec.bucket_by else self._dates
+        self._partitioning = [LOAD_ID, *self._layout]
+        own_columns = f"{LOAD_ID} string, {BUCKET} int" if spec.bucket_by else f"{LOAD_ID} string"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}, {LOAD_ID} string) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_commented_columns(spec)}, {own_columns}) USING parquet "
             f"PARTITIONED BY ({', '.join(self._partitioning)}) LOCATION ?",
             [folder],
         )
 
     def read(self) -> DataFrame:
-        """Scan the stored rows."""
-        return self._scan().drop(LOAD_ID)
+        """Scan the stored rows; of a table with versions, the current ones."""
+        return _current(self._scan())
+
+    def read_versions(self) -> DataFrame:
+        """Scan all stored rows, superseded versions included. Unlike `read`, this never shuffles."""
+        return self._scan().drop(LOAD_ID, BUCKET)
 
     def is_empty(self) -> bool:
         """Tell from the catalog alone whether the table has no rows."""
@@ -106,24 +147,22 @@ class Table:
 
     def upsert(self, batch: DataFrame) -> int:
         """Replace the stored rows of the batch's keys. The batch is read again, so stage a costly one."""
-        return self.replace_where(batch.select(*self.spec.key), batch)
+        return self.append(batch) if self.spec.version else self.replace_where(batch.select(*self.spec.key), batch)
 
     def prepare_append(self, batch: DataFrame) -> PreparedLoad:
         """Write the files for `append` without publishing them."""
-        load = f"{LOAD_ID}={unique_name('batch')}"
-        rows = self._conform(batch)
-        self._write(rows, load, self._dates)
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{load}")
-        sizes = {
-            "/".join([load, *(f"{name}={date}" for name, date in zip(self._dates, dates))]): size
-            for *dates, size in written.groupBy(self._dates).count().collect()
-            if size
-        }
-        return PreparedLoad(self, sum(sizes.values()), {partition: f"{self.folder}/{partition}" for partition in sizes})
+        number = max((load.last for load in self._loads()), default=0) + 1
+        return self._prepare_load(self._conform(batch), number, number)
 
     def prepare_replace_all(self, batch: DataFrame) -> PreparedLoad:
-        """Write the files for `replace_all` without publishing them."""
-        return replace(self.prepare_append(batch), superseded=self._partitions())
+        """Write the files for `replace_all` without publishing them.
+
+        A table that is only ever refreshed has one partition, so a single step points it at the new files.
+        """
+        load, old = self.prepare_append(batch), self._partitions()
+        if len(old) == len(load.added) == 1 and not self._layout:
+            return replace(load, added={}, rewritten=dict(zip(old, load.added.values())))
+        return replace(load, superseded=old)
 
     def prepare_replace_where(self, scope: DataFrame, batch: DataFrame) -> PreparedLoad:
         """Write the files for `replace_where` without publishing them."""
@@ -138,6 +177,12 @@ class Table:
 
         New rows appear before old ones go, so a stop in between loses nothing, and repeating the load tidies up.
         """
+        self._show(load)
+        log.info("Wrote %d rows to %s", load.rows, self.name)
+        self._merge_loads()
+        return load.rows
+
+    def _show(self, load: PreparedLoad) -> None:
         if load.added:
             folders = {f"folder_{number}": folder for number, folder in enumerate(load.added.values())}
             clauses = [f"{_partition_clause(added)} LOCATION :{marker}" for added, marker in zip(load.added, folders)]
@@ -145,8 +190,38 @@ class Table:
         for partition, folder in load.rewritten.items():
             self.spark.sql(f"ALTER TABLE {self.name} {_partition_clause(partition)} SET LOCATION ?", [folder])
         self._drop(load.superseded)
-        log.info("Wrote %d rows to %s", load.rows, self.name)
-        return load.rows
+
+    def _prepare_load(self, rows: DataFrame, first: int, last: int) -> PreparedLoad:
+        """Write rows under a new `load_id`. The write itself counts them and notes their partitions."""
+        load, seen = f"{LOAD_ID}={unique_name(f'{first}_to_{last}')}", Observation()
+        placed = rows.withColumn(BUCKET, self._bucket()) if self.spec.bucket_by else rows
+        partition = F.concat_ws("/", F.lit(load), *map(_assignment, self._layout))
+        counted = self._gathered(placed, self._layout).observe(
+            seen, F.count("*").alias("rows"), F.collect_set(partition).alias("partitions")
+        )
+        counted.write.parquet(f"{self.folder}/{load}", partitionBy=self._layout)
+        return PreparedLoad(self, seen.get["rows"], {name: f"{self.folder}/{name}" for name in seen.get["partitions"]})
+
+    def _merge_loads(self) -> None:
+        """Merge the newest loads while they are alike. Those left over from a merge that stopped halfway go first."""
+        while True:
+            loads = self._loads()
+            if absorbed := [load for load in loads if any(other.absorbs(load) for other in loads)]:
+                self._drop([partition for load in absorbed for partition in loads.pop(load)])
+            newest = sorted(loads)[-MERGED_LOADS:]
+            if len(newest) < MERGED_LOADS or newest[0].batches >= MERGED_LOADS * newest[-1].batches:
+                return
+            first, last = newest[0].first, newest[-1].last
+            if first == last:
+                return
+            rows = self._scan().where(F.col(LOAD_ID).isin([load.id for load in loads if load.first >= first]))
+            self._show(self._prepare_load(_current(rows), first, last))
+
+    def _loads(self) -> dict[_Load, list[str]]:
+        loads: dict[_Load, list[str]] = {}
+        for partition in self._partitions():
+            loads.setdefault(_Load.of(partition), []).append(partition)
+        return loads
 
     def _prepare_delete(self, scope: DataFrame) -> tuple[dict[str, str], list[str]]:
         """Rewrite the partitions that lie partly in `scope`, and list those that lie wholly in it."""
@@ -155,7 +230,8 @@ class Table:
         rewrite = unique_name("rewrite")
         if shared:
             stored = self._scan().where(self._partition_name().isin(shared))
-            self._write(absent_from(stored, scope, scope.columns), rewrite, self._partitioning)
+            staying = self._gathered(absent_from(stored, scope, scope.columns), self._partitioning)
+            staying.write.parquet(f"{self.folder}/{rewrite}", partitionBy=self._partitioning)
         folders = {partition: f"{self.folder}/{rewrite}/{partition}" for partition in shared}
         return folders, [partition for partition, whole in is_whole.items() if whole]
 
@@ -165,6 +241,9 @@ class Table:
         if self.spec.partition_by in scope.columns:
             (dates,) = scope.agg(F.collect_set(self.spec.partition_by)).first()
             stored = stored.where(F.col(self.spec.partition_by).isin(dates))
+        if self.spec.bucket_by in scope.columns:
+            (buckets,) = scope.agg(F.collect_set(self._bucket())).first()
+            stored = stored.where(F.col(BUCKET).isin(buckets))
         coverage = (
             join_summary(stored, scope.distinct().withColumn("_hit", F.lit(1)), scope.columns, "left")
             .groupBy(self._partitioning)
@@ -173,7 +252,7 @@ class Table:
         return dict(coverage.where("hits > 0").select(self._partition_name(), F.expr("hits = rows")).collect())
 
     def _conform(self, batch: DataFrame) -> DataFrame:
-        schema = self.spark.table(self.name).drop(LOAD_ID).schema
+        schema = self.spark.table(self.name).drop(LOAD_ID, BUCKET).schema
         unknown = [name for name in batch.columns if name not in schema.names]
         if unknown:
             raise ValueError(f"Table {self.name} has no column {', '.join(unknown)}.")
@@ -184,10 +263,12 @@ class Table:
         }
         return batch.withColumns(absent).withColumns(guarded).to(schema)
 
-    def _write(self, rows: DataFrame, subfolder: str, partition_by: list[str]) -> None:
-        # Gathering each date's rows avoids a file per task and date; a crowded date is split again.
-        gathered = rows.hint("rebalance", *partition_by) if self._dates else rows
-        gathered.write.parquet(f"{self.folder}/{subfolder}", partitionBy=partition_by)
+    def _gathered(self, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+        # Gathering each partition's rows avoids a file per task and partition; a crowded one is split again.
+        return rows.hint("rebalance", *partition_by) if self._layout else rows
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.spec.bucket_by).cast("string")), F.lit(self.spec.buckets))
 
     def _scan(self) -> DataFrame:
         # Only under a partition filter does Spark look up a catalog table's real size when it plans a join.
@@ -195,7 +276,7 @@ class Table:
 
     def _partition_name(self) -> Column:
         """A stored row's partition as the catalog lists it: `column=value`, joined by slashes."""
-        return F.format_string("/".join(f"{name}=%s" for name in self._partitioning), *map(_text, self._partitioning))
+        return F.concat_ws("/", *map(_assignment, self._partitioning))
 
     def _partitions(self) -> list[str]:
         return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
@@ -205,6 +286,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(_partition_clause, partitions))}")
 
 
+def read_stored(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a catalog table as `Table.read` would, without knowing its declaration."""
+    return _current(spark.table(name))
+
+
 def load_in_order(spark: SparkSession, preparations: Mapping[str, Callable[[], PreparedLoad]]) -> None:
     """Prepare loads of several tables side by side, then publish them in the order given.
 
@@ -214,10 +300,27 @@ def load_in_order(spark: SparkSession, preparations: Mapping[str, Callable[[], P
         load.table.publish(load)
 
 
+def _commented_columns(spec: TableSpec) -> str:
+    if not spec.version:
+        return spec.columns
+    schema = spec.schema()
+    roles = dict.fromkeys(spec.key, _KEY) | {name: f"{_VERSION} {place}" for place, name in enumerate(spec.version, 1)}
+    for name, role in roles.items():
+        schema[name].metadata["comment"] = role
+    return schema.toDDL()
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    rows = stored.drop(LOAD_ID, BUCKET)
+    roles = sorted((column.metadata.get("comment", ""), column.name) for column in rows.schema)
+    key, version = ([name for comment, name in roles if comment.startswith(role)] for role in (_KEY, _VERSION))
+    return last_row(rows, key, version).select(rows.columns) if version else rows
+
+
 def _partition_clause(partition: str) -> str:
     values = (part.split("=") for part in partition.split("/"))
     return "PARTITION (" + ", ".join(f"{name} = '{value}'" for name, value in values) + ")"
 
 
-def _text(name: str) -> Column:
-    return F.col(name).cast("string")
+def _assignment(name: str) -> Column:
+    return F.concat(F.lit(f"{name}="), F.col(name).cast("string"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from glovework.operators.reshape import quoted
 from glovework.operators.validation import FAULT_COLUMNS, Checked
 from glovework.runtime import run_independently, scratch_folder, unique_name
-from glovework.sinks.table import LOAD_ID, Table, TableSpec
+from glovework.sinks.table import Table, TableSpec, read_stored
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +36,18 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a declared table."""
+        self._finish_swap(spec.name)
         return Table(self.spark, self.database, spec, f"{self.location}/{spec.name}")
 
     def has(self, name: str) -> bool:
         """Tell whether a table exists."""
+        self._finish_swap(name)
         return self.spark.catalog.tableExists(quoted(self.database, name))
 
     def read(self, name: str) -> DataFrame:
         """Scan a table by its name."""
-        return self.spark.table(quoted(self.database, name)).drop(LOAD_ID)
+        self._finish_swap(name)
+        return read_stored(self.spark, quoted(self.database, name))
 
     def folders_in_use(self, name: str) -> list[str]:
         """The folders that hold a table's rows. Between loads, its files in any other folder are left over."""
@@ -79,7 +82,8 @@ class Warehouse:
         """Drop a table and create it anew from `rows`, whatever columns it had.
 
         The rows are first written under another name and to a folder of their own, so they may be derived from
-        the table itself, and a failure while computing them leaves it as it was.
+        the table itself, and a failure while computing them leaves it as it was. Once complete they become the
+        table's successor, and if the run stops after that, the next use of the table puts the successor in its place.
         """
         if only_if_missing and self.has(name):
             return
@@ -89,13 +93,22 @@ class Warehouse:
         except Exception:
             self.spark.sql(f"DROP TABLE {staged.name}")
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {quoted(self.database, name)}")
-        self.spark.sql(f"ALTER TABLE {staged.name} RENAME TO {quoted(self.database, name)}")
+        self._finish_swap(name)
+        self.spark.sql(f"ALTER TABLE {staged.name} RENAME TO {self._successor(name)}")
+        self._finish_swap(name)
 
     def retype_column(self, name: str, column: str, converted: Column) -> None:
         """Rewrite a table with `converted` in place of `column`, keeping its name and column order."""
         self.recreate(name, self.read(name).withColumn(column, converted))
 
+    def _successor(self, name: str) -> str:
+        return quoted(self.database, f"{name}__successor")
+
+    def _finish_swap(self, name: str) -> None:
+        if self.spark.catalog.tableExists(self._successor(name)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {quoted(self.database, name)}")
+            self.spark.sql(f"ALTER TABLE {self._successor(name)} RENAME TO {quoted(self.database, name)}")
+
     def _load(self, spec: TableSpec, batch: Checked, write: Callable[[Table, DataFrame], int]) -> int:
         steps = {
             spec.name: partial(write, self.table(spec), batch.rows),
