@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from glovework.operators.columns import clean_name, distinct_names
 from glovework.operators.reshape import explode_rows
-from glovework.operators.validation import Checked, Rule, find_faults, split_by_reason
+from glovework.operators.validation import Checked, Rule, all_faults, find_faults, split_by_reason
 from glovework.runtime import materialize
 from glovework.sources.decoding import settle
 from glovework.sources.delimited import header_record, parse_csv
 from glovework.sources.files import FILE_IDENTITY
 from glovework.sources.html import parse_tables
-from glovework.sources.workbooks import cell_date, cell_number, cell_text, parse_workbooks
+from glovework.sources.workbooks import cell_date, cell_number, cell_text, is_impossible_date, parse_workbooks
 
 
 def html_cells(pages: DataFrame) -> DataFrame:
@@ -73,10 +73,14 @@ def csv_cells(files: DataFrame) -> Checked:
 
 
 def sheet_cells(files: DataFrame) -> Checked:
-    """One typed row per value below the header of every `.xlsx` file's first sheet; damaged files are faults."""
+    """One typed row per value below the header of every `.xlsx` file's first sheet.
+
+    Damaged files are faults, and so are numbers with a date format that are no date, although they keep their row.
+    """
     parsed = _readable(parse_workbooks(_named_like(files, ".xlsx")))
     rows = parsed.rows.select("file_id", "header", "day_zero", F.inline("rows"))
-    cells = rows.withColumn("cell", F.explode("cells")).select(
+    cells = rows.withColumn("cell", F.explode("cells"))
+    typed = cells.select(
         "file_id",
         "row_pos",
         "cell.col_pos",
@@ -85,7 +89,8 @@ def sheet_cells(files: DataFrame) -> Checked:
         cell_number(F.col("cell")).alias("number_value"),
         cell_date(F.col("cell")).alias("date_value"),
     )
-    return parsed._replace(rows=cells)
+    impossible = Rule("impossible date", is_impossible_date(F.col("cell")), "cell.raw")
+    return Checked(typed, all_faults(parsed.faults, find_faults(cells, ["file_id", "row_pos"], [impossible])))
 
 
 def _named_like(files: DataFrame, suffix: str) -> DataFrame:

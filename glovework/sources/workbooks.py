@@ -23,8 +23,6 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
 _CELL = "struct<col_pos: int, kind: string, raw: string>"
-# The serial number of 31 December 9999, the last date a workbook can hold.
-_LAST_SERIAL = 2958465
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
@@ -42,19 +40,29 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
 
 def cell_text(cell: Column) -> Column:
     """The cell's value unless it is a number or date. Text that merely looks like one stays text."""
-    return F.when(cell["kind"] == "text", cell["raw"])
+    return F.when(_stored_number(cell).isNull(), cell["raw"])
 
 
 def cell_number(cell: Column) -> Column:
-    """The cell's value if it is a number without a date format."""
-    return F.when(cell["kind"] == "number", cell["raw"].try_cast("double"))
+    """The cell's value if it is a number and no date; needs the `day_zero` column beside it."""
+    return F.when(cell_date(cell).isNull(), _stored_number(cell))
 
 
 def cell_date(cell: Column) -> Column:
-    """The cell's value if it is a number with a date format; needs the `day_zero` column beside it."""
-    serial = F.floor(cell["raw"].try_cast("double"))
-    is_date = (cell["kind"] == "date") & serial.between(0, _LAST_SERIAL)
-    return F.when(is_date, F.date_add(F.col("day_zero").cast("date"), serial.try_cast("int")))
+    """The cell's value if it has a date format and falls in the years 1 to 9999; needs `day_zero` beside it."""
+    days = _stored_number(cell) + F.unix_date(F.col("day_zero").cast("date"))
+    first, last = (F.unix_date(F.lit(day).cast("date")) for day in ("0001-01-01", "9999-12-31"))
+    exists = (days >= first) & (days < last + 1)
+    return F.when((cell["kind"] == "date") & exists, F.date_from_unix_date(F.floor(days).try_cast("int")))
+
+
+def is_impossible_date(cell: Column) -> Column:
+    """True for a number that has a date format but is no date, such as 20241028. It is read as a number."""
+    return (cell["kind"] == "date") & cell_number(cell).isNotNull()
+
+
+def _stored_number(cell: Column) -> Column:
+    return F.when(cell["kind"] != "text", cell["raw"].try_cast("double"))
 
 
 def _read_workbook(content: bytes | None) -> Iterator[dict]:
