@@ -13,11 +13,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glovework.operators.joins import present_in
 from glovework.plans.files import queries as file_queries
 from glovework.plans.football import details, fixtures, league, pages
 from glovework.plans.football import queries as football_queries
+from glovework.plans.hockey import export, snapshots
 from glovework.plans.hockey import queries as hockey_queries
-from glovework.plans.hockey import snapshots
 from glovework.plans.youth import exports, measurements
 from glovework.plans.youth import queries as youth_queries
 from glovework.runtime import build_session
@@ -90,6 +91,13 @@ def _hockey(args: Namespace) -> None:
         snapshots.rebuild_history(_files(warehouse.spark, args, snapshots.SNAPSHOT_FOLDER), warehouse)
 
 
+def _hockey_export(args: Namespace) -> None:
+    """Save the fetched goalie pages and write each day's newest version as a dated Parquet file."""
+    warehouse = _warehouse(args)
+    snapshots.save_snapshots(read_table(warehouse.spark, args.data, "hockey_pages"), warehouse)
+    print(f"{export.export_snapshots(warehouse, args.output).count()} files written")
+
+
 def _youth(args: Namespace) -> None:
     """Refresh the keeper, training and attendance tables from the CSV exports."""
     warehouse = _warehouse(args)
@@ -120,7 +128,14 @@ def _publish(args: Namespace) -> None:
     rows = warehouse.read(args.table)
     target = DatabaseTable(warehouse.spark, Connection(args.url, properties), args.table)
     target.create_if_missing(rows.schema)
-    print(f"{target.insert_missing(rows, args.key) if args.key else target.replace_all(rows)} rows written")
+    if args.restate:
+        column, *values = args.restate
+        scope = warehouse.spark.createDataFrame(values, "string").toDF(column)
+        scope = scope.select(scope[column].cast(rows.schema[column].dataType))
+        written = target.replace_where(scope, present_in(rows, scope, [column]))
+    else:
+        written = target.insert_missing(rows, args.key) if args.key else target.replace_all(rows)
+    print(f"{written} rows written")
 
 
 def _folders(args: Namespace) -> None:
@@ -180,6 +195,8 @@ def _parser() -> ArgumentParser:
     command("extracts", _extracts, tables, target)
     command("backfill", _backfill, tables, target)
     command("hockey", _hockey, files, target)
+    snapshot_files = command("hockey-export", _hockey_export, tables, target)
+    snapshot_files.add_argument("--output", required=True, help="absolute path or URI for the drives' folders")
     command("youth", _youth, files, target)
     command("measurements", _measurements, files, target)
 
@@ -193,7 +210,9 @@ def _parser() -> ArgumentParser:
     publish.add_argument("table")
     publish.add_argument("--url", required=True, help="JDBC address")
     publish.add_argument("--properties", type=Path, help="JSON file of JDBC properties, such as user and password")
-    publish.add_argument("--key", nargs="+", help="add only the keys the database lacks (default: replace all rows)")
+    mode = publish.add_mutually_exclusive_group()
+    mode.add_argument("--key", nargs="+", help="add only the keys the database lacks (default: replace all rows)")
+    mode.add_argument("--restate", nargs="+", metavar=("COLUMN", "VALUE"), help="replace only these values' rows")
 
     command("folders", _folders, target).add_argument("table")
     query = command("query", _query, tables)

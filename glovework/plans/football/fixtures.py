@@ -107,6 +107,23 @@ def team_scores(extracts: DataFrame) -> DataFrame:
     return mirror_sides(matches, [*match, "notes", "inserted_timestamp"], sides)
 
 
+def first_scores(extracts: DataFrame) -> Checked:
+    """Both sides of each match from the first extract in which its score is readable."""
+    scored = with_readable_score(extracts)
+    return Checked(team_scores(as_first_seen(scored.rows)), scored.faults)
+
+
+def newest_scores(extracts: DataFrame, competitions: Column | None = None) -> tuple[DataFrame, Checked]:
+    """The chosen competitions, and both sides of each match in their newest extracts.
+
+    `competitions` is a condition on extract rows and defaults to the international ones.
+    """
+    chosen = extracts.where(is_international() if competitions is None else competitions)
+    newest = stage(last_version(chosen, ["competition"], EXTRACT))
+    scored = with_readable_score(rows_of(chosen, newest))
+    return newest.select("competition"), Checked(team_scores(scored.rows), scored.faults)
+
+
 def load_fixtures(extracts: DataFrame, warehouse: Warehouse) -> int:
     """Insert the matches that the fixtures table lacks, and return the number of rows added."""
     return warehouse.table(FIXTURES).insert_missing(typed_fixtures(as_first_seen(extracts)))
@@ -122,8 +139,7 @@ def load_scores(extracts: DataFrame, warehouse: Warehouse) -> int:
 
     A row with an unreadable score is quarantined, and a later readable listing of its match is loaded instead.
     """
-    scored = with_readable_score(extracts)
-    return warehouse.insert_missing(SCORES, Checked(team_scores(as_first_seen(scored.rows)), scored.faults))
+    return warehouse.insert_missing(SCORES, first_scores(extracts))
 
 
 def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> dict[str, int]:
@@ -134,12 +150,8 @@ def load_extracts(extracts: DataFrame, warehouse: Warehouse) -> dict[str, int]:
 
 
 def restate_scores(extracts: DataFrame, warehouse: Warehouse, competitions: Column | None = None) -> None:
-    """Replace all stored scores of the chosen competitions, of every season, with their newest extract.
+    """Replace all stored scores of the chosen competitions, of every season, with their `newest_scores`.
 
-    `competitions` is a condition on extract rows and defaults to the international ones. A competition whose
-    newest extract has no readable score ends up without rows.
+    A competition whose newest extract has no readable score ends up without rows.
     """
-    chosen = extracts.where(is_international() if competitions is None else competitions)
-    newest = stage(last_version(chosen, ["competition"], EXTRACT))
-    scored = with_readable_score(rows_of(chosen, newest))
-    warehouse.replace_where(SCORES, newest.select("competition"), Checked(team_scores(scored.rows), scored.faults))
+    warehouse.replace_where(SCORES, *newest_scores(extracts, competitions))

@@ -15,11 +15,25 @@ from pyspark.sql import functions as F
 
 from glovework.functions.dates import local_time
 from glovework.operators.waves import in_waves
-from glovework.plans.football import audits, details, fixtures, keepers, models, pages, ratings, results, shooting
+from glovework.plans.football import (
+    audits,
+    details,
+    drift,
+    fixtures,
+    keepers,
+    models,
+    pages,
+    publishing,
+    ratings,
+    results,
+    shooting,
+)
 from glovework.plans.football.league import QUARANTINE, load_leagues
 from glovework.plans.football.tables import FIXTURES, GK_STATS, SCORES, SHOTS, TEAMS
 from glovework.runtime import scratch_folder, spread
+from glovework.sinks.database import Connection, DatabaseTable, embedded_database
 from glovework.sinks.warehouse import Warehouse
+from glovework.sources.page_store import PageStore
 from glovework.sources.tables import read_table, read_tables
 
 RUN_TIME = datetime(2024, 12, 1)
@@ -61,7 +75,7 @@ def league_load_resume(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def latest_season(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each competition's current season and schedule address; competitions without one are quarantined."""
-    seasons = pages.find_seasons(*read_tables(spark, data_dir, *_PAGE_INPUTS))
+    seasons = pages.find_seasons(*_site_inputs(spark, data_dir))
     (warehouse or Warehouse.scratch(spark)).quarantine(QUARANTINE, seasons.faults)
     return seasons.rows.select("competition_id", "competition", "season", "url", "schedule_url")
 
@@ -70,7 +84,7 @@ def fixtures_extract(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Typed fixtures of the played matches on each competition's schedule page."""
-    played = pages.extract_fixtures(*read_tables(spark, data_dir, *_PAGE_INPUTS), run_time)
+    played = pages.extract_fixtures(*_site_inputs(spark, data_dir), run_time)
     (warehouse or Warehouse.scratch(spark)).quarantine(QUARANTINE, played.faults)
     return fixtures.typed_fixtures(played.rows).withColumnRenamed("extract_id", "competition_id")
 
@@ -91,13 +105,22 @@ def match_shots(
 
 def schedule_team_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Both teams' goals in every played match as the schedule pages show them now, without storing anything."""
-    played = pages.extract_fixtures(*read_tables(spark, data_dir, *_PAGE_INPUTS), run_time)
+    played = pages.extract_fixtures(*_site_inputs(spark, data_dir), run_time)
     return fixtures.team_scores(fixtures.with_readable_score(played.rows).rows).select(SCORES.schema().names)
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the league load needs but cannot use, with the kind of page and the reason."""
-    return pages.unusable_pages(*read_tables(spark, data_dir, *_PAGE_INPUTS))
+    return pages.unusable_pages(*_site_inputs(spark, data_dir))
+
+
+def schedule_column_drift(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each schedule's known, unknown and missing columns; the values in unknown ones are stored as well."""
+    competitions, store = _site_inputs(spark, data_dir)
+    schedules = pages.find_schedules(pages.find_seasons(competitions, store).rows, store).rows
+    cells = drift.fixture_cells(schedules, pages.played_matches(schedules, RUN_TIME).rows)
+    drift.store_unknown_cells(schedules, cells, warehouse or Warehouse.scratch(spark))
+    return drift.column_report(schedules, cells)
 
 
 def match_page_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +158,16 @@ def team_scores_replace(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return warehouse.read(SCORES.name)
 
 
+def database_scores_restate(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
+    """Each season's totals in a database's scores table, before and after restating the international competitions."""
+    extracts = _extracts(spark, data_dir)
+    table = DatabaseTable(spark, connection or embedded_database(spark), SCORES.name)
+    table.create_if_missing(SCORES.schema())
+    table.insert_missing(fixtures.first_scores(extracts).rows, SCORES.key)
+    competitions, restated = fixtures.newest_scores(extracts)
+    return publishing.restate_competitions(restated.rows, table, competitions)
+
+
 def pending_matches(spark: SparkSession, data_dir: str, limit: int = details.REQUEST_LIMIT) -> DataFrame:
     """Each competition's next matches whose keeper statistics or shots are still missing."""
     return details.fetch_queue(*read_tables(spark, data_dir, *_DETAIL_INPUTS), limit)
@@ -300,9 +333,14 @@ def _fetched_before(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return rows.where(F.col("fetched_at") < local_time(cutoff))
 
 
-def _played_match_pages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, site: pages.Site) -> DataFrame:
+def _site_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PageStore]:
     competitions, stored_pages = read_tables(spark, data_dir, *_PAGE_INPUTS)
-    played = pages.extract_fixtures(competitions, stored_pages, RUN_TIME, site)
-    found = pages.find_match_pages(pages.distinct_matches(played.rows), stored_pages, site)
+    return competitions, pages.open_store(stored_pages)
+
+
+def _played_match_pages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, site: pages.Site) -> DataFrame:
+    competitions, store = _site_inputs(spark, data_dir)
+    played = pages.extract_fixtures(competitions, store, RUN_TIME, site)
+    found = pages.find_match_pages(pages.distinct_matches(played.rows), store, site)
     (warehouse or Warehouse.scratch(spark)).quarantine(QUARANTINE, played.faults.unionByName(found.faults))
     return found.rows

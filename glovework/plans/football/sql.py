@@ -71,6 +71,16 @@ SELECT * FROM ({TEAM_SCORES_SQL}) WHERE NOT starts_with(competition, 'Continenta
 UNION ALL {_both_sides(_with_goals(_NEWEST_INTERNATIONAL))}
 """
 
+RESTATED_SEASON_TOTALS_SQL = f"""
+SELECT competition, season, starts_with(competition, 'Continental ') AS restated,
+       count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after,
+       coalesce(sum(score) FILTER (NOT is_after), 0)::BIGINT AS goals_before,
+       coalesce(sum(score) FILTER (is_after), 0)::BIGINT AS goals_after,
+       coalesce(sum(xg) FILTER (NOT is_after), 0) AS xg_before, coalesce(sum(xg) FILTER (is_after), 0) AS xg_after
+FROM (SELECT *, false AS is_after FROM ({TEAM_SCORES_SQL}) UNION ALL SELECT *, true FROM ({RESTATED_SCORES_SQL}))
+GROUP BY competition, season
+"""
+
 PENDING_MATCHES_SQL = f"""
 SELECT competition,
        CAST(row_number() OVER (PARTITION BY competition ORDER BY inserted_timestamp, extract_id, row_pos)

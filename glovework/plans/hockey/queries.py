@@ -9,8 +9,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glovework.plans.hockey import reports, snapshots
-from glovework.runtime import spread
+from glovework.plans.hockey import export, reports, snapshots
+from glovework.runtime import scratch_folder, spread
 from glovework.sinks.warehouse import Warehouse
 from glovework.sources.tables import read_table
 
@@ -31,6 +31,15 @@ def goalie_snapshot_save(spark: SparkSession, data_dir: str, warehouse: Warehous
     return snapshots.snapshot_cells(snapshots.newest_versions(warehouse))
 
 
+def goalie_snapshot_export(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, folder: str | None = None
+) -> DataFrame:
+    """The columns of each day's snapshot, read back after exporting it as a dated Parquet file."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    snapshots.save_snapshots(_pages(spark, data_dir), warehouse)
+    return export.column_profiles(export.export_snapshots(warehouse, folder or scratch_folder(spark, "snapshots")))
+
+
 def goalie_history_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The goalie history rebuilt from the snapshot files on the leagues' drives."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -20,7 +20,8 @@ from glovework.sinks.table import TableSpec
 from glovework.sinks.warehouse import Warehouse
 from glovework.sources.decoding import settle
 from glovework.sources.files import FILE_IDENTITY, current_files
-from glovework.sources.html import FETCH_ORDER, FIRST_TABLE, pick_tables
+from glovework.sources.html import FIRST_TABLE, pick_tables, table_body, table_header
+from glovework.sources.page_store import FETCH_ORDER
 from glovework.sources.parquet_files import parse_parquet
 
 SNAPSHOTS = TableSpec(
@@ -55,8 +56,8 @@ def page_snapshots(pages: DataFrame) -> Checked:
         "drive_id",
         *FETCH_ORDER,
         F.col("fetched_at").cast("date").alias("created_date"),
-        F.when(usable, leading(F.get(table["header"], HEADER_ROWS - 1))).alias("header"),
-        F.when(usable, F.transform(table["body"], texts)).alias("rows"),
+        F.when(usable, leading(F.get(table_header(table), HEADER_ROWS - 1))).alias("header"),
+        F.when(usable, F.transform(table_body(table), texts)).alias("rows"),
     )
     problem = F.when(F.isnull("header"), "no goalie table")
     return split_by_reason(materialize(snapshots), ["page_id", "drive_id"], problem)
@@ -82,6 +83,11 @@ def newest_versions(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def dated_file_name() -> Column:
+    """The name under which a day's snapshot is a file."""
+    return F.format_string("goalie_stats_%s.parquet", F.col("created_date").cast("string"))
+
+
 def snapshot_cells(snapshots: DataFrame) -> DataFrame:
     """One row per cell of saved snapshots."""
     rows = explode_rows(snapshots, ["drive_id", "created_date", "version", "header"], F.col("rows"))
@@ -112,8 +118,7 @@ def rebuild_history(files: DataFrame, warehouse: Warehouse) -> int:
     """
     snapshots, faults = uploaded_snapshots(files)
     if warehouse.has(SNAPSHOTS.name):
-        name = F.format_string("goalie_stats_%s.parquet", F.col("created_date").cast("string"))
-        saved = newest_versions(warehouse).withColumn("file_name", name)
+        saved = newest_versions(warehouse).withColumn("file_name", dated_file_name())
         others = snapshots.join(saved, ["drive_id", "file_name"], "left_anti")
         snapshots = others.unionByName(saved, allowMissingColumns=True)
     return warehouse.replace_all(GOALIE_STATS, Checked(goalie_history(snapshots), faults))

@@ -2,34 +2,48 @@
 
 Tables count in document order, except those in comments or scripts, styled `display: none`, or without text.
 Tag case and omitted end tags make no difference, and comments, scripts and styles add nothing to a cell's text.
+
+A page is scanned once, whole tag by whole tag, so markup inside an attribute is never taken for a tag. Neighbouring
+columns that no cell border parts are read as one *band*, and only `table_header` and `table_body` repeat them. A span
+of any size is therefore honoured, and costs nothing in a table that is not used.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 from html import unescape
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glovework.operators.versions import last_row
 from glovework.sources.decoding import Memo, decode_column
 from glovework.sources.tables import LINKED_CELL
 
-FETCH_ORDER = ("fetched_at", "page_id")
-
-_TABLE = f"struct<position: int, width: int, header: array<array<string>>, body: array<array<{LINKED_CELL}>>>"
-
-# What follows a tag's name; a quoted value may contain `>`.
-_ATTRIBUTES = r"""(?=>)|[\s/](?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
-# A comment, a script or style element, or the start or end tag of a table. The look-ahead only saves time.
-_LANDMARK = re.compile(
-    rf"<(?=[!sS]|[tT][aA]|/[tT][aA])"
-    rf"(?is:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z)|(/?)table({_ATTRIBUTES})>)"
+_TABLE = f"""struct<
+    position: int, width: int, bands: array<int>, header: array<array<string>>, body: array<array<{LINKED_CELL}>>>"""
+
+# What follows a tag's name. A quoted value may contain `>`, and one that is never closed runs to the end of the page.
+_ATTRIBUTES = r"""(?=>)|[\s/](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+# Text, and whole tags that have no `<` inside and are not a table's, a script's or a style's.
+_ORDINARY = r"""(?:
+    <(?!(?:/?table|script|style)[\s/>])/?[a-z][^<>=]*+(?:=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["']))[^<>=]*+)*+>[^<]*+
+  | [^<]++
+  | <(?![a-z/!?])
+)*+"""
+# The ordinary stretch up to the next thing that needs a closer look. Whatever is left open ends with the page.
+_STEP = re.compile(
+    rf"""({_ORDINARY})(?:
+        <!--(?:-?>|.*?(?:-->|\Z))
+      | <(script|style)(?:{_ATTRIBUTES})(?:>.*?(?:</\2(?=[\s/>])[^>]*+>?|\Z)|\Z)
+      | <(/?[a-z][^\s/>]*+)({_ATTRIBUTES}|\Z)(>|\Z)
+      | <[^>]*+>?
+      | \Z
+    )""",
+    re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE,
 )
 _ANY_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+(?:{_ATTRIBUTES})>")
 _TEXT_RUN = re.compile(rf"(?:\s++|{_ANY_TAG.pattern})*+(<?[^<]*)")
@@ -43,8 +57,8 @@ _ANCHOR = re.compile(rf"<a({_ATTRIBUTES})>", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 
-# The HTML standard's upper limits for colspan and rowspan.
-_MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
+# No Spark array is longer. A wider table still counts, but has neither a width nor rows.
+_WIDEST = 2**31 - 1
 _EMPTY_CELL = ("", None)
 
 
@@ -58,18 +72,6 @@ class Pick(NamedTuple):
 FIRST_TABLE = Pick([0])
 
 
-def with_current_page(requests: DataFrame, pages: DataFrame, url: str = "url") -> DataFrame:
-    """Add the `html` of the newest successful fetch of each request's address; null if there is none.
-
-    Spark moves the semi join below the aggregate when the requests are few, so that an incremental run
-    shuffles only the pages it asked for.
-    """
-    fetched = pages.where(F.isnotnull("html")).select(F.col("url").alias(url), *FETCH_ORDER, "html")
-    current = last_row(fetched, [url], FETCH_ORDER).join(requests.select(url), url, "left_semi")
-    # Markup compresses so well that its size on disk would tempt Spark to broadcast the pages.
-    return requests.join(current.select(url, "html").hint("merge"), url, "left")
-
-
 def parse_tables(pages: DataFrame, *, body: bool = True) -> DataFrame:
     """Replace `html` with `table_count` and the array `tables`, both null for null html.
 
@@ -77,15 +79,42 @@ def parse_tables(pages: DataFrame, *, body: bool = True) -> DataFrame:
     `text` and `href`. Spans are expanded, short rows padded, and footer rows come last. `body=False` leaves
     out the body rows.
     """
-    return decode_column(pages, "html", f"table_count int, tables array<{_TABLE}>", _read_page, picks=None, body=body)
+
+    def expanded(table: Column) -> Column:
+        return table.withField("header", table_header(table)).withField("body", table_body(table)).dropFields("bands")
+
+    parsed = decode_column(pages, "html", f"table_count int, tables array<{_TABLE}>", _read_page, picks=None, body=body)
+    return parsed.withColumn("tables", F.transform("tables", expanded))
 
 
 def pick_tables(pages: DataFrame, picks: Mapping[str, Pick], *, body: bool = True) -> DataFrame:
-    """Like `parse_tables`, but parse only the picked tables, each into a column that is null if it is absent."""
+    """Like `parse_tables`, but parse only the picked tables, each into a column that is null if it is absent.
+
+    Take their rows with `table_header` and `table_body`.
+    """
     fields = ", ".join(["table_count int", *[f"{name} {_TABLE}" for name in picks]])
     return decode_column(pages, "html", fields, _read_page, picks=dict(picks), body=body)
 
 
+def table_header(table: Column | str) -> Column:
+    """The texts of a picked table's header rows, one per column."""
+    return _by_column(table, "header")
+
+
+def table_body(table: Column | str) -> Column:
+    """The cells of a picked table's body rows, one per column."""
+    return _by_column(table, "body")
+
+
+def _by_column(table: Column | str, part: str) -> Column:
+    table = F.col(table) if isinstance(table, str) else table
+
+    def widened(row: Column) -> Column:
+        return F.flatten(F.zip_with(row, table["bands"], lambda cell, columns: F.array_repeat(cell, columns)))
+
+    return F.when(table["bands"].isNull(), table[part]).otherwise(F.transform(table[part], widened))
+
+
 def _read_page(html: str | None, picks: dict[str, Pick] | None, body: bool) -> list[dict]:
     if html is None:
         return [{}]
@@ -108,22 +137,24 @@ def _table_markups(html: str) -> list[str]:
     visible: list[list[str]] = []
     open_tables: list[list[str]] = []
     hidden_depth = 0
-    pieces = _LANDMARK.split(html)
-    for closing, attributes, following in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
-        if closing and hidden_depth:
+    for ordinary, _, name, attributes, tag_end in _STEP.findall(html):
+        name = name.lower() if tag_end else ""
+        if name not in ("", "table", "/table"):
+            # Escaped, an attribute's markup cannot mislead the patterns for rows and cells.
+            ordinary += f"<{(name + attributes).replace('<', '&lt;')}>"
+        if ordinary and open_tables and not hidden_depth:
+            open_tables[-1].append(ordinary)
+            for outer in open_tables[:-1]:
+                outer.append(_GRID_TAG.sub("", ordinary))
+        if name == "/table" and hidden_depth:
             hidden_depth -= 1
-        elif closing:
+        elif name == "/table":
             del open_tables[-1:]
-        elif attributes is not None:
-            if hidden_depth or _HIDDEN.search(_attribute(attributes, "style") or ""):
-                hidden_depth += 1
-            else:
-                visible.append([])
-                open_tables.append(visible[-1])
-        if open_tables and not hidden_depth:
-            open_tables[-1].append(following)
-            for outer in open_tables[:-1]:
-                outer.append(_GRID_TAG.sub("", following))
+        elif name == "table" and (hidden_depth or _HIDDEN.search(_attribute(attributes, "style") or "")):
+            hidden_depth += 1
+        elif name == "table":
+            visible.append([])
+            open_tables.append(visible[-1])
     return ["".join(parts) for parts in visible]
 
 
@@ -143,31 +174,42 @@ def _read_table(markup: str, with_body: bool) -> dict:
             section.append(row)
 
     depth = len(head or list(takewhile(lambda row: not _DATA_CELL.search(row), body)))
-    grid = _expand_spans([_ROWS[row] for row in head + body + foot])
-    width = max(map(len, grid), default=0)
-    grid = [row + [_EMPTY_CELL] * (width - len(row)) if len(row) < width else row for row in grid]
+    grid, borders = _lay_out([_ROWS[row] for row in head + body + foot])
+    count, width = len(borders) - 1, borders[-1]
+    if width > _WIDEST:
+        return {"width": None}
+    bands = [end - start for start, end in pairwise(borders)] if count < width else None
+    grid = [row + [_EMPTY_CELL] * (count - len(row)) if len(row) < count else row for row in grid]
     header = [[text for text, _ in row] for row in grid[:depth]]
-    return {"width": width, "header": header, "body": grid[depth:] if with_body else None}
+    return {"width": width, "bands": bands, "header": header, "body": grid[depth:] if with_body else None}
 
 
-def _expand_spans(rows: list[tuple]) -> list[list[tuple]]:
-    grid = []
-    from_above = defaultdict(dict)
+def _lay_out(rows: list[tuple]) -> tuple[list[list[tuple]], list[int]]:
+    """Each row's cell per band, and the columns at which the bands begin and the last one ends."""
+    grid, placed, from_above = [cells for cells, _ in rows], {}, []
     for index, (cells, spans) in enumerate(rows):
-        if not spans and index not in from_above:
-            grid.append(cells)
-            continue
-        row, covered = [], from_above[index]
-        for cell, (across, down) in zip(cells, spans or [(1, 1)] * len(cells)):
-            while len(row) in covered:
-                row.append(covered.pop(len(row)))
-            for below in range(index + 1, min(index + down, len(rows))):
-                from_above[below].update(dict.fromkeys(range(len(row), len(row) + across), cell))
-            row += [cell] * across
-        if covered:
-            row += [covered.get(column, _EMPTY_CELL) for column in range(len(row), max(covered) + 1)]
-        grid.append(row)
-    return grid
+        if spans or from_above:
+            grid[index], placed[index] = [], _place_row(cells, spans or [(1, 1)] * len(cells), from_above)
+            from_above = [(start, end, down - 1, cell) for start, end, down, cell in placed[index] if down > 1]
+    spanning = {border for row in placed.values() for start, end, *_ in row for border in (start, end)}
+    borders = sorted(spanning.union(range(max(map(len, grid), default=0) + 1)))
+    band_at = {border: band for band, border in enumerate(borders)}
+    for index, row in placed.items():
+        grid[index] = [_EMPTY_CELL] * (len(borders) - 1)
+        for start, end, _, cell in row:
+            grid[index][band_at[start] : band_at[end]] = [cell] * (band_at[end] - band_at[start])
+    return grid, borders
+
+
+def _place_row(cells: list[tuple], spans: list[tuple], from_above: list[tuple]) -> list[tuple]:
+    """The first column, the end, the rows still to cover and the cell, for all that shows in a row."""
+    placed, ahead, column = list(from_above), sorted((cell[:2] for cell in from_above), reverse=True), 0
+    for cell, (across, down) in zip(cells, spans):
+        while ahead and ahead[-1][0] <= column:
+            column = max(column, ahead.pop()[1])
+        placed.append((column, column + across, down, cell))
+        column += across
+    return placed
 
 
 def _read_row(markup: str) -> tuple:
@@ -184,7 +226,7 @@ def _read_cell(markup: str) -> tuple:
     if "<" in text:
         links = (_attribute(anchor, "href") for anchor in _ANCHOR.findall(text))
         href, text = next((link for link in links if link is not None), None), _ANY_TAG.sub("", text)
-    spans = [_span(attributes, name) for name in _MAX_SPANS] if "span" in attributes.lower() else None
+    spans = [_span(attributes, name) for name in ("colspan", "rowspan")] if "span" in attributes.lower() else None
     return (" ".join(unescape(text).split()), href), spans
 
 
@@ -194,7 +236,8 @@ _ROWS, _CELLS = Memo(_read_row), Memo(_read_cell)
 
 def _span(attributes: str, name: str) -> int:
     declared = (_attribute(attributes, name) or "").strip()
-    return min(max(int(declared[:9]), 1), _MAX_SPANS[name]) if declared.isdecimal() else 1
+    # `int` alone refuses a text of thousands of digits.
+    return max(int(Decimal(declared)), 1) if declared.isdecimal() else 1
 
 
 def _attribute(attributes: str, name: str) -> str | None:

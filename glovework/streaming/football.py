@@ -22,10 +22,11 @@ from glovework.operators.versions import last_version, newer_than, rows_of
 from glovework.plans.football import pages, results
 from glovework.plans.football.details import FETCH, is_shot, shooting_team
 from glovework.plans.football.fixtures import EXTRACT_ORDER, first_listing, last_listing, load_scores
-from glovework.runtime import run_independently, spread, stage
+from glovework.runtime import spread, stage
 from glovework.sinks.table import TableSpec, load_in_order
 from glovework.sinks.warehouse import Warehouse
-from glovework.sources.html import FETCH_ORDER
+from glovework.sources.html import table_body
+from glovework.sources.page_store import FETCH_ORDER
 
 # The columns that jobs take from their landing folders. A micro-batch is not pruned for the code that handles it.
 LISTING_FEED = ("match_id", *EXTRACT_ORDER, *results.RESULT_COLUMNS)
@@ -37,18 +38,21 @@ MATCH_PAGES = TableSpec(
     """url string, match_id string, page_id bigint, fetched_at timestamp_ntz, keepers bigint, shots bigint,
     goals bigint""",
     key=("url",),
+    version=FETCH_ORDER,
 )
 LATEST_LISTINGS = TableSpec(
     "latest_listings",
     "match_id string, inserted_timestamp timestamp_ntz, extract_id bigint, row_pos bigint, "
     + ", ".join(f"{name} string" for name in results.RESULT_COLUMNS),
     key=("match_id",),
+    version=EXTRACT_ORDER,
 )
 STANDINGS = TableSpec(
     "standings",
     """competition string, season string, team_id string, played bigint, goals_for bigint, goals_against bigint,
     points bigint""",
     key=(*results.SEASON, "team_id"),
+    bucket_by="competition",
 )
 STARTERS = TableSpec(
     "starting_keepers",
@@ -101,17 +105,20 @@ def update_standings(extracts: DataFrame, warehouse: Warehouse) -> None:
     """Recount the teams whose matches a batch lists, including teams that a correction takes a match from."""
     listings, season_tables = warehouse.table(LATEST_LISTINGS), warehouse.table(STANDINGS)
     offered = stage(last_listing(extracts, *results.RESULT_COLUMNS))
-    stored_and_offered = stage(present_in(listings.read(), offered, ["match_id"]).unionByName(offered))
-    latest = last_listing(stored_and_offered, *results.RESULT_COLUMNS)
+    versions = listings.read_versions()
+    stored_and_offered = stage(present_in(versions, offered, ["match_id"]).unionByName(offered))
     teams = mirror_sides(stored_and_offered, results.SEASON, {"team_id": ("home_id", "away_id")}).select(*STANDINGS.key)
 
-    current = absent_from(listings.read(), offered, ["match_id"]).unionByName(latest)
+    # Only their seasons' versions are shuffled; a match that a later version moved elsewhere is resolved away.
+    in_their_seasons = present_in(versions, stored_and_offered, results.SEASON).select("match_id")
+    candidates = present_in(versions, stage(in_their_seasons), ["match_id"]).unionByName(offered)
+    current = last_listing(candidates, *results.RESULT_COLUMNS)
     theirs = present_in(results.appearances(results.read_results(current)), teams, STANDINGS.key)
     recounted = results.season_records(theirs).select(STANDINGS.schema().names)
     # The listings are published last: until then, a replay of this batch still sees what it has to take back.
     loads = {
         STANDINGS.name: partial(season_tables.prepare_replace_where, teams, recounted),
-        LATEST_LISTINGS.name: partial(listings.prepare_replace_where, offered.select("match_id"), latest),
+        LATEST_LISTINGS.name: partial(listings.prepare_append, offered),
     }
     load_in_order(warehouse.spark, loads)
 
@@ -124,15 +131,15 @@ def update_match_pages(fetches: DataFrame, warehouse: Warehouse, site: pages.Sit
     target = warehouse.table(MATCH_PAGES)
     usable = fetches.withColumn("match_id", link_id("url", MATCH_PATH)).dropna(subset=["html", "match_id"])
     offered = stage(last_version(usable, ["url"], FETCH_ORDER))
-    newer = newer_than(offered, present_in(target.read(), offered, ["url"]), ["url"], FETCH_ORDER)
+    newer = newer_than(offered, present_in(target.read_versions(), offered, ["url"]), ["url"], FETCH_ORDER)
     parsed = pages.parse_match_pages(rows_of(spread(usable, "page_id"), newer), site)
-    target.upsert(stage(parsed.select("url", "match_id", *FETCH_ORDER, *_page_counts()).distinct()))
+    target.upsert(parsed.select("url", "match_id", *FETCH_ORDER, *_page_counts()))
 
 
 def _page_counts() -> list[Column]:
     """How many `keepers`, `shots` and `goals` a parsed match page lists; null where their table is missing."""
     player, outcome = (pages.SHOT_CELLS.index(name) for name in ("player", "outcome"))
-    shots = F.filter("shot_table.body", lambda cells: is_filled(cells[player]["text"]))
+    shots = F.filter(table_body("shot_table"), lambda cells: is_filled(cells[player]["text"]))
     counted = {
         "keepers": F.when(pages.has_keeper_tables(), F.concat("home_table.body", "away_table.body")),
         "shots": shots,
@@ -142,28 +149,32 @@ def _page_counts() -> list[Column]:
 
 
 def _pair_arrivals(arrivals: DataFrame, hosts: DataFrame, warehouse: Warehouse) -> None:
-    """Store a batch's keepers, which are the rows with a `side`, and pair its shots and those still waiting."""
+    """Store a batch's keepers, which are the rows with a `side`, and pair its shots and those that waited for them.
+
+    A waiting shot is taken up again only once its fixture and a keeper of its fetch are known.
+    """
     starters, waiting, faced = map(warehouse.table, (STARTERS, SHOTS_WAITING, SHOTS_FACED))
     shot_columns = SHOTS_WAITING.schema().names
-    keepers = arrivals.where(F.isnotnull("side")).select(STARTERS.schema().names)
+    starters.insert_missing(arrivals.where(F.isnotnull("side")).select(STARTERS.schema().names).distinct())
+    arrived = arrivals.where(F.isnull("side")).select(shot_columns)
+    hopeful = present_in(present_in(waiting.read(), starters.read(), FETCH), hosts, ["match_id"])
     # A replayed batch offers shots that are already waiting.
-    offered = waiting.read().unionByName(arrivals.where(F.isnull("side")).select(shot_columns)).distinct()
-    steps = {"shots": partial(stage, offered), "keepers": partial(starters.insert_missing, keepers.distinct())}
-    shots = run_independently(warehouse.spark, steps)["shots"]
+    shots = stage(hopeful.unionByName(arrived).distinct())
 
     def of_their_matches(stored: DataFrame) -> DataFrame:
         return present_in(stored, shots, ["match_id"])
 
     side = F.when(F.isnotnull("home_id"), facing_side(F.col("team_id"), F.col("home_id")))
-    tried = (
+    tried = stage(
         shots.join(of_their_matches(hosts), "match_id", "left")
         .withColumn("side", side)
         .join(of_their_matches(starters.read()).withColumn("is_paired", F.lit(True)), list(STARTERS.key), "left")
     )
     paired = tried.where("is_paired").select(*shot_columns, "goalkeeper")
     new_pairs = absent_from(paired, of_their_matches(faced.read()), SHOTS_FACED.key)
+    unpaired = absent_from(tried.where("is_paired IS NULL").select(shot_columns), waiting.read(), shot_columns)
     loads = {
         SHOTS_FACED.name: partial(faced.prepare_append, new_pairs),
-        SHOTS_WAITING.name: partial(waiting.prepare_replace_all, tried.where("is_paired IS NULL").select(shot_columns)),
+        SHOTS_WAITING.name: partial(waiting.prepare_replace_where, paired.select(shot_columns), unpaired),
     }
     load_in_order(warehouse.spark, loads)

@@ -5,8 +5,9 @@ import pytest
 from glovework.cli import main
 from glovework.runtime import unique_name
 from glovework.sinks.database import Connection, DatabaseTable
+from glovework.sources.tables import read_table
 from tests.builders import sheet, workbook
-from tests.support import rows
+from tests.support import frame, rows
 
 
 def test_list_describes_the_queries(capsys):
@@ -36,3 +37,41 @@ def test_workbooks_from_several_folders_are_loaded_and_published(spark, warehous
     main(["publish", "keeper_measurements", "--url", url, "--database", warehouse.database])
     published = DatabaseTable(spark, Connection(url), "keeper_measurements").read()
     assert rows(published) == rows(warehouse.read("keeper_measurements"))
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [("extracts", "scores"), ("backfill", "shots"), ("hockey", "goalie_stats"), ("youth", "trainings")],
+)
+def test_a_load_fills_its_table(warehouse, small_data_dir, command, table):
+    main([command, "--data", small_data_dir, "--database", warehouse.database])
+    assert not warehouse.read(table).isEmpty()
+
+
+def test_the_league_load_fills_its_tables_and_the_archive(warehouse, small_data_dir, tmp_path):
+    main(["league", "--data", small_data_dir, "--database", warehouse.database, "--archive", str(tmp_path)])
+    assert not warehouse.read("shots").isEmpty() and any(tmp_path.rglob("*.csv"))
+
+
+def test_a_stream_catches_up_with_its_landing_folder(spark, warehouse, small_data_dir, tmp_path):
+    read_table(spark, small_data_dir, "fixture_extracts").write.parquet(f"{tmp_path}/in/fixture_extracts")
+    folders = ["--landing", f"{tmp_path}/in", "--checkpoint", f"{tmp_path}/progress"]
+    main(["stream", "standings", *folders, "--database", warehouse.database])
+    assert not warehouse.read("standings").isEmpty()
+
+
+def test_exported_snapshots_load_into_another_database(warehouse, small_data_dir, tmp_path):
+    exporting = ["--database", unique_name("export"), "--output", str(tmp_path)]
+    main(["hockey-export", "--data", small_data_dir, *exporting])
+    main(["hockey", "--folder", f"{tmp_path}/*", "--database", warehouse.database])
+    assert not warehouse.read("goalie_stats").isEmpty()
+
+
+def test_publishing_restates_only_the_named_slices(spark, warehouse):
+    url = f"jdbc:derby:memory:{unique_name('db')};create=true"
+    publish, schema = ["publish", "scores", "--url", url, "--database", warehouse.database], "league string, score int"
+    warehouse.recreate("scores", frame(spark, schema, [("Cup", 1), ("Liga", 1), ("Void", 1)]))
+    main(publish)
+    warehouse.recreate("scores", frame(spark, schema, [("Cup", 2), ("Liga", 2)]))
+    main([*publish, "--restate", "league", "Cup", "Void"])
+    assert rows(DatabaseTable(spark, Connection(url), "scores").read()) == [("Cup", 2), ("Liga", 1)]

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from glovework.operators.validation import DataFaultError
-from glovework.plans.football import audits, details, fixtures, pages
+from glovework.plans.football import audits, details, drift, fixtures, pages
 from glovework.plans.football.league import TARGETS, load_leagues
 from glovework.sinks.table import Table
 from glovework.sources.tables import read_tables
@@ -110,7 +110,7 @@ def test_the_match_limit_leaves_later_matches_to_the_next_run(run, warehouse):
 
 def test_table_positions_are_a_parameter(spark):
     listed = frame(spark, "fixture_extracts", [{"match_id": "m", "url": f"{ORIGIN}/m", "home_id": "h", "away_id": "a"}])
-    shifted = stored_pages(spark, ("/m", table([["advert"]]) + match_page([shot("Ada", "h")])))
+    shifted = pages.open_store(stored_pages(spark, ("/m", table([["advert"]]) + match_page([shot("Ada", "h")]))))
 
     usual = pages.find_match_pages(listed, shifted)
     keepers, shots = pages.page_keeper_stats(usual.rows), pages.page_shots(usual.rows)
@@ -123,6 +123,21 @@ def test_table_positions_are_a_parameter(spark):
     assert rows(keepers, "player", "team_id") == [("Away Keeper", "a"), ("Home Keeper", "h")]
 
 
+def test_unknown_schedule_columns_are_reported_and_their_values_kept(spark, warehouse):
+    listed = [[*fixture("m1", "2–1"), ""], [*fixture("m2", "0–0"), "Rain"], [*fixture("unplayed", ""), "Snow"]]
+    schedule = table(listed, ["Home", "Score", "Away", "Match Report", "Weather"])
+    store = pages.open_store(stored_pages(spark, SITE[0], ("/en/comps/1/schedule/", schedule)))
+    seasons = pages.find_seasons(frame(spark, "competitions", [(1, f"{ORIGIN}/1/history", "c.csv", "insert")]), store)
+    schedules = pages.find_schedules(seasons.rows, store).rows
+    cells = drift.fixture_cells(schedules, pages.played_matches(schedules, NOON).rows)
+    report = drift.column_report(schedules, cells)
+    assert rows(report.groupBy("status").count()) == [("known", 4), ("missing", 11), ("unknown", 1)]
+    assert rows(report.where("status = 'unknown'")) == [(1, "Weather", 4, "unknown", 1, "Rain")]
+    for _ in range(2):
+        drift.store_unknown_cells(schedules, cells, warehouse)
+        assert rows(warehouse.read(drift.UNKNOWN_CELLS.name), "match_id", "text") == [("m1", ""), ("m2", "Rain")]
+
+
 def test_repeating_the_row_loads_adds_nothing(spark, warehouse, awkward_data_dir):
     extracts, *scraped = read_tables(spark, awkward_data_dir, "fixture_extracts", "keeper_rows", "shot_rows")
     tables = [*TARGETS, "scores_quarantine", "gk_stats_quarantine", "shots_quarantine"]

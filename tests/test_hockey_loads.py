@@ -4,7 +4,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from glovework.plans.hockey import reports, snapshots
+from glovework.plans.hockey import export, reports, snapshots
+from glovework.sinks.warehouse import Warehouse
+from glovework.sources.files import read_folder
 from tests.builders import NOON, drive, parquet_file, table
 from tests.support import frame, rows
 
@@ -56,6 +58,23 @@ def test_a_late_page_becomes_an_older_version(warehouse, pages):
     assert rows(games, "row_pos", "version", "value") == [(0, 2, "2"), (1, 2, "GP"), (2, 2, "1")]
 
 
+def test_exported_files_are_plain_parquet_that_the_history_load_accepts(spark, warehouse, pages, tmp_path):
+    clashing = table([[0] * 7], ["Stats"] * 7, ["GP", "gp", *HEADER[5:]])
+    other_drives = frame(spark, "hockey_pages", [(50, 2, "url", NOON, clashing), (51, 3, "url", NOON, goalie_page())])
+    snapshots.save_snapshots(pages.union(other_drives), warehouse)
+    first, second = (rows(export.column_profiles(export.export_snapshots(warehouse, str(tmp_path)))) for _ in range(2))
+    name = "goalie_stats_2024-10-28.parquet"
+    assert first == second
+    assert {(1, name, 3, "Shots", 3, 2, 2, None), (3, name, 0, "Player", 0, 0, 0, None)} < set(first)
+    assert sorted(tmp_path.glob("*/*")) == [tmp_path / "1" / name, tmp_path / "3" / name]
+    assert spark.read.parquet(str(tmp_path / "1" / name)).columns == HEADER[:5]
+    assert rows(warehouse.read("goalie_export_quarantine"), "reason") == [("column names differ only in case",)]
+
+    elsewhere = Warehouse.scratch(spark)
+    snapshots.rebuild_history(read_folder(spark, str(tmp_path / "1"), snapshots.SNAPSHOT_FOLDER), elsewhere)
+    assert rows(elsewhere.read("goalie_stats"), "created_date", "player", "games_played") == [(MONDAY, "Ada", 2)]
+
+
 def test_callers_can_ask_their_own_sql(spark):
     upload = {"league_id": 1, "file_name": "x_2024-10-28.parquet", "uploaded_at": NOON}
     lines = frame(spark, "goalie_rows", [{**upload, "player": name, "tm": "ZEX", "so": "2"} for name in ("A", "B")])

@@ -113,13 +113,34 @@ def test_pages_to_refetch(spark, data_dir, competitions, pages, played):
     current = plain.current(pages)
     seasons = list(plain.seasons(competitions, current))
     lost = {row["history_url"] for row in competitions} - {row["history_url"] for row in seasons}
-    expected = {(url, "history") for url in lost}
-    expected |= {(season["schedule_url"], "schedule") for season in seasons if not season["schedule"]}
-    for match in played:
-        found = plain.tables_at(match["url"], current)
-        if not plain.keeper_tables(found) or plain.shot_table_position(found) is None:
-            expected.add((match["url"], "match"))
-    assert_same_rows(football.pages_to_refetch(spark, data_dir).drop("reason"), expected)
+
+    def reason(url, otherwise):
+        return "no_html" if url not in current else otherwise if plain.tables_at(url, current) else "no_tables"
+
+    expected = {(url, "history", reason(url, "no_season_link")) for url in lost}
+    unscheduled = {season["schedule_url"] for season in seasons if not season["schedule"]}
+    expected |= {(url, "schedule", reason(url, None)) for url in unscheduled}
+    for url in {match["url"] for match in played}:
+        found = plain.tables_at(url, current)
+        if not plain.keeper_tables(found):
+            expected.add((url, "match", reason(url, "bad_keeper_tables")))
+        elif plain.shot_table_position(found) is None:
+            expected.add((url, "match", "no_shot_table"))
+    assert_same_rows(football.pages_to_refetch(spark, data_dir), expected)
+
+
+def test_schedule_column_drift(spark, data_dir, competitions, pages, played):
+    known = "Round,Wk,Day,Date,Time,Home,xG,Score,xG.1,Away,Attendance,Venue,Referee,Match Report,Notes".split(",")
+    expected = []
+    for season in (season for season in plain.seasons(competitions, plain.current(pages)) if season["schedule"]):
+        number, schedule, names = season["competition_id"], season["schedule"], plain.flat_names(season["schedule"])
+        listed = [schedule.body[match["row_pos"]] for match in played if match["competition_id"] == number]
+        for col_pos, name in enumerate(names):
+            texts = [row[col_pos].text for row in listed if row[col_pos].text]
+            status = "known" if name in known else "unknown"
+            expected.append((number, name, col_pos, status, len(texts), next(iter(texts), None)))
+        expected += [(number, name, None, "missing", 0, None) for name in known if name not in names]
+    assert_same_rows(football.schedule_column_drift(spark, data_dir), expected)
 
 
 def test_league_load(spark, data_dir, competitions, pages):
@@ -234,6 +255,18 @@ def test_saved_snapshots(spark, data_dir):
     assert_same_rows(hockey.goalie_snapshot_save(spark, data_dir), expected)
 
 
+def test_exported_snapshots(spark, data_dir):
+    expected = []
+    days = plain_files.page_versions(read_input(data_dir, "hockey_pages"))
+    for (drive_id, day), (*_, (header, body)) in days.items():
+        names = plain.flat_names(plain.Table(len(header), [header], body))
+        for col_pos, name in enumerate(names if len({name.lower() for name in names}) == len(names) else []):
+            values = [row[col_pos] for row in body]
+            counts = len(values), len(values) - values.count(None), len(set(values) - {None})
+            expected.append((drive_id, f"goalie_stats_{day}.parquet", col_pos, name, *counts, next(iter(values), None)))
+    assert_same_rows(hockey.goalie_snapshot_export(spark, data_dir), expected)
+
+
 def test_goalie_history_from_files(spark, data_dir, uploads):
     assert_same_rows(hockey.goalie_history_load(spark, data_dir), plain_files.goalie_history(uploads))
 

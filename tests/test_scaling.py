@@ -11,9 +11,13 @@ from glovework.operators import joins, ordered, versions
 from glovework.plans.files import cells
 from glovework.plans.football import details
 from glovework.plans.football import queries as football
+from glovework.plans.youth import skills
+from glovework.sources.delimited import parse_csv
 from glovework.sources.files import current_files
-from glovework.sources.html import with_current_page
+from glovework.sources.page_store import PageStore
 from glovework.sources.tables import read_table, read_tables
+from tests.builders import drive, stored_pages
+from tests.support import rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -74,11 +78,33 @@ def test_first_rows_and_top_rows_are_reduced_before_the_shuffle(final_plan, skew
 
 def test_only_requested_pages_are_shuffled_and_none_is_broadcast(spark, final_plan, data_dir):
     competitions, pages = read_tables(spark, data_dir, "competitions", "football_pages")
-    plan = final_plan(with_current_page(competitions, pages, "history_url"))
+    plan = final_plan(PageStore(pages, F.lit(False)).with_page(competitions, "history_url"))
     after_shuffle, before_shuffle = plan.split("partial_max_by")
     assert "LeftSemi" in before_shuffle and "Broadcast" not in after_shuffle
 
 
+@pytest.mark.parametrize("wanted", [[], [7, 150]])
+def test_markup_is_read_once_and_then_only_for_the_wanted_pages(spark, wanted):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda html: reads.add(1) or html, "string")
+    fetches = runtime.stage(stored_pages(spark, *[(f"/{number}", "markup") for number in range(200)]))
+    store = PageStore(fetches.withColumn("html", counted("html")), F.col("url").endswith("/0"))
+    after_listing = reads.value
+    assert rows(store.with_early_page(fetches.where("page_id = 0").select("url"), "url"), "html") == [("markup",)]
+    requests = fetches.where(F.col("page_id").isin(wanted)).select("url")
+    assert rows(store.with_page(requests, "url"), "html") == [("markup",)] * len(wanted)
+    assert reads.value - after_listing <= len(wanted) * after_listing / 200
+
+
+@pytest.mark.parametrize("facts", [lambda exports: skills.training_facts(exports).rows, skills.matched_facts])
+def test_the_pairs_of_a_much_logged_exercise_are_made_by_all_tasks(spark, facts):
+    header = "Export;;;;;;;;;\n;;;;;;;;DEF;Verhalten\n;;;;;;;;Flanke;Fangen\na;b;c;d;e;f;g;h;;\n"
+    export = drive(spark, "skills", ("a.csv", header + "Ada;U17;2024-10-07 17:30:00;U17;Abend;E1;;hoch;5;5\n" * 1900))
+    pairs = facts(runtime.materialize(parse_csv(export, header_records=skills.HEADER_RECORDS)))
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1900**2 and max(per_task) <= 1.5 * 1900**2 / spark.sparkContext.defaultParallelism
+
+
 def test_pages_are_parsed_once_and_without_a_shuffle(spark, final_plan, small_data_dir):
     plan = final_plan(cells.html_cells(read_table(spark, small_data_dir, "football_pages")))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan

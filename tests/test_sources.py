@@ -1,16 +1,19 @@
 """The readers on hand-written input. All markup and files here, the corrupted ones too, are made up."""
 
 import random
+import time
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from glovework.plans.files import cells
 from glovework.sources.decoding import PIECE_ROWS
 from glovework.sources.delimited import parse_csv
 from glovework.sources.files import current_files, list_files, read_folder
-from glovework.sources.html import Pick, parse_tables, pick_tables, with_current_page
+from glovework.sources.html import Pick, parse_tables, pick_tables
+from glovework.sources.page_store import PageStore
 from glovework.sources.parquet_files import parse_parquet
 from glovework.sources.sql import query_frames
 from tests.builders import ORIGIN, drive, parquet_file, sheet, stored_pages, table, workbook
@@ -49,6 +52,20 @@ MARKUP = {
         "<table><tr><td>a <table><tr><td>b </td><td>c</td></tr></table><td>d</table>",
         [([], [["a b c", "d"]]), ([], [["b", "c"]])],
     ),
+    "a cell tag in an attribute": ('<table><td title="see <td> tag">a</td><td>b</td></table>', [([], [["a", "b"]])]),
+    "a table in an attribute": (
+        '<div data-tip="<table><tr><td>tip</td></tr></table>"><table><td>a</table>',
+        [([], [["a"]])],
+    ),
+    "a comment opened in an attribute": ("<p title='<!--'><table><td>a</table>", [([], [["a"]])]),
+    "names that only begin like known ones": (
+        "<style-picker></style-picker><table-of-contents>x</table-of-contents><table><td>a</table>",
+        [([], [["a"]])],
+    ),
+    "wide spans": (
+        f"<table><tr><td colspan=1500 rowspan={'9' * 5000}>a<td>b<tr><td>c<td>d</table>",
+        [([], [["a"] * 1500 + ["b", ""], ["a"] * 1500 + ["c", "d"]])],
+    ),
     "no table": ("<p>Too many requests.", []),
 }
 
@@ -66,6 +83,8 @@ def test_random_markup_reads_as_the_standard_parser_reads_it(spark):
     contents = ["", "&nbsp;", " 1\n2 ", "<b>x</b>y", '<a href="/a?b&amp;c">x</a> y', "<A HREF=/z>span</A>"]
     contents += ["<!-- <td> -->", "<script>'</table>'</script>x"]
     spans = ["", "", "", " class=x", ' colspan="2"', " ROWSPAN=2"]
+    contents += ["<i title='</td><tr>'>x</i>", '<a title="<!--" href="/<a>">y</a>', "<script-link>z</script-link>"]
+    spans += [' title="<table><td>"', " title='<script>' colspan=7"]
 
     def element(tag, inner, attributes=""):
         return f"<{rng.choice([tag, tag.upper()])}{attributes}>{inner}{rng.choice([f'</{tag}>', ''])}"
@@ -90,6 +109,22 @@ def test_random_markup_reads_as_the_standard_parser_reads_it(spark):
         assert found == plain.tables(markups[parsed["page_id"]]), markups[parsed["page_id"]]
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", '<a href="', "<a href=", "<", "</", "<!--", "<script ", "<td ", "<a<"])
+def test_unclosed_tags_are_read_in_linear_time(spark, unclosed):
+    pages = stored_pages(spark, ("/", "<table><td>a<td>" + unclosed * 170_000))
+    started = time.perf_counter()
+    assert rows(parse_tables(pages).selectExpr("tables[0].body[0][0].text")) == [("a",)]
+    assert time.perf_counter() - started < 20
+
+
+def test_an_absurd_span_costs_nothing_until_its_cells_are_asked_for(spark):
+    pages = stored_pages(spark, *[("/", f"<table><td colspan={span}>a<td>b") for span in (10**9, 10**30)])
+    assert rows(pick_tables(pages, {"t": Pick([0])}), "page_id", "table_count", "t.width") == [
+        (0, 1, 10**9 + 1),
+        (1, 1, None),
+    ]
+
+
 def test_a_cell_has_its_first_link(spark):
     html = table([["<a name=x></a><A HREF='/a?b=1&amp;c=2&copy=3'>x</A><a href=/z>y</a>", "<a href=/p/q>z</a>", "w"]])
     links = rows(cells.html_cells(stored_pages(spark, ("/", html))), "col_pos", "header", "text", "href")
@@ -105,7 +140,9 @@ def test_picking_falls_back_by_width(spark):
 def test_the_current_page_is_the_newest_successful_fetch(spark):
     pages = stored_pages(spark, ("/a", "old"), ("/a", "error page"), ("/a", None), ("/b", None))
     requests = frame(spark, "url string", [(ORIGIN + path,) for path in ("/a", "/b")])
-    assert rows(with_current_page(requests, pages)) == [(ORIGIN + "/a", "error page"), (ORIGIN + "/b", None)]
+    expected = [(ORIGIN + "/a", "error page"), (ORIGIN + "/b", None)]
+    assert rows(PageStore(pages, F.lit(True)).with_early_page(requests, "url")) == expected
+    assert rows(PageStore(pages.union(pages), F.lit(False)).with_page(requests, "url")) == expected
 
 
 def test_colliding_clean_names_are_reported(spark):
@@ -165,6 +202,19 @@ def test_workbook_cells(spark):
     assert checked.faults.count() == 2
 
 
+def test_every_workbook_cell_has_exactly_one_value(spark):
+    values = "".join(f'<c s="1"><v>{value}</v></c>' for value in (-1, 2958465.5, 20241028, "1e300", "oops"))
+    checked = cells.sheet_cells(drive(spark, "any", ("a.xlsx", workbook(f'<row r="2">{values}</row>'))))
+    assert rows(checked.rows, "col_pos", "text_value", "number_value", "date_value") == [
+        (0, None, None, date(1899, 12, 29)),
+        (1, None, None, date(9999, 12, 31)),
+        (2, None, 20241028.0, None),
+        (3, None, 1e300, None),
+        (4, "oops", None, None),
+    ]
+    assert rows(checked.faults, "reason", "value") == [("impossible date", "1e300"), ("impossible date", "20241028")]
+
+
 def test_workbooks_that_count_days_from_1904(spark):
     content = workbook('<row r="2"><c s="1"><v>1</v></c></row>', properties='<workbookPr date1904="1"/>')
     assert rows(cells.sheet_cells(drive(spark, "any", ("a.xlsx", content))).rows, "date_value") == [(date(1904, 1, 2),)]
