@@ -8,8 +8,10 @@ compatible with the token before, and steps back from a dead end, which it never
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
+import unicodedata
 from array import array
 from collections.abc import Mapping, Sequence
 from pathlib import Path
@@ -17,18 +19,32 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from glovework.llm.texts import batch_function, whole_text
+from glovework.llm.texts import BYTE_LEVEL_WORD, batch_function, whole_text
 from glovework.sources.decoding import Memo
 
 # A word's last character is moved up by this many code points, so that tokens with a word end match only there.
 _WORD_END_SHIFT = 0x1000
 _NO_TOKEN = -1
-_MEMO_ENTRIES, _MEMO_LENGTH = 250_000, 64
-# Before a space that follows a visible ASCII character, every byte-level split pattern starts a new word.
-_BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
+_MEMO_ENTRIES, _MEMO_LENGTH = 500_000, 64
+
+# The byte-level alphabet: visible Latin-1 bytes stand for themselves, and the others take the code points from 256 on.
+_VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+_BYTE_OF_LETTER = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
+    chr(256 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))
+}
+# The normalizer of vocabularies with word ends.
+_LOWER_CASING = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
 
 
 class WordEncoder:
@@ -93,44 +109,69 @@ class WordEncoder:
         return False
 
 
-class Encoder:
-    """Encodes texts as the `tokenizers` library does without added special tokens, truncation or padding.
+class WordSplitter:
+    """Normalizes a text and cuts it into words, as a tokenizer file prescribes.
 
-    The file's own normalizer and pre-tokenizer cut a text into words, so that they agree on every Unicode detail.
+    Python does this many times faster than the `tokenizers` library. The library's own steps take the texts on which
+    the two could differ: those with a capital sigma, with marks to compose, or with characters that Python does not
+    know.
     """
 
+    def __init__(self, tokenizer_path: str) -> None:
+        config, library = _read_config(tokenizer_path), Tokenizer.from_file(str(tokenizer_path))
+        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self.lower_cases = config["normalizer"] == _LOWER_CASING
+        match config["pre_tokenizer"]:
+            case {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True} if not config["normalizer"]:
+                self.pattern = regex.compile(BYTE_LEVEL_WORD)
+            case {
+                "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": word}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            } if self.lower_cases and not regex.search(word, " "):
+                self.pattern = regex.compile(word)
+            case _:
+                raise ValueError(f"{tokenizer_path} cuts texts into words in a way that is not supported.")
+
+    def __call__(self, text: str) -> list[str]:
+        words = self.pattern.findall(text.lower() if self.lower_cases else text)
+        if "Σ" not in text and unicodedata.is_normalized("NFC", text) and "".join(words).isprintable():
+            return words
+        normalized = self.normalizer.normalize_str(text) if self.normalizer else text
+        return [normalized[start:end] for _, (start, end) in self.pre_tokenizer.pre_tokenize_str(normalized)]
+
+
+class Encoder:
+    """Encodes texts as the `tokenizers` library does without added special tokens, truncation or padding."""
+
     def __init__(self, tokenizer_path: str) -> None:
         config = _read_config(tokenizer_path)
-        model, steps = config["model"], Tokenizer.from_file(str(tokenizer_path))
+        model = config["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self.split = WordSplitter(tokenizer_path)
+        self.letters = "".join(sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get))
         self.word_encoder = WordEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.normalizer, self.pre_tokenizer = steps.normalizer, steps.pre_tokenizer
-        self.keeps_spaces = bool(self._words(" "))
-        self.added = {token["content"].encode(): _packed([token["id"]]) for token in config["added_tokens"]}
+        self.words = Memo(self._encode_word, _MEMO_ENTRIES, _MEMO_LENGTH)
+        self.added = {token["content"]: _packed([token["id"]]) for token in config["added_tokens"]}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
-        self.added_pattern = re.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
-        self.chunks = Memo(self._encode_chunk, _MEMO_ENTRIES, _MEMO_LENGTH)
+        self.added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         encoded = [self.encode(text) for text in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a UTF-8 text."""
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
         packed: list[bytes] = []
         for part in self.added_pattern.split(text):
-            if part in self.added:
-                packed.append(self.added[part])
-            else:
-                packed += map(self.chunks.__getitem__, _BEFORE_SPACE.split(part) if self.keeps_spaces else part.split())
+            packed += [self.added[part]] if part in self.added else map(self.words.__getitem__, self.split(part))
         return np.frombuffer(b"".join(packed), dtype=np.int32)
 
-    def _words(self, chunk: str) -> list[tuple[str, tuple[int, int]]]:
-        return self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(chunk) if self.normalizer else chunk)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        return _packed([token for word, _ in self._words(chunk.decode()) for token in self.word_encoder.encode(word)])
+    def _encode_word(self, word: str) -> bytes:
+        spelled, _ = codecs.charmap_decode(word.encode(), "strict", self.letters)
+        return _packed(self.word_encoder.encode(spelled))
 
 
 class Decoder:
@@ -143,9 +184,8 @@ class Decoder:
         config = _read_config(tokenizer_path)
         # A file without a decoder asks for the tokens' names, joined by spaces.
         self.separator = b"" if config["decoder"] else b" "
-        byte_of = _byte_alphabet()
         spelled = {
-            number: bytes(byte_of[letter] for letter in name) if config["decoder"] else name.encode()
+            number: bytes(_BYTE_OF_LETTER[letter] for letter in name) if config["decoder"] else name.encode()
             for name, number in config["model"]["vocab"].items()
         } | {token["id"]: token["content"].encode() for token in config["added_tokens"]}
         entries = [spelled[number] + self.separator if number in spelled else b"" for number in range(max(spelled) + 2)]
@@ -170,7 +210,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     `token_ids` is replaced, and no rows give no rows. Executors need no access to the file.
     """
     encode = batch_function(docs.sparkSession, Encoder(tokenizer_path), "array<int>")
-    return docs.withColumn("token_ids", encode(whole_text().cast("binary")))
+    return docs.withColumn("token_ids", encode(whole_text()))
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -185,18 +225,11 @@ def _read_config(tokenizer_path: str) -> dict:
     is_plain = model["type"] == "BPE" and not any(
         model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")
     )
-    if not is_plain or _byte_alphabet().keys() - model["vocab"].keys() or (decoder and decoder["type"] != "ByteLevel"):
+    if not is_plain or _BYTE_OF_LETTER.keys() - model["vocab"].keys() or (decoder and decoder["type"] != "ByteLevel"):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer.")
     return config
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Visible Latin-1 bytes stand for themselves; the others get the code points from 256 on, in order."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
-
 def _longest_proper_prefix(spelling: str, spellings: Mapping[str, int]) -> int:
     prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
     return next((spellings[prefix] for prefix in prefixes if prefix in spellings), _NO_TOKEN)

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glovework.llm.texts import whole_text, with_fields
+from glovework.llm.texts import BYTE_LEVEL_WORD, whole_text, with_fields
 
 # In this order, spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -33,9 +33,6 @@ _PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 
-# How GPT-2 style vocabularies cut a text before merging.
-_TOKEN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Strings that look random but are public by design.
 _PUBLIC = re.compile(
     r"""(?<![A-Za-z0-9])(?:
@@ -76,7 +73,7 @@ class SecretScanner:
         """Read a tiktoken rank file. Executors get the vocabulary with their tasks and need no access to it."""
         entries = map(bytes.split, Path(vocabulary_path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = tiktoken.Encoding("secret_scan", pat_str=_TOKEN_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("secret_scan", pat_str=BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={})
         return cls(encoding, **thresholds)
 
     def spans(self, text: str) -> list[Span]:

@@ -17,6 +17,8 @@ from glovework.runtime import shipped, unique_name
 
 # Everything but ASCII white space, which is also where `bytes.split` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
+# How byte-level vocabularies cut a text before merging.
+BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20

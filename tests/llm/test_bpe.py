@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -53,14 +54,24 @@ def test_backtracking_equals_merging_under_random_vocabularies(seed):
 def test_any_text_encodes_and_decodes_as_the_library_does(codecs, text):
     encoder, decoder, library = codecs
     ids = library.encode(text, add_special_tokens=False).ids
-    assert encoder.encode(text.encode()).tolist() == ids
-    assert decoder(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids, skip_special_tokens=False)]
+    assert encoder.encode(text).tolist() == ids
+    decoded = decoder(pa.array([ids], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
+
+
+def test_every_character_is_cut_as_the_library_cuts_it(codecs):
+    encoder, _, library = codecs
+    assigned = (chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cs", "Co", "Cn"))
+    for text in (f"a{letter}b!{letter}{letter}?" for letter in assigned):
+        normalized = library.normalizer.normalize_str(text) if library.normalizer else text
+        spans = [span for _, span in library.pre_tokenizer.pre_tokenize_str(normalized)]
+        assert encoder.split(text) == [normalized[start:end] for start, end in spans]
 
 
 def test_one_very_long_word_is_exact(codecs):
     encoder, _, library = codecs
     word = "".join(random.Random(1).choices("aabehnt", k=200_000))
-    assert encoder.encode(word.encode()).tolist() == library.encode(word, add_special_tokens=False).ids
+    assert encoder.encode(word).tolist() == library.encode(word, add_special_tokens=False).ids
 
 
 def test_odd_rows_make_the_round_trip(spark, path):
