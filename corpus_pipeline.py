@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `<sf_dir>/documents.parquet`, writing each result to the shared folder and reading it back."""
+    """Apply the stages to `<sf_dir>/documents.parquet`, passing each result on through the shared folder."""
     docs = queries.read_documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))

@@ -1,9 +1,9 @@
 """The main text of web pages by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Parser events cut a page into lines, one per block, so that minified markup reads like any other. Articles have much text
-per tag and menus little. The ratios are smoothed with a Gaussian and clustered into a high and a low group, and the high
-lines select the content regions. A region reaches as far as the element that holds it, which keeps an article's
-headline and short paragraphs. Text that the markup itself declares to be page furniture weighs nothing.
+Parser events cut a page into lines, one per block, so that minified markup reads like any other. Articles have much
+text per tag and menus little. The ratios are smoothed with a Gaussian and clustered into a high and a low group, and
+the high lines select the content regions. A region reaches as far as the element that holds it, which keeps an
+article's headline and short paragraphs. Text that the markup itself declares to be page furniture weighs nothing.
 """
 
 from __future__ import annotations
@@ -48,8 +48,9 @@ _ENDS = {
 # Words in a class, id or role that declare page furniture, and prefixes with which they only describe a layout.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 _LAYOUT_PREFIXES = frozenset(("has", "no", "with", "without"))
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -60,9 +61,9 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Add `text`, the article in each whole `html`, without a shuffle. `smoothing` is the Gaussian's width in lines.
 
     Character references are decoded, and the blocks are joined in page order with all white space made single spaces. A
-    null or empty page, or one with nothing but furniture, gives an empty text. Unclosed and stray tags are tolerated, and
-    equally dense regions are all kept. Every row is read by itself, so repeated rows and nulls in other columns pass
-    through, a column named `text` is replaced, and no rows give no rows.
+    null or empty page, or one with nothing but furniture, gives an empty text. Unclosed and stray tags are tolerated,
+    and equally dense regions are all kept. Every row is read by itself, so repeated rows and nulls in other columns
+    pass through, a column named `text` is replaced, and no rows give no rows.
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     return with_fields(pages, html, shipped(_main_text, smoothing=smoothing), "text string")
@@ -218,7 +219,7 @@ def _main_text(html: str, smoothing: float) -> tuple[str]:
 
 
 def _dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:
-    """Cluster the smoothed ratios around two centres, the lower one held at zero, and mark the high cluster's own lines.
+    """Cluster the smoothed ratios around two centres, the lower one held at zero, and mark the high cluster.
 
     Square roots keep one very long paragraph from becoming a cluster by itself.
     """

@@ -1,8 +1,8 @@
 """A weighted finite-state grammar of abusive clauses.
 
-A lexicon turns words into classes. Five transducers then rewrite that stream in turn: two produce *attacks* from insults
-and threats, and three tag an attack as targeted, negated or reported. An attack is the tuple of its tags, and its weight
-is the product of the arcs that made it. Composed, they are one machine that takes a single step per word.
+A lexicon turns words into classes. Five transducers then rewrite that stream in turn: two produce *attacks* from
+insults and threats, and three tag an attack as targeted, negated or reported. An attack is the tuple of its tags, and
+its weight is the product of the arcs that made it. Composed, they are one machine that takes a single step per word.
 """
 
 from __future__ import annotations

@@ -22,7 +22,9 @@ from glovework.runtime import stage, unique_name
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
-def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_epochs: float = 1.0, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: Weights, scale: float = 1.0, max_epochs: float = 1.0, seed: int = 0
+) -> DataFrame:
     """One row per input row, with its `size` in words and the words `taken` from it, repeats counted.
 
     `weights` maps sources to weights (others weigh nothing), or is a sequence that is dealt to the sources in turn, in

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by a permutation index (Amato and Savino, 2008).
 
 Vectors that are close see a set of pivots in much the same order. Each vector is represented by its nearest pivots, in
-order, and posted with that rank in each of those pivots' inverted files. A query reads only the files of its own nearest
-pivots, ranks the vectors by Spearman's footrule, and measures true distances from the best on.
+order, and posted with that rank in each of those pivots' inverted files. A query reads only the files of its own
+nearest pivots, ranks the vectors by Spearman's footrule, and measures true distances from the best on.
 
 The index is cut into blocks of vectors with their own inverted files. A popular pivot or a much-copied vector therefore
 never makes a task larger.
@@ -38,11 +38,13 @@ class PermutationIndex:
     blocks: DataFrame
 
 
-def build_index(embeddings: DataFrame, pivots: int = 1024, prefix: int = 128, block_rows: int = 4096) -> PermutationIndex:
+def build_index(
+    embeddings: DataFrame, pivots: int = 1024, prefix: int = 128, block_rows: int = 4096
+) -> PermutationIndex:
     """Index every usable row of `vec_id` and `embedding`, around a hash-random sample of at most `pivots` of them.
 
-    Rows take no part if their id is null, or their vector is null, empty, zero or has a null or non-finite component, or
-    another length than most. Of rows with the same id, the least vector counts. Other columns are ignored.
+    Rows take no part if their id is null, or their vector is null, empty, zero or has a null or non-finite component,
+    or another length than most. Of rows with the same id, the least vector counts. Other columns are ignored.
     """
     usable = stage(_usable(embeddings))
     commonest = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
@@ -91,7 +93,8 @@ def nearest_neighbours(
     bound_batches(queries.sparkSession)
     described = usable.withColumn("query_block", _block_of(count)).groupBy("query_block")
     asking = per_group(described, describe, _QUERY_BLOCK).withColumn("block", each_of(index.block_count))
-    meetings = index.blocks.withColumn("query_block", each_of(count)).join(asking.hint("merge"), ["block", "query_block"])
+    answering = index.blocks.withColumn("query_block", each_of(count))
+    meetings = answering.join(asking.hint("merge"), ["block", "query_block"])
     found = first_per_group(meetings.mapInArrow(search, _FOUND), ["query_id"], ["score", "vec_id"], k, "rank")
     return found.select("query_id", "rank", "vec_id", "score")
 
@@ -119,7 +122,7 @@ def _one_row(name: str, number: int, **arrays: np.ndarray) -> pa.Table:
 
 
 def _permutations(matrix: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """Each vector's nearest pivots, nearest first. Centring keeps a large common offset from drowning the differences."""
+    """Each vector's nearest pivots, nearest first. Centring keeps a large common offset from drowning them."""
     centre = pivots.mean(axis=0)
     centred = pivots - centre
     remoteness = (centred**2).sum(axis=1) - 2 * (matrix - centre) @ centred.T
@@ -155,7 +158,9 @@ def _footrule(permutation: list[int], rows: list[np.ndarray], ranks: list[np.nda
     return prefix * (prefix + 1) - 2 * np.bincount(np.concatenate(posted), prefix - worse, size)
 
 
-def _rerank(query: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+def _rerank(
+    query: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int, step: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The `k` nearest rows and their distances, measuring `step` more candidates until that changes nothing."""
     nearest, scores = order[:0], np.empty(0)
     for first in range(0, len(order), step):

@@ -10,7 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glovework.llm import bpe, extraction, mixing, neighbours, quality, repeats, secret_scan, sharding, simhash, toxicity
+from glovework.llm import (
+    bpe,
+    extraction,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 from glovework.llm.texts import batch_function
 from glovework.runtime import scratch_folder, spread
 

@@ -34,7 +34,8 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFr
         unsettled = buckets.where(F.col("splits") & (F.col("depth") == deepest))
         if unsettled.isEmpty():
             break
-        pending = stage(pending.join(unsettled, _bucket_at(F.col("address"), deepest) == F.col("shard_id"), "left_semi"))
+        is_inside = _bucket_at(F.col("address"), deepest) == F.col("shard_id")
+        pending = stage(pending.join(unsettled, is_inside, "left_semi"))
     oversized = (F.col("shard_bytes") > max_bytes).alias("oversized")
     return reduce(DataFrame.union, shards).select("shard_id", "depth", "shard_docs", "shard_bytes", oversized)
 
@@ -42,10 +43,10 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFr
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Add each row's entry of `build_directory`, so that no shard has more than `max_bytes` of UTF-8 text.
 
-    A shard at exactly the limit fits. The hash covers id and text, so copies of a text spread, and so do rows that share
-    an id or have none. No bit can part one document, or the repeats of one row: if those alone exceed the limit, they get
-    a shard to themselves, marked `oversized`. Null and empty texts weigh nothing. Columns named like the directory's
-    are replaced, all others pass through, and no rows give no rows.
+    A shard at exactly the limit fits. The hash covers id and text, so copies of a text spread, and so do rows that
+    share an id or have none. No bit can part one document, or the repeats of one row: if those alone exceed the limit,
+    they get a shard to themselves, marked `oversized`. Null and empty texts weigh nothing. Columns named like the
+    directory's are replaced, all others pass through, and no rows give no rows.
     """
     directory = build_directory(docs, max_bytes)
     # With about one slot per shard, a shallow shard fills several slots and the few deep ones share one.

@@ -20,8 +20,8 @@ from glovework.llm.texts import whole_text, with_fields
 from glovework.runtime import stage
 
 # Common English insults.
-SEED_INSULTS = """asshole bastard bitch clown coward cretin disgusting dumb dumbass fool freak idiot idiots imbecile jerk
-    loser losers moron morons pathetic scum scumbag stupid trash ugly vermin worthless""".split()
+SEED_INSULTS = """asshole bastard bitch clown coward cretin disgusting dumb dumbass fool freak idiot idiots imbecile
+    jerk loser losers moron morons pathetic scum scumbag stupid trash ugly vermin worthless""".split()
 
 # Untrained, one insult is not enough, but two are, and so is one that is aimed at somebody, or a threat.
 _SEED_STRENGTH, _BIAS = 4.0, -4.5
@@ -51,8 +51,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and the `attacks` behind it: each with its clause's `start` and `end`.
 
     Only the text counts, all of it, and nothing is shuffled. A null or empty text scores like any without a match.
-    Equal texts tie. Repeated rows and nulls in other columns pass through, columns of the two names are replaced, and no
-    rows give no rows.
+    Equal texts tie. Repeated rows and nulls in other columns pass through, columns of the two names are replaced, and
+    no rows give no rows.
     """
     grammar, bias = Grammar(model.insults, model.weights), model.bias
 
@@ -73,9 +73,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from at most `max_examples` labelled documents, chosen by the hash of their id.
 
-    `labels` has `doc_id` and `toxic` (0 or 1). Null ids and labels are left out, an id with both labels is toxic, and of
-    an id's texts the least counts. Unless both labels occur, the result is the untrained model. The texts stay on the
-    executors.
+    `labels` has `doc_id` and `toxic` (0 or 1). Null ids and labels are left out, an id with both labels is toxic, and
+    of an id's texts the least counts. Unless both labels occur, the result is the untrained model. The texts stay on
+    the executors.
     """
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))

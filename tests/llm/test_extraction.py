@@ -22,7 +22,7 @@ LAYOUTS = {
     "named": f"""<div class="cookie-notice"><p>{CHATTER}</p></div><div class="page has-sidebar"><div id="content">{BODY}
         </div><div class="rightSidebar"><p>{CHATTER}</p></div><div class="comment-list"><p>{CHATTER}</p></div></div>""",
     "unnamed": f"""<div class="a1">Welcome back</div><div class="a2">{MENU}</div><div class="a3">{BODY}</div>
-        <div class="a4">Buy shoes at half price</div><div class="a5">{MENU}</div><div class="a6">All rights kept</div>""",
+        <div class="a4">Buy shoes at half price</div><div class="a5">{MENU}</div><div class="a6">Our imprint</div>""",
     "nameless": f"<div>Welcome back</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights kept</div>",
     "tabular": f"<table><tr><td>{MENU}Log in<td>{BODY}<tr><td colspan=2>Imprint</table>",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{FIRST}</p><div class="ad">{CHATTER}</div><p>Short.
@@ -32,7 +32,7 @@ LAYOUTS = {
         <section><p>{SECOND}</p></section><section><p>End.</p></section></div>{MENU}""",
     "paragraphs_as_divs": f"{MENU}<div class='x'>{BODY.replace('p>', 'div>')}</div>{MENU}<div class='y'>Imprint</div>",
     "line_breaks": f"{MENU}<div><b>Title</b><br>{FIRST}<br><br>Short.<br/>{SECOND}<br>End.</div>{MENU}",
-    "teasers": f"<article>{BODY}</article>" + '<article><h2><a href="/n">Next story</a></h2><p>Read on.</p></article>' * 3,
+    "teasers": f"<article>{BODY}</article>" + '<article><h2><a href="/n">Next</a></h2><p>Read on.</p></article>' * 3,
 }
 
 
@@ -68,7 +68,8 @@ def test_odd_pages(spark):
 
 def test_tag_soup_never_fails(spark):
     chance = random.Random(1)
-    parts = "<p> </p> <li> <td> <tr> </div> <div <main> <article> <b> </b> <br/> <![ <!-- --> <a href> &# word > \"".split()
+    parts = "<p> </p> <li> <td> <tr> </div> <div <main> <article> <b> </b> <br/>".split()
+    parts += '<![ <!-- --> <a href> &# word > "'.split()
     assert len(extracted(spark, ["".join(chance.choices(parts, k=30)) for _ in range(2000)])) == 2000
 
 

@@ -13,7 +13,8 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 
 def brute_force(vectors, query_ids, k=10):
     for query_id in query_ids:
-        distances = sorted((math.dist(vectors[query_id], vector), at) for at, vector in vectors.items() if at != query_id)
+        query = vectors[query_id]
+        distances = sorted((math.dist(query, vector), at) for at, vector in vectors.items() if at != query_id)
         yield from ((query_id, rank, at, score) for rank, (score, at) in enumerate(distances[:k], 1))
 
 

@@ -31,9 +31,9 @@ def plain_spans(text):
 
 def test_patterns_equal_a_plain_search_on_random_fragments(scanner):
     chance = random.Random(1)
-    fragments = ["Token", "API_KEY", "apikey", "ſecret", "toKen", "passwd", "=", ": ", '"', " ", "😀", "AKIA", "AB12CD34"]
+    fragments = ["Token", "API_KEY", "apikey", "ſecret", "toKen", "passwd", "=", ": ", '"', " ", "😀"]
     for _ in range(3000):
-        text = "".join(chance.choices([*fragments, "0123456789ab", "x"], k=14))
+        text = "".join(chance.choices([*fragments, "AKIA", "AB12CD34", "0123456789ab", "x"], k=14))
         assert [span for span in scanner.spans(text) if span.kind != "random"] == plain_spans(text)
 
 

@@ -25,8 +25,8 @@ def test_shards_equal_splitting_bit_by_bit(spark, limit):
     given = ODD_ROWS + [(at, prose(at % 3 and at, 5 + at % 10), "a") for at in range(100, 2000)]
     docs = with_clashing_columns(documents(spark, given), "shard_id", "depth", "address", "n_bytes")
     members = [(at, len((text or "").encode()), value) for at, text, value in rows(docs, "doc_id", "text", row_hash())]
-    assigned = assign_shards(docs, limit).select("doc_id", "shard_id", "depth", "shard_docs", "shard_bytes", "oversized")
-    assert_same_rows(assigned, plain_shards(members, limit))
+    entry = ("shard_id", "depth", "shard_docs", "shard_bytes", "oversized")
+    assert_same_rows(assign_shards(docs, limit).select("doc_id", *entry), plain_shards(members, limit))
 
 
 def test_a_shard_at_exactly_the_limit_does_not_split(spark):

@@ -47,7 +47,8 @@ def signed(value):
 
 def test_groups_equal_brute_force_on_odd_rows(spark):
     edited = [(100 + edits, prose(5, 900) + " " + prose(6, edits), "a") for edits in range(30)]
-    docs = with_clashing_columns(documents(spark, ODD_ROWS + edited), "fingerprint", "component_id", "first", "row_hash")
+    clashing = ("fingerprint", "component_id", "first", "row_hash")
+    docs = with_clashing_columns(documents(spark, ODD_ROWS + edited), *clashing)
     expected = [(doc_id, signed(value), first) for doc_id, value, first in plain_groups(ODD_ROWS + edited)]
     assert_same_rows(near_duplicate_groups(docs), expected)
 
