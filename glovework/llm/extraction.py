@@ -55,6 +55,7 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_PREFIXES = frozenset(("has", "no", "with", "without"))
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_STORY_SHARE = 1 / 3
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -71,10 +72,12 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 @dataclass(eq=False)
 class _Region:
-    """A container element. All containers inside an article count as that article."""
+    """A container element and the lines from `start` to `end` in it. Those inside an article count as the article."""
 
     parent: _Region | None = None
     name: tuple[str, str] | None = None
+    start: int = 0
+    end: int | None = None
     own_lines: int = 0
     has_blocks: bool = False
 
@@ -104,9 +107,12 @@ class _Line(NamedTuple):
     tags: int
     setting: _Setting
 
+    def is_heading(self) -> bool:
+        return self.setting.block in _HEADINGS
+
     def can_be_content(self) -> bool:
         setting = self.setting
-        if setting.in_header and not (setting.block in _HEADINGS and (setting.in_article or setting.in_main)):
+        if setting.in_header and not (self.is_heading() and (setting.in_article or setting.in_main)):
             return False
         return not setting.is_furniture and (setting.block in _PROSE or 4 * self.plain_chars > len(self.text))
 
@@ -163,8 +169,10 @@ class _LineReader(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed, _ = self._open.pop()
+            closed, setting = self._open.pop()
             self._open_counts[closed] -= 1
+            if setting.region is not self._open[-1][1].region:
+                setting.region.end = len(self.lines)
 
     def _inside(self, tag: str, attributes: dict[str, str]) -> _Setting:
         outer, changed = self._open[-1][1], {}
@@ -177,7 +185,8 @@ class _LineReader(HTMLParser):
             changed["in_header"] = outer.in_header or tag == "header" or ("header" in words and tag not in _PROSE)
         if tag in _CONTAINERS and not outer.in_article:
             is_named = tag == "section" or (tag != "article" and "class" in attributes)
-            changed["region"] = _Region(outer.region, (tag, attributes.get("class", "")) if is_named else None)
+            name = (tag, attributes.get("class", "")) if is_named else None
+            changed["region"] = _Region(outer.region, name, start=len(self.lines))
             changed["in_article"] = tag == "article"
         if tag == "main" or attributes.get("role") == "main":
             changed |= {"in_main": True, "in_header": False, "is_furniture": False}
@@ -206,16 +215,30 @@ def _main_text(html: str, smoothing: float) -> tuple[str]:
     ratios = np.array([line.plain_chars / max(line.tags, 1) for line in lines]) * eligible
     if not ratios.any():
         return ("",)
-    dense = list(compress(lines, _dense_lines(ratios, smoothing)))
-    # Beside a dense article, other dense text is discussion or promotion.
-    dense = [line for line in dense if line.setting.in_article] or dense
-    families = {line.setting.region.family() for line in dense}
-    lines = list(compress(lines, eligible))
-    selected = [number for number, line in enumerate(lines) if line.setting.region.family() in families]
-    first = selected[0]
-    while first and lines[first - 1].setting.block in _HEADINGS and lines[first].setting.block != "h1":
+    dense = _dense_lines(ratios, smoothing)
+    families = {line.setting.region.family() for line in compress(lines, dense & _story_lines(lines, eligible, dense))}
+    selected = np.flatnonzero(eligible & np.array([line.setting.region.family() in families for line in lines]))
+    first, end = selected[0], selected[-1] + 1
+    while first and eligible[first - 1] and lines[first - 1].is_heading() and lines[first].setting.block != "h1":
         first -= 1
-    return (" ".join(line.text for line in lines[first : selected[-1] + 1]),)
+    return (" ".join(line.text for line in compress(lines[first:end], eligible[first:end])),)
+
+
+def _story_lines(lines: list[_Line], eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Where dense lines belong to the story, and not to discussion or promotion that the markup does not declare.
+
+    That is in an article, or else in the headline's nearest container that has a good share of the dense text.
+    """
+    in_article = np.array([line.setting.in_article for line in lines])
+    if (dense & in_article).any():
+        return in_article
+    before = np.cumsum([0, *(line.plain_chars * is_dense for line, is_dense in zip(lines, dense))])
+    region = next((line.setting.region for line in compress(lines, eligible) if line.setting.block == "h1"), _Region())
+    while before[region.end or -1] - before[region.start] < _STORY_SHARE * before[-1]:
+        region = region.parent
+    inside = np.zeros(len(lines), dtype=bool)
+    inside[region.start : region.end or None] = True
+    return inside
 
 
 def _dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:

@@ -24,6 +24,10 @@ LAYOUTS = {
     "unnamed": f"""<div class="a1">Welcome back</div><div class="a2">{MENU}</div><div class="a3">{BODY}</div>
         <div class="a4">Buy shoes at half price</div><div class="a5">{MENU}</div><div class="a6">Our imprint</div>""",
     "nameless": f"<div>Welcome back</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights kept</div>",
+    "undeclared_comments": f"""<div class="w"><div class="b1">{BODY}</div><div class="b2">
+        {f'<div class="b3"><a href="/u">Reader</a><p>{CHATTER}</p></div>' * 3}</div></div>""",
+    "lead_apart": f"""{MENU}<div><div class="b1"><h1>Title</h1></div><div class="b2"><p>{FIRST}</p></div>
+        <div class="b3"><p>Short.</p><p>{SECOND}</p><p>End.</p></div></div><div class="b4"><p>{CHATTER}</p></div>""",
     "tabular": f"<table><tr><td>{MENU}Log in<td>{BODY}<tr><td colspan=2>Imprint</table>",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{FIRST}</p><div class="ad">{CHATTER}</div><p>Short.
         <form><label>{CHATTER}</label><input></form><script>let p = "<p>x</p>";</script><!-- <p>{CHATTER}</p> -->
