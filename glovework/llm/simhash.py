@@ -84,8 +84,8 @@ def drop_near_duplicates(
     """
     key, copy = unique_name("key"), unique_name("copy")
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
-    winners = grouped.where("row_hash = first.row_hash").select(F.col("row_hash").alias(key))
-    kept = docs.withColumn(key, row_hash()).join(winners, key, "left_semi")
+    winners = grouped.where("row_hash = first.row_hash").select(F.struct("doc_id", "row_hash").alias(key))
+    kept = docs.withColumn(key, F.struct("doc_id", row_hash().alias("row_hash"))).join(winners, key, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
