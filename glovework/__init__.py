@@ -1,3 +1,3 @@
 """Spark jobs that turn scraped pages and uploaded files about goalkeeping into tidy tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
