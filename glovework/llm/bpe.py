@@ -23,13 +23,14 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from glovework.llm.texts import BYTE_LEVEL_WORD, batch_function, whole_text
+from glovework.llm.texts import BYTE_LEVEL_WORD, batch_function, whole_text, with_batch_fields
 from glovework.sources.decoding import Memo
 
 # A word's last character is moved up by this many code points, so that tokens with a word end match only there.
 _WORD_END_SHIFT = 0x1000
 _NO_TOKEN = -1
-_MEMO_ENTRIES, _MEMO_LENGTH = 500_000, 64
+# What a worker remembers, in about a hundred megabytes.
+_KNOWN_PAIRS, _KNOWN_WORDS, _LONGEST_KNOWN_WORD = 150_000, 500_000, 64
 
 # The byte-level alphabet: visible Latin-1 bytes stand for themselves, and the others take the code points from 256 on.
 _VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
@@ -70,7 +71,7 @@ class WordEncoder:
         for spelling, number in spellings.items():
             self.automaton.add_word(spelling, number)
         self.automaton.make_automaton()
-        self.compatible = Memo(self._are_compatible, _MEMO_ENTRIES)
+        self.compatible = Memo(self._are_compatible, _KNOWN_PAIRS)
 
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word in the vocabulary's own alphabet."""
@@ -152,7 +153,7 @@ class Encoder:
         self.split = WordSplitter(tokenizer_path)
         self.letters = "".join(sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get))
         self.word_encoder = WordEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.words = Memo(self._encode_word, _MEMO_ENTRIES, _MEMO_LENGTH)
+        self.words = Memo(self._encode_word, _KNOWN_WORDS, _LONGEST_KNOWN_WORD)
         self.added = {token["content"]: _packed([token["id"]]) for token in config["added_tokens"]}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -219,6 +220,22 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one Python worker per task and with the same rules.
+
+    Also adds `packed_ids`: the ids as little-endian unsigned 32-bit integers, the form in which trainers read them.
+    """
+    encode, decode = Encoder(tokenizer_path), Decoder(tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        packed = pa.array([sequence.values.to_numpy().astype("<u4").tobytes() for sequence in ids], pa.binary())
+        return pa.StructArray.from_arrays([ids, packed, decode(ids)], ["token_ids", "packed_ids", "decoded"])
+
+    fields = "token_ids array<int>, packed_ids binary, decoded string"
+    return with_batch_fields(docs, whole_text(), there_and_back, fields)
+
+
 def _read_config(tokenizer_path: str) -> dict:
     config = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
     model, decoder = config["model"], config["decoder"]

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,6 @@ from glovework.llm import (
     simhash,
     toxicity,
 )
-from glovework.llm.texts import batch_function
 from glovework.runtime import scratch_folder, spread
 
 MIX = {"weights": (3, 1, 2), "scale": 1.5, "max_epochs": 2}
@@ -58,8 +54,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Add `token_ids`, `n_tokens` and the digest of the decoded text, under the vocabulary with word ends."""
-    path = tokenizer_file("word_bpe_49k.json")
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, path), path)
+    decoded = bpe.round_trip(docs, tokenizer_file("word_bpe_49k.json"))
     return decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)})
 
 
@@ -102,7 +97,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    ids_sha256 = batch_function(spark, _digest_ids, "string")("token_ids").alias("ids_sha256")
+    ids_sha256 = F.sha2("packed_ids", 256).alias("ids_sha256")
     return round_trip(read_documents(spark, data_dir)).select("doc_id", "n_tokens", ids_sha256, "decoded_sha256")
 
 
@@ -147,10 +142,3 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, its ten nearest among all the others."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return neighbours.nearest_neighbours(neighbours.build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)
-
-
-def _digest_ids(sequences: pa.Array) -> pa.Array:
-    """SHA-256 of each sequence as little-endian unsigned 32-bit integers."""
-    ids = sequences.flatten().to_numpy().astype("<u4")
-    cuts = np.cumsum([0, *sequences.value_lengths().to_pylist()]).tolist()
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(cuts, cuts[1:])], pa.string())

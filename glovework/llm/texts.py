@@ -67,14 +67,20 @@ def batch_function(
 
 def with_fields(frame: DataFrame, source: Column, describe: Callable[..., tuple], fields: str) -> DataFrame:
     """Add the columns `fields` from `describe(value)` of each row's `source`, replacing columns of those names."""
-    struct = StructType.fromDDL(fields)
-    arrow_type = to_arrow_type(struct)
+    arrow_type = to_arrow_type(StructType.fromDDL(fields))
 
     def describe_all(values: pa.Array) -> pa.Array:
         return pa.array([describe(value) for value in values.to_pylist()], arrow_type)
 
-    result = unique_name("fields")
-    described = frame.withColumn(result, batch_function(frame.sparkSession, describe_all, struct)(source))
+    return with_batch_fields(frame, source, describe_all, fields)
+
+
+def with_batch_fields(
+    frame: DataFrame, source: Column, describe: Callable[[pa.Array], pa.Array], fields: str
+) -> DataFrame:
+    """Like `with_fields`, for a function from a batch of values to as many structs."""
+    struct, result = StructType.fromDDL(fields), unique_name("fields")
+    described = frame.withColumn(result, batch_function(frame.sparkSession, describe, struct)(source))
     return described.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 

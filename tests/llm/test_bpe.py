@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from glovework.llm import queries
-from glovework.llm.bpe import Decoder, Encoder, WordEncoder, decode_tokens, encode_texts
+from glovework.llm.bpe import Decoder, Encoder, WordEncoder, decode_tokens, encode_texts, round_trip
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_same_rows, frame, read_input, rows
 
@@ -80,6 +80,7 @@ def test_odd_rows_make_the_round_trip(spark, path):
     encoded = [(row, library.encode(row[1] or "", add_special_tokens=False).ids) for row in ODD_ROWS]
     expected = [(*row, ids, library.decode(ids, skip_special_tokens=False), "mine") for row, ids in encoded]
     assert_same_rows(decode_tokens(encode_texts(docs, path), path), expected)
+    assert_same_rows(round_trip(docs, path).drop("packed_ids"), expected)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
