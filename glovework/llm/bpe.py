@@ -29,8 +29,8 @@ from glovework.sources.decoding import Memo
 # A word's last character is moved up by this many code points, so that tokens with a word end match only there.
 _WORD_END_SHIFT = 0x1000
 _NO_TOKEN = -1
-# What a worker remembers, in about a hundred megabytes.
-_KNOWN_PAIRS, _KNOWN_WORDS, _LONGEST_KNOWN_WORD = 150_000, 500_000, 64
+# What a worker remembers, in about forty megabytes.
+_KNOWN_PAIRS, _KNOWN_WORDS, _LONGEST_KNOWN_WORD = 40_000, 220_000, 64
 
 # The byte-level alphabet: visible Latin-1 bytes stand for themselves, and the others take the code points from 256 on.
 _VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
@@ -48,6 +48,16 @@ _LOWER_CASING = {
 }
 
 
+class _FirstComeMemo(Memo):
+    """Makes room by forgetting only its latest quarter, because frequent keys are met early."""
+
+    def __missing__(self, key: Sequence) -> object:
+        if len(self) == self.entries:
+            for _ in range(self.entries // 4):
+                self.popitem()
+        return super().__missing__(key)
+
+
 class WordEncoder:
     """Encodes one word. Inside, tokens are numbered in the order in which the merges create them."""
 
@@ -71,7 +81,7 @@ class WordEncoder:
         for spelling, number in spellings.items():
             self.automaton.add_word(spelling, number)
         self.automaton.make_automaton()
-        self.compatible = Memo(self._are_compatible, _KNOWN_PAIRS)
+        self.compatible = _FirstComeMemo(self._are_compatible, _KNOWN_PAIRS)
 
     def encode(self, word: str) -> list[int]:
         """The ids of a non-empty word in the vocabulary's own alphabet."""
@@ -153,7 +163,7 @@ class Encoder:
         self.split = WordSplitter(tokenizer_path)
         self.letters = "".join(sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get))
         self.word_encoder = WordEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.words = Memo(self._encode_word, _KNOWN_WORDS, _LONGEST_KNOWN_WORD)
+        self.words = _FirstComeMemo(self._encode_word, _KNOWN_WORDS, _LONGEST_KNOWN_WORD)
         self.added = {token["content"]: _packed([token["id"]]) for token in config["added_tokens"]}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")

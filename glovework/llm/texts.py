@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable
 
@@ -21,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def whole_text() -> Column:
@@ -58,6 +59,8 @@ def batch_function(
     def run(values: pa.Array) -> pa.Array:
         held = parcel.value
         if "function" not in held:
+            # The model of the worker's last job refers to itself, and would otherwise stay beside this one.
+            gc.collect()
             held["function"] = pickle.loads(held["packed"])
         return held["function"](values)
 
