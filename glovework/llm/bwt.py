@@ -17,7 +17,7 @@ END = 0
 
 
 class Merged(NamedTuple):
-    """Per merged row: its `string` and `offset` there, its `first` symbol and the prefix it `shares` with the row above.
+    """Per merged row: its `string`, its `offset` there, its `first` symbol and how many it `shares` with the last.
 
     Strings are numbered through the transforms as they were given, and in sorted order within each.
     """
@@ -42,18 +42,17 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling over the suffixes that still tie."""
-    size = len(text)
+    size, depth = len(text), 5
     order, tied = np.arange(size), np.arange(size)
-    rank = np.zeros(size + 1, dtype=np.int64)
-    keys, depth = eight_symbols(np.pad(text, (0, 7)), ">").astype(np.uint64), 8
+    rank = np.zeros(size + 1, dtype=np.uint64)
+    keys = eight_symbols(np.pad(text, (0, 7)), ">") >> 8 * (8 - depth)
     while len(tied):
-        by_key = np.argsort(keys)
-        order[tied] = suffixes = order[tied[by_key]]
-        opens = changes(keys[by_key])
-        rank[suffixes] = np.maximum.accumulate(np.where(opens, tied, 0)) + 1
-        is_tied = ~(opens & np.append(opens[1:], True))
-        tied, suffixes = tied[is_tied], suffixes[is_tied]
-        keys, depth = rank[suffixes] << 32 | rank[np.minimum(suffixes + depth, size)], 2 * depth
+        order[tied] = suffixes = order[tied[_sort_stably(keys)]]
+        opens = changes(keys)
+        rank[suffixes] = np.maximum.accumulate(tied * opens) + 1
+        still = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        tied, suffixes = tied[still], suffixes[still]
+        keys, depth = rank[suffixes] << size.bit_length() | rank.take(suffixes + depth, mode="clip"), 2 * depth
     return order
 
 
@@ -70,33 +69,64 @@ def transform_sets(text: np.ndarray, set_of_string: np.ndarray) -> tuple[np.ndar
     return transform, string_at[order[transform == END]]
 
 
-def merge_transforms(symbols: np.ndarray, sizes: np.ndarray, depth: int) -> Merged:
+def merge_transforms(symbols: np.ndarray, sizes: np.ndarray, depth: int, stride: int = 5) -> Merged:
     """Merge transforms of the given `sizes` until their rows are in order by their first `depth` symbols.
 
-    The interleave starts as one transform after the other. Each pass moves every row to the row that is one symbol
-    longer, stably by that symbol, which makes the order right for one more symbol. No suffix is compared or even read.
-    Two neighbours share as many symbols as there were passes that left them in the same block.
+    The interleave starts as one transform after the other. Each pass takes every row, within its own transform, to the
+    row that is `stride` (at most 8) symbols longer, and deals the rows out stably by those symbols, which makes the
+    order right for as many more. No suffix is compared or even read. Two neighbours share the symbols of all passes
+    that left them in one block, so common prefixes below `depth` are rounded down to whole strides.
     """
-    size, strings = len(symbols), np.count_nonzero(symbols == END)
+    size = len(symbols)
     longer = np.empty(size, dtype=np.intp)
-    longer[np.argsort(_narrowed(np.repeat(np.arange(len(sizes)) << 8, sizes) | symbols), kind="stable")] = np.arange(size)
-    first, ends = np.sort(symbols, kind="stable"), longer[symbols == END]
+    transform_and_symbol = _narrowed(np.repeat(np.arange(len(sizes)) << 8, sizes) | symbols)
+    longer[np.argsort(transform_and_symbol, kind="stable")] = np.arange(size)
+    steps = [min(stride, depth - done) for done in range(0, depth, stride)]
+    moves = {step: _lengthened(symbols, longer, step) for step in set(steps)}
 
     interleave, blocks = np.arange(size), np.zeros(size, dtype=np.int32)
-    opens = changes(first) | (first == END)
     shares = np.zeros(size, dtype=np.min_scalar_type(depth))
-    for _ in range(depth):
-        moved = np.argsort(symbols.take(interleave), kind="stable")
-        interleave = longer.take(interleave.take(moved))
-        interleave[:strings] = ends
-        opens |= changes(blocks.take(moved))
-        blocks_before, blocks = blocks[-1], np.cumsum(opens, dtype=np.int32)
-        if blocks[-1] == blocks_before:
-            shares[~opens] = depth
-            break
-        shares += ~opens
-    string, offset = _locate_rows(symbols, longer)
-    return Merged(string[interleave], offset[interleave], first, shares)
+    for step in steps:
+        added, target = moves[step]
+        keys = added.take(interleave)
+        moved = _sort_stably(keys)
+        interleave = target.take(interleave.take(moved))
+        opens = changes(keys) | changes(blocks.take(moved))
+        blocks = np.cumsum(opens, dtype=np.int32)
+        shares += ~opens * shares.dtype.type(step)
+    string, offset = (column.take(interleave) for column in _locate_rows(symbols, longer))
+    shares = np.minimum(shares, (np.bincount(string) - 1).take(string) - offset)
+    shares = np.where(shares == depth, depth, shares // stride * stride)
+    first = np.repeat(np.arange(256, dtype=np.uint8), np.bincount(symbols, minlength=256))
+    return Merged(string, offset, first, shares)
+
+
+def _sort_stably(keys: np.ndarray) -> np.ndarray:
+    """Sort unsigned 64-bit `keys` in place and return where each came from.
+
+    Where a key leaves room for its place, sorting the two as one number is three times as fast as `argsort`.
+    """
+    place_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + place_bits > 64:
+        order = np.argsort(keys, kind="stable")
+        keys[:] = keys[order]
+        return order
+    order = np.arange(len(keys), dtype=np.uint64)
+    keys <<= place_bits
+    keys |= order
+    keys.sort()
+    np.bitwise_and(keys, (1 << place_bits) - 1, out=order)
+    keys >>= place_bits
+    return order.view(np.intp)
+
+
+def _lengthened(symbols: np.ndarray, longer: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the `count` symbols before it as one number, and the row that begins with them."""
+    added, target = symbols.astype(np.uint64), longer
+    for done in range(1, count):
+        added |= symbols.take(target).astype(np.uint64) << 8 * done
+        target = longer.take(target)
+    return added, target
 
 
 def _locate_rows(symbols: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -51,10 +51,11 @@ _FIELD_TYPES = {
 }
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
-_GROUPS_PER_SHARD = 4
+# Many small groups, so that a merge stays within the processor's cache.
+_GROUPS_PER_SHARD = 32
 # Anchors within 2 ** bits bytes share a group. The more copies they have, the shorter the stretch, to bound its load.
 _COPIES_STEPS, _STRETCH_BITS = np.array([64, 1024]), np.array([12, 9, 6])
-_WINDOWS_AT_ONCE, _SORTED_AT_ONCE = 1 << 15, 1 << 18
+_WINDOWS_AT_ONCE, _SORTED_AT_ONCE = 1 << 15, 1 << 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LAST_ID = np.iinfo(np.int64).max
 _NONE = -1
@@ -66,10 +67,10 @@ def remove_repeats(
     """Remove each UTF-8 byte covered by a string of `min_bytes` that is also in a document with a smaller id.
 
     Returns one row per input row: `doc_id`, `n_bytes`, the maximal `removed` runs (`start`, `end` in bytes, end
-    excluded) and the `kept` bytes. A run may end inside a character, so `kept` is binary. Strings are judged on the input
-    and never cross documents. Null texts are empty, and texts of any length are read whole. Rows with the same id do not
-    count against each other, and a null id comes after all others. Other columns are ignored, and no rows give no rows.
-    `shard_bytes` and `group_copies` bound a task's memory and never change the result.
+    excluded) and the `kept` bytes. A run may end inside a character, so `kept` is binary. Strings are judged on the
+    input and never cross documents. Null texts are empty, and texts of any length are read whole. Rows with the same id
+    do not count against each other, and a null id comes after all others. Other columns are ignored, and no rows give
+    no rows. `shard_bytes` and `group_copies` bound a task's memory and never change the result.
     """
     if not 10 <= min_bytes <= _WINDOWS_AT_ONCE:
         raise ValueError(f"min_bytes must be between 10 and {_WINDOWS_AT_ONCE}.")
@@ -165,7 +166,7 @@ class _Steps:
         return _pack(number, shard, start=start, group=2 * group + (total > self.group_copies)[anchor])
 
     def transform_pieces(self, number: int, rows: pa.Table, packs: pa.Table) -> pa.Table:
-        """Per group, the transform of the shard's distinct pieces, and for each piece its string, document and start."""
+        """Per group, the transform of the shard's distinct pieces, and each piece's string, document and start."""
         shard = _Shard(rows)
         group, start, end = self._pieces(shard, packs)
         text, numbers = shard.text.tobytes(), {}

@@ -6,11 +6,11 @@ import re
 import numpy as np
 import pytest
 
-from glovework.llm import queries
+from glovework.llm import queries, sql
 from glovework.llm.bwt import merge_transforms, suffix_array, transform_sets
 from glovework.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, read_input, rows
+from tests.support import assert_matches_sql, assert_same_rows, read_input, rows
 
 
 def plain_removal(given, width):
@@ -38,16 +38,19 @@ def test_suffix_array_is_sorted(data):
     assert suffix_array(symbols(data)).tolist() == sorted(range(len(data)), key=lambda start: data[start:])
 
 
-@pytest.mark.parametrize("depth", [1, 4, 300])
-def test_merging_gives_the_order_and_common_prefixes_of_sorting_all_suffixes(depth):
+@pytest.mark.parametrize("depth", [1, 4, 12, 300])
+@pytest.mark.parametrize("stride", [1, 5, 8])
+def test_merging_gives_the_order_and_common_prefixes_of_sorting_all_suffixes(depth, stride):
     chance = random.Random(depth)
     strings = [bytes(chance.choices(b"ab", k=chance.randint(1, 25))) for _ in range(60)]
     shard = np.arange(60) // 20
     transforms, numbering = transform_sets(symbols(b"\0".join([*strings, b""])), shard)
-    merged = merge_transforms(transforms, np.bincount(shard, [len(text) + 1 for text in strings]).astype(int), depth)
+    sizes = np.bincount(shard, [len(text) + 1 for text in strings]).astype(int)
+    merged = merge_transforms(transforms, sizes, depth, stride)
     suffixes = [strings[numbering[string]][offset:][:depth] for string, offset in zip(merged.string, merged.offset)]
     assert suffixes == sorted(text[start:][:depth] for text in strings for start in range(len(text) + 1))
-    assert merged.shares.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:]))]
+    common = [0, *(len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:]))]
+    assert merged.shares.tolist() == [length if length == depth else length // stride * stride for length in common]
 
 
 def test_odd_rows_equal_brute_force(spark):
@@ -78,10 +81,16 @@ def test_heavy_overlap_equals_brute_force_however_anchors_are_spread(spark, widt
 
 def test_query_equals_brute_force(spark, data_dir):
     removal = plain_removal([(row["doc_id"], row["text"]) for row in read_input(data_dir, "documents")], 50)
-    expected = [(at, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for at, size, runs, kept in removal]
+    expected = [
+        (at, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for at, size, runs, kept in removal
+    ]
     assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
 
 
+def test_query_equals_its_sql(spark, small_data_dir):
+    assert_matches_sql(queries.repeated_passages(spark, small_data_dir), sql.REPEATED_PASSAGES_SQL, small_data_dir)
+
+
 def test_texts_are_shuffled_once(spark, small_data_dir, capsys):
     result = queries.repeated_passages(spark, small_data_dir)
     result.collect()
