@@ -53,11 +53,12 @@ _COUNTED_AT_ONCE = 512
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, the end excluded."""
+    """A finding's place in code points, the end excluded. Before `value_start` stands the name that announces it."""
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class SecretScanner:
     def spans(self, text: str) -> list[Span]:
         """All secrets of a text, by start and then by kind."""
         announced = [
-            Span(kind, *match.span(group))
+            Span(kind, *match.span(), match.start(group))
             for kind, (pattern, group, least) in _PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match[group]) >= least
@@ -97,32 +98,36 @@ class SecretScanner:
 
     def _random_spans(self, text: str, announced: list[Span]) -> Iterator[Span]:
         reported = bytearray(len(text))
-        for _, start, end in announced:
-            reported[start:end] = b"\1" * (end - start)
+        for span in announced:
+            reported[span.value_start : span.end] = b"\1" * (span.end - span.value_start)
         for match in re.finditer(rf"(?<![\w+/-])[\w+/-]{{{self.min_length},}}={{0,2}}", text, re.ASCII):
             if 0 in reported[match.start() : match.end()] and self.is_random(match[0]):
-                yield Span("random", *match.span())
+                yield Span("random", *match.span(), match.start())
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """Add `secrets`, the array of each whole text's spans (`kind`, `start`, `end`), without a shuffle.
+    """Add `secrets`, the array of each whole text's spans (`kind`, `start`, `end`, `value_start`), without a shuffle.
 
     Spans of one kind never overlap; those of different kinds may, and ties in `start` follow `KINDS`. The span of an
-    assignment is its value. A null or empty text has none. Every row is scanned by itself, so repeated rows and nulls
-    in other columns pass through, a column named `secrets` is replaced, and no rows give no rows.
+    assignment runs from its name to the end of its value. A null or empty text has none. Every row is scanned by
+    itself, so repeated rows and nulls in other columns pass through, a column named `secrets` is replaced, and no rows
+    give no rows.
     """
-    fields = "secrets array<struct<kind: string, start: long, end: long>>"
+    fields = "secrets array<struct<kind: string, start: long, end: long, value_start: long>>"
     return with_fields(docs, whole_text(), lambda text: (scanner.spans(text),), fields)
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]") -> DataFrame:
-    """Replace each stretch of `text` that `scan_secrets` finds with one `mark`. All rows stay, and null stays null."""
+    """Replace each stretch of values that `scan_secrets` finds in `text` with one `mark`.
+
+    The name of an assignment is no secret and stays. So do all rows, and null stays null.
+    """
 
     def redact(text: str | None) -> tuple[str | None]:
         if text is None:
             return (None,)
         parts, done = [], 0
-        for _, start, end in scanner.spans(text):
+        for start, end in sorted((span.value_start, span.end) for span in scanner.spans(text)):
             if start > done or not parts:
                 parts += [text[done:start], mark]
             done = max(done, end)

@@ -23,7 +23,7 @@ def scanner():
 
 def plain_spans(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
-    found = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, lowered) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(ASSIGNMENT, lowered) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -34,13 +34,13 @@ def test_patterns_equal_a_plain_search_on_random_fragments(scanner):
     fragments = ["Token", "API_KEY", "apikey", "ſecret", "toKen", "passwd", "=", ": ", '"', " ", "😀"]
     for _ in range(3000):
         text = "".join(chance.choices([*fragments, "AKIA", "AB12CD34", "0123456789ab", "x"], k=14))
-        assert [span for span in scanner.spans(text) if span.kind != "random"] == plain_spans(text)
+        assert [span[:3] for span in scanner.spans(text) if span.kind != "random"] == plain_spans(text)
 
 
 def test_random_keys_are_exposed(scanner):
     chance = random.Random(2)
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(24, 64))) for _ in range(500)]
-    found = [scanner.spans(f"use {key}, then") == [("random", 4, 4 + len(key))] for key in keys]
+    found = [scanner.spans(f"use {key}, then") == [("random", 4, 4 + len(key), 4)] for key in keys]
     assert sum(found) >= 0.98 * len(keys)
 
 
@@ -69,9 +69,9 @@ def test_spans_count_code_points_to_the_end_of_a_long_text(spark, scanner):
     result = records(scan_secrets(docs, scanner))
     assert len(result) == len(ODD_ROWS) + 1 and {row["odd.name"] for row in result} == {"mine"}
     assert [tuple(span.values()) for row in result for span in row["secrets"]] == [
-        ("random", 400_000, 400_024),
-        ("assign", 400_032, 400_056),
-        ("hex", 400_032, 400_056),
+        ("random", 400_000, 400_024, 400_000),
+        ("assign", 400_025, 400_056, 400_032),
+        ("hex", 400_032, 400_056, 400_032),
     ]
 
 
