@@ -3,7 +3,8 @@
 Parser events cut a page into lines, one per block, so that minified markup reads like any other. Articles have much
 text per tag and menus little. The ratios are smoothed with a Gaussian and clustered into a high and a low group, and
 the high lines select the content regions. A region reaches as far as the element that holds it, which keeps an
-article's headline and short paragraphs. Text that the markup itself declares to be page furniture weighs nothing.
+article's headline and short paragraphs. Text that the markup itself declares to be page furniture weighs nothing,
+unless the declaring element turns out to wrap the page.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _UNSEEN = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _CONTAINERS = frozenset("article center div main section td".split())
+_WRAPPERS = _CONTAINERS | {"form"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"blockquote", "p", "pre"}
 _BLOCKS = (_FURNITURE | _CONTAINERS | _PROSE).union(
@@ -88,6 +90,14 @@ class _Region:
         return (region.parent, region.name) if region.name else region
 
 
+@dataclass(eq=False)
+class _Furniture:
+    """A block that its tag or its name declares to be page furniture."""
+
+    tag: str
+    holds_furniture: bool = False
+
+
 class _Setting(NamedTuple):
     """What the open elements say about the text inside them."""
 
@@ -97,7 +107,7 @@ class _Setting(NamedTuple):
     in_article: bool = False
     in_header: bool = False
     is_link: bool = False
-    is_furniture: bool = False
+    furniture: _Furniture | None = None
     is_unseen: bool = False
 
 
@@ -110,11 +120,12 @@ class _Line(NamedTuple):
     def is_heading(self) -> bool:
         return self.setting.block in _HEADINGS
 
-    def can_be_content(self) -> bool:
+    def can_be_content(self, wrapper: _Furniture | None = None) -> bool:
         setting = self.setting
         if setting.in_header and not (self.is_heading() and (setting.in_article or setting.in_main)):
             return False
-        return not setting.is_furniture and (setting.block in _PROSE or 4 * self.plain_chars > len(self.text))
+        is_text = setting.block in _PROSE or 4 * self.plain_chars > len(self.text)
+        return is_text and setting.furniture in (None, wrapper)
 
 
 class _LineReader(HTMLParser):
@@ -181,15 +192,18 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             outer.region.has_blocks = True
             changed["block"] = tag
-            changed["is_furniture"] = outer.is_furniture or is_furniture
             changed["in_header"] = outer.in_header or tag == "header" or ("header" in words and tag not in _PROSE)
+        if tag in _BLOCKS and is_furniture:
+            changed["furniture"] = _Furniture(tag)
+            if outer.furniture:
+                outer.furniture.holds_furniture = True
         if tag in _CONTAINERS and not outer.in_article:
             is_named = tag == "section" or (tag != "article" and "class" in attributes)
             name = (tag, attributes.get("class", "")) if is_named else None
             changed["region"] = _Region(outer.region, name, start=len(self.lines))
             changed["in_article"] = tag == "article"
         if tag == "main" or attributes.get("role") == "main":
-            changed |= {"in_main": True, "in_header": False, "is_furniture": False}
+            changed |= {"in_main": True, "in_header": False, "furniture": None}
         if tag == "a" and "href" in attributes:
             changed["is_link"] = True
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
@@ -208,8 +222,8 @@ def _main_text(html: str, smoothing: float) -> tuple[str]:
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    lines = reader.lines
-    eligible = np.array([line.can_be_content() for line in lines], dtype=bool)
+    lines, wrapper = reader.lines, _page_wrapper(reader.lines)
+    eligible = np.array([line.can_be_content(wrapper) for line in lines], dtype=bool)
     in_main = eligible & np.array([line.setting.in_main for line in lines], dtype=bool)
     eligible = in_main if in_main.any() else eligible
     ratios = np.array([line.plain_chars / max(line.tags, 1) for line in lines]) * eligible
@@ -224,6 +238,24 @@ def _main_text(html: str, smoothing: float) -> tuple[str]:
     return (" ".join(line.text for line in compress(lines[first:end], eligible[first:end])),)
 
 
+def _page_wrapper(lines: list[_Line]) -> _Furniture | None:
+    """A block that only looks like furniture, such as a form around the whole page or a `content-sidebar-wrap`.
+
+    It has the headline, an article or furniture of its own, and more text than the rest, none of which is prose.
+    """
+    if any(line.setting.block in _PROSE and line.can_be_content() for line in lines):
+        return None
+    own_chars, candidates = Counter(), [None]
+    for line in lines:
+        furniture = line.setting.furniture
+        if line.can_be_content(furniture):
+            own_chars[furniture] += line.plain_chars
+            if line.setting.block == "h1" and furniture.tag in _WRAPPERS:
+                if line.setting.in_article or furniture.holds_furniture:
+                    candidates.append(furniture)
+    return max(candidates, key=own_chars.__getitem__)
+
+
 def _story_lines(lines: list[_Line], eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """Where dense lines belong to the story, and not to discussion or promotion that the markup does not declare.
 

@@ -36,6 +36,11 @@ LAYOUTS = {
         <section><p>{SECOND}</p></section><section><p>End.</p></section></div>{MENU}""",
     "paragraphs_as_divs": f"{MENU}<div class='x'>{BODY.replace('p>', 'div>')}</div>{MENU}<div class='y'>Imprint</div>",
     "line_breaks": f"{MENU}<div><b>Title</b><br>{FIRST}<br><br>Short.<br/>{SECOND}<br>End.</div>{MENU}",
+    "inside_a_form": f"<form><nav>{MENU}</nav><div>{BODY}</div><footer><p>{CHATTER}</p></footer></form>",
+    "misleading_wrapper": f"""{MENU}<div class="content-sidebar-wrap"><div class="entry">{BODY}</div>
+        <div class="sidebar"><p>{CHATTER * 3}</p></div></div>""",
+    "misleading_category": f"""{MENU}<article class="post category-social">{BODY}</article>
+        <section id="comments"><h1>Comments</h1><p>{CHATTER * 5}</p></section>""",
     "teasers": f"<article>{BODY}</article>" + '<article><h2><a href="/n">Next</a></h2><p>Read on.</p></article>' * 3,
 }
 
@@ -63,6 +68,7 @@ def test_odd_pages(spark):
         (2, "u", "", ""),
         (None, "u", "bare text", "bare text"),
         (3, "u", f"<nav>{MENU}</nav><footer>Imprint</footer>", ""),
+        (6, "u", f"{MENU}<form><h1>Sign in</h1><p>{CHATTER}</p></form>", ""),
         *[(4, "u", "</p></div><![x]><p>twice", "twice")] * 2,
         (5, "u", "<div>" * 20_000 + long_text + "</span>" * 20_000, long_text),
     ]
