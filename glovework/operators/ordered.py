@@ -36,6 +36,18 @@ def rank_descending(frame: DataFrame, keys: Sequence[str], score: Column, name:
     return placed.select(*frame.columns, (F.col("_all") - F.col("_at_most") + 1).cast("int").alias(name))
 
 
+def rank_few_scores(frame: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
+    """Like `rank_descending`, for a score with so few distinct values per key that one task can order them.
+
+    The rows themselves may be many. `frame` is read twice, and nothing is written.
+    """
+    scored = frame.withColumn("_score", score)
+    higher = Window.partitionBy(*keys).orderBy(F.desc("_score")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.zeroifnull(F.sum("count").over(higher)) + 1).cast("int").alias(name)
+    ranks = scored.groupBy(*keys, "_score").count().select(*keys, "_score", rank)
+    return scored.join(ranks, [*keys, "_score"]).select(*frame.columns, name)
+
+
 def cumulative_share(frame: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
     """Add `name`: the exact share of the key's rows whose `score` is at most this row's."""
     placed = _place_scores(frame, keys, score)

@@ -33,6 +33,7 @@ def test_rank_and_share_equal_their_windows(series):
     ranks = series.withColumn("rank", F.rank().over(key.orderBy(score.desc())))
     shares = series.withColumn("share", F.cume_dist().over(key.orderBy(score)))
     assert_same_rows(ordered.rank_descending(series, ["key"], score, "rank"), rows(ranks))
+    assert_same_rows(ordered.rank_few_scores(series, ["key"], score, "rank"), rows(ranks))
     assert_same_rows(ordered.cumulative_share(series, ["key"], score, "share"), rows(shares))
 
 
