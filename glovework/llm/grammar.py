@@ -39,22 +39,21 @@ _TOKEN = re.compile(r"[^\W\d_]+(?:'(?:t|s|re|ll)\b)?|[\"“”„«»]")
 
 
 class Attack(NamedTuple):
-    """A match of the grammar in the clause from `start` to `end`, in code points."""
+    """A match of the grammar in the clause from `start` to `end`, completed at `position`, in code points."""
 
     start: int
     end: int
     tags: tuple[str, ...]
     weight: float
+    position: int
+    fade_per_char: float
 
 
 class Cue(NamedTuple):
-    """What a word says about a text, in log odds. One with innocent uses says less the longer the text is."""
+    """What a word says about a text, in log odds. If it also has innocent uses, that fades from use to use."""
 
     strength: float
-    chance_per_char: float = 0.0
-
-    def within(self, length: int) -> float:
-        return max(self.strength - math.log1p(self.chance_per_char * length), 0.0)
+    fade_per_char: float = 0.0
 
 
 def insult(weight: float) -> Transducer:
@@ -149,11 +148,11 @@ class Grammar:
         borders = [0, *(match.end() for match in _CLAUSE_END.finditer(folded)), len(folded)]
         for clause in sorted({bisect_right(borders, start) for start in triggered}):
             start, end, state = borders[clause - 1], borders[clause], 0
-            for word in _TOKEN.findall(folded, start, end):
-                kind, cue = self._classify(word)
+            for word in _TOKEN.finditer(folded, start, end):
+                kind, cue = self._classify(word[0])
                 state, output, weight = self.arcs[state][kind]
                 if isinstance(output, tuple):
-                    yield Attack(start, end, output, cue.within(len(text)) * weight)
+                    yield Attack(start, end, output, cue.strength * weight, word.start(), cue.fade_per_char * weight)
 
     def _classify(self, word: str) -> tuple[str, Cue | None]:
         if word not in self.lexicon:

@@ -1,7 +1,8 @@
 """Toxicity scores from the clauses that a weighted grammar matches.
 
 A document's log odds are a bias plus the weights of its attacks. The model works without labels, on English. Labels
-teach it the corpus's own insults, in any language, and adjust the weights of the grammar's arcs.
+teach it the corpus's own insults, in any language, and adjust the weights of the grammar's arcs. Insults that also
+have innocent uses turn up in any long text, so they count by how densely they stand. The text's length plays no part.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from glovework.llm.grammar import TAGS, WORD_CLASSES, Cue, Grammar
+from glovework.llm.grammar import TAGS, WORD_CLASSES, Attack, Cue, Grammar
 from glovework.llm.texts import whole_text, with_fields
 from glovework.runtime import stage
 
@@ -58,7 +59,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def judge(text: str) -> tuple[float, list]:
         attacks = list(grammar.attacks(text))
-        return 1 / (1 + math.exp(-bias - sum(attack.weight for attack in attacks))), attacks
+        listed = [(attack.start, attack.end, attack.tags, attack.weight) for attack in attacks]
+        return 1 / (1 + math.exp(-bias - sum(_evidence(attacks)))), listed
 
     fields = "toxicity double, attacks array<struct<start: long, end: long, tags: array<string>, weight: double>>"
     return with_fields(docs, whole_text(), judge, fields)
@@ -90,6 +92,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     return _fit_weights(examples, insults)
 
 
+def _evidence(attacks: Sequence[Attack]) -> list[float]:
+    """What each of a text's attacks adds to its log odds. One that does not fade adds its whole weight.
+
+    The others form runs of any length: each adds its weight, the text since the one before takes some away, and a run
+    ends when nothing is left. They share the logarithm of the runs' mean odds, so scattered uses never say more than
+    a single one, while a dense passage outweighs them all.
+    """
+    fading = [attack for attack in attacks if attack.fade_per_char]
+    peaks, level, position = [], 0.0, 0
+    for attack in fading:
+        left = max(level - attack.fade_per_char * (attack.position - position), 0.0)
+        level, position = left + attack.weight, attack.position
+        peaks.append(max(peaks.pop(), level) if left else level)
+    total = sum(attack.weight for attack in fading)
+    share = (float(np.logaddexp.reduce(peaks)) - math.log(len(peaks))) / total if total else 0.0
+    return [attack.weight * (share if attack.fade_per_char else 1.0) for attack in attacks]
+
+
 def _candidate_cues(examples: DataFrame, clean_per_toxic: float) -> list[Row]:
     """The seeds, and the words and stems that mark toxic examples. A *use* is one distinct word in one document."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
@@ -141,7 +161,10 @@ def _choose_insults(candidates: Sequence[Row], clean_per_toxic: float, mean_leng
         is_useful = row.forms >= _MIN_FORMS or len(set(row.toxic_docs) - explained) >= _MIN_EXPLAINED
         if is_seed or is_useful and not any(overlap(row.cue, cue) for cue in learned):
             odds = row.toxic_uses * clean_per_toxic / _UNSEEN_USES + (math.exp(_SEED_STRENGTH) if is_seed else 1)
-            learned[row.cue] = Cue(math.log(odds), row.clean_uses / _UNSEEN_USES / mean_length)
+            lift = max(odds / (1 + row.clean_uses / _UNSEEN_USES), 1.0)
+            # Between two rates of use, each use adds the logarithm of their ratio and each character costs their gap.
+            toxic_rate = max(row.toxic_uses, 1) / max(len(set(row.toxic_docs)), 1) / mean_length
+            learned[row.cue] = Cue(math.log(lift), toxic_rate * (1 - 1 / lift) if row.clean_uses else 0.0)
             explained.update(row.toxic_docs)
     return dict.fromkeys(SEED_INSULTS, Cue(_SEED_STRENGTH)) | learned
 
@@ -154,9 +177,9 @@ def _fit_weights(examples: DataFrame, insults: Mapping[str, Cue]) -> ToxicityMod
     unweighted = Grammar(insults, dict.fromkeys(TAGS, 1.0))
 
     def strength_per_pattern(text: str) -> tuple[list]:
-        totals = defaultdict(float)
-        for attack in unweighted.attacks(text):
-            totals[attack.tags] += attack.weight
+        totals, attacks = defaultdict(float), list(unweighted.attacks(text))
+        for attack, evidence in zip(attacks, _evidence(attacks)):
+            totals[attack.tags] += evidence
         return (list(totals.items()),)
 
     fields = "patterns array<struct<tags: array<string>, strength: double>>"

@@ -65,6 +65,37 @@ def test_labels_teach_a_stem_and_unteach_a_seed(spark):
     assert rows(flagged, "doc_id") == [(at,) for at in range(104, 500, 8)]
 
 
+def with_slurs(seed, slurs, words_between):
+    """Invented prose in which words of the made-up stem "grox" stand at even distances."""
+    chance = random.Random(seed)
+    endings = ("".join(chance.choices("aeiklmu", k=4)) for _ in range(slurs))
+    return " ".join(f"{prose(chance.random(), words_between)} grox{ending}" for ending in endings)
+
+
+@pytest.fixture(scope="module")
+def ambiguous_model(spark):
+    """Trained on texts where the stem marks the toxic ones, but now and then occurs in a clean one."""
+    texts = [with_slurs(at, 5, 60) for at in range(50)] + [with_slurs(at, 1, 300) for at in range(50, 90)]
+    texts += [prose(at, 300) for at in range(90, 400)]
+    return fit_toxicity(documents(spark, texts), frame(spark, LABELS, [(at, int(at < 50)) for at in range(400)]))
+
+
+@pytest.mark.parametrize("words", [36_000, 300_000])
+def test_very_long_texts_are_judged_by_the_density_of_an_ambiguous_insult(spark, ambiguous_model, words):
+    toxic, clean = with_slurs(1, words // 70, 70), with_slurs(2, words // 3000, 3000)
+    passage = with_slurs(3, 8, 60)
+    texts = [toxic, clean, f"{passage} {clean}", f"{clean} {passage}"]
+    assert min(map(len, texts)) >= 200_000
+    assert rows(drop_toxic(documents(spark, texts), ambiguous_model), "doc_id") == [(1,)]
+
+
+def test_harmless_text_around_a_passage_changes_no_weight(spark, ambiguous_model):
+    passage, padding = with_slurs(1, 4, 60), prose(2, 40_000)
+    docs = documents(spark, [passage, f"{padding}. {passage}. {padding}"])
+    alone, padded = score_toxicity(docs, ambiguous_model).select("toxicity", "attacks.weight").collect()
+    assert alone == padded and padded.toxicity >= 0.7
+
+
 @pytest.mark.parametrize("labelled", [[], [(4, 0), (5, 0)], [(999, 1)]])
 def test_without_both_labels_the_model_is_untrained(spark, labelled):
     assert fit_toxicity(documents(spark, ODD_ROWS), frame(spark, LABELS, labelled)) == ToxicityModel()
