@@ -10,6 +10,7 @@ import base64
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -48,6 +49,8 @@ _PUBLIC = re.compile(
 # Places where words and names rarely change course: between letters and digits, and from lower to upper case.
 _TURN = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z](?![a-z]{2}))")
 _MIN_TURNS = 3
+# Alphabets and repeated patterns go from one character to the next in fewer different steps than this.
+_MIN_STEPS = 6
 # Merging takes quadratic time in an unbroken run, so a longer string is counted piece by piece.
 _COUNTED_AT_ONCE = 512
 
@@ -63,11 +66,17 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A string of `min_length` or more is random if it has fewer than `max_chars_per_token` characters per token."""
+    """A string of `min_length` or more is random if it has fewer than `max_chars_per_token` characters per token.
+
+    Words and names rarely change case or turn to digits, so a string that does not either must stay below a stricter
+    bound: that of a word, or that of a name if separators cut it into short parts.
+    """
 
     encoding: tiktoken.Encoding
     min_length: int = 20
     max_chars_per_token: float = 2.0
+    max_word_chars_per_token: float = 1.9
+    max_name_chars_per_token: float = 1.7
 
     @classmethod
     def from_file(cls, vocabulary_path: str, **thresholds: float) -> SecretScanner:
@@ -91,10 +100,25 @@ class SecretScanner:
     def is_random(self, candidate: str) -> bool:
         """Apply the token-efficiency test to what is left of a string without known digests and identifiers."""
         rest = _PUBLIC.sub("", candidate)
-        if len(rest) < self.min_length or len(_TURN.findall(rest)) < _MIN_TURNS:
+        if len(rest) < self.min_length:
+            return False
+        if len(_TURN.findall(rest)) >= _MIN_TURNS:
+            return len(rest) < self.max_chars_per_token * self._tokens(rest)
+        # Each separator would cost a token, and make any path or name of short words look random.
+        parts = re.split("[^A-Za-z0-9]+", rest)
+        joined = "".join(parts)
+        is_number = 2 * sum(map(str.isalpha, joined)) <= len(joined)
+        steps = {ord(second) - ord(first) for first, second in pairwise(joined)}
+        if len(joined) < self.min_length or is_number or len(steps) < _MIN_STEPS:
             return False
-        pieces = (rest[first : first + _COUNTED_AT_ONCE] for first in range(0, len(rest), _COUNTED_AT_ONCE))
-        return len(rest) < self.max_chars_per_token * sum(len(self.encoding.encode_ordinary(piece)) for piece in pieces)
+        is_unbroken = max(map(len, parts)) >= self.min_length
+        bound = self.max_word_chars_per_token if is_unbroken else self.max_name_chars_per_token
+        # The vocabulary knows words with the space before them.
+        return len(joined) < min(bound, self.max_chars_per_token) * self._tokens(f" {joined}")
+
+    def _tokens(self, string: str) -> int:
+        pieces = (string[first : first + _COUNTED_AT_ONCE] for first in range(0, len(string), _COUNTED_AT_ONCE))
+        return sum(len(self.encoding.encode_ordinary(piece)) for piece in pieces)
 
     def _random_spans(self, text: str, announced: list[Span]) -> Iterator[Span]:
         reported = bytearray(len(text))

@@ -44,6 +44,22 @@ def test_random_keys_are_exposed(scanner):
     assert sum(found) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "longest"),
+    [
+        (string.ascii_lowercase, 64),
+        (string.ascii_uppercase, 64),
+        (string.ascii_letters, 20),
+        (string.ascii_uppercase + "234567", 20),
+    ],
+)
+def test_random_keys_are_exposed_without_changes_of_case_or_digits(scanner, alphabet, longest):
+    chance = random.Random(3)
+    keys = ["".join(chance.choices(alphabet, k=chance.randint(20, longest))) for _ in range(500)]
+    found = [scanner.spans(f"use {key}, then") == [("random", 4, 4 + len(key), 4)] for key in keys]
+    assert sum(found) >= 0.95 * len(keys)
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
@@ -57,6 +73,11 @@ def test_random_keys_are_exposed(scanner):
         "/usr/lib/x86_64-linux-gnu/python3/dist-packages",
         "Donaudampfschifffahrtsgesellschaft",
         "12345678901234567890123",
+        "HAVE_GETHOSTBYNAME_R_3_ARG",
+        "INV-2024-0917-5830-6172-94",
+        string.ascii_uppercase,
+        "zx" * 15,
+        "+-" * 15,
     ],
 )
 def test_digests_identifiers_and_words_are_left_alone(scanner, harmless):
