@@ -27,13 +27,16 @@ WORD_CLASSES = {
     "negation": "not never nobody neither isn't aren't wasn't weren't don't doesn't didn't won't wouldn't ain't",
     "report": "said says wrote writes called calls claimed claims quoted reported shouted told",
     "contrast": "but however yet",
+    "link": "all any both each every last single one some rest of down off up",
     "quote": '" “ ” „ « »',
 }
 ALPHABET = (*WORD_CLASSES, "insult", "word")
 TAGS = ("insult", "threat", "targeted", "negated", "reported")
 
-# How many words an intent, a target or a negation acts ahead.
+# How many words ahead a target or a negation tags an attack.
 _REACH = 4
+# Each word between a violent verb and its victim leaves this share of a threat, and so many words weaken it at most.
+_DECAY, _WEAKENING_WORDS = 0.5, 8
 _CLAUSE_END = re.compile(r"[.!?;\n]+[\"”»]?")
 _TOKEN = re.compile(r"[^\W\d_]+(?:'(?:t|s|re|ll)\b)?|[\"“”„«»]")
 
@@ -62,14 +65,29 @@ def insult(weight: float) -> Transducer:
 
 
 def threat(weight: float) -> Transducer:
-    """An intent, soon a violent verb, and then its victim are an attack: "I will find and hurt you"."""
+    """An intent, a violent verb and its victim, however far apart, are an attack: "I will find and hurt you".
+
+    An intent lasts until the clause ends or a contrast comes, and so does a negation right beside it. Words between
+    verb and victim weaken the attack, as the verb may have another object, unless they only link the two ("all of").
+    """
 
     def arc(state: Hashable, symbol: Symbol) -> tuple[Hashable, Symbol, float]:
-        if symbol == "intent":
-            return _REACH, symbol, 1.0
-        if state == "violent":
-            return (0, ("threat",), weight) if symbol == "target" else (0, symbol, 1.0)
-        return "violent" if state and symbol == "violence" else max(state - 1, 0), symbol, 1.0
+        if symbol == "contrast":
+            return 0, symbol, 1.0
+        # The tags of the intent in force, the words since its verb, and the last word if an intent or a negation.
+        tags, gap, last = state or ((), None, None)
+        beside = symbol if symbol in ("intent", "negation") else None
+        if symbol == "target" and gap is not None:
+            return (tags, None, None), tags, weight * _DECAY**gap
+        if {last, beside} == {"intent", "negation"}:
+            tags, gap = ("threat", "negated"), None
+        elif symbol == "intent" and last != "intent":
+            tags, gap = ("threat",), None
+        elif symbol == "violence" and tags:
+            gap = 0
+        elif symbol != "link" and gap is not None:
+            gap = min(gap + 1, _WEAKENING_WORDS)
+        return (tags, gap, beside), symbol, 1.0
 
     return arc
 
@@ -79,7 +97,7 @@ def scope(trigger: str, tag: str, weight: float) -> Transducer:
 
     def arc(state: Hashable, symbol: Symbol) -> tuple[Hashable, Symbol, float]:
         if isinstance(symbol, tuple) and state:
-            return state, (*symbol, tag), weight
+            return (state, symbol, 1.0) if tag in symbol else (state, (*symbol, tag), weight)
         return _REACH if symbol == trigger else 0 if symbol == "contrast" else max(state - 1, 0), symbol, 1.0
 
     return arc

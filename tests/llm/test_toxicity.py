@@ -18,6 +18,9 @@ CLAUSES = {
     "You are an idiot.": ([("insult", "targeted")], True),
     "What a stupid, pathetic plan": ([("insult",), ("insult",)], True),
     "I will find and hurt you!": ([("threat",)], True),
+    "I will come to your house and kill you": ([("threat", "targeted")], True),
+    "I will kill all of you": ([("threat",)], True),
+    "We will wait by the gate until it is dark and then hurt every last one of them": ([("threat",)], True),
     "Not clever but you're a moron": ([("insult", "targeted")], True),
     "It is not so. You idiot": ([("insult", "targeted")], True),
     "Take out the trash.": ([("insult",)], False),
@@ -26,6 +29,10 @@ CLAUSES = {
     'The note read "you idiot" in red.': ([("insult", "targeted", "reported")], False),
     "A caller said I will kill you": ([("threat", "reported")], False),
     "This will kill the process.": ([], False),
+    "This will kill the process you started.": ([("threat",)], False),
+    "I will never come to the house and hurt you": ([("threat", "negated")], False),
+    "I don't want to come to the house and hurt you": ([("threat", "negated")], False),
+    "I will come along but the cold may hurt you": ([], False),
     "You brought scumbled paint and a trashcan.": ([], False),
 }
 
