@@ -1,29 +1,32 @@
 """Saved snapshots as ordinary Parquet files, which other tools and the history load can read.
 
 Spark's writer gives all files of a job one schema and names of its own. Each snapshot has its page's columns and a
-dated name, so the tasks write them with Arrow.
+dated name, so the tasks write them with Arrow. Spark reads them back itself.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glovework.operators.columns import distinct_names
-from glovework.operators.reshape import explode_rows
+from glovework.operators.reshape import quoted
 from glovework.operators.validation import split_by_reason
 from glovework.plans.hockey.snapshots import dated_file_name, newest_versions
 from glovework.runtime import materialize, spread
 from glovework.sinks.warehouse import Warehouse
-from glovework.sources.decoding import decode_column, is_first_piece, settle
-from glovework.sources.parquet_files import parse_parquet
+from glovework.sources.decoding import decode_column
 
 QUARANTINE = "goalie_export"
 
 _FILE = ["drive_id", "file_name"]
+_CELLS = "place string, row_pos bigint, col_pos int, value string"
 
 
 def export_snapshots(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -40,22 +43,45 @@ def export_snapshots(warehouse: Warehouse, folder: str) -> DataFrame:
     days, faults = split_by_reason(materialize(named), _FILE, problem)
     warehouse.quarantine(QUARANTINE, faults)
     located = spread(days, "file_name").withColumn("path", F.concat_ws("/", F.lit(folder), *_FILE))
-    orders = located.select(*_FILE, F.struct("path", "header", "rows").alias("snapshot"))
+    orders = located.select(*_FILE, "header", F.struct("path", "header", "rows").alias("snapshot"))
     return materialize(decode_column(orders, "snapshot", "path string", _write_file))
 
 
 def column_profiles(files: DataFrame) -> DataFrame:
-    """Read exported files back, and give each column's name, counts and first value."""
-    pieces = settle(parse_parquet(decode_column(files, "path", "content binary", _read_file)))
-    columns = pieces.where(is_first_piece()).select(*_FILE, F.posexplode("header").alias("col_pos", "column_name"))
-    values = explode_rows(pieces, _FILE, F.col("rows")).select("*", F.posexplode("cells").alias("col_pos", "value"))
-    profiles = values.groupBy(*_FILE, "col_pos").agg(
+    """Read exported files back, in one scan per header, and give each column's name, counts and first value."""
+    spark = files.sparkSession
+    layouts = files.groupBy("header").agg(F.collect_list("path")).collect()
+    scans = [(header, spark.read.parquet(*map(_without_wildcards, paths))) for header, paths in layouts]
+    names = [(header, scan.columns) for header, scan in scans]
+    stored = files.join(spark.createDataFrame(names, "header array<string>, names array<string>"), "header")
+    columns = stored.select(*_FILE, _place(F.col("path")), F.posexplode("names").alias("col_pos", "column_name"))
+    cells = [_cells(scan) for _, scan in scans] or [spark.createDataFrame([], _CELLS)]
+    values = reduce(lambda some, others: some.union(others), cells)
+    profiles = values.groupBy("place", "col_pos").agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("filled"),
         F.count_distinct("value").alias("distinct_values"),
         F.max(F.when(F.col("row_pos") == 0, F.col("value"))).alias("first_value"),
     )
-    return columns.join(profiles, [*_FILE, "col_pos"], "left").fillna(0, ["row_count", "filled", "distinct_values"])
+    counts = ["row_count", "filled", "distinct_values"]
+    profiled = columns.join(profiles, ["place", "col_pos"], "left").fillna(0, counts)
+    return profiled.select(*_FILE, "col_pos", "column_name", *counts, "first_value")
+
+
+def _cells(scan: DataFrame) -> DataFrame:
+    origin = scan.metadataColumn("_metadata")
+    path = F.url_decode(F.replace(origin["file_path"], F.lit("+"), F.lit("%2B")))
+    cells = F.posexplode(F.array(*map(quoted, scan.columns))).alias("col_pos", "value")
+    return scan.select(_place(path), origin["row_index"].alias("row_pos"), cells)
+
+
+def _place(path: Column) -> Column:
+    """A file's own folder and name, which stay the same however a file system spells the rest of its path."""
+    return F.substring_index(path, "/", -2).alias("place")
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _write_file(snapshot: dict) -> list[dict]:
@@ -65,9 +91,3 @@ def _write_file(snapshot: dict) -> list[dict]:
     system.create_dir(path.rpartition("/")[0])
     pq.write_table(table, path, filesystem=system)
     return [{"path": snapshot["path"]}]
-
-
-def _read_file(address: str) -> list[dict]:
-    system, path = FileSystem.from_uri(address)
-    with system.open_input_file(path) as file:
-        return [{"content": file.read()}]

@@ -75,6 +75,22 @@ def test_exported_files_are_plain_parquet_that_the_history_load_accepts(spark, w
     assert rows(elsewhere.read("goalie_stats"), "created_date", "player", "games_played") == [(MONDAY, "Ada", 2)]
 
 
+def test_spark_scans_exported_files_of_different_layouts_itself(spark, warehouse, tmp_path):
+    odd = table([["a", "b", "", *[0] * 5], ["c", "b", "d", *[0] * 5]], ["Stats"] * 8, ["_metadata", *["S`V%"] * 7])
+    fetches = [(0, 0, "url", NOON, goalie_page(["Ada", "ZEX", 1, 30, "60"])), (1, 1, "url", NOON, odd)]
+    snapshots.save_snapshots(frame(spark, "hockey_pages", fetches), warehouse)
+    exported = export.export_snapshots(warehouse, str(tmp_path / "a+b [c]"))
+    profiles = export.column_profiles(exported)
+    assert len(profiles.inputFiles()) == 2
+    assert set(rows(profiles, "drive_id", "column_name", "row_count", "filled", "distinct_values", "first_value")) > {
+        (0, "Player", 1, 1, 1, "Ada"),
+        (1, "_metadata", 2, 2, 2, "a"),
+        (1, "S`V%", 2, 2, 1, "b"),
+        (1, "S`V%.1", 2, 1, 1, None),
+    }
+    assert rows(export.column_profiles(exported.limit(0))) == []
+
+
 def test_callers_can_ask_their_own_sql(spark):
     upload = {"league_id": 1, "file_name": "x_2024-10-28.parquet", "uploaded_at": NOON}
     lines = frame(spark, "goalie_rows", [{**upload, "player": name, "tm": "ZEX", "so": "2"} for name in ("A", "B")])
