@@ -92,16 +92,19 @@ def _elo_in_task(pairings: Arrays, teams: int, rules: EloRules) -> Arrays:
 
 
 def _elo_in_steps(pairings: DataFrame, teams: DataFrame, rules: EloRules, task_edges: int) -> DataFrame:
-    """Advance every competition, per step, by as many days as a task holds, or by one day that is more than that.
+    """Advance every group of linked teams, per step, by as many days as a task holds, or by one day that is more.
 
-    The steps therefore follow the number of pairings, not of days. A crowded day is rated by joins alone.
+    Groups that never meet are rated side by side, so the steps follow the pairings of the largest one. A team's number
+    belongs to one competition, and so does a group. A crowded day is rated by joins alone.
     """
-    days = pairings.groupBy("competition", "day").count().withColumn("is_crowded", F.col("count") > task_edges)
-    competition = Window.partitionBy("competition")
-    stretch = F.floor((F.sum("count").over(competition.orderBy("day")) - F.col("count")) / max(task_edges, 1))
-    number = F.dense_rank().over(competition.orderBy("stretch", "is_crowded"))
-    steps = stage(days.withColumn("stretch", stretch).select("competition", "day", "is_crowded", number.alias("step")))
-    schedule = stage(pairings.join(steps, ["competition", "day"]), partition_by="step")
+    groups = connected_components(pairings, "source", "target").withColumnRenamed("node", "source")
+    pairings = join_summary(pairings.drop("competition"), groups, ["source"])
+    days = pairings.groupBy("component", "day").count().withColumn("is_crowded", F.col("count") > task_edges)
+    group = Window.partitionBy("component")
+    stretch = F.floor((F.sum("count").over(group.orderBy("day")) - F.col("count")) / max(task_edges, 1))
+    number = F.dense_rank().over(group.orderBy("stretch", "is_crowded"))
+    steps = stage(days.withColumn("stretch", stretch).select("component", "day", "is_crowded", number.alias("step")))
+    schedule = stage(pairings.join(steps, ["component", "day"]), partition_by="step")
     gain = rules.home_gain(*map(F.col, ("source_rating", "target_rating", "matches", "earned")))
     sides = {"node": ("source", "target"), "change": ("gain", "loss")}
 
@@ -110,7 +113,7 @@ def _elo_in_steps(pairings: DataFrame, teams: DataFrame, rules: EloRules, task_e
         games = schedule.where(F.col("step") == step)
         for end in ("source", "target"):
             games = games.join(ratings.select("node", "before").toDF(end, f"{end}_rating"), end)
-        played_through = solve_in_tasks(games.where("NOT is_crowded"), ["competition"], _ELO, _elo_in_task, rules=rules)
+        played_through = solve_in_tasks(games.where("NOT is_crowded"), ["component"], _ELO, _elo_in_task, rules=rules)
         changes = mirror_sides(games.where("is_crowded").withColumns({"gain": gain, "loss": -gain}), ["matches"], sides)
         after = F.coalesce(F.max("rating"), F.max("before")) + F.zeroifnull(F.sum("change"))
         ratings = stage(

@@ -80,6 +80,21 @@ def test_elo_takes_a_step_per_full_task_and_not_per_day(spark, monkeypatch):
     assert len(staged) == 2 + 3
 
 
+def test_elo_rates_unconnected_groups_of_a_competition_side_by_side(spark, monkeypatch):
+    schema = "competition string, date date, home_id string, away_id string, home_goals int, away_goals int"
+    matches = [("L", date.fromordinal(738_000 + n), f"h{n % 5}", f"a{n % 5}", n % 3, n % 2) for n in range(200)]
+    played, groups_per_step, solve = frame(spark, schema, matches), [], ratings.solve_in_tasks
+
+    def counting(games, keys, *args, **options):
+        groups_per_step.append(rows(games.groupBy(*keys).count(), "count"))
+        return solve(games, keys, *args, **options)
+
+    in_one_task = rows(ratings.elo_ratings(played))
+    monkeypatch.setattr(ratings, "solve_in_tasks", counting)
+    assert_same_rows(ratings.elo_ratings(played, task_edges=80), in_one_task)
+    assert groups_per_step == [[(40,)] * 5]
+
+
 def test_strength_by_joins_for_oversized_seasons(spark, awkward_data_dir):
     played = results.match_results(read_table(spark, awkward_data_dir, "fixture_extracts"))
     assert_matches_sql(ratings.strength_ratings(played, task_edges=12), sql.TEAM_STRENGTH_SQL, awkward_data_dir)
