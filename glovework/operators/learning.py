@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glovework.runtime import materialize, run_independently
+from glovework.runtime import materialize, run_independently, scratch_folder
 
 # Limit on a class's log odds against the first, so that no prediction is ever certain or impossible.
 _SCORE_LIMIT = 16.0
@@ -55,7 +55,8 @@ def with_chance(frame: DataFrame, name: str, training: DataFrame, features: Sequ
         return frame.withColumn(name, F.lit((seen[1] + 1) / (sum(seen) + 2)))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4)
-    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(frame))
+    model = _without_summary(frame.sparkSession, learner.fit(hasher.transform(training)))
+    scored = model.transform(hasher.transform(frame))
     odds = _odds(vector_to_array(F.col("rawPrediction"))[1])
     return scored.select(*frame.columns, (odds / (1 + odds)).alias(name))
 
@@ -82,5 +83,15 @@ def _class_weights(training: DataFrame, classes: int) -> Sequence[float]:
     return training.agg(*weights).first()
 
 
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same model in a form that can be sent to the executors; a saved model has no training summary.
+
+    The summary refers to the session, which is not serializable once an `Observation` has been used in it.
+    """
+    folder = scratch_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    return LogisticRegressionModel.read().session(spark).load(folder)
+
+
 def _odds(score: Column) -> Column:
     return F.exp(F.least(F.greatest(score, F.lit(-_SCORE_LIMIT)), F.lit(_SCORE_LIMIT)))

@@ -14,6 +14,7 @@ from glovework.plans.football import queries as football
 from glovework.plans.youth import measurements
 from glovework.plans.youth import queries as youth
 from glovework.runtime import stage
+from glovework.sinks.table import TableSpec
 from glovework.sources.tables import read_table
 from tests.plain.values import dated_results, day, latest_fetches, latest_shots, link_id, number
 from tests.support import assert_matches_sql, assert_same_rows, frame, read_input, records, rows
@@ -176,6 +177,18 @@ def test_goal_model_learns_from_any_number_of_notes(spark):
     assert scored.where("abs(goal_probability - int(is_goal)) < 0.2").count() >= 96
 
 
+def test_goal_model_scores_in_a_session_that_has_loaded_a_table(spark, warehouse):
+    warehouse.table(TableSpec("numbers", "id bigint")).append(spark.range(1))
+    taken = [
+        {"match_id": str(fetched_at), "fetched_at": fetched_at, "player": {"text": "Ada"}, **kind}
+        for fetched_at in [datetime(2023, 1, 1)] * 9 + [CUTOFF]
+        for kind in ({"distance": "3", "outcome": "Goal"}, {"distance": "30", "outcome": "Saved"})
+    ]
+    scored = models.goal_probabilities(frame(spark, "shot_rows", taken), CUTOFF)
+    (_, from_afar), (_, from_close) = rows(scored, "is_goal", "goal_probability")
+    assert 0 < from_afar < 0.5 < from_close < 1
+
+
 def test_outcome_model_beats_the_training_shares(spark, large_data_dir):
     matches = dated_results(read_input(large_data_dir, "fixture_extracts"))
     seen = Counter(outcome(match) for match in matches if match["date"] < CUTOFF.date())
