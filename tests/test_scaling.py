@@ -16,8 +16,8 @@ from glovework.sources.delimited import parse_csv
 from glovework.sources.files import current_files
 from glovework.sources.page_store import PageStore
 from glovework.sources.tables import read_table, read_tables
-from tests.builders import drive, stored_pages
-from tests.support import rows
+from tests.builders import NOON, drive, stored_pages
+from tests.support import frame, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -70,6 +70,33 @@ def test_a_hot_match_is_split_when_many_were_fetched_again(configure, final_plan
     assert "skew=true" in final_plan(latest) and "skew=true" in final_plan(latest.groupBy("match_id").sum("half"))
 
 
+def scraped_matches(spark, *fetches):
+    """Made-up fixture extracts, keeper rows and shot rows, with one of each per (match_id, fetched_at)."""
+    fixture = {"extract_id": 1, "inserted_timestamp": NOON, "home_id": "h", "away_id": "a"}
+    keeper = {"side": "away", "player": {"text": "Kim"}}
+    shot = {"player": {"text": "Ada (pen)"}, "squad": {"text": "Home", "href": "/en/squads/h/Home"}}
+    places = [{"match_id": match_id, "fetched_at": at, "row_pos": 0} for match_id, at in fetches]
+    tables = {"fixture_extracts": fixture, "keeper_rows": keeper, "shot_rows": shot}
+    return [runtime.stage(frame(spark, name, [row | place for place in places])) for name, row in tables.items()]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["few matches", "many matches"])
+def test_shots_meet_their_match_unsorted_and_without_links(spark, configure, final_plan, settings):
+    configure(settings)
+    shots = details.shots(*scraped_matches(spark, ("m1", NOON)))
+    plan = final_plan(shots)
+    assert "href" not in plan.split("Exchange")[0] and "Sort" not in plan and "Broadcast" not in plan
+    assert rows(shots, "player", "notes", "team_id", "goalkeeper") == [("Ada", "Penalty", "h", "Kim")]
+
+
+def test_the_shots_of_a_hot_match_are_split(spark, configure, final_plan, skewed):
+    configure(SMALL_SKEW_LIMITS)
+    extracts, keepers, shot = scraped_matches(spark, ("0", NOON))
+    places = skewed.selectExpr("string(key) AS match_id", "`xxhash64(id)` AS row_pos")
+    many = runtime.stage(places.crossJoin(F.broadcast(shot.drop(*places.columns))))
+    assert "skew=true" in final_plan(details.shots(extracts, keepers, many))
+
+
 def test_first_rows_and_top_rows_are_reduced_before_the_shuffle(final_plan, skewed):
     assert "partial_min_by" in final_plan(versions.first_row(skewed, ["key"], ["version"])).split("Exchange")[1]
     before_shuffle = final_plan(ordered.first_per_group(skewed, ["key"], ["version"], 2, "place")).split("Exchange")[1]
