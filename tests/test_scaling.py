@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they survive large and skewed input."""
 
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from glovework.plans.files import cells
 from glovework.plans.football import details
 from glovework.plans.football import queries as football
 from glovework.plans.youth import skills
+from glovework.sinks.table import Table
 from glovework.sources.delimited import parse_csv
 from glovework.sources.files import current_files
 from glovework.sources.page_store import PageStore
@@ -97,6 +99,35 @@ def test_the_shots_of_a_hot_match_are_split(spark, configure, final_plan, skewed
     assert "skew=true" in final_plan(details.shots(extracts, keepers, many))
 
 
+def test_a_backfill_joins_its_new_rows_only_once(spark, configure, final_plan, warehouse, monkeypatch):
+    configure(NO_BROADCAST)
+    details.load_details(*scraped_matches(spark, ("stored", NOON)), warehouse)
+    batches = []
+    monkeypatch.setattr(Table, "append", lambda table, batch: batches.append(batch))
+    details.backfill_details(*scraped_matches(spark, ("stored", NOON), ("new", NOON)), warehouse)
+    added = [batch for batch in batches if "match_id" in batch.columns]
+    assert [rows(batch, "match_id") for batch in added] == [[("new",)]] * 2
+    assert [final_plan(batch).count("Join") for batch in added] == [1, 1]
+
+
+@pytest.mark.parametrize("days_later", [1, -1])
+def test_a_backfill_adds_a_match_of_any_age_to_the_table_that_lacks_it(spark, warehouse, days_later):
+    fetches = [("stored", NOON), *[(match_id, NOON + timedelta(days_later)) for match_id in ("half", "new")]]
+    extracts, keepers, shots = scraped_matches(spark, *fetches)
+    details.load_details(extracts, keepers.where("match_id != 'new'"), shots.where("match_id = 'stored'"), warehouse)
+    report = details.backfill_details(extracts, keepers, shots, warehouse)
+    assert rows(report) == [("half", 0, 1, False), ("new", 1, 1, False)]
+
+
+def test_shots_older_than_all_wanted_fetches_are_not_shuffled(spark, configure):
+    configure(NO_BROADCAST)
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda outcome: reads.add(1) or outcome, "string")
+    extracts, keepers, shots = scraped_matches(spark, ("old", NOON - timedelta(1)), ("new", NOON))
+    wanted = details.shots(extracts.where("match_id = 'new'"), keepers, shots.withColumn("outcome", counted("outcome")))
+    assert rows(wanted, "match_id", "outcome") == [("new", None)] and reads.value == 1
+
+
 def test_first_rows_and_top_rows_are_reduced_before_the_shuffle(final_plan, skewed):
     assert "partial_min_by" in final_plan(versions.first_row(skewed, ["key"], ["version"])).split("Exchange")[1]
     before_shuffle = final_plan(ordered.first_per_group(skewed, ["key"], ["version"], 2, "place")).split("Exchange")[1]
