@@ -64,7 +64,7 @@ def insult(weight: float) -> Transducer:
     return lambda state, symbol: (state, ("insult",), weight) if symbol == "insult" else (state, symbol, 1.0)
 
 
-def threat(weight: float) -> Transducer:
+def threat(weight: float, negated_weight: float) -> Transducer:
     """An intent, a violent verb and its victim, however far apart, are an attack: "I will find and hurt you".
 
     An intent lasts until the clause ends or a contrast comes, and so does a negation right beside it. Words between
@@ -78,7 +78,7 @@ def threat(weight: float) -> Transducer:
         tags, gap, last = state or ((), None, None)
         beside = symbol if symbol in ("intent", "negation") else None
         if symbol == "target" and gap is not None:
-            return (tags, None, None), tags, weight * _DECAY**gap
+            return (tags, None, None), tags, weight * _DECAY**gap * (negated_weight if "negated" in tags else 1.0)
         if {last, beside} == {"intent", "negation"}:
             tags, gap = ("threat", "negated"), None
         elif symbol == "intent" and last != "intent":
@@ -141,7 +141,7 @@ class Grammar:
     def __init__(self, insults: Mapping[str, Cue], weights: Mapping[str, float]) -> None:
         cascade = [
             insult(weights["insult"]),
-            threat(weights["threat"]),
+            threat(weights["threat"], weights["negated"]),
             scope("target", "targeted", weights["targeted"]),
             scope("negation", "negated", weights["negated"]),
             reported_speech(weights["reported"]),

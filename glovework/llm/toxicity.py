@@ -173,6 +173,7 @@ def _fit_weights(examples: DataFrame, insults: Mapping[str, Cue]) -> ToxicityMod
     """Find the most probable bias and arc weights by damped Gauss-Newton steps on the logistic loss.
 
     Toxic examples without any match are left out: no weight could explain them, and they would only flatten the scores.
+    If no toxic example has a match, they all stay, so that the bias is not fitted to clean examples alone.
     """
     unweighted = Grammar(insults, dict.fromkeys(TAGS, 1.0))
 
@@ -184,7 +185,9 @@ def _fit_weights(examples: DataFrame, insults: Mapping[str, Cue]) -> ToxicityMod
 
     fields = "patterns array<struct<tags: array<string>, strength: double>>"
     matched = with_fields(examples, F.col("text"), strength_per_pattern, fields).drop("text")
-    rows = sorted(matched.where("NOT toxic OR size(patterns) > 0").collect())
+    rows = sorted(matched.collect())
+    if any(row.toxic and row.patterns for row in rows):
+        rows = [row for row in rows if row.patterns or not row.toxic]
     toxic = np.array([row.toxic for row in rows], dtype=float)
     example = np.array([number for number, row in enumerate(rows) for _ in row.patterns], dtype=int)
     patterns = [pattern for row in rows for pattern in row.patterns]
